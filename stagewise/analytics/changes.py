@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stagewise import schemas
 from stagewise.operators.asof import as_of_join
 from stagewise.operators.fact import order_fact
-from stagewise.operators.skew import lookup_join
+from stagewise.operators.lifecycle import history_of
 from stagewise.sources.scratch import stash
 
 DELETE = "delete"
@@ -26,17 +26,6 @@ def apply_changes(orders: DataFrame, order_updates: DataFrame) -> DataFrame:
     return orders.join(winners, "order_id", "left_anti").unionByName(upserted)
 
 
-def touched_orders(order_updates: DataFrame, log_updates: DataFrame) -> DataFrame:
-    """The distinct ids of the orders that either kind of update is about."""
-    ids = order_updates.select("order_id").union(log_updates.select("order_id"))
-    return ids.where("order_id IS NOT NULL").distinct()
-
-
-def history_of(logs: DataFrame, orders: DataFrame) -> DataFrame:
-    """The log rows of some orders, stashed so that the whole log is read only once."""
-    return stash(lookup_join(logs.select(*schemas.ENTRIES.names), orders.select("order_id"), "order_id", "left_semi"))
-
-
 def fact_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders that were added, removed or changed between two fact tables, and in which columns."""
     compared = sorted(old.drop("order_id").columns)
@@ -55,7 +44,7 @@ def fact_diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def refresh_diff(orders: DataFrame, logs: DataFrame, order_updates: DataFrame, log_updates: DataFrame) -> DataFrame:
     """What taking in the updates would do to the fact table. Only the orders they touch are computed."""
-    touched = stash(touched_orders(order_updates, log_updates))
+    touched = stash(order_updates.select("order_id").union(log_updates.select("order_id")).distinct())
     orders = orders.join(touched, "order_id", "left_semi")
     history = history_of(logs, touched)
     longer_history = history.unionByName(log_updates.select(*history.columns))

@@ -7,7 +7,8 @@ from stagewise.domain import BACKORDERED, CANCELLED, KNOWN_STAGES, ROUTE
 from stagewise.functions.columns import finite, rank_in
 from stagewise.functions.times import exact_hours
 from stagewise.operators.asof import as_of_join
-from stagewise.operators.lifecycle import ever_entered, first_entry
+from stagewise.operators.lifecycle import ever_entered, first_entry, history_of
+from stagewise.sources.scratch import stash
 
 # The note that the warehouse leaves on a hold: the hours waited, then the reason.
 HOLD_NOTE = r"(?s)\AWaited ([0-9]+(?:\.[0-9]+)?) hrs: (.*)\z"
@@ -45,13 +46,15 @@ def hold_attribution(logs: DataFrame) -> DataFrame:
     A hold is stamped when the wait ends, so the wait began at the order's last strictly earlier row.
     """
     timed = logs.where("order_id IS NOT NULL AND timestamp IS NOT NULL")
-    hold_rows = timed.where(F.col("stage") == BACKORDERED).select("order_id", "timestamp", "notes")
-    states = timed.select("order_id", "timestamp", rank_in("stage", KNOWN_STAGES).alias("stage_order"), "stage")
+    ended = stash(
+        timed.where(F.col("stage") == BACKORDERED).groupBy("order_id", "timestamp").agg(F.min("notes").alias("note"))
+    )
+    history = history_of(timed, ended.select("order_id").distinct())
+    states = history.withColumn("stage_order", rank_in("stage", KNOWN_STAGES))
     holds = (
-        as_of_join(hold_rows, states, "order_id", "timestamp", ["stage_order", "stage"], strictly_before=True)
+        as_of_join(ended, states, "order_id", "timestamp", ["stage_order", "stage"], strictly_before=True)
         .where("version IS NOT NULL")
-        .groupBy("order_id", "timestamp", F.expr("version.stage AS held_stage"), F.expr("version.timestamp AS since"))
-        .agg(F.min("notes").alias("note"))
+        .selectExpr("timestamp", "note", "version.stage AS held_stage", "version.timestamp AS since")
     )
     reason = F.when(F.col("note").rlike(HOLD_NOTE), F.regexp_extract("note", HOLD_NOTE, 2))
     return holds.groupBy("held_stage", reason.alias("reason")).agg(

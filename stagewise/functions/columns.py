@@ -18,15 +18,20 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
-def rank_in(value: ColumnOrName, listed: Sequence[str]) -> Column:
-    """Sort key from 0: the ``listed`` values in their order, then any other value, then null."""
-    position = F.array_position(F.lit(list(listed)), column(value))
-    return F.coalesce(F.pmod(position - 1, len(listed) + 1), F.lit(len(listed) + 1)).cast("int")
+def sql_text(*values: str) -> str:
+    """SQL constants for any texts, comma separated. They are spelt as bytes, so nothing needs escaping."""
+    return ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
 
 
-def index_in(value: ColumnOrName, listed: Sequence[str]) -> Column:
-    """Index of ``value`` in ``listed``, from 0; null if it is not there."""
-    return (F.nullifzero(F.array_position(F.lit(list(listed)), column(value))) - 1).cast("int")
+def rank_in(name: str, listed: Sequence[str]) -> Column:
+    """Sort key from 0 for a text column: the ``listed`` values in their order, then any other value, then null."""
+    others = len(listed)
+    return F.expr(f"coalesce(pmod({_position(name, listed)} - 1, {others + 1}), {others + 1})")
+
+
+def index_in(name: str, listed: Sequence[str]) -> Column:
+    """The index of a text column's value in ``listed``, from 0; null if it is not there."""
+    return F.expr(f"nullifzero({_position(name, listed)}) - 1")
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -37,3 +42,7 @@ def finite(value: ColumnOrName) -> Column:
 def flag(condition: Column) -> Column:
     """1 where ``condition`` holds, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def _position(name: str, listed: Sequence[str]) -> str:
+    return f"int(array_position(array({sql_text(*listed)}), `{name}`))"

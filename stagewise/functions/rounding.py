@@ -11,20 +11,12 @@ from pyspark.sql import functions as F
 from stagewise.functions.columns import ColumnOrName, column
 
 
-def divide_truncated(numerator: ColumnOrName, denominator: Column | int) -> Column:
-    """Integer division towards zero."""
-    return F.call_function("div", column(numerator), F.lit(denominator))
-
-
 def divide_rounded(numerator: ColumnOrName, denominator: ColumnOrName | int) -> Column:
     """The whole number nearest to a ratio of integers whose denominator is positive; null if it is 0."""
     numerator = column(numerator)
-    if isinstance(denominator, int):
-        half = denominator // 2
-    else:
-        denominator = F.nullifzero(denominator)
-        half = F.shiftright(denominator, 1)
-    return divide_truncated(numerator + F.when(numerator < 0, -half).otherwise(half), denominator)
+    denominator = F.lit(denominator) if isinstance(denominator, int) else F.nullifzero(denominator)
+    half = F.shiftright(denominator, 1)
+    return F.call_function("div", numerator + F.when(numerator < 0, F.negative(half)).otherwise(half), denominator)
 
 
 def to_hundredths(hours: ColumnOrName) -> Column:

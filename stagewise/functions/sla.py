@@ -1,33 +1,29 @@
-"""The shipping SLA. Verdicts compare exact times, so an order can show 24.00 hours and be late."""
+"""The shipping SLA. Verdicts compare exact times, so an order can show 24.00 hours and be late.
+
+The arguments are column names.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stagewise.domain import BREACHED, ON_TIME, SLA_HOURS, STANDARD
 from stagewise.functions.columns import ColumnOrName, column
-from stagewise.functions.times import add_hours
-
-
-def limit_hours(priority: ColumnOrName = "priority") -> Column:
-    """Hours allowed until shipment. An unknown or missing priority counts as Standard."""
-    priority = column(priority)
-    tiers = [F.when(priority == name, hours) for name, hours in SLA_HOURS.items() if name != STANDARD]
-    return F.coalesce(*tiers, F.lit(SLA_HOURS[STANDARD]))
 
 
-def due_at(priority: ColumnOrName = "priority", ordered: ColumnOrName = "order_date") -> Column:
-    """The last instant at which shipping is still on time."""
-    return add_hours(ordered, limit_hours(priority))
+def due_at(priority: str = "priority", ordered: str = "order_date") -> Column:
+    """The last instant at which shipping is on time. An unknown or missing priority counts as Standard."""
+    limits = " ".join(f"WHEN '{tier}' THEN INTERVAL {hours} HOURS" for tier, hours in SLA_HOURS.items())
+    return F.expr(f"{ordered} + CASE {priority} {limits} ELSE INTERVAL {SLA_HOURS[STANDARD]} HOURS END")
 
 
-def verdict(priority: ColumnOrName, ordered: ColumnOrName, shipped: ColumnOrName) -> Column:
+def verdict(priority: str, ordered: str, shipped: str) -> Column:
     """Breached if shipped after the deadline; otherwise On-Time, also when a time is missing."""
-    return F.when(column(shipped) > due_at(priority, ordered), BREACHED).otherwise(ON_TIME)
+    return F.when(F.col(shipped) > due_at(priority, ordered), BREACHED).otherwise(ON_TIME)
 
 
-def verdict_once_shipped(priority: ColumnOrName, ordered: ColumnOrName, shipped: ColumnOrName) -> Column:
+def verdict_once_shipped(priority: str, ordered: str, shipped: str) -> Column:
     """The extended rule: no verdict before shipment, and only the official priorities can breach."""
-    judged = F.when(column(priority).isin(*SLA_HOURS), verdict(priority, ordered, shipped)).otherwise(ON_TIME)
+    judged = F.when(F.col(priority).isin(*SLA_HOURS), verdict(priority, ordered, shipped)).otherwise(ON_TIME)
     return F.when(F.isnotnull(shipped), judged)
 
 

@@ -11,10 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stagewise.functions.columns import ColumnOrName, column
-from stagewise.functions.rounding import divide_rounded
 
 MICROS_PER_HOUR = 3_600_000_000
-SECONDS_PER_HUNDREDTH = 36
 
 
 def moment(value: date) -> Column:
@@ -42,13 +40,16 @@ def exact_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
     return seconds_between(start, end) / 3600.0
 
 
-def hundredths_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed whole hundredths of an hour. Ties fall on whole seconds, so fractions cannot matter."""
-    return divide_rounded(elapsed(start, end).cast("long"), SECONDS_PER_HUNDREDTH)
+def hundredths_between(start: str, end: str) -> Column:
+    """Signed whole hundredths of an hour, of 36 seconds each, between two named columns.
 
+    Halves round away from zero. They fall on whole seconds, so fractions of a second cannot matter.
+    """
+    return F.expr(f"(bigint({end} - {start}) + if({end} < {start}, -18, 18)) div 36")
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed hours at two decimals; null if either end is."""
+
+def hours_between(start: str, end: str) -> Column:
+    """Signed hours between two named columns, at two decimals; null if either is."""
     return hundredths_between(start, end) / 100
 
 

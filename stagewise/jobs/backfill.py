@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise import schemas
-from stagewise.analytics.changes import history_of
 from stagewise.functions.times import moment, month_of
 from stagewise.operators.fact import order_fact
+from stagewise.operators.lifecycle import history_of
 from stagewise.sources.scratch import stash
 from stagewise.sources.warehouse import Warehouse
 

@@ -2,16 +2,20 @@
 
 Each job stores its starting rows on the first call and then takes in, in ascending order, the batches
 that it has not finished yet. Calling it again after a stop, or with more batches, carries on from there.
+The large tables are read once per call, however many batches are waiting.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise import schemas
-from stagewise.analytics.changes import DELETE, history_of, latest_changes, touched_orders
+from stagewise.analytics.changes import DELETE, latest_changes
 from stagewise.operators.fact import order_fact
+from stagewise.operators.skew import lookup_join
 from stagewise.schemas import INT, LONG, TIME, record
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
+from stagewise.sources.parallel import side_by_side
+from stagewise.sources.scratch import stash
 from stagewise.sources.tables import batch_numbers
 from stagewise.sources.warehouse import Warehouse
 
@@ -19,8 +23,8 @@ from stagewise.sources.warehouse import Warehouse
 def order_table(warehouse: Warehouse) -> KeyedTable:
     """The current orders. The newest change wins, whichever batch it came in."""
     schema = record(schemas.ORDERS, last_change_id=LONG, changed_at=TIME)
-    path = warehouse.path("current_orders")
-    return KeyedTable(warehouse.spark, path, schema, ["order_id"], precedence=["changed_at", "last_change_id"])
+    newest_first = [F.desc("changed_at"), F.desc("last_change_id")]
+    return KeyedTable(warehouse.spark, warehouse.path("current_orders"), schema, ["order_id"], newest_first)
 
 
 def distinct_log_table(warehouse: Warehouse) -> BatchTable:
@@ -35,68 +39,75 @@ def fact_table(warehouse: Warehouse) -> KeyedTable:
 
 def merge_order_updates(warehouse: Warehouse, orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge new, amended and deleted orders into the stored order table and return it."""
-    table = _seeded_orders(warehouse, orders)
+    table = order_table(warehouse)
+    if not table.is_seeded():
+        table.seed(orders.selectExpr("*", "bigint(NULL) AS last_change_id", "NULL::timestamp_ntz AS changed_at"))
     for batch in table.pending(batch_numbers(updates)):
-        table.write(batch, _order_versions(updates, batch))
+        winners = latest_changes(updates.where(f"batch_no = {batch}"))
+        table.write(batch, winners.selectExpr("*", "change_id AS last_change_id", f"op = '{DELETE}' AS {DELETED}"))
     return table.read().drop("changed_at")
 
 
 def append_log_updates(warehouse: Warehouse, logs: DataFrame, updates: DataFrame) -> DataFrame:
     """Add to the stored log the rows that it does not hold yet, null equalling null, and return it."""
     columns = schemas.LOGS.names
-    fingerprint = F.xxhash64(*columns).alias("fingerprint")
-    same_row = [F.equal_null(name, f"held.{name}") for name in columns]
     table = distinct_log_table(warehouse)
     if not table.is_seeded():
         table.seed(logs.select(*columns).distinct().withColumn("first_batch", F.lit(0)))
-    for batch in table.pending(batch_numbers(updates)):
-        arrived = _batch_of(updates, batch).select(*columns)
+    if pending := table.pending(batch_numbers(updates)):
+        arrived = updates.where(F.col("batch_no").isin(pending))
         # Fingerprints cut the stored log down to likely copies, so whole rows are compared only for those.
-        held = (
-            table.read()
-            .select(fingerprint, F.struct(*columns).alias("held"))
-            .join(arrived.select(fingerprint).distinct(), "fingerprint", "left_semi")
-        )
-        new_rows = arrived.distinct().join(held, same_row, "left_anti")
-        table.write(batch, new_rows.withColumn("first_batch", F.lit(batch)))
+        fingerprint = F.xxhash64(*columns).alias("fingerprint")
+        stored = table.read().select(fingerprint, F.struct(*columns).alias("held"))
+        held = stored.join(arrived.select(fingerprint).distinct(), "fingerprint", "left_semi")
+        first_seen = arrived.groupBy(*columns).agg(F.min("batch_no").alias("first_batch"))
+        new_rows = stash(first_seen.join(held, [F.equal_null(name, f"held.{name}") for name in columns], "left_anti"))
+        for batch in pending:
+            table.write(batch, new_rows.where(f"first_batch = {batch}"))
     return table.read()
 
 
 def maintain_fact(
     warehouse: Warehouse, orders: DataFrame, logs: DataFrame, order_updates: DataFrame, log_updates: DataFrame
 ) -> DataFrame:
-    """Keep the fact table current, recomputing after each batch only the orders that it touches.
+    """Keep the fact table current, recomputing for each batch only the orders that it touches.
 
-    A touched order that no longer belongs in the table, being deleted or cancelled, is deleted from it. The
-    fact rows are a batch's last write, so a batch that was cut short is taken in again from its start.
+    The update tables must hold every batch since ``orders`` and ``logs`` were taken. A touched order that no
+    longer belongs in the fact table, being deleted or cancelled, is deleted from it.
     """
-    current_orders = _seeded_orders(warehouse, orders)
-    late_logs = BatchTable(warehouse.spark, warehouse.path("late_logs"), schemas.LOGS)
     fact = fact_table(warehouse)
     if not fact.is_seeded():
         fact.seed(order_fact(orders, logs))
-    for batch in fact.pending(batch_numbers(order_updates, log_updates)):
-        touched = touched_orders(
-            current_orders.write(batch, _order_versions(order_updates, batch)),
-            late_logs.write(batch, _batch_of(log_updates, batch)),
-        )
-        history = history_of(logs.unionByName(late_logs.read(before=batch + 1)), touched)
-        rebuilt = order_fact(current_orders.read(before=batch + 1, only=touched), history)
-        fact.write(batch, touched.join(rebuilt, "order_id", "left").withColumn(DELETED, F.isnull("sla_stage")))
+    delivered = batch_numbers(order_updates, log_updates)
+    if pending := fact.pending(delivered):
+        if pending != delivered[-len(pending) :]:
+            raise ValueError(f"Batch {pending[0]} arrived after a later one was applied; rebuild the fact table.")
+        versions = order_updates.unionByName(orders.withColumn("op", F.lit("original")), allowMissingColumns=True)
+        history = log_updates.unionByName(logs, allowMissingColumns=True).select("batch_no", *schemas.ENTRIES.names)
+        versions, history = _rows_of_touched_orders(pending, versions, history)
+        for batch in pending:
+            known = f"array_contains(touched_in, {batch}) AND (batch_no IS NULL OR batch_no <= {batch})"
+            fact.write(batch, _fact_changes(latest_changes(versions.where(known)), history.where(known)))
     return fact.read()
 
 
-def _seeded_orders(warehouse: Warehouse, orders: DataFrame) -> KeyedTable:
-    table = order_table(warehouse)
-    if not table.is_seeded():
-        table.seed(orders.selectExpr("*", "bigint(NULL) AS last_change_id", "NULL::timestamp_ntz AS changed_at"))
-    return table
-
-
-def _order_versions(updates: DataFrame, batch: int) -> DataFrame:
-    winners = latest_changes(_batch_of(updates, batch))
-    return winners.selectExpr("*", "change_id AS last_change_id", f"op = '{DELETE}' AS {DELETED}")
-
-
-def _batch_of(updates: DataFrame, batch: int) -> DataFrame:
-    return updates.where(f"batch_no = {batch}")
+def _rows_of_touched_orders(batches: list[int], versions: DataFrame, history: DataFrame) -> list[DataFrame]:
+    """Both tables cut down to the orders that ``batches`` touch, with the batches that do as ``touched_in``."""
+    touched = stash(
+        versions.select("order_id", "batch_no")
+        .union(history.select("order_id", "batch_no"))
+        .where(F.col("batch_no").isin(batches))
+        .groupBy("order_id")
+        .agg(F.collect_set("batch_no").alias("touched_in"))
+    )
+    return side_by_side(
+        touched.sparkSession,
+        lambda: stash(lookup_join(versions, touched, "order_id")),
+        lambda: stash(lookup_join(history, touched, "order_id")),
+    )
+
+
+def _fact_changes(current: DataFrame, history: DataFrame) -> DataFrame:
+    """The new fact row of each order in ``current``, or a deletion if it has none."""
+    rebuilt = order_fact(current.where(f"op <> '{DELETE}'"), history)
+    return current.select("order_id").join(rebuilt, "order_id", "left").withColumn(DELETED, F.isnull("sla_stage"))

@@ -1,7 +1,7 @@
 """Scoring how unusual each order is, so that operations staff look at the strangest first.
 
-The score is a negative log-likelihood with two parts. ``route_score`` is the surprise of the order's
-route. ``measure_score`` is the surprise of its stage times, size and value taken together: each is
+The score adds two rarities, each the negative logarithm of a probability. ``route_score`` is the rarity
+of the order's route. ``measure_score`` is that of its stage times, size and value taken together: each is
 compared with the order's peers, and a heavy-tailed model of their joint spread also catches values that
 are ordinary alone but not together, like a large value on very few units.
 """
@@ -28,7 +28,8 @@ PEERS = {
 # Peer groups smaller than either of these are compared with all orders instead.
 MIN_PEERS = 30
 MIN_PEER_SHARE = 0.005
-DEGREES_OF_FREEDOM = 5
+# The chance of a mean squared distance above m is taken as (1 + m / TAIL_INDEX) ** -TAIL_INDEX.
+TAIL_INDEX = 3
 
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 _MIN_SPREAD = 0.05
@@ -37,9 +38,10 @@ _MIN_SPREAD = 0.05
 def anomaly_scores(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per order with its ``anomaly_score``, the two parts of it, its route and the ``main_reason``."""
     profiles, total = stash_measured(_profiles(orders, logs), orders=F.count("*"))
-    standardised = profiles.withColumns(_peer_scores(profiles, total["orders"]))
+    measured = profiles.withColumn("measures", F.greatest(F.size(F.array_compact(F.array(*PEERS))), F.lit(1)))
+    standardised = measured.withColumns(_peer_scores(profiles, total["orders"]))
     shares = _distance_shares(standardised)
-    distance = F.expr(" + ".join(f"share_{name}" for name in PEERS))
+    mean_square = F.expr(" + ".join(f"share_{name}" for name in PEERS)) / F.col("measures")
     reasons = {name: f"time in {name}" if name in WORKING_STAGES else name for name in PEERS}
     strongest = F.greatest(
         *(F.expr(f"struct(share_{name} AS share, '{text}' AS reason)") for name, text in reasons.items())
@@ -48,9 +50,9 @@ def anomaly_scores(orders: DataFrame, logs: DataFrame) -> DataFrame:
     # A route is a subset of a dozen fixed labels, which bounds the size of this table.
     routes = profiles.groupBy("route").agg(F.ln(F.lit(total["orders"]) / F.count("*")).alias("route_score"))
     return (
-        standardised.select("order_id", "route", *named(shares))
+        standardised.select("order_id", "route", "measures", *named(shares))
         .join(F.broadcast(routes), "route")
-        .withColumn("measure_score", F.log1p(distance / DEGREES_OF_FREEDOM) * ((DEGREES_OF_FREEDOM + len(PEERS)) / 2))
+        .withColumn("measure_score", F.log1p(mean_square / TAIL_INDEX) * TAIL_INDEX)
         .select(
             "order_id",
             F.expr("route_score + measure_score AS anomaly_score"),
@@ -103,8 +105,10 @@ def _peer_scores(profiles: DataFrame, order_count: int) -> dict[str, Column]:
     groups = (
         profiles.selectExpr(f"stack({2 * len(PEERS)}, {observations}) AS (measure, peers, amount)")
         .where("amount IS NOT NULL")
+        .groupBy("measure", "peers", F.expr("rint(amount * 100) / 100 AS amount"))
+        .count()
         .groupBy("measure", "peers")
-        .agg(F.count("*").alias("size"), F.percentile_approx("amount", [0.25, 0.5, 0.75], 500).alias("quartiles"))
+        .agg(F.expr("sum(count) AS size"), F.expr("percentile(amount, array(0.25, 0.5, 0.75), count) AS quartiles"))
         .where(f"peers IS NULL OR size >= {max(MIN_PEERS, MIN_PEER_SHARE * order_count)}")
     )
     scales = defaultdict(dict)

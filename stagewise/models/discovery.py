@@ -71,8 +71,8 @@ def discover(log: DataFrame, min_stage_share: float = 0.002, noise: float = 0.02
     """Learn a model from :func:`distinct_entries`.
 
     A stage needs ``min_stage_share`` of all visits, which bounds the number of stages and with it everything
-    that is collected here. A move is noise if it is under the share ``noise`` both of the moves out of its
-    source and of those into its target.
+    that is collected here. A move is left out if it is under the share ``noise`` of the visits both of its
+    source and of its target.
     """
     visits = log.groupBy("stage").agg(_orders().alias("orders"))
     common = visits.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
@@ -88,8 +88,7 @@ def discover(log: DataFrame, min_stage_share: float = 0.002, noise: float = 0.02
     follows = Counter({(pair.step, pair.next_step): pair.orders for pair in pairs})
     returns = Counter({(pair.step, pair.next_step): pair.returning for pair in pairs})
     threads = _threads(len(stages), follows, returns, noise)
-    leaving, _ = _traffic(follows)
-    final_stages = frozenset(stage for stage in leaving if 2 * follows[stage, None] > leaving[stage])
+    final_stages = frozenset(stage for stage, total in _visits(follows).items() if 2 * follows[stage, None] > total)
 
     made = [Counter() for _ in threads]
     walked = _walk(log, stages, threads).select("order_id", "step", F.inline("moves")).where("source IS NOT NULL")
@@ -145,17 +144,18 @@ def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int
     return walked.withColumn("moves", F.array(*moves).cast("array<struct<thread:int,source:int>>"))
 
 
-def _traffic(moves: Mapping[Move, int]) -> tuple[Counter, Counter]:
+def _visits(moves: Mapping[Move, int]) -> Counter:
+    """How often each stage is visited: the greater of the moves out of it and the moves into it."""
     leaving, entering = Counter(), Counter()
     for (source, target), orders in moves.items():
         leaving[source] += orders
         entering[target] += orders
-    return leaving, entering
+    return leaving | entering
 
 
 def _without_noise(moves: Mapping[Move, int], noise: float) -> dict[Move, int]:
-    leaving, entering = _traffic(moves)
-    return {(a, b): orders for (a, b), orders in moves.items() if orders >= noise * min(leaving[a], entering[b])}
+    visits = _visits(moves)
+    return {(a, b): orders for (a, b), orders in moves.items() if orders >= noise * min(visits[a], visits[b])}
 
 
 def _threads(stage_count: int, follows: Counter, returns: Counter, noise: float) -> list[frozenset[int]]:

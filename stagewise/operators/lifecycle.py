@@ -1,8 +1,8 @@
 """From a log of stage changes to intervals, milestones and bottlenecks.
 
 The log has no reliable row order and many tied timestamps; a cancellation usually shares the time
-of the row before it. *Log order* settles this: by time (null first), then by the sequence column if
-the process has one, then by stage, with the listed stages first, others by code point and null last.
+of the row before it. *Log order* settles this: by time (null first), then by the process's tie-break
+columns if it has any, then by stage, with the listed stages first, others by code point and null last.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.domain import BACKORDERED, CANCELLED, CONFIRMED, DELIVERED, KNOWN_STAGES, SHIPPED
-from stagewise.functions.columns import flag, rank_in
+from stagewise.functions.columns import rank_in, sql_text
 from stagewise.functions.times import hundredths_between
 from stagewise.operators.ordering import Carried, Next, RowNumber, in_order
+from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
 
@@ -26,7 +27,7 @@ class Process:
         case: the column that says which order, user or ticket a row is about.
         stage: the column with the stage entered.
         time: the column with the time of entry.
-        sequence: an optional column that orders rows of the same time.
+        tie_break: columns, such as a sequence number, that order rows of the same time.
         stages: the order of stages that still tie.
         milestones: output column -> stage whose earliest time it holds.
         flags: output column -> stage whose presence it marks with 1.
@@ -36,7 +37,7 @@ class Process:
     case: str
     stage: str
     time: str
-    sequence: str | None = None
+    tie_break: Sequence[str] = ()
     stages: Sequence[str] = ()
     milestones: Mapping[str, str] = field(default_factory=dict)
     flags: Mapping[str, str] = field(default_factory=dict)
@@ -45,7 +46,7 @@ class Process:
     @property
     def step_order(self) -> list[str]:
         """The columns of :func:`steps` that sort a case into log order."""
-        return ["entered_at", *filter(None, [self.sequence]), "stage_order", "from_stage"]
+        return ["entered_at", *self.tie_break, "stage_order", "from_stage"]
 
 
 FULFILLMENT = Process(
@@ -64,20 +65,26 @@ def entries(log: DataFrame, process: Process = FULFILLMENT) -> DataFrame:
     return log.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (process.case, process.stage, process.time)))
 
 
+def history_of(log: DataFrame, cases: DataFrame, process: Process = FULFILLMENT) -> DataFrame:
+    """The log rows of some distinct ``cases``, stashed so that the whole log is read only once."""
+    rows = log.select(process.case, process.stage, process.time, *process.tie_break)
+    return stash(lookup_join(rows, cases.select(process.case), process.case, "left_semi"))
+
+
 def first_entry(*stages: str, stage: str = "stage", time: str = "timestamp") -> Column:
     """Aggregate: the earliest time at which one of ``stages`` was entered."""
-    return F.min(F.when(F.col(stage).isin(*stages), F.col(time)))
+    return F.expr(f"min(if(`{stage}` IN ({sql_text(*stages)}), `{time}`, NULL))")
 
 
 def ever_entered(*stages: str, stage: str = "stage") -> Column:
     """Aggregate: 1 if one of ``stages`` was entered, with or without a time, else 0."""
-    return F.max(flag(F.col(stage).isin(*stages)))
+    return F.expr(f"max(if(`{stage}` IN ({sql_text(*stages)}), 1, 0))")
 
 
 def log_position(process: Process = FULFILLMENT) -> Column:
     """A struct of a log row's time and stage that compares in log order."""
     stage_order = rank_in(process.stage, process.stages).alias("stage_order")
-    return F.struct(process.time, *filter(None, [process.sequence]), stage_order, process.stage)
+    return F.struct(process.time, *process.tie_break, stage_order, process.stage)
 
 
 def latest_time(log: DataFrame, process: Process = FULFILLMENT) -> Column:
@@ -95,7 +102,7 @@ def steps(
     """
     rows = log.where(f"`{process.case}` IS NOT NULL").select(
         process.case,
-        *filter(None, [process.sequence]),
+        *process.tie_break,
         *keep,
         F.expr(f"`{process.stage}` AS from_stage"),
         F.expr(f"`{process.time}` AS entered_at"),
@@ -113,7 +120,8 @@ def is_last_copy() -> Column:
 
 def is_work(process: Process = FULFILLMENT) -> Column:
     """Whether a step starts in a named stage that is not idle."""
-    return F.isnotnull("from_stage") & ~F.col("from_stage").isin(*process.idle_stages)
+    not_idle = [f"from_stage <> {sql_text(stage)}" for stage in process.idle_stages]
+    return F.expr(" AND ".join(["from_stage IS NOT NULL", *not_idle]))
 
 
 def is_finished_work(process: Process = FULFILLMENT, ended_by: str = "to_stage") -> Column:

@@ -28,11 +28,12 @@ class Frames:
     partition: Sequence[str]
     order: Sequence[str]
 
-    def whole(self) -> WindowSpec:
-        return Window.partitionBy(*self.partition)
-
     def ascending(self) -> WindowSpec:
-        return self.whole().orderBy(*self.order)
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    def ascending_sql(self) -> str:
+        partition, order = (", ".join(f"`{name}`" for name in names) for names in (self.partition, self.order))
+        return f"(PARTITION BY {partition} ORDER BY {order})"
 
     def so_far(self) -> WindowSpec:
         return self.ascending().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -165,7 +166,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measu
         _next_values(following, frames, cuts) | {name: m.within(frames) for name, m in carried.items()}
     )
     if carried:
-        result = _complete(result, _carries(sliced, keys, order, carried), keys, carried)
+        result = _complete(result, _carries(rows, cuts, order, carried), keys, carried)
     return result.drop(_COPY)
 
 
@@ -179,39 +180,31 @@ def _with_slice(rows: DataFrame, cuts: Cuts) -> DataFrame:
     hot = cuts.is_hot()
     point = F.struct(*cuts.point_type.names).cast(cuts.point_type.toNullable())
     rows = rows.withColumns({SLICE: F.when(hot, 0), _POINT: F.when(hot, point)})
-    found, point = F.col(SLICE), F.col(_POINT)
     for level in reversed(range(len(cuts.points).bit_length())):
         stride = 1 << level
-        pivot = F.get(cuts.literal(stride - 1, 2 * stride), found)
-        rows = rows.withColumn(SLICE, F.shiftleft(found, 1) + F.zeroifnull(F.when(pivot <= point, 1)))
+        pivot = f"get({cuts.constant(stride - 1, 2 * stride)}, {SLICE})"
+        rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({pivot} <= {_POINT}, 1, 0)"))
     return rows.drop(_POINT)
 
 
 def _next_values(following: dict[str, Next], frames: Frames, cuts: Cuts) -> dict[str, Column]:
     """Cuts are real rows, so the row after a slice's last one is the next cut, if that is in the same group."""
-    if not following:
-        return {}
-    window = frames.ascending()
-    cut = F.get(cuts.literal(), F.col(SLICE))
-    at_cut = F.lead(F.lit(False), 1, True).over(window)
-    for key in cuts.keys:
-        at_cut &= F.equal_null(cut[key], key)
+    cut, window = f"get({cuts.constant()}, {SLICE})", frames.ascending_sql()
+    at_cut = " AND ".join([f"lead(false, 1, true) OVER {window}", *(f"{cut}.`{key}` <=> `{key}`" for key in cuts.keys)])
     return {
-        name: F.when(at_cut, cut[measure.column]).otherwise(F.lead(measure.column).over(window))
+        name: F.expr(f"if({at_cut}, {cut}.`{measure.column}`, lead(`{measure.column}`) OVER {window})")
         for name, measure in following.items()
     }
 
 
-def _carries(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], carried: dict[str, Carried]
-) -> DataFrame:
+def _carries(rows: DataFrame, cuts: Cuts, order: Sequence[str], carried: dict[str, Carried]) -> DataFrame:
     """One row per slice of a hot group, so the size of the sample bounds the size of this table."""
     summaries = (
-        sliced.where(f"{SLICE} IS NOT NULL")
-        .groupBy(*keys, SLICE)
+        _with_slice(rows.where(cuts.is_hot()), cuts)
+        .groupBy(*cuts.keys, SLICE)
         .agg(*named({name: measure.summary(order) for name, measure in carried.items()}))
     )
-    slices = Frames(keys, [SLICE])
+    slices = Frames(cuts.keys, [SLICE])
     return summaries.withColumns({name: measure.carry(name, slices) for name, measure in carried.items()})
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from stagewise.functions.columns import sql_text
+
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 32_768
@@ -23,10 +25,8 @@ MAX_SAMPLE_RATE = 1 / 32
 _SMALL_INPUT_BYTES = 64 << 20
 _GUESSED_ROW_BYTES = 24
 
-_EXACT_JSON = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-}
+_EXACT_JSON = """map(
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX')"""
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,11 +34,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that share a shuffle in this session before small ones are merged."""
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
 @dataclass(frozen=True)
 class Cuts:
     """The hot groups of a table and the rows at which their slices begin.
@@ -62,16 +57,16 @@ class Cuts:
             return F.lit(False)
         return F.expr(f"{_group_hash(self.keys)} IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
 
-    def literal(self, start: int = 0, step: int = 1) -> Column:
-        """``points[start::step]`` as a constant array of structs, parsed once during planning."""
+    def constant(self, start: int = 0, step: int = 1) -> str:
+        """SQL for ``points[start::step]`` as an array of structs, which is parsed once during planning."""
         text = f"[{','.join(self.points[start::step])}]"
-        return F.from_json(F.lit(text), ArrayType(self.point_type), _EXACT_JSON)
+        return f"from_json({sql_text(text, ArrayType(self.point_type).json())}, {_EXACT_JSON})"
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts:
     """Cut every group that is larger than two slices into slices along ``order``."""
     points = rows.select(*keys, *order)
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
+    slices = _slice_count(rows)
     sample = _sorted_sample(points, keys, slices * SAMPLES_PER_SLICE)
     step = max(SAMPLES_PER_SLICE, len(sample) // slices)
     hot_hashes, cuts = [], []
@@ -94,12 +89,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how:
     if estimated_bytes(table) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(table, keys, how)
     hot = find_cuts(rows, keys).is_hot()
-    salts = shuffle_partitions(rows)
+    salts = _slice_count(rows)
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slice_count(rows: DataFrame) -> int:
+    """Several slices per shuffle partition, so that hashing them to partitions comes out even."""
+    return min(SLICES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions(), MAX_SLICES)
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
@@ -111,6 +111,6 @@ def _sorted_sample(points: DataFrame, keys: Sequence[str], wanted: int) -> list[
     return (
         sample.orderBy(*points.columns)
         .limit(MAX_SAMPLE_ROWS)
-        .select(F.expr(f"{_group_hash(keys)} AS group_hash"), F.to_json(F.struct("*"), _EXACT_JSON).alias("point"))
+        .selectExpr(f"{_group_hash(keys)} AS group_hash", f"to_json(struct(*), {_EXACT_JSON}) AS point")
         .collect()
     )

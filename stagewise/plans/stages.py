@@ -11,7 +11,7 @@ USER_JOURNEY = lifecycle.Process(
     case="user_id",
     stage="event_type",
     time="ts",
-    sequence="event_id",
+    tie_break=("event_id",),
     milestones={"signup_at": "signup", "purchase_at": "purchase"},
     flags={"had_error": "error"},
     idle_stages=("error",),

@@ -8,7 +8,7 @@ cost of a write follows the size of the batch, not of the table.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -96,7 +96,7 @@ class KeyedTable(BatchTable):
     """A table with one row per key, in which each batch inserts, replaces and deletes rows.
 
     A batch holds at most one row per key; a true ``DELETED`` column makes that row a deletion. Of a
-    key's versions, the one with the greatest ``precedence`` columns wins, then that of the latest
+    key's versions, the one that sorts first by ``precedence`` wins, then that of the latest
     batch. Deletions are remembered, so an older version that arrives late cannot revive a row.
     """
 
@@ -106,12 +106,12 @@ class KeyedTable(BatchTable):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        precedence: Sequence[str] = (),
+        precedence: Sequence[Column] = (),
     ):
         super().__init__(spark, path, record(schema, **{DELETED: BooleanType(), _WRITTEN_IN: LONG}))
         self.keys = list(keys)
         self._columns = schema.names
-        self._precedence = [*precedence, _WRITTEN_IN]
+        self._precedence = [*precedence, F.desc(_WRITTEN_IN)]
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match one of its rows on its key columns."""
@@ -126,5 +126,5 @@ class KeyedTable(BatchTable):
         return rows.select(*self._columns, deleted.alias(DELETED), F.lit(batch).cast("long").alias(_WRITTEN_IN))
 
     def _merged(self, stored: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc_nulls_last, self._precedence))
-        return stored.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+        winner_first = Window.partitionBy(*self.keys).orderBy(*self._precedence)
+        return stored.withColumn("_rank", F.row_number().over(winner_first)).where("_rank = 1").drop("_rank")

@@ -8,6 +8,7 @@ from stagewise.functions.times import add_hours, day_of, exact_hours
 from stagewise.operators.lifecycle import entries
 from stagewise.schemas import DATE, INT, TEXT, TIME, record
 from stagewise.sources import files
+from stagewise.sources.parallel import side_by_side
 from stagewise.sources.tables import literal_table
 from stagewise.sources.warehouse import Warehouse
 from stagewise.streaming.live import LiveJob
@@ -31,18 +32,19 @@ class LogLanding(LiveJob):
         self.quarantine = self._batch_table("incomplete_log_rows", record(schemas.LOGS, reason=TEXT))
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        required = schemas.ENTRIES.names
-        reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in required))
-        self.quarantine.write(batch, rows.withColumn("reason", reason).where("reason IS NOT NULL"))
+        reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in schemas.ENTRIES.names))
+        incomplete = rows.withColumn("reason", reason).where("reason IS NOT NULL")
+        side_by_side(self.warehouse.spark, lambda: self.quarantine.write(batch, incomplete), lambda: self._land(rows))
 
-        arrived = entries(rows).select(*required, day_of("timestamp").alias("event_date"))
+    def read(self) -> DataFrame:
+        return self._load(files.matching(self.warehouse.spark, self.path))
+
+    def _land(self, rows: DataFrame) -> None:
+        arrived = entries(rows).select(*schemas.ENTRIES.names, day_of("timestamp").alias("event_date"))
         days = [str(row.event_date) for row in arrived.select("event_date").distinct().collect()]
         new_rows = arrived.distinct().join(self._landed(days), _LANDED.names, "left_anti")
         new_rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(self.path, mode="append")
 
-    def read(self) -> DataFrame:
-        return self._load(files.matching(self.warehouse.spark, self.path))
-
     def _landed(self, days: list[str]) -> DataFrame:
         """The landed rows of some days, without listing the files of any other day."""
         return self._load(files.matching(self.warehouse.spark, f"{self.path}/event_date={{{','.join(days)}}}"))
@@ -78,8 +80,11 @@ class LateRowRouter(LiveJob):
             "timing",
             F.expr("CASE WHEN timestamp IS NULL THEN 'untimed' WHEN timestamp < cutoff THEN 'late' ELSE 'accepted' END"),
         )
-        self.accepted.write(batch, routed.where("timing = 'accepted'"))
-        self.backfill.write(batch, routed.where("timing <> 'accepted'"))
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.accepted.write(batch, routed.where("timing = 'accepted'")),
+            lambda: self.backfill.write(batch, routed.where("timing <> 'accepted'")),
+        )
 
     def read(self) -> DataFrame:
         """The lateness of each delivery."""

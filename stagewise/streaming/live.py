@@ -58,8 +58,8 @@ class LiveJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        table = KeyedTable(self.warehouse.spark, self.warehouse.path(name), schema, keys)
+    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str], *precedence: Column) -> KeyedTable:
+        table = KeyedTable(self.warehouse.spark, self.warehouse.path(name), schema, keys, precedence)
         self._compacted.append(table)
         return table
 

@@ -12,10 +12,11 @@ from stagewise.domain import CANCELLED, SHIPPED
 from stagewise.functions import sla
 from stagewise.functions.rounding import percent
 from stagewise.functions.times import hour_start, moment
-from stagewise.operators.lifecycle import first_entry
+from stagewise.operators.lifecycle import entries, first_entry
 from stagewise.operators.skew import lookup_join
 from stagewise.schemas import DOUBLE, LONG, TEXT, TIME, record
 from stagewise.sources.batches import DELETED
+from stagewise.sources.parallel import side_by_side
 from stagewise.sources.warehouse import Warehouse
 from stagewise.streaming.live import LiveJob, folded_into
 
@@ -65,38 +66,38 @@ class SlaAlerts(LiveJob):
         super().__init__(warehouse)
         self._deadlines = orders.select("order_id", "fulfillment_team", "priority", sla.due_at().alias("due_at"))
         resolution = record(resolved_at=TIME, outcome=TEXT)
-        progress = record(record(order_id=TEXT, newest=TIME), resolution)
+        earliest_then_shipped = F.asc("resolved_at"), F.expr(f"outcome <> '{SHIPPED}'")
         self.table = self._keyed_table(self.name, record(self._deadlines.schema, resolution), ["order_id"])
-        self._progress = self._keyed_table("order_resolutions", progress, ["order_id"])
-        self._clock = self._batch_table("alert_clock", record(batch=LONG, newest=TIME), compacted=True)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        resolved_at = first_entry(SHIPPED, CANCELLED)
-        outcome = F.when(first_entry(SHIPPED) == resolved_at, SHIPPED).when(resolved_at.isNotNull(), CANCELLED)
-        return stream.groupBy("order_id").agg(
-            F.max("timestamp").alias("newest"), resolved_at.alias("resolved_at"), outcome.alias("outcome")
+        self._resolutions = self._keyed_table(
+            "order_resolutions", record(resolution, order_id=TEXT), ["order_id"], *earliest_then_shipped
         )
+        self._clock = self._batch_table("alert_clock", record(batch=LONG, newest=TIME), compacted=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        progress = self._progress.write(batch, rows)
-        before, now = map(moment, self._advance_clock(progress, batch))
+        resolved, clock = side_by_side(
+            self.warehouse.spark, lambda: self._record_resolutions(rows, batch), lambda: self._advance_clock(rows, batch)
+        )
+        before, now = map(moment, clock)
         due_at = F.col("due_at")
-        met_deadline = F.expr("coalesce(resolved_at <= due_at, false)")
-        resolution = ["order_id", "resolved_at", "outcome"]
-
         just_due = self._deadlines.where((due_at >= before) & (due_at < now))
-        known = self._progress.read(before=batch + 1, only=just_due).select(*resolution)
-        raised = just_due.join(known, "order_id", "left").where(~met_deadline)
-        news = progress.where("resolved_at IS NOT NULL").select(*resolution)
-        revised = self._deadlines.where(due_at < before).join(news, "order_id")
-        self.table.write(batch, raised.unionByName(revised).fillna(OPEN, "outcome").withColumn(DELETED, met_deadline))
+        watched = just_due.union(self._deadlines.where(due_at < before).join(resolved, "order_id", "left_semi"))
+        judged = watched.join(self._resolutions.read(before=batch + 1, only=watched), "order_id", "left")
+        met_deadline = F.expr("coalesce(resolved_at <= due_at, false)")
+        changes = judged.where(~met_deadline | (due_at < before)).withColumn(DELETED, met_deadline)
+        self.table.write(batch, changes.fillna(OPEN, "outcome"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _advance_clock(self, progress: DataFrame, batch: int) -> list[datetime]:
+    def _record_resolutions(self, rows: DataFrame, batch: int) -> DataFrame:
+        resolved_at = F.min("timestamp")
+        outcome = F.when(first_entry(SHIPPED) == resolved_at, SHIPPED).otherwise(CANCELLED)
+        per_order = entries(rows).where(F.col("stage").isin(SHIPPED, CANCELLED)).groupBy("order_id")
+        return self._resolutions.write(batch, per_order.agg(resolved_at.alias("resolved_at"), outcome.alias("outcome")))
+
+    def _advance_clock(self, rows: DataFrame, batch: int) -> list[datetime]:
         """Record this micro-batch's newest timestamp and return the clock before and after it."""
-        self._clock.write(batch, progress.selectExpr(f"{batch}L AS batch", "max(newest) AS newest"))
+        self._clock.write(batch, rows.selectExpr(f"{batch}L AS batch", "max(timestamp) AS newest"))
         ticks = self._clock.read(before=batch + 1).coalesce(1)
         clock = ticks.selectExpr(f"max(newest) FILTER (WHERE batch < {batch})", "max(newest)").first()
         return [time or datetime.min for time in clock]

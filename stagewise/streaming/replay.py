@@ -4,17 +4,21 @@ The rows are laid out once as files in an inbox folder. A second call finds them
 restarts from its checkpoint sees the same files.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from stagewise.sources import files
 from stagewise.sources.tables import batch_numbers
 
+_MIN_FILES_PER_BATCH = 3
+
 
 def replay(rows: DataFrame, inbox: str, micro_batches: int = 3) -> DataFrame:
     """``rows`` as a stream of about ``micro_batches`` micro-batches, in no promised order."""
     folder = f"{inbox}/history"
     if not files.is_finished(rows.sparkSession, folder):
-        files.write_marked(rows, folder, maxRecordsPerFile=-(-rows.count() // micro_batches))
+        files.write_marked(rows, folder, maxRecordsPerFile=math.ceil(rows.count() / micro_batches / _MIN_FILES_PER_BATCH))
     return _watch(rows, inbox, micro_batches)
 
 
@@ -30,5 +34,5 @@ def replay_deliveries(updates: DataFrame, inbox: str, micro_batches: int = 3) ->
 def _watch(rows: DataFrame, inbox: str, micro_batches: int) -> DataFrame:
     """The file source takes the oldest files first, so folders arrive in the order they were written."""
     spark = rows.sparkSession
-    per_trigger = max(1, files.count_matching(spark, f"{inbox}/*/*.parquet") // micro_batches)
+    per_trigger = max(1, math.ceil(files.count_matching(spark, f"{inbox}/*/*.parquet") / micro_batches))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(f"{inbox}/*")

@@ -47,6 +47,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts from, as the text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple[list[str], list[str]]:
         doubles = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
