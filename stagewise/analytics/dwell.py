@@ -32,15 +32,12 @@ _FACTORS = record(
 def team_bottlenecks(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """Per team and stage, over orders not cancelled: the mean interval and how often it is the bottleneck."""
     worked = is_finished_work()
+    totals = F.expr("(from_stage AS stage, count(*) AS visits, count(hundredths) AS timed, sum(hundredths) AS time)")
     per_stage = (
         steps(logs)
         .where(worked | (F.col("from_stage") == CANCELLED))
         .groupBy("order_id", SLICE, "from_stage")
-        .agg(
-            F.expr("struct(from_stage AS stage, count(*) AS visits, count(hundredths) AS timed, sum(hundredths) AS time)")
-            .alias("totals"),
-            longest_step(worked).alias("longest"),
-        )
+        .agg(totals.alias("totals"), longest_step(worked).alias("longest"))
     )
     # The list has one element per stage name and slice, however many rows the order has.
     per_order = per_stage.groupBy("order_id").agg(
@@ -149,7 +146,7 @@ def change_points(dwells: DataFrame, min_days: int = 7) -> DataFrame:
     own means; the earliest such split wins.
     """
     dated = dwells.where("order_date IS NOT NULL").select(*_GROUP, day_of("order_date").alias("day"), "micros")
-    medians = exact_quantiles(stash(dated), [*_GROUP, "day"], "micros", {"median": 50})
+    medians = exact_quantiles(dated, [*_GROUP, "day"], "micros", {"median": 50})
     series = Window.partitionBy(*_GROUP)
     earlier = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     exact = F.col("median").cast("decimal(18,0)")

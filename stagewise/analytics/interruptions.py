@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stagewise.domain import BACKORDERED, CANCELLED, KNOWN_STAGES, ROUTE
 from stagewise.functions.columns import finite, rank_in
 from stagewise.functions.times import exact_hours
-from stagewise.operators.asof import as_of_join
-from stagewise.operators.lifecycle import ever_entered, first_entry, history_of
-from stagewise.sources.scratch import stash
+from stagewise.operators.lifecycle import ever_entered, first_entry
+from stagewise.operators.ordering import Next, in_order
 
 # The note that the warehouse leaves on a hold: the hours waited, then the reason.
 HOLD_NOTE = r"(?s)\AWaited ([0-9]+(?:\.[0-9]+)?) hrs: (.*)\z"
@@ -46,16 +45,18 @@ def hold_attribution(logs: DataFrame) -> DataFrame:
     A hold is stamped when the wait ends, so the wait began at the order's last strictly earlier row.
     """
     timed = logs.where("order_id IS NOT NULL AND timestamp IS NOT NULL")
-    ended = stash(
-        timed.where(F.col("stage") == BACKORDERED).groupBy("order_id", "timestamp").agg(F.min("notes").alias("note"))
-    )
-    history = history_of(timed, ended.select("order_id").distinct())
-    states = history.withColumn("stage_order", rank_in("stage", KNOWN_STAGES))
-    holds = (
-        as_of_join(ended, states, "order_id", "timestamp", ["stage_order", "stage"], strictly_before=True)
-        .where("version IS NOT NULL")
-        .selectExpr("timestamp", "note", "version.stage AS held_stage", "version.timestamp AS since")
+    notes = timed.where(f"stage = '{BACKORDERED}'").groupBy("order_id", "timestamp").agg(F.min("notes").alias("note"))
+    # A hold adds a marker that sorts before all rows of its time. The row before the marker began the wait.
+    marked = timed.select(
+        "order_id",
+        F.expr("timestamp AS since"),
+        F.expr(f"explode(if(stage = '{BACKORDERED}', array(false, true), array(true))) AS is_row"),
+        rank_in("stage", KNOWN_STAGES).alias("stage_order"),
+        F.expr("stage AS held_stage"),
     )
+    order = ["since", "is_row", "stage_order", "held_stage"]
+    waits = in_order(marked, ["order_id"], order, next_is_row=Next("is_row"), timestamp=Next("since"))
+    holds = waits.where("is_row AND NOT next_is_row").join(notes, ["order_id", "timestamp"])
     reason = F.when(F.col("note").rlike(HOLD_NOTE), F.regexp_extract("note", HOLD_NOTE, 2))
     return holds.groupBy("held_stage", reason.alias("reason")).agg(
         F.count("*").alias("holds"),

@@ -1,14 +1,14 @@
 """Process mining: the routes that orders really take, and how they differ from the standard one."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.domain import CANCELLED, FINAL_STAGES, KNOWN_STAGES, OPEN_STAGES, ROUTE
 from stagewise.functions.columns import index_in
 from stagewise.functions.rounding import percent
 from stagewise.functions.times import exact_hours, week_start
-from stagewise.operators.lifecycle import entries, ever_entered, is_last_copy, log_position, steps
+from stagewise.operators.lifecycle import count_cases, entries, ever_entered, first_entry, is_last_copy, steps
 from stagewise.operators.ordering import SLICE, LastBefore, RowNumber, RunningMin, Total, in_order
 from stagewise.schemas import DOUBLE, LONG, TEXT, record
 from stagewise.sources.scratch import stash
@@ -28,7 +28,7 @@ def transitions(logs: DataFrame) -> DataFrame:
     )
     pairs = per_slice.groupBy("from_stage", "to_stage").agg(
         F.expr("sum(moves) AS transitions"),
-        count_sliced_orders().alias("orders"),
+        count_cases().alias("orders"),
         F.expr("sum(hours) / sum(moves) AS avg_hours"),
         F.expr("max(longest) AS max_hours"),
     )
@@ -36,24 +36,25 @@ def transitions(logs: DataFrame) -> DataFrame:
     return pairs.withColumn("share", F.col("transitions") / leaving)
 
 
-def count_sliced_orders() -> Column:
-    """Aggregate: the distinct orders among rows that are already unique per order and slice.
+def order_variants(logs: DataFrame) -> DataFrame:
+    """Each order's ``variant``, its distinct stages in order of first entry, and the hours its log spans.
 
-    Only the few hot orders have several slices, so this needs no shuffle by order.
+    The known stages become columns of one row per order before the shuffle; only stray stages add rows.
     """
-    return F.expr(f"count_if({SLICE} IS NULL) + size(collect_set(if({SLICE} IS NULL, NULL, order_id)))")
-
-
-def order_variants(logs: DataFrame) -> DataFrame:
-    """Each order's ``variant``, its distinct stages in order of first entry, and the hours its log spans."""
-    first_visits = (
+    stray = F.when(~F.col("stage").isin(*KNOWN_STAGES), F.col("stage")).alias("stray")
+    firsts = (first_entry(stage).alias(stage) for stage in KNOWN_STAGES)
+    visits = [f"({stage} AS at, {index} AS turn, '{stage}' AS stage)" for index, stage in enumerate(KNOWN_STAGES)]
+    visits.append(f"(nvl2(stray, first_at, NULL) AS at, {len(KNOWN_STAGES)} AS turn, stray AS stage)")
+    return (
         entries(logs)
-        .groupBy("order_id", "stage")
-        .agg(F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("last_at"))
-    )
-    return first_visits.groupBy("order_id").agg(
-        F.array_join(F.sort_array(F.collect_list(log_position()))["stage"], " > ").alias("variant"),
-        exact_hours(F.min("timestamp"), F.max("last_at")).alias("span_hours"),
+        .groupBy("order_id", stray)
+        .agg(*firsts, F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+        .withColumn("visits", F.expr(f"filter(array({', '.join(visits)}), visit -> visit.at IS NOT NULL)"))
+        .groupBy("order_id")
+        .agg(
+            F.expr("array_join(sort_array(flatten(collect_list(visits))).stage, ' > ') AS variant"),
+            exact_hours(F.min("first_at"), F.max("last_at")).alias("span_hours"),
+        )
     )
 
 

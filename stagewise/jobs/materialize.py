@@ -1,10 +1,15 @@
 """Rebuilding a table from a SQL file, so that analysts can change a definition without touching code."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from stagewise.sources import files
 from stagewise.sources.warehouse import Stored, Warehouse
 
+# Temporary views belong to the whole session, so only one query at a time may bind to them.
+_BINDING = threading.Lock()
+
 
 def materialize(warehouse: Warehouse, table: str, sql_path: str, **inputs: DataFrame) -> Stored:
     """Replace ``table`` with the result of the one Spark SQL query in a UTF-8 file.
@@ -13,6 +18,8 @@ def materialize(warehouse: Warehouse, table: str, sql_path: str, **inputs: DataF
     a closing semicolon. If it is missing or its query does not compile, the table is left as it was.
     """
     query = files.read_text(warehouse.spark, sql_path)
-    for name, rows in inputs.items():
-        rows.createOrReplaceTempView(name)
-    return warehouse.replace(table, warehouse.spark.sql(query))
+    with _BINDING:
+        for name, rows in inputs.items():
+            rows.createOrReplaceTempView(name)
+        result = warehouse.spark.sql(query)
+    return warehouse.replace(table, result)

@@ -6,7 +6,8 @@ compared with the order's peers, and a heavy-tailed model of their joint spread
 are ordinary alone but not together, like a large value on very few units.
 """
 
-from collections import defaultdict
+import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stagewise.analytics.dwell import dwell_aggregates
 from stagewise.domain import KNOWN_STAGES, ROUTE, SHIPPED, WORKING_STAGES
-from stagewise.functions.columns import finite, index_in, named
+from stagewise.functions.columns import finite, index_in, sql_text
 from stagewise.functions.times import MICROS_PER_HOUR
 from stagewise.operators.lifecycle import entries, is_last_copy, steps
 from stagewise.sources.scratch import stash_measured
@@ -25,33 +26,35 @@ PEERS = {
     "units": "product_category",
     "value": "product_category",
 }
-# Peer groups smaller than either of these are compared with all orders instead.
+MEASURES = list(PEERS)
+# Orders in a peer group smaller than either of these are compared with all orders instead.
 MIN_PEERS = 30
 MIN_PEER_SHARE = 0.005
 # The chance of a mean squared distance above m is taken as (1 + m / TAIL_INDEX) ** -TAIL_INDEX.
 TAIL_INDEX = 3
+# An order has a main reason if one part of its score is rarer than one in twenty.
+NOTABLE_SCORE = math.log(20)
 
 _QUARTILE_RANGE_OF_NORMAL = 1.349
+# Floors that keep a constant measure, or two that move as one, from dividing by zero.
 _MIN_SPREAD = 0.05
+_MIN_VARIANCE = 0.05
 
 
 def anomaly_scores(orders: DataFrame, logs: DataFrame) -> DataFrame:
-    """One row per order with its ``anomaly_score``, the two parts of it, its route and the ``main_reason``."""
+    """One row per order with its ``anomaly_score``, the two parts of it, its route and any ``main_reason``."""
     profiles, total = stash_measured(_profiles(orders, logs), orders=F.count("*"))
-    measured = profiles.withColumn("measures", F.greatest(F.size(F.array_compact(F.array(*PEERS))), F.lit(1)))
-    standardised = measured.withColumns(_peer_scores(profiles, total["orders"]))
-    shares = _distance_shares(standardised)
-    mean_square = F.expr(" + ".join(f"share_{name}" for name in PEERS)) / F.col("measures")
-    reasons = {name: f"time in {name}" if name in WORKING_STAGES else name for name in PEERS}
-    strongest = F.greatest(
-        *(F.expr(f"struct(share_{name} AS share, '{text}' AS reason)") for name, text in reasons.items())
-    )
-
-    # A route is a subset of a dozen fixed labels, which bounds the size of this table.
+    standardised = profiles.withColumns(_peer_scores(profiles, total["orders"]))
+    distances = standardised.withColumns(_distance_shares(standardised))
+    # A route is a subset of thirteen fixed labels, which bounds the size of this table.
     routes = profiles.groupBy("route").agg(F.ln(F.lit(total["orders"]) / F.count("*")).alias("route_score"))
+
+    mean_square = F.expr(f"({' + '.join(MEASURES)}) / greatest(measured, 1)")
+    reasons = {name: f"time in {name}" if name in WORKING_STAGES else name for name in MEASURES}
+    strongest = F.greatest(*(F.expr(f"({name} AS share, '{text}' AS reason)") for name, text in reasons.items()))
+    reason = F.when(F.expr("route_score > measure_score"), "route").otherwise(strongest["reason"])
     return (
-        standardised.select("order_id", "route", "measures", *named(shares))
-        .join(F.broadcast(routes), "route")
+        distances.join(F.broadcast(routes), "route")
         .withColumn("measure_score", F.log1p(mean_square / TAIL_INDEX) * TAIL_INDEX)
         .select(
             "order_id",
@@ -59,14 +62,13 @@ def anomaly_scores(orders: DataFrame, logs: DataFrame) -> DataFrame:
             "route_score",
             "measure_score",
             "route",
-            F.when(F.expr("route_score > measure_score"), "route").otherwise(strongest["reason"]).alias("main_reason"),
+            F.when(F.greatest("route_score", "measure_score") > NOTABLE_SCORE, reason).alias("main_reason"),
         )
     )
 
 
 def _profiles(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """Each order's route as text, its peers, and its measures on a logarithmic scale that admits any sign."""
-    on_route = f"stage_order < {len(ROUTE)}"
     walked = (
         steps(entries(logs))
         .where(is_last_copy())
@@ -75,7 +77,7 @@ def _profiles(orders: DataFrame, logs: DataFrame) -> DataFrame:
         .agg(
             *dwell_aggregates(),
             F.expr("bit_or(shiftleft(1, stage_order)) AS visited"),
-            F.expr(f"bool_or({on_route} AND next_order < stage_order) AS went_back"),
+            F.expr(f"bool_or(next_order < stage_order AND stage_order < {len(ROUTE)}) AS went_back"),
             F.count("*").alias("entries"),
         )
     )
@@ -86,24 +88,27 @@ def _profiles(orders: DataFrame, logs: DataFrame) -> DataFrame:
         "heavy rework": "entries > 3 * bit_count(visited)",
     }
     route = F.concat_ws(", ", *(F.expr(f"if({test}, '{label}', NULL)") for label, test in labels.items()))
-    return orders.join(walked, "order_id", "left").select(
+    profiles = orders.join(walked, "order_id", "left").select(
         "order_id",
         F.when(F.isnull("visited"), "no log").otherwise(route).alias("route"),
         F.concat_ws("/", "fulfillment_team", "priority").alias("crew"),
         "region",
         "product_category",
         *(F.expr(f"asinh({stage} / {MICROS_PER_HOUR}) AS {stage}") for stage in WORKING_STAGES),
-        F.asinh("total_units").alias("units"),
-        F.asinh(finite("order_value_usd")).alias("value"),
+        finite(F.asinh("total_units")).alias("units"),
+        finite(F.asinh("order_value_usd")).alias("value"),
     )
+    return profiles.withColumn("measured", F.expr(" + ".join(f"nvl2({name}, 1, 0)" for name in MEASURES)))
 
 
 def _peer_scores(profiles: DataFrame, order_count: int) -> dict[str, Column]:
     """Robust z-scores against the peers' median and quartiles; 0 where a measure is missing."""
-    observations = ", ".join(f"'{name}', {peers}, {name}, '{name}', NULL, {name}" for name, peers in PEERS.items())
-    # The least share leaves at most 200 peer groups per measure to collect. A null group is all orders.
+    among_peers = [f"'{name}', {peers}, nvl2({peers}, {name}, NULL)" for name, peers in PEERS.items()]
+    among_all = [f"'{name}', NULL, {name}" for name in MEASURES]
+    observations = f"stack({2 * len(MEASURES)}, {', '.join(among_peers + among_all)}) AS (measure, peers, amount)"
+    # The least share leaves at most 200 peer groups per measure to collect.
     groups = (
-        profiles.selectExpr(f"stack({2 * len(PEERS)}, {observations}) AS (measure, peers, amount)")
+        profiles.selectExpr(observations)
         .where("amount IS NOT NULL")
         .groupBy("measure", "peers", F.expr("rint(amount * 100) / 100 AS amount"))
         .count()
@@ -111,30 +116,31 @@ def _peer_scores(profiles: DataFrame, order_count: int) -> dict[str, Column]:
         .agg(F.expr("sum(count) AS size"), F.expr("percentile(amount, array(0.25, 0.5, 0.75), count) AS quartiles"))
         .where(f"peers IS NULL OR size >= {max(MIN_PEERS, MIN_PEER_SHARE * order_count)}")
     )
-    scales = defaultdict(dict)
+    scales = {name: {None: "array(0D, 1D)"} for name in MEASURES}
     for measure, peers, _, (lower, median, upper) in groups.collect():
         spread = max((upper - lower) / _QUARTILE_RANGE_OF_NORMAL, _MIN_SPREAD)
-        scales[measure][peers] = F.expr(f"({measure} - double('{median}')) / double('{spread}')")
+        scales[measure][peers] = f"array({median}D, {spread}D)"
 
     scores = {}
     for measure, peer_column in PEERS.items():
-        overall = scales[measure].pop(None, F.lit(0.0))
-        own = [F.when(F.col(peer_column) == peers, score) for peers, score in scales[measure].items()]
-        scores[measure] = F.coalesce(*own, overall, F.lit(0.0))
+        overall = scales[measure].pop(None)
+        by_peers = ", ".join(f"{sql_text(peers)}, {scale}" for peers, scale in scales[measure].items())
+        scale = f"coalesce(map({by_peers})[{peer_column}], {overall})" if by_peers else overall
+        scores[measure] = F.expr(f"zeroifnull(({measure} - {scale}[0]) / {scale}[1])")
     return scores
 
 
 def _distance_shares(scores: DataFrame) -> dict[str, Column]:
     """Each measure's share of the squared Mahalanobis distance. Clipping keeps outliers out of the covariance."""
-    clipped = scores.selectExpr(*(f"greatest(-3, least(3, {name})) AS {name}" for name in PEERS))
-    upper = np.triu_indices(len(PEERS))
-    names = list(PEERS)
-    moments = clipped.selectExpr(*(f"zeroifnull(avg({names[i]} * {names[j]}))" for i, j in zip(*upper, strict=True)))
-    covariance = np.zeros((len(names), len(names)))
-    covariance[upper] = covariance.T[upper] = moments.first()
-    variances, axes = np.linalg.eigh(covariance + 0.05 * np.eye(len(names)))
+    clipped = scores.selectExpr(*(f"greatest(-3, least(3, {name})) AS {name}" for name in MEASURES))
+    products = [f"zeroifnull(avg({one} * {other}))" for one, other in combinations_with_replacement(MEASURES, 2)]
+    covariance = _MIN_VARIANCE * np.eye(len(MEASURES))
+    covariance[np.triu_indices(len(MEASURES))] += clipped.selectExpr(*products).first()
+    variances, axes = np.linalg.eigh(covariance, UPLO="U")
     whitening = axes / np.sqrt(variances) @ axes.T
-    return {
-        f"share_{name}": F.expr(f"pow({' + '.join(f'{w:.9e} * {other}' for w, other in zip(row, names, strict=True))}, 2)")
-        for name, row in zip(names, whitening, strict=True)
-    }
+
+    shares = {}
+    for name, weights in zip(MEASURES, whitening, strict=True):
+        terms = [f"{weight:.9e} * {other}" for weight, other in zip(weights, MEASURES, strict=True)]
+        shares[name] = F.expr(f"pow({' + '.join(terms)}, 2)")
+    return shares

@@ -114,7 +114,8 @@ def _past_states(logs: DataFrame, now: Column, settle_days: int) -> DataFrame:
     return (
         steps(logs)
         .where("exited_at IS NOT NULL")
-        .withColumns({"nearest": F.greatest(days_back("exited_at"), F.lit(settle_days)), "beyond": days_back("entered_at")})
+        .withColumn("nearest", F.greatest(days_back("exited_at"), F.lit(settle_days)))
+        .withColumn("beyond", days_back("entered_at"))
         .where("nearest < beyond")
         .selectExpr("*", "explode(sequence(nearest, beyond - 1)) AS days")
         .withColumn("asked_at", add_hours(now, F.expr("-24 * days")))

@@ -11,20 +11,29 @@ Frequencies count orders rather than rows, so that one standing order cannot sha
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.columns import index_in
-from stagewise.operators.lifecycle import entries, steps
-from stagewise.operators.ordering import LastBefore
+from stagewise.operators.lifecycle import count_cases, entries, steps
+from stagewise.operators.ordering import SLICE, LastBefore
 from stagewise.schemas import ENTRIES, INT, LONG, TEXT, record
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import literal_table
 
+# A stage needs this share of all visits. That bounds the number of stages, and so all that is collected here.
+MIN_STAGE_SHARE = 0.002
+# A move needs this share of the visits of its source or of its target.
+MIN_MOVE_SHARE = 0.02
+# A move that skips a stage needs this share of the traffic through it. Lost log rows explain anything less.
+MIN_SHORTCUT_SHARE = 0.15
+# Of two concurrent stages, the rarer order needs this share of the commoner one.
+MIN_CONCURRENT_SHARE = 0.2
+
 START = -1
-Move = tuple[int, int]
+type Move = tuple[int, int]
 
 _RELATIONS = record(thread=INT, from_stage=TEXT, to_stage=TEXT, relation=TEXT, orders=LONG)
 
@@ -36,7 +45,7 @@ class ProcessModel:
     Attributes:
         stages: the stages that are common enough to be part of the process.
         threads: the stages of each thread.
-        moves: for each thread, its allowed moves and about how many orders made them.
+        moves: for each thread, its allowed moves and how many orders made them.
         final_stages: the stages after which most orders have no further entry.
     """
 
@@ -56,64 +65,89 @@ class ProcessModel:
         rows += [(None, name(stage), None, "end", None) for stage in sorted(self.final_stages)]
         rows += [
             (None, name(one), name(other), "concurrent", None)
-            for one, other in combinations_with_replacement(range(len(self.stages)), 2)
+            for one, other in combinations(range(len(self.stages)), 2)
             if not any({one, other} <= thread for thread in self.threads)
         ]
         return literal_table(spark, rows, _RELATIONS)
 
 
-def distinct_entries(logs: DataFrame) -> DataFrame:
-    """The input of :func:`discover` and :func:`replay`: complete log rows without repeats, stashed."""
-    return stash(entries(logs).select(*ENTRIES.names).distinct())
+def discover(logs: DataFrame) -> tuple[ProcessModel, DataFrame]:
+    """Learn a model from a stage log. Returns it with the :func:`replay` of that same log."""
+    log = _distinct_entries(logs)
+    stages = _common_stages(log)
+    follows, returns = _direct_successions(log, stages)
+    threads = _threads(len(stages), follows, returns)
+    final_stages = frozenset(stage for stage, total in _visits(follows).items() if 2 * follows[stage, None] > total)
+
+    walked = stash(_walk(log, stages, threads))
+    made = [Counter() for _ in threads]
+    for move in _thread_moves(walked).collect():
+        made[move.thread][move.source, move.step] = move.orders
+    model = ProcessModel(stages, threads, [_without_shortcuts(_without_noise(moves)) for moves in made], final_stages)
+    return model, _score(walked, model)
 
 
-def discover(log: DataFrame, min_stage_share: float = 0.002, noise: float = 0.02) -> ProcessModel:
-    """Learn a model from :func:`distinct_entries`.
+def replay(logs: DataFrame, model: ProcessModel) -> DataFrame:
+    """Replay every order of a stage log on the model. Repeated rows count once.
 
-    A stage needs ``min_stage_share`` of all visits, which bounds the number of stages and with it everything
-    that is collected here. A move is left out if it is under the share ``noise`` of the visits both of its
-    source and of its target.
+    ``fitness`` is the share of an order's entries that the model allows. After a deviation the threads carry
+    on from the stage that was entered. ``completed`` says whether the order has reached a final stage.
     """
-    visits = log.groupBy("stage").agg(_orders().alias("orders"))
-    common = visits.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
-    stages = sorted(row.stage for row in common.where(F.col("share") >= min_stage_share).collect())
+    return _score(_walk(_distinct_entries(logs), model.stages, model.threads), model)
 
+
+def _distinct_entries(logs: DataFrame) -> DataFrame:
+    return stash(entries(logs).select(*ENTRIES.names).distinct())
+
+
+def _common_stages(log: DataFrame) -> list[str]:
+    visits = log.groupBy("stage").agg(F.approx_count_distinct("order_id").alias("orders"))
+    shares = visits.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+    return sorted(row.stage for row in shares.where(F.col("share") >= MIN_STAGE_SHARE).collect())
+
+
+def _direct_successions(log: DataFrame, stages: Sequence[str]) -> tuple[Counter, Counter]:
+    """The orders that go straight from one stage to another or to the end, and those that came from there."""
     known = log.withColumn("step", index_in("stage", stages)).where("step IS NOT NULL")
     pairs = (
-        steps(known, keep=["step"], before=LastBefore("from_stage"))
-        .groupBy("step", index_in("to_stage", stages).alias("next_step"))
-        .agg(_orders().alias("orders"), _orders("before = to_stage").alias("returning"))
+        steps(known, keep=["step"], came_from=LastBefore("step"))
+        .withColumn("next_step", index_in("to_stage", stages))
+        .groupBy("order_id", SLICE, "step", "next_step")
+        .agg(F.expr("bool_or(came_from = next_step) AS returned"))
+        .groupBy("step", "next_step")
+        .agg(count_cases().alias("orders"), count_cases("returned").alias("returning"))
         .collect()
     )
     follows = Counter({(pair.step, pair.next_step): pair.orders for pair in pairs})
-    returns = Counter({(pair.step, pair.next_step): pair.returning for pair in pairs})
-    threads = _threads(len(stages), follows, returns, noise)
-    final_stages = frozenset(stage for stage, total in _visits(follows).items() if 2 * follows[stage, None] > total)
+    return follows, Counter({(pair.step, pair.next_step): pair.returning for pair in pairs})
 
-    made = [Counter() for _ in threads]
-    walked = _walk(log, stages, threads).select("order_id", "step", F.inline("moves")).where("source IS NOT NULL")
-    for thread, source, target, orders in walked.groupBy("thread", "source", "step").agg(_orders()).collect():
-        made[thread][source, target] = orders
-    return ProcessModel(stages, threads, [_without_noise(moves, noise) for moves in made], final_stages)
 
+def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int]]) -> DataFrame:
+    """Each entry's ``step`` and its ``sources``: where each thread stood, or null if it lacks that stage."""
+    step = F.col("step")
+    owns = {f"stood_{number}": step.isin(*thread) for number, thread in enumerate(threads)}
+    walked = steps(
+        log.withColumn("step", index_in("stage", stages)),
+        keep=["step"],
+        **{stood: LastBefore(F.when(is_own, step)) for stood, is_own in owns.items()},
+    )
+    sources = F.array(*(F.when(is_own, F.coalesce(stood, F.lit(START))) for stood, is_own in owns.items()))
+    return walked.select("order_id", "entered_at", "step", sources.cast("array<int>").alias("sources"))
 
-def replay(log: DataFrame, model: ProcessModel) -> DataFrame:
-    """Replay every order of :func:`distinct_entries` on the model.
 
-    ``fitness`` is the share of an order's entries that the model allows. After a deviation the threads carry
-    on from the stage that was entered. ``completed`` says whether the order has reached a final stage.
-    """
-    width = len(model.stages) + 1
-    verdicts = [
-        F.expr(f"moves[{thread}].source * {width} + step").isin([source * width + target for source, target in moves])
-        for thread, moves in enumerate(model.moves)
-    ]
+def _thread_moves(walked: DataFrame) -> DataFrame:
+    moves = walked.selectExpr("order_id", "step", "posexplode(sources) AS (thread, source)").where("source IS NOT NULL")
+    return moves.groupBy("thread", "source", "step").agg(F.count_distinct("order_id").alias("orders"))
+
+
+def _score(walked: DataFrame, model: ProcessModel) -> DataFrame:
+    width = len(model.stages)
     fits = F.isnotnull("step")
-    for allowed in verdicts:
+    for thread, moves in enumerate(model.moves):
+        allowed = F.expr(f"sources[{thread}] * {width} + step").isin([a * width + b for a, b in moves])
         fits &= F.coalesce(allowed, F.lit(True))
     return (
-        _walk(log, model.stages, model.threads)
-        .withColumn("fits", fits)
+        walked.withColumn("fits", fits)
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS entries"),
@@ -126,24 +160,6 @@ def replay(log: DataFrame, model: ProcessModel) -> DataFrame:
     )
 
 
-def _orders(condition: str = "true") -> Column:
-    """Aggregate: distinct orders to about one percent, which needs no shuffle by order."""
-    return F.expr(f"hll_sketch_estimate(hll_sketch_agg(if({condition}, xxhash64(order_id), NULL), 13))")
-
-
-def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int]]) -> DataFrame:
-    """Each entry's ``step`` and, for every thread that has its stage, the ``source`` where that thread stood."""
-    step = F.col("step")
-    own_step = [F.when(step.isin(*thread), step) for thread in threads]
-    standing = {f"stood_{number}": LastBefore(value) for number, value in enumerate(own_step)}
-    moves = [
-        F.struct(F.lit(number).alias("thread"), F.when(F.isnotnull(value), F.coalesce(stood, F.lit(START))).alias("source"))
-        for number, (value, stood) in enumerate(zip(own_step, standing, strict=True))
-    ]
-    walked = steps(log.withColumn("step", index_in("stage", stages)), keep=["step"], **standing)
-    return walked.withColumn("moves", F.array(*moves).cast("array<struct<thread:int,source:int>>"))
-
-
 def _visits(moves: Mapping[Move, int]) -> Counter:
     """How often each stage is visited: the greater of the moves out of it and the moves into it."""
     leaving, entering = Counter(), Counter()
@@ -153,19 +169,28 @@ def _visits(moves: Mapping[Move, int]) -> Counter:
     return leaving | entering
 
 
-def _without_noise(moves: Mapping[Move, int], noise: float) -> dict[Move, int]:
+def _without_noise(moves: Mapping[Move, int]) -> dict[Move, int]:
     visits = _visits(moves)
-    return {(a, b): orders for (a, b), orders in moves.items() if orders >= noise * min(visits[a], visits[b])}
+    return {(a, b): orders for (a, b), orders in moves.items() if orders >= MIN_MOVE_SHARE * min(visits[a], visits[b])}
+
+
+def _without_shortcuts(moves: Mapping[Move, int]) -> dict[Move, int]:
+    stages = {target for _, target in moves}
+
+    def detour(a: int, b: int) -> int:
+        return max((min(moves.get((a, via), 0), moves.get((via, b), 0)) for via in stages - {a, b}), default=0)
+
+    return {move: orders for move, orders in moves.items() if orders >= MIN_SHORTCUT_SHARE * detour(*move)}
 
 
-def _threads(stage_count: int, follows: Counter, returns: Counter, noise: float) -> list[frozenset[int]]:
-    """Cover every pair of stages that is not concurrent with as few, and as long, threads as come greedily."""
-    frequent = _without_noise(follows, noise)
+def _threads(stage_count: int, follows: Counter, returns: Counter) -> list[frozenset[int]]:
+    """Greedily cover every pair of stages that is not concurrent with a thread that is as long as possible."""
+    frequent = _without_noise(follows)
 
     def concurrent(a: int, b: int) -> bool:
         """Both orders are usual, and not because orders go there and straight back, which is a loop."""
         rarer, commoner = sorted((frequent.get((a, b), 0), frequent.get((b, a), 0)))
-        return a != b and 5 * rarer >= commoner and 2 * max(returns[a, b], returns[b, a]) < rarer
+        return a != b and rarer >= MIN_CONCURRENT_SHARE * commoner and 2 * max(returns[a, b], returns[b, a]) < rarer
 
     threads = []
     for a, b in combinations_with_replacement(range(stage_count), 2):

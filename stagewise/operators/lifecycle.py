@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stagewise.domain import BACKORDERED, CANCELLED, CONFIRMED, DELIVERED, KNOWN_STAGES, SHIPPED
 from stagewise.functions.columns import rank_in, sql_text
 from stagewise.functions.times import hundredths_between
-from stagewise.operators.ordering import Carried, Next, RowNumber, in_order
+from stagewise.operators.ordering import SLICE, Carried, Next, RowNumber, in_order
 from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
@@ -118,6 +118,15 @@ def is_last_copy() -> Column:
     return F.expr("NOT (from_stage <=> to_stage AND entered_at <=> exited_at)")
 
 
+def count_cases(condition: str = "true", process: Process = FULFILLMENT) -> Column:
+    """Aggregate: the distinct cases that meet ``condition``, among rows that are unique per case and slice.
+
+    Only the few hot cases have several slices, so this needs no shuffle by case.
+    """
+    sliced = f"collect_set(`{process.case}`) FILTER (WHERE {condition} AND {SLICE} IS NOT NULL)"
+    return F.expr(f"count_if({condition} AND {SLICE} IS NULL) + size({sliced})")
+
+
 def is_work(process: Process = FULFILLMENT) -> Column:
     """Whether a step starts in a named stage that is not idle."""
     not_idle = [f"from_stage <> {sql_text(stage)}" for stage in process.idle_stages]

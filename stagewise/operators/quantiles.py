@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.operators.ordering import GroupSize, RowNumber, in_order
+from stagewise.operators.ordering import RunningSum, Total, in_order
+from stagewise.sources.scratch import stash
 
 
 def value_at_percent(value: str, position: str, size: str, percent: int) -> Column:
@@ -16,11 +17,11 @@ def value_at_percent(value: str, position: str, size: str, percent: int) -> Colu
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, the values at the given percents of its size, rounded up; nothing is interpolated.
 
-    Spark's exact ``percentile`` holds a group's distinct values in the memory of one task. This ranks
-    them with a distributed sort instead.
+    Spark's exact ``percentile`` holds a group's distinct values in the memory of one task. This counts
+    them and ranks the counts with a distributed sort instead. ``rows`` is read once.
     """
-    values = rows.select(*keys, value).dropna(subset=value)
-    ranked = in_order(values, keys, [value], _position=RowNumber(), _size=GroupSize())
+    counts = stash(rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_count")))
+    ranked = in_order(counts, keys, [value], _position=RunningSum("_count"), _size=Total("_count"))
     return ranked.groupBy(*keys).agg(
         *(value_at_percent(value, "_position", "_size", percent).alias(name) for name, percent in percents.items())
     )

@@ -79,7 +79,8 @@ def logged(orders: str = "raw_orders", log: str = "raw_logs") -> str:
     """The orders that have log rows, with their summary, lead times in hundredths and standard verdict."""
     return f"""(
         SELECT *, {hundredths("order_date", "confirmed_at")} AS to_confirm,
-            {hundredths("order_date", "shipped_at")} AS to_ship, {hundredths("order_date", "delivered_at")} AS to_deliver,
+            {hundredths("order_date", "shipped_at")} AS to_ship,
+            {hundredths("order_date", "delivered_at")} AS to_deliver,
             coalesce(shipped_at > {DUE_AT}, false) AS is_late, if(is_late, 'Breached', 'On-Time') AS sla_stage
         FROM {orders} JOIN {summaries(log)} USING (order_id))"""
 

@@ -1,6 +1,6 @@
 """Loading the feeds, and building, checking and exporting the fact table."""
 
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,6 @@ from stagewise.operators import fact
 from stagewise.sources.tables import logs_with_updates, orders_and_logs, read_table
 from stagewise.sources.warehouse import EXTENDED_FACT_TABLE, FACT_TABLE, Warehouse
 
-FACT_WITH_CANCELLED_FILE = f"file:{Path(__file__).resolve().with_name('fact_with_cancelled.sql')}"
-
 
 def order_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the fact table: lead times, backorder flag, SLA verdict and bottleneck of each active order."""
@@ -31,7 +29,8 @@ def materialize_sql_file(spark: SparkSession, data_dir: str, out_dir: str | None
     """Rebuild a table from the packaged SQL file, a version of the fact query that keeps cancelled orders."""
     orders, logs = orders_and_logs(spark, data_dir)
     warehouse = Warehouse.at(spark, out_dir)
-    return materialize(warehouse, "fact_all_orders", FACT_WITH_CANCELLED_FILE, raw_orders=orders, raw_logs=logs).rows
+    with resources.as_file(resources.files(__package__) / "fact_with_cancelled.sql") as path:
+        return materialize(warehouse, "fact_all_orders", f"file:{path}", raw_orders=orders, raw_logs=logs).rows
 
 
 def validate_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ ORDER_FACT_EXTENDED = f"""
     FROM {ACTIVE} LEFT JOIN {longest_stays(ended_by="length")} USING (order_id)"""
 
 FACT_CHECKS = f"""
-    WITH facts AS (SELECT 'current' AS candidate, * FROM {fact()} UNION ALL SELECT 'updated', * FROM {fact(log=LONGER_LOG)}),
+    WITH facts AS (
+        SELECT 'current' AS candidate, * FROM {fact()} UNION ALL SELECT 'updated', * FROM {fact(log=LONGER_LOG)}),
     counts AS (
         SELECT candidate, (count(order_id) = 0)::BIGINT AS not_empty,
             count(*) FILTER (time_to_ship_hours < 0) AS non_negative_ship_time,

@@ -5,8 +5,8 @@ from stagewise.plans.common_sql import DUE_AT, NOW, distinct_entries, exact_hour
 LANDED_LOG = f"SELECT *, timestamp::DATE AS event_date FROM {distinct_entries()}"
 
 ORDER_STATUS = f"""
-    SELECT order_id, arg_max(stage, rn) AS current_stage, max(timestamp) AS stage_since, min(timestamp) AS first_seen_at,
-        count(*) AS log_rows, bool_or(stage = 'Backordered')::INT AS was_backordered,
+    SELECT order_id, arg_max(stage, rn) AS current_stage, max(timestamp) AS stage_since,
+        min(timestamp) AS first_seen_at, count(*) AS log_rows, bool_or(stage = 'Backordered')::INT AS was_backordered,
         bool_or(stage = 'Cancelled')::INT AS was_cancelled
     FROM {stays()} WHERE stage IS NOT NULL AND timestamp IS NOT NULL GROUP BY order_id"""
 
@@ -18,7 +18,8 @@ LIVE_FACT = f"""
 HOURLY_THROUGHPUT = """
     SELECT date_trunc('hour', timestamp) AS hour_start, coalesce(fulfillment_team, 'Unassigned') AS team, stage,
         count(*) AS entries, min(timestamp) AS first_at, max(timestamp) AS last_at
-    FROM raw_logs LEFT JOIN raw_orders USING (order_id) WHERE stage IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL"""
+    FROM raw_logs LEFT JOIN raw_orders USING (order_id)
+    WHERE stage IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL"""
 
 SLA_ALERTS = f"""
     SELECT order_id, fulfillment_team, priority, {DUE_AT} AS due_at, least(shipped_at, cancelled_at) AS resolved_at,

@@ -47,8 +47,8 @@ def delivery_time_model(
 ) -> DataFrame:
     """Fit and store the delivery time model, and score the delivered orders placed from ``cut`` on."""
     outcomes = order_outcomes(*orders_and_logs(spark, data_dir))
-    delivered = outcomes.withColumn("actual_hours", exact_hours("order_date", "delivered_at")).where("actual_hours >= 0")
-    training, holdout = _split(delivered, "actual_hours", cut)
+    timed = outcomes.withColumn("actual_hours", exact_hours("order_date", "delivered_at"))
+    training, holdout = _split(timed.where("actual_hours >= 0"), "actual_hours", cut)
     model = delivery.DeliveryTime.fit(training)
     model.save(Warehouse.at(spark, out_dir).path("delivery_time_model"))
     return model.score(holdout).select("order_id", "actual_hours", "predicted_hours", "promised_hours")
@@ -76,15 +76,15 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_model_discovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the process model, store it as the table ``process_model``, and replay every order on it."""
-    log = discovery.distinct_entries(read_table(spark, data_dir, "raw_logs"))
-    model = discovery.discover(log)
+    model, replayed = discovery.discover(read_table(spark, data_dir, "raw_logs"))
     Warehouse.at(spark, out_dir).replace("process_model", model.relations(spark).coalesce(1))
-    return discovery.replay(log, model)
+    return replayed
 
 
 def process_model_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discovered process model itself: its sequences, choices, loops and concurrent stages."""
-    return discovery.discover(discovery.distinct_entries(read_table(spark, data_dir, "raw_logs"))).relations(spark)
+    model, _ = discovery.discover(read_table(spark, data_dir, "raw_logs"))
+    return model.relations(spark)
 
 
 def _split(orders: DataFrame, label: str, cut: datetime) -> tuple[DataFrame, DataFrame]:

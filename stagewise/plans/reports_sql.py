@@ -50,7 +50,8 @@ KPI_CUBE = f"""
     FROM {ACTIVE} GROUP BY CUBE (region, priority, fulfillment_team, product_category) HAVING count(*) > 0"""
 
 ROLLING_ON_TIME_RATE = f"""
-    WITH placed AS (SELECT fulfillment_team AS team, order_date::DATE AS day, 100 * (NOT is_late)::INT AS score FROM {ACTIVE}),
+    WITH placed AS (
+        SELECT fulfillment_team AS team, order_date::DATE AS day, 100 * (NOT is_late)::INT AS score FROM {ACTIVE}),
     calendar AS (
         SELECT team, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS date
         FROM placed WHERE team IS NOT NULL GROUP BY team)

@@ -42,7 +42,8 @@ STAGE_FUNNEL = f"""
         SELECT date_trunc('week', order_date)::DATE AS week_start, max(list_position({ROUTE}, stage)) - 1 AS furthest,
             'Cancelled' IN list(stage) AS cancelled
         FROM raw_orders LEFT JOIN raw_logs USING (order_id) WHERE order_date IS NOT NULL GROUP BY order_id, order_date)
-    SELECT week_start, stage_index, stage, count(*) AS cohort_orders, count(*) FILTER (furthest >= stage_index) AS reached,
+    SELECT week_start, stage_index, stage, count(*) AS cohort_orders,
+        count(*) FILTER (furthest >= stage_index) AS reached,
         count(*) FILTER (furthest = stage_index AND cancelled) AS cancelled_here,
         count(*) FILTER (furthest = stage_index AND NOT cancelled) AS resting_here,
         100 * reached / cohort_orders AS reached_pct

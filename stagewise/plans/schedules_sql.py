@@ -24,7 +24,8 @@ PROJECTED_LOG = f"""
             order_date + to_seconds(sum(coalesce(planned_seconds, 0)) OVER (PARTITION BY order_id ORDER BY stage_index)
                 - coalesce(planned_seconds, 0)) AS unheld_at,
             unheld_at + to_seconds(if(stage_index >= hold_index, wait, 0)) AS resumed_at
-        FROM {_STEPS} WHERE order_date IS NOT NULL AND stage_index <= if(cancel_index BETWEEN 1 AND 5, cancel_index, 6)),
+        FROM {_STEPS}
+        WHERE order_date IS NOT NULL AND stage_index <= if(cancel_index BETWEEN 1 AND 5, cancel_index, 6)),
     planned AS (
         SELECT order_id, 3 * stage_index AS turn, stage,
             unheld_at + to_seconds(if(stage_index > hold_index, wait, 0)) AS timestamp, 'stage_entered' AS event,
@@ -32,7 +33,8 @@ PROJECTED_LOG = f"""
         UNION ALL SELECT order_id, 3 * stage_index + 1, 'Backordered', resumed_at, 'backordered',
             printf('Delay %.1f hrs before resuming', {nearest("wait", 360)} / 10)
         FROM kept WHERE wait > 0 AND stage_index = hold_index
-        UNION ALL SELECT order_id, 3 * stage_index + 2, 'Cancelled', resumed_at, 'cancelled', 'Order cancelled at ' || stage
+        UNION ALL SELECT order_id, 3 * stage_index + 2, 'Cancelled', resumed_at, 'cancelled',
+            'Order cancelled at ' || stage
         FROM kept WHERE stage_index = cancel_index AND cancel_index BETWEEN 1 AND 5)
     SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY turn)::INT AS seq, stage, timestamp, event, notes
     FROM planned"""

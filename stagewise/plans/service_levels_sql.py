@@ -56,7 +56,8 @@ SHIP_TIME_SURVIVAL = f"""
     SELECT *, product(1 - shipped / at_risk) OVER (PARTITION BY priority ORDER BY hour) AS unshipped_share FROM hours"""
 
 BACKORDER_IMPACT = f"""
-    SELECT product_category, priority, count(*) FILTER (held) AS held_orders, count(*) FILTER (NOT held) AS clear_orders,
+    SELECT product_category, priority,
+        count(*) FILTER (held) AS held_orders, count(*) FILTER (NOT held) AS clear_orders,
         avg(ship_hours) FILTER (held) AS held_ship_hours, avg(ship_hours) FILTER (NOT held) AS clear_ship_hours,
         100 * avg(is_late::INT) FILTER (held) AS held_breach_rate,
         100 * avg(is_late::INT) FILTER (NOT held) AS clear_breach_rate

@@ -59,7 +59,8 @@ CHANGE_POINTS = f"""
         FROM ({DWELL_TIMES}) WHERE order_date IS NOT NULL GROUP BY team, stage, day),
     splits AS (
         SELECT team, stage, count(*) AS days, cut.day AS change_date,
-            avg(d.hours) FILTER (d.day < cut.day) AS before_hours, avg(d.hours) FILTER (d.day >= cut.day) AS after_hours,
+            avg(d.hours) FILTER (d.day < cut.day) AS before_hours,
+            avg(d.hours) FILTER (d.day >= cut.day) AS after_hours,
             count(*) FILTER (d.day < cut.day) AS earlier,
             earlier * var_pop(d.hours) FILTER (d.day < cut.day)
                 + (days - earlier) * var_pop(d.hours) FILTER (d.day >= cut.day) AS deviation

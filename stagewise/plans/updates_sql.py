@@ -33,7 +33,8 @@ TEAM_AT_EVENT_TIME = """
         CASE WHEN op = 'delete' THEN 'deleted' WHEN op IS NOT NULL THEN 'update'
             WHEN o.order_id IS NOT NULL THEN 'original' ELSE 'unknown' END AS basis,
         change_id,
-        CASE basis WHEN 'update' THEN u.fulfillment_team WHEN 'original' THEN o.fulfillment_team END AS fulfillment_team,
+        CASE basis WHEN 'update' THEN u.fulfillment_team
+            WHEN 'original' THEN o.fulfillment_team END AS fulfillment_team,
         CASE basis WHEN 'update' THEN u.priority WHEN 'original' THEN o.priority END AS priority
     FROM log_updates e
     LEFT JOIN raw_orders o ON o.order_id = e.order_id

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from stagewise.operators.skew import lookup_join
 from stagewise.schemas import LONG, record
 from stagewise.sources import files
 from stagewise.sources.tables import literal_table
@@ -114,11 +115,13 @@ class KeyedTable(BatchTable):
         self._precedence = [*precedence, F.desc(_WRITTEN_IN)]
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those that match one of its rows on its key columns."""
+        """The current rows; with ``only``, just those that match one of its rows on the key columns it has."""
         versions = super().read(before)
         if only is not None:
-            shared_keys = [key for key in self.keys if key in only.columns]
-            versions = versions.join(only.select(*shared_keys), shared_keys, "left_semi")
+            shared = [key for key in self.keys if key in only.columns]
+            # A whole key has at most one version per batch, but a part of the key can be hot.
+            join = DataFrame.join if shared == self.keys else lookup_join
+            versions = join(versions, only.select(*shared), shared, "left_semi")
         return self._merged(versions).where(f"NOT {DELETED}").select(*self._columns)
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:

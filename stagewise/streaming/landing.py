@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stagewise import schemas
 from stagewise.functions.times import add_hours, day_of, exact_hours
 from stagewise.operators.lifecycle import entries
+from stagewise.operators.skew import lookup_join
 from stagewise.schemas import DATE, INT, TEXT, TIME, record
 from stagewise.sources import files
 from stagewise.sources.parallel import side_by_side
@@ -76,10 +77,8 @@ class LateRowRouter(LiveJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         self._newest.write(batch, rows.groupBy("batch_no").agg(F.max("timestamp").alias("newest")))
-        routed = rows.join(F.broadcast(self._cutoffs(batch)), "batch_no").withColumn(
-            "timing",
-            F.expr("CASE WHEN timestamp IS NULL THEN 'untimed' WHEN timestamp < cutoff THEN 'late' ELSE 'accepted' END"),
-        )
+        timing = "CASE WHEN timestamp IS NULL THEN 'untimed' WHEN timestamp < cutoff THEN 'late' ELSE 'accepted' END"
+        routed = lookup_join(rows, self._cutoffs(batch), "batch_no").withColumn("timing", F.expr(timing))
         side_by_side(
             self.warehouse.spark,
             lambda: self.accepted.write(batch, routed.where("timing = 'accepted'")),
@@ -98,7 +97,8 @@ class LateRowRouter(LiveJob):
         )
 
     def _cutoffs(self, batch: int) -> DataFrame:
-        """One row per daily delivery so far, which one task can sort and every task can hold."""
+        """The cutoff of each delivery so far. There is one a day, so a single task sorts them."""
         earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-        clocks = self._newest.read(before=batch + 1).coalesce(1).groupBy("batch_no").agg(F.max("newest").alias("newest"))
+        seen = self._newest.read(before=batch + 1).coalesce(1)
+        clocks = seen.groupBy("batch_no").agg(F.max("newest").alias("newest"))
         return clocks.select("batch_no", add_hours(F.max("newest").over(earlier), -self.grace_hours).alias("cutoff"))

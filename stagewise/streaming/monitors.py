@@ -75,7 +75,9 @@ class SlaAlerts(LiveJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         resolved, clock = side_by_side(
-            self.warehouse.spark, lambda: self._record_resolutions(rows, batch), lambda: self._advance_clock(rows, batch)
+            self.warehouse.spark,
+            lambda: self._record_resolutions(rows, batch),
+            lambda: self._advance_clock(rows, batch),
         )
         before, now = map(moment, clock)
         due_at = F.col("due_at")

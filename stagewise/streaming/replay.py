@@ -18,7 +18,8 @@ def replay(rows: DataFrame, inbox: str, micro_batches: int = 3) -> DataFrame:
     """``rows`` as a stream of about ``micro_batches`` micro-batches, in no promised order."""
     folder = f"{inbox}/history"
     if not files.is_finished(rows.sparkSession, folder):
-        files.write_marked(rows, folder, maxRecordsPerFile=math.ceil(rows.count() / micro_batches / _MIN_FILES_PER_BATCH))
+        file_rows = math.ceil(rows.count() / (micro_batches * _MIN_FILES_PER_BATCH))
+        files.write_marked(rows, folder, maxRecordsPerFile=file_rows)
     return _watch(rows, inbox, micro_batches)
 
 

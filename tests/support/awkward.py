@@ -29,7 +29,8 @@ BUYERS = (
     *("NA", "", "商店", "店", "\U0001f4e6", "～", "Café", "Café", "x" * 200, "x" * 199, "x" * 63 + "y" + "x" * 136),
 )
 STRAY_STAGES = ("Returned", "shipped", "Shipped ", "Étape", "\U0001f4e6", "～", "")
-NOTES = (None, None, "", "Waited 41.5 hrs: shelf empty", "Waited 7 hrs: two\nlines", "Waited 3. hrs: x", "Waited 2 hrs: ")
+HOLD_NOTES = ("Waited 41.5 hrs: shelf empty", "Waited 7 hrs: two\nlines", "Waited 3. hrs: x", "Waited 2 hrs: ")
+NOTES = (None, None, "", *HOLD_NOTES)
 GAPS = (0, 1, 18, 522, 3_600, 7_200, 7_218, 21_600, 86_400, 17.999999, 18.000001)
 
 
@@ -112,7 +113,8 @@ def _orders(draw):
 
 def _order_log(draw, order_id, placed):
     stages = list(ROUTE[: draw.choice([1, 3, 6, 7, 7, 7, 7])])
-    for extra, chance in (("Backordered", 0.2), ("Cancelled", 0.08), ("Picking", 0.1), (draw.choice(STRAY_STAGES), 0.1)):
+    extras = {"Backordered": 0.2, "Cancelled": 0.08, "Picking": 0.1, draw.choice(STRAY_STAGES): 0.1}
+    for extra, chance in extras.items():
         if draw.random() < chance:
             stages.insert(draw.randint(1, len(stages)), extra)
     time = (placed or _time(draw)) - timedelta(days=draw.choice([3, *[0] * 40]))
@@ -133,7 +135,8 @@ def _change(draw, change_id):
 
 
 def _plan(draw, order_id):
-    seconds = [_maybe(draw, draw.choice([0, 10, 2**31 - 1, *[draw.randrange(-500, 99_999)] * 9]), 0.01) for _ in range(7)]
+    extremes = [0, 10, 2**31 - 1]
+    seconds = [_maybe(draw, draw.choice(extremes + [draw.randrange(-500, 99_999)] * 9), 0.01) for _ in range(7)]
     hold_seconds = draw.choice([None, 0, -5, 180, 179, 150_300])
     hold_index, cancel_index = (draw.choice([None, *range(7)]) for _ in range(2))
     return order_id, _maybe(draw, seconds[: draw.choice([5, 7, *[6] * 12])]), hold_index, hold_seconds, cancel_index

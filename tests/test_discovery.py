@@ -26,7 +26,7 @@ def model(spark):
         work.insert(draw.randint(0, len(work)), "Bill")
         rows += trace(number, ["Open", *work, draw.choice(["Post", "Courier"]), "Close"])
     rows += trace(1, ["Close", "Open"] * 2_000) + trace(900, ["Open", "Typo", "Close"])
-    return discovery.discover(discovery.distinct_entries(cases.tables(spark, logs=rows)[1]))
+    return discovery.discover(cases.tables(spark, logs=rows)[1])[0]
 
 
 def test_discovery_finds_the_choice_the_loop_and_the_concurrency(spark, model):
@@ -52,7 +52,7 @@ def test_replay_of_orders_the_model_has_not_seen(spark, model):
         "Pick Lost": (1, 1, 0.0, False),
     }
     rows = [row for number, stages in enumerate(expected) for row in trace(number, stages.split())]
-    replayed = discovery.replay(discovery.distinct_entries(cases.tables(spark, logs=rows * 2)[1]), model)
+    replayed = discovery.replay(cases.tables(spark, logs=rows * 2)[1], model)
     shown = replayed.orderBy("order_id").select("forbidden_moves", "unknown_entries", "fitness", "completed")
     assert shown.collect() == list(expected.values())
 

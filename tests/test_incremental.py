@@ -37,7 +37,8 @@ class Stopped(Exception):
 
 @pytest.fixture
 def updates(spark):
-    return literal_table(spark, ORDER_UPDATES, schemas.ORDER_UPDATES), literal_table(spark, LOG_UPDATES, schemas.LOG_UPDATES)
+    order_updates = literal_table(spark, ORDER_UPDATES, schemas.ORDER_UPDATES)
+    return order_updates, literal_table(spark, LOG_UPDATES, schemas.LOG_UPDATES)
 
 
 def run_with_stops(monkeypatch, job, stop_at):
@@ -103,7 +104,8 @@ def test_compaction_keeps_rows_deletions_and_history(spark, warehouse):
 
 
 def test_backfill_empties_a_month_and_leaves_the_others_untouched(spark, warehouse):
-    placed = [cases.order(1), cases.order(2, order_date=datetime(2024, 12, 31, 23, 59)), cases.order(3, order_date=None)]
+    year_end = datetime(2024, 12, 31, 23, 59)
+    placed = [cases.order(1), cases.order(2, order_date=year_end), cases.order(3, order_date=None)]
     logged = [row for number in (1, 2, 3) for row in cases.log(number, "Received@0")]
     backfill.store_by_month(warehouse, order_fact(*cases.tables(spark, placed, logged)))
     january = f"{warehouse.path(backfill.MONTHLY_FACT_TABLE)}/order_month=2024-01"

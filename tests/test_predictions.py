@@ -1,6 +1,7 @@
 """The predictors on held-out orders, each against the plain average that it has to match or beat."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -15,11 +16,13 @@ from stagewise.plans import predictions
 from stagewise.plans.common_sql import ACTIVE, LOG_ORDER, SHIPPED, exact_hours, logged
 from stagewise.plans.predictions import HOLDOUT_START
 from stagewise.sources.tables import literal_table, orders_and_logs, read_table
-from tests.support import cases
 from tests.support.compare import assert_same_rows, connect, sql_rows
 
 CUT = f"TIMESTAMP '{HOLDOUT_START}'"
-STRANGERS = [("ORD-X", *[None] * 8), ("ORD-Y", "New", "Moon", "Team Z", "Soon", "Cheese", datetime(1999, 1, 1), np.nan, -4)]
+STRANGERS = [
+    ("ORD-X", *[None] * 8),
+    ("ORD-Y", "New", "Moon", "Team Z", "Soon", "Cheese", datetime(1999, 1, 1), np.nan, -4),
+]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
@@ -128,8 +131,8 @@ def test_eta_does_not_look_past_the_cut(spark, awkward_dir):
 
 
 def test_volume_forecast(spark, history_dir):
-    counts = frame(history_dir, "SELECT fulfillment_team, order_date::DATE, count(*) FROM raw_orders GROUP BY ALL").dropna()
-    placed = {(team, day.date()): count for team, day, count in counts.itertuples(index=False)}
+    counts = sql_rows(history_dir, "SELECT fulfillment_team, order_date::DATE, count(*) FROM raw_orders GROUP BY ALL")
+    placed = Counter({(team, day): count for team, day, count in counts if team and day})
     last = max(day for _, day in placed)
     rows = predictions.daily_volume_forecast(spark, history_dir).collect()
 
@@ -138,7 +141,7 @@ def test_volume_forecast(spark, history_dir):
         for back in range(14):
             day = last - timedelta(days=back)
             same_weekdays = [last - timedelta(days=back % 7, weeks=weeks) for weeks in range(2, 6)]
-            expected.append((team, day, placed.get((team, day), 0), sum(placed.get((team, d), 0) for d in same_weekdays) / 4))
+            expected.append((team, day, placed[team, day], sum(placed[team, earlier] for earlier in same_weekdays) / 4))
     assert_same_rows([row[:4] for row in rows], expected)
     baseline_error, error = (sum(abs(row[column] - row.actual_orders) for row in rows) for column in (3, 4))
     assert error < 1.05 * baseline_error
@@ -147,7 +150,8 @@ def test_volume_forecast(spark, history_dir):
 def test_forecast_follows_the_trend_and_ignores_a_promotion_and_the_test_days(spark):
     daily = [100 + day if day % 7 < 5 else 0 for day in range(84)]
     seen = [*daily[:65], 900, *daily[66:70], *[1] * 14]
-    placed = [("Team A", datetime(2024, 1, 1) + timedelta(days=day)) for day, count in enumerate(seen) for _ in range(count)]
+    monday = datetime(2024, 1, 1)
+    placed = [("Team A", monday + timedelta(days=day)) for day, count in enumerate(seen) for _ in range(count)]
     orders = literal_table(spark, placed, schemas.pick(schemas.ORDERS, "fulfillment_team", "order_date"))
     forecast = [row.forecast_orders for row in sorted(backtest_daily_volume(orders).collect())]
     assert forecast == pytest.approx(daily[70:], rel=0.02)

@@ -114,7 +114,8 @@ def test_a_sql_file_replaces_its_table_but_a_missing_or_broken_one_does_not(spar
     orders, _ = cases.tables(spark)
     path = tmp_path / "query.sql"
     warehouse.replace("summary", spark.range(5))
-    path.write_text("-- café; first\nSELECT 'é;' AS mark, count(*) AS n FROM raw_orders;\n-- done", encoding="utf-8-sig")
+    query = "-- café; first\nSELECT 'é;' AS mark, count(*) AS n FROM raw_orders;\n-- done"
+    path.write_text(query, encoding="utf-8-sig")
     assert materialize(warehouse, "summary", str(path), raw_orders=orders).row_count == 1
 
     with pytest.raises(FileNotFoundError):

@@ -39,22 +39,23 @@ def clip_exactly(values):
 
 def test_clipping_is_exact_at_every_resolution(spark):
     draw = random.Random(2)
-    groups = {f"scale {scale}": [int(draw.paretovariate(1.5) * 10**scale) for _ in range(3_000)] for scale in (1, 5, 10)}
+    groups = {f"1e{power}": [int(draw.paretovariate(1.5) * 10**power) for _ in range(3_000)] for power in (1, 5, 10)}
     groups |= {"on the limit": [7] * 9 + [10**11], "past it": [7] * 10 + [8], "constant": [10**13 + 1] * 999}
-    groups |= {"alone": [3], "negative": [-value for value in groups["scale 5"]]}
+    groups |= {"alone": [3], "negative": [-value for value in groups["1e5"]]}
     rows = literal_table(spark, [(key, v) for key, values in groups.items() for v in values], record(key=TEXT, v=LONG))
     assert_same_rows(sigma_clip(rows, ["key"], "v"), [(key, *clip_exactly(values)) for key, values in groups.items()])
 
 
 def test_control_limits(spark, data_dir):
     clipped = {group: clip_exactly(values) for group, values in dwell_lists(data_dir).items()}
-    expected = [(*group, *counts, mean / HOUR, (mean + 3 * sd) / HOUR) for group, (*counts, mean, sd) in clipped.items()]
+    expected = [(*key, *counts, mean / HOUR, (mean + 3 * sd) / HOUR) for key, (*counts, mean, sd) in clipped.items()]
     assert_same_rows(stages.dwell_control_limits(spark, data_dir), expected)
 
 
 def test_slowdown_factors_solve_the_least_squares_problem(spark, data_dir):
     fitted = {row[:3]: row for row in stages.slowdown_factors(spark, data_dir).collect()}
-    dwells = sql_rows(data_dir, f"SELECT stage, team, region, micros FROM ({DWELL_TIMES}) WHERE micros > 0 AND region NOT NULL")
+    usable = f"SELECT stage, team, region, micros FROM ({DWELL_TIMES}) WHERE micros > 0 AND region IS NOT NULL"
+    dwells = sql_rows(data_dir, usable)
     assert sum(row.orders for row in fitted.values()) == len(dwells)
 
     must_average_zero = defaultdict(list)
@@ -113,7 +114,8 @@ def test_distinct_buyers_are_within_their_error(spark, data_dir):
         FROM (SELECT DISTINCT region, day AS date FROM placed) JOIN placed USING (region)
         WHERE day <= date GROUP BY ALL""",
     )
-    for got, wanted in zip(sorted(buyers.approx_distinct_buyers(spark, data_dir).collect()), sorted(exact), strict=True):
+    estimated = buyers.approx_distinct_buyers(spark, data_dir).collect()
+    for got, wanted in zip(sorted(estimated), sorted(exact), strict=True):
         assert got[:3] == wanted[:3] and min(got[3:]) >= 1
         assert got[3:] == pytest.approx(wanted[3:], rel=0.04, abs=1)
 

@@ -63,10 +63,12 @@ def test_landing_keeps_each_event_once_and_quarantines_the_incomplete(warehouse,
     job = LogLanding(warehouse)
     job.catch_up(feed.deliver(*log(1, "Received@0 Received@0")))
     copy = ("ORD-00001", "Received", hours(0), "resent", "other notes")
-    landed = catch_up_after_a_stop(job, feed.deliver(copy, *log(1, "Packed@20"), ("ORD-00001", None, hours(1), None, None)))
+    incomplete = ("ORD-00001", None, hours(1), None, None)
+    landed = catch_up_after_a_stop(job, feed.deliver(copy, incomplete, *log(1, "Packed@20")))
 
     assert_same_rows(landed.select("stage"), [("Received",), ("Packed",)])
-    assert {path.name for path in Path(job.path).glob("event_date=*")} == {"event_date=2024-01-01", "event_date=2024-01-02"}
+    folders = {path.name for path in Path(job.path).glob("event_date=*")}
+    assert folders == {"event_date=2024-01-01", "event_date=2024-01-02"}
     assert job.quarantine.read().select("reason").collect() == [("missing_stage",)]
 
 
