@@ -15,6 +15,8 @@ from stagewise.operators.ordering import GroupSize, LastBefore, Next, RowNumber,
 from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
+_SKETCH_MERGERS = 512
+
 
 def quality_audit(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per kind of defect, with the number of rows that have it and the number checked."""
@@ -105,13 +107,19 @@ def heavy_hitters(rows: DataFrame, value: str, share: float = 0.002) -> DataFram
     """The values of a column that make up at least ``share`` of it, from a sketch of fixed size.
 
     None is missed, none below half that share is reported, and no estimate is off by more than an eighth
-    of that share of the rows. Only one sketch per partition is shuffled.
+    of that share of the rows. Only one sketch per partition is shuffled. Several tasks merge them, and the
+    estimates of those are added up.
     """
-    reported, tracked = round(2 / share), round(24 / share)
+    tracked = round(48 / share)
     return (
         rows.where(F.isnotnull(value))
-        .selectExpr(f"approx_top_k(`{value}`, {reported}, {tracked}) AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (value, estimated_rows)", "total_rows")
+        .select(value, (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(`{value}`, {tracked}, {tracked}) AS top"))
+        .selectExpr("inline(top) AS (value, estimate)")
+        .groupBy("value")
+        .agg(F.sum("estimate").alias("estimated_rows"))
+        .withColumn("total_rows", rows.agg(F.count(value)).scalar())
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
     )
 

@@ -1,16 +1,20 @@
-"""Projecting when a planned order should enter each stage, and comparing that with what happened."""
+"""Projecting when a planned order should enter each stage, and comparing that with what happened.
+
+The route has a fixed length, so a plan's timetable is worked out as arrays within its one row, and only
+then spread over the stages. Nothing is shuffled or sorted beyond the joins on the order id.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.domain import BACKORDERED, CANCELLED, PROCESSING, ROUTE, SHIPPED, WORKING_STAGES
 from stagewise.functions.rounding import divide_rounded
 from stagewise.functions.text import tenths_label
-from stagewise.functions.times import add_seconds, elapsed, hours_between
+from stagewise.functions.times import add_seconds, hours_between
 from stagewise.operators.lifecycle import first_entry
 
 # The route indexes at which a plan may wait for stock, and after which it may be stopped.
@@ -43,8 +47,13 @@ def planned_durations(orders: DataFrame, plans: DataFrame, paces: Sequence[Pace]
 
     A plan is usable if it gives a non-negative duration for every working stage.
     """
-    return _along_route(_usable_plans(orders, plans), paces).selectExpr(
-        "order_id", "stage_index", "stage", "base_seconds", "double(factor) AS factor", "planned_seconds"
+    return _along_route(_paced_plans(orders, plans, paces)).selectExpr(
+        "order_id",
+        "stage_index",
+        "stage",
+        "bigint(get(stage_seconds, stage_index)) AS base_seconds",
+        "double(get(factors, stage_index)) AS factor",
+        "get(durations, stage_index) AS planned_seconds",
     )
 
 
@@ -54,18 +63,19 @@ def projected_log(orders: DataFrame, plans: DataFrame, paces: Sequence[Pace] = S
     As in the real log, a hold is stamped when the wait ends and a cancellation shares the time of the row
     before it.
     """
-    resumed_at = add_seconds("planned_at", F.col("held_seconds"))
-    hold_note = F.format_string("Delay %s hrs before resuming", tenths_label(divide_rounded("held_seconds", 360)))
-    cancel_note = F.format_string("Order cancelled at %s", "stage")
+    is_held, is_stopped = F.expr("stage_index = held_at"), F.expr("stage_index = stopped_at")
+    resumed_at = add_seconds("planned_at", F.when(is_held, F.col("hold_seconds")).otherwise(0))
+    hold_note = F.format_string("Delay %s hrs before resuming", tenths_label(divide_rounded("hold_seconds", 360)))
+    stop_note = F.format_string("Order cancelled at %s", "stage")
     rows = F.array(
         _log_row(F.col("stage"), F.col("planned_at"), "stage_entered", F.lit(None).cast("string")),
-        F.when(F.expr("held_seconds > 0"), _log_row(F.lit(BACKORDERED), resumed_at, "backordered", hold_note)),
-        F.when(F.expr("stage_index = stop_index"), _log_row(F.lit(CANCELLED), resumed_at, "cancelled", cancel_note)),
+        F.when(is_held, _log_row(F.lit(BACKORDERED), resumed_at, "backordered", hold_note)),
+        F.when(is_stopped, _log_row(F.lit(CANCELLED), resumed_at, "cancelled", stop_note)),
     )
     return (
-        _timetable(_usable_plans(orders, plans), paces)
-        .select("order_id", "rows_before", F.posexplode(F.array_compact(rows)).alias("offset", "row"))
-        .selectExpr("order_id", "int(rows_before + offset + 1) AS seq", "row.*")
+        _timetable(_paced_plans(orders, plans, paces))
+        .select("order_id", "stage_index", "held_at", F.posexplode(F.array_compact(rows)).alias("offset", "row"))
+        .selectExpr("order_id", "stage_index + if(stage_index > held_at, 1, 0) + offset + 1 AS seq", "row.*")
     )
 
 
@@ -73,13 +83,11 @@ def plan_vs_actual(
     orders: DataFrame, logs: DataFrame, plans: DataFrame, paces: Sequence[Pace] = STANDARD_PACE
 ) -> DataFrame:
     """How late each planned stage was really entered, and how much of that the previous stage added."""
-    first_entries = logs.groupBy("order_id").agg(F.array(*map(first_entry, ROUTE)).alias("first_entries"))
-    followed = _usable_plans(orders, plans).join(first_entries, "order_id", "left")
-    earlier_slip = F.lag(elapsed("planned_at", "actual_at")).over(_by_stage())
+    actual = logs.groupBy("order_id").agg(F.array(*map(first_entry, ROUTE)).alias("actual_times"))
+    earlier_slip = "get(actual_times, stage_index - 1) - get(planned_times, stage_index - 1)"
     return (
-        _timetable(followed, paces)
-        .withColumn("actual_at", F.expr("first_entries[stage_index]"))
-        .withColumn("expected_at", F.col("planned_at") + earlier_slip)
+        _timetable(_paced_plans(orders, plans, paces).join(actual, "order_id", "left"))
+        .selectExpr("*", "actual_times[stage_index] AS actual_at", f"planned_at + ({earlier_slip}) AS expected_at")
         .select(
             "order_id",
             "stage",
@@ -91,49 +99,49 @@ def plan_vs_actual(
     )
 
 
-def _usable_plans(orders: DataFrame, plans: DataFrame) -> DataFrame:
-    usable = f"size(stage_seconds) = {len(WORKING_STAGES)} AND forall(stage_seconds, s -> s >= 0)"
-    return plans.where(usable).join(orders, "order_id")
+def _paced_plans(orders: DataFrame, plans: DataFrame, paces: Sequence[Pace]) -> DataFrame:
+    """The usable plans with their orders, and the ``factors`` and ``durations`` of the working stages."""
 
+    def factor(stage: str) -> Column:
+        matches = [F.when(F.col(pace.attribute) == pace.value, pace.factor) for pace in paces if pace.stage == stage]
+        return F.coalesce(*matches, F.lit(Decimal(1)))
 
-def _along_route(planned: DataFrame, paces: Sequence[Pace]) -> DataFrame:
-    stage = F.col("stage")
-    factors = [F.when((stage == p.stage) & (F.col(p.attribute) == p.value), p.factor) for p in paces]
+    durations = [F.expr(f"bigint(stage_seconds[{index}] * factors[{index}])") for index in range(len(WORKING_STAGES))]
     return (
-        planned.select("*", F.posexplode(F.lit(list(ROUTE))).alias("stage_index", "stage"))
-        .withColumn("base_seconds", F.expr("bigint(get(stage_seconds, stage_index))"))
-        .withColumn("factor", F.when(F.isnotnull("base_seconds"), F.coalesce(*factors, F.lit(Decimal(1)))))
-        .withColumn("planned_seconds", F.expr("bigint(floor(base_seconds * factor))"))
+        plans.where(f"size(stage_seconds) = {len(WORKING_STAGES)} AND forall(stage_seconds, seconds -> seconds >= 0)")
+        .join(orders, "order_id")
+        .withColumn("factors", F.array(*map(factor, WORKING_STAGES)))
+        .withColumn("durations", F.array(*durations))
     )
 
 
-def _timetable(planned: DataFrame, paces: Sequence[Pace]) -> DataFrame:
-    """The stages up to any planned stop, each with its ``planned_at`` and the ``held_seconds`` that follow it."""
-    earlier = _by_stage().rowsBetween(Window.unboundedPreceding, -1)
-    is_held = F.col("hold_index").between(*HOLD_INDEXES) & F.expr("hold_index = stage_index AND hold_seconds > 0")
+def _timetable(paced: DataFrame) -> DataFrame:
+    """The stages up to any planned stop, each with its ``planned_at``. Invalid holds and stops are ignored."""
+    is_valid_hold = F.col("hold_index").between(*HOLD_INDEXES) & (F.col("hold_seconds") > 0)
+    interruptions = {
+        "held_at": F.when(is_valid_hold, F.col("hold_index")),
+        "hold_seconds": F.col("hold_seconds").cast("long"),
+        "stopped_at": F.when(F.col("cancel_index").between(*CANCEL_INDEXES), F.col("cancel_index")),
+    }
+
+    def start(index: int) -> Column:
+        earlier = [f"durations[{stage}]" for stage in range(index)]
+        return add_seconds("order_date", F.expr(" + ".join([*earlier, f"if({index} > held_at, hold_seconds, 0)"])))
+
+    timed = (
+        paced.where("order_date IS NOT NULL")
+        .withColumns(interruptions)
+        .withColumn("planned_times", F.array(*map(start, range(len(ROUTE)))))
+    )
     return (
-        _along_route(planned.where("order_date IS NOT NULL"), paces)
-        .withColumns(
-            {
-                "held_seconds": F.when(is_held, F.expr("bigint(hold_seconds)")).otherwise(0),
-                "stop_index": F.when(F.col("cancel_index").between(*CANCEL_INDEXES), F.col("cancel_index")),
-            }
-        )
-        .where("stop_index IS NULL OR stage_index <= stop_index")
-        .withColumns(
-            {
-                "planned_at": add_seconds(
-                    "order_date", F.zeroifnull(F.sum(F.expr("planned_seconds + held_seconds")).over(earlier))
-                ),
-                "rows_before": F.zeroifnull(F.sum(F.expr("if(held_seconds > 0, 2, 1)")).over(earlier)),
-            }
-        )
+        _along_route(timed)
+        .where("stopped_at IS NULL OR stage_index <= stopped_at")
+        .withColumn("planned_at", F.expr("planned_times[stage_index]"))
     )
 
 
-def _by_stage() -> WindowSpec:
-    """An order has one plan and so at most seven rows here; a plain window is safe."""
-    return Window.partitionBy("order_id").orderBy("stage_index")
+def _along_route(planned: DataFrame) -> DataFrame:
+    return planned.select("*", F.posexplode(F.lit(list(ROUTE))).alias("stage_index", "stage"))
 
 
 def _log_row(stage: Column, time: Column, event: str, notes: Column) -> Column:

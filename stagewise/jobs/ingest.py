@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from stagewise import schemas
 from stagewise.functions.csv_fields import parse_value, split_record, unquote
 from stagewise.operators.fact import order_fact
+from stagewise.sources.parallel import side_by_side
 from stagewise.sources.scratch import stash
 from stagewise.sources.warehouse import FACT_TABLE, Stored, Warehouse
 
@@ -37,8 +38,7 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
 
 def land_records(warehouse: Warehouse, table: str, records: DataFrame, schema: StructType) -> Stored:
     """Replace ``table`` with the parsed records. Those that are not ok keep their ``record_text``."""
-    parsed = parse_records(records, schema)
-    return warehouse.replace(table, parsed.withColumn("record_text", F.expr("if(status = 'ok', NULL, record_text)")))
+    return warehouse.replace(table, _without_accepted_text(parse_records(records, schema), "status = 'ok'"))
 
 
 def refresh_with_quarantine(warehouse: Warehouse, order_records: DataFrame, log_records: DataFrame) -> Stored:
@@ -47,27 +47,36 @@ def refresh_with_quarantine(warehouse: Warehouse, order_records: DataFrame, log_
     Left out are unreadable records, records without an order id, orders that were sent again later, and
     fact rows that shipped before they were ordered.
     """
-    defect = F.expr("CASE WHEN status <> 'ok' THEN status WHEN order_id IS NULL THEN 'missing_order_id' END")
-    orders = stash(parse_records(order_records, schemas.ORDERS).withColumn("reason", defect))
-    logs = stash(
-        parse_records(log_records, schemas.LOGS)
-        .withColumn("reason", defect)
-        .withColumn("record_text", F.expr("if(reason IS NULL, NULL, record_text)"))
+    spark = warehouse.spark
+    orders, logs = side_by_side(
+        spark,
+        lambda: stash(_with_reason(order_records, schemas.ORDERS)),
+        lambda: stash(_without_accepted_text(_with_reason(log_records, schemas.LOGS), "reason IS NULL")),
     )
-
     readable = orders.where("reason IS NULL")
     newest = F.max(F.struct("record_id", *schemas.ORDERS.names)).alias("newest")
     current = readable.groupBy("order_id").agg(newest).select("newest.*")
     superseded = readable.join(current, "record_id", "left_anti").withColumn("reason", F.lit("superseded"))
-    warehouse.replace(
-        QUARANTINED_RECORDS_TABLE,
-        _set_aside("orders", orders.unionByName(superseded)).unionByName(_set_aside("logs", logs)),
-    )
+    set_aside = _set_aside("orders", orders.unionByName(superseded)).unionByName(_set_aside("logs", logs))
 
     fact = stash(order_fact(current, logs.where("reason IS NULL")))
-    impossible = F.expr("coalesce(time_to_ship_hours < 0, false)")
-    warehouse.replace(QUARANTINED_FACT_TABLE, fact.where(impossible).withColumn("reason", F.lit("negative_ship_time")))
-    return warehouse.replace(FACT_TABLE, fact.where(~impossible))
+    impossible = fact.where("time_to_ship_hours < 0").withColumn("reason", F.lit("negative_ship_time"))
+    side_by_side(
+        spark,
+        lambda: warehouse.replace(QUARANTINED_RECORDS_TABLE, set_aside),
+        lambda: warehouse.replace(QUARANTINED_FACT_TABLE, impossible),
+    )
+    return warehouse.replace(FACT_TABLE, fact.where("time_to_ship_hours IS NULL OR time_to_ship_hours >= 0"))
+
+
+def _with_reason(records: DataFrame, schema: StructType) -> DataFrame:
+    """The parsed records with the ``reason`` why each is unusable; null if it is not."""
+    reason = F.expr("CASE WHEN status <> 'ok' THEN status WHEN order_id IS NULL THEN 'missing_order_id' END")
+    return parse_records(records, schema).withColumn("reason", reason)
+
+
+def _without_accepted_text(records: DataFrame, accepted: str) -> DataFrame:
+    return records.withColumn("record_text", F.expr(f"if({accepted}, NULL, record_text)"))
 
 
 def _set_aside(feed: str, records: DataFrame) -> DataFrame:

@@ -6,49 +6,56 @@ from pyspark.sql import functions as F
 from stagewise.functions.times import day_of
 
 
+def forecast_daily_volume(orders: DataFrame, horizon_days: int = 14, history_weeks: int = 20) -> DataFrame:
+    """Each team's expected orders on the ``horizon_days`` after the last order day."""
+    days = _every_day(orders, horizon_days, history_weeks, held_out_days=0)
+    return _with_forecast(days).where("day >= 0").select("team", "date", "forecast_orders")
+
+
 def backtest_daily_volume(orders: DataFrame, horizon_days: int = 14, history_weeks: int = 20) -> DataFrame:
     """Forecast the last ``horizon_days`` of the order book from the days before, beside what really came.
 
     ``baseline_orders`` is the mean of the last four history days with the same weekday.
     """
-    dated = orders.where("fulfillment_team IS NOT NULL AND order_date IS NOT NULL")
-    origin = dated.agg(F.date_sub(day_of(F.max("order_date")), horizon_days - 1)).scalar()
-    counts = (
-        dated.groupBy(F.col("fulfillment_team").alias("team"), day_of("order_date").alias("date"))
-        .agg(F.count("*").alias("orders"))
-        .withColumn("origin", origin)
-    )
-    days = _every_day(counts, -7 * history_weeks, horizon_days)
+    days = _every_day(orders, horizon_days, history_weeks, held_out_days=horizon_days)
     last_four = F.sum(F.expr("if(day BETWEEN -28 AND -1, orders, 0)")).over(_same_weekday())
     return (
         _with_forecast(days)
         .withColumn("baseline_orders", last_four / 4)
         .where("day >= 0")
-        .selectExpr(
-            "team", "date_add(origin, day) AS date", "orders AS actual_orders", "baseline_orders", "forecast_orders"
-        )
+        .selectExpr("team", "date", "orders AS actual_orders", "baseline_orders", "forecast_orders")
     )
 
 
-def _every_day(counts: DataFrame, start: int, end: int) -> DataFrame:
-    """A row per team with history and ``day`` from the origin, from its first order on, quiet days included."""
+def _every_day(orders: DataFrame, horizon_days: int, history_weeks: int, held_out_days: int) -> DataFrame:
+    """Each team's orders on every day of its history and of the horizon, quiet days included.
+
+    ``day`` counts from the first day of the horizon. Teams without orders before that day are left out.
+    """
+    dated = orders.where("fulfillment_team IS NOT NULL AND order_date IS NOT NULL")
+    origin = dated.agg(F.date_sub(day_of(F.max("order_date")), held_out_days - 1)).scalar()
+    start = -7 * history_weeks
     return (
-        counts.withColumn("day", F.datediff("date", "origin"))
+        dated.groupBy(F.col("fulfillment_team").alias("team"), day_of("order_date").alias("date"))
+        .agg(F.count("*").alias("orders"))
+        .withColumn("origin", origin)
+        .withColumn("day", F.datediff("date", "origin"))
         .groupBy("team", "origin")
         .agg(
             F.min("day").alias("first_day"),
             F.expr(f"map_from_entries(collect_list((day, orders)) FILTER (WHERE day >= {start})) AS by_day"),
         )
         .where("first_day < 0")
-        .selectExpr("*", f"explode(sequence(greatest(first_day, {start}), {end - 1})) AS day")
-        .selectExpr("team", "origin", "day", "pmod(day, 7) AS weekday", "zeroifnull(by_day[day]) AS orders")
+        .selectExpr("*", f"explode(sequence(greatest(first_day, {start}), {horizon_days - 1})) AS day")
+        .selectExpr("team", "day", "date_add(origin, day) AS date", "zeroifnull(by_day[day]) AS orders")
+        .withColumn("weekday", F.weekday("date"))
     )
 
 
 def _with_forecast(days: DataFrame) -> DataFrame:
     """Forecast a day as its weekday's level times a linear growth that all weekdays of the team share.
 
-    Only days before the origin are used, and of those not the promotions and outages: the days further from
+    Only days before the horizon are used, and of those not the promotions and outages: the days further from
     their weekday's median than half of it plus three Poisson deviations.
     """
     weekday, team = _same_weekday(), Window.partitionBy("team")

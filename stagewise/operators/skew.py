@@ -105,9 +105,15 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def _sorted_sample(points: DataFrame, keys: Sequence[str], wanted: int) -> list[Row]:
+    def sample_of(row_count: int) -> DataFrame:
+        return points.sample(fraction=min(MAX_SAMPLE_RATE, wanted / max(row_count, 1)), seed=1)
+
     size = estimated_bytes(points)
-    row_count = size // _GUESSED_ROW_BYTES if size <= _SMALL_INPUT_BYTES else points.count()
-    sample = points.sample(fraction=min(MAX_SAMPLE_RATE, wanted / max(row_count, 1)), seed=1)
+    if size <= _SMALL_INPUT_BYTES:
+        sample = sample_of(size // _GUESSED_ROW_BYTES)
+    else:
+        # Gathering the sample first is far cheaper than merging a sorted scrap of it from every input task.
+        sample = sample_of(points.count()).repartition(1)
     return (
         sample.orderBy(*points.columns)
         .limit(MAX_SAMPLE_ROWS)

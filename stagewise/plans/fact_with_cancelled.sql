@@ -2,6 +2,7 @@
 --
 -- A standing order can hold a third of the log, so no step sorts a whole order's rows: repeated rows
 -- are counted first, each order's days are then summarised one by one, and the days are joined up last.
+-- The most that one task sorts for an order is thus its distinct times and stages of a single day.
 
 WITH counted AS (
     SELECT order_id, timestamp AS at, stage, count(*) AS copies

@@ -9,7 +9,7 @@ from stagewise import schemas
 from stagewise.functions.times import exact_hours, moment
 from stagewise.models import delivery, discovery
 from stagewise.models.anomalies import anomaly_scores
-from stagewise.models.forecast import backtest_daily_volume
+from stagewise.models.forecast import backtest_daily_volume, forecast_daily_volume
 from stagewise.models.risk import BreachRisk, CancellationRisk
 from stagewise.models.segments import buyer_profiles, segment_buyers
 from stagewise.operators.fact import order_outcomes, shipped_orders
@@ -64,6 +64,11 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_daily_volume(read_table(spark, data_dir, "raw_orders"))
 
 
+def upcoming_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected daily orders in the two weeks after the order book ends, for staffing."""
+    return forecast_daily_volume(read_table(spark, data_dir, "raw_orders"))
+
+
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular buyers in four segments by frequency, order size, urgency and cancellations."""
     return segment_buyers(buyer_profiles(*orders_and_logs(spark, data_dir)))

@@ -53,14 +53,14 @@ class BatchTable:
         """The table now, or as it stood before a given batch."""
         return self._load(self._folders(before))
 
-    def compact(self, before: int | None = None, min_folders: int = 2) -> None:
-        """Fold the table into one snapshot folder once readers have ``min_folders`` folders to open.
+    def compact(self, before: int | None = None) -> None:
+        """Fold the table, or all of it before a given batch, into one snapshot folder.
 
         Older folders are no longer read afterwards. They stay in place for readers that are still
         running and can be expired by the storage's retention rules.
         """
         folders = self._folders(before)
-        if len(folders) >= max(min_folders, 2):
+        if len(folders) > 1:
             snapshot = folders[-1].replace("batch", "snapshot")
             files.write_marked(self._merged(self._load(folders)), f"{self.path}/{snapshot}")
 
@@ -116,13 +116,15 @@ class KeyedTable(BatchTable):
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match one of its rows on the key columns it has."""
-        versions = super().read(before)
+        folders = self._folders(before)
+        versions = self._load(folders)
         if only is not None:
             shared = [key for key in self.keys if key in only.columns]
             # A whole key has at most one version per batch, but a part of the key can be hot.
             join = DataFrame.join if shared == self.keys else lookup_join
             versions = join(versions, only.select(*shared), shared, "left_semi")
-        return self._merged(versions).where(f"NOT {DELETED}").select(*self._columns)
+        current = self._merged(versions) if len(folders) > 1 else versions
+        return current.where(f"NOT {DELETED}").select(*self._columns)
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

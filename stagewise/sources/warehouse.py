@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.sources import files
 from stagewise.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,8 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """A stored table."""
+        """A stored table. Raises ``FileNotFoundError`` if it has not been written yet."""
+        files.require(self.spark, self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> Stored:

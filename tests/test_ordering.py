@@ -1,8 +1,9 @@
 """Sliced windows, salted joins and what is built on them give the plain results, without a hot task."""
 
+import json
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from stagewise.operators.ordering import (
     in_order,
 )
 from stagewise.operators.quantiles import exact_quantiles
-from stagewise.operators.skew import lookup_join
+from stagewise.operators.skew import find_cuts, lookup_join
 from stagewise.schemas import LONG, TEXT, record
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import literal_table
@@ -85,6 +86,14 @@ def test_measures_equal_plain_windows_and_no_slice_is_large(spark, hot_keys, cop
     assert max(Counter(result.select(*keys, SLICE).collect()).values()) < len(rows) / 8
 
 
+def test_a_large_table_is_counted_and_cut_evenly(spark):
+    rows = spark.range(0, 12_000_000, 1, 24).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS turn")
+    cuts = find_cuts(rows, ["key"], ["turn"])
+    turns = [0, *(json.loads(point)["turn"] for point in cuts.points), 12_000_000]
+    assert len(cuts.hot_hashes) == 1
+    assert all(0 < later - earlier < 3_000_000 for earlier, later in pairwise(turns))
+
+
 def test_no_rows(spark):
     assert in_order(literal_table(spark, [], ROW), ["key"], ["turn"], n=RowNumber(), m=Next("turn")).collect() == []
 

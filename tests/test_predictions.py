@@ -10,7 +10,7 @@ import pytest
 
 from stagewise import schemas
 from stagewise.models.delivery import DeliveryTime, open_order_eta
-from stagewise.models.forecast import backtest_daily_volume
+from stagewise.models.forecast import backtest_daily_volume, forecast_daily_volume
 from stagewise.models.risk import BreachRisk, CancellationRisk
 from stagewise.plans import predictions
 from stagewise.plans.common_sql import ACTIVE, LOG_ORDER, SHIPPED, exact_hours, logged
@@ -157,6 +157,26 @@ def test_forecast_follows_the_trend_and_ignores_a_promotion_and_the_test_days(sp
     assert forecast == pytest.approx(daily[70:], rel=0.02)
 
 
+def test_the_upcoming_forecast_is_the_one_that_the_backtest_scores(spark, awkward_dir):
+    orders = read_table(spark, awkward_dir, "raw_orders")
+    tested = backtest_daily_volume(orders).select("team", "date", "forecast_orders").collect()
+    first, last = min(row.date for row in tested), max(row.date for row in tested)
+    assert_same_rows(forecast_daily_volume(orders.where(f"date(order_date) < '{first}'")), tested)
+    upcoming = predictions.upcoming_volume_forecast(spark, awkward_dir).collect()
+    assert {(row.date - last).days for row in upcoming} == set(range(1, 15))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [predictions.breach_risk_model, predictions.cancellation_risk_model, predictions.delivery_time_model],
+    ids=lambda query: query.__name__,
+)
+@pytest.mark.parametrize("cut", [HOLDOUT_START, datetime(2000, 1, 1)], ids=["with history", "without history"])
+def test_awkward_orders_get_finite_scores(spark, awkward_dir, query, cut):
+    scores = np.array([row[2:] for row in query(spark, awkward_dir, cut=cut).collect()], dtype=float)
+    assert scores.size and np.isfinite(scores).all() and (scores >= 0).all()
+
+
 def test_buyer_segments(spark, history_dir):
     rows = predictions.buyer_segments(spark, history_dir).collect()
     habits = """SELECT buyer_name, count(*), avg(if(total_units > 0, total_units, 0)),
