@@ -43,17 +43,18 @@ def team_bottlenecks(orders: DataFrame, logs: DataFrame) -> DataFrame:
     per_order = per_stage.groupBy("order_id").agg(
         ever_entered(CANCELLED, stage="from_stage").alias("was_cancelled"),
         F.expr("min(longest).from_stage AS bottleneck_stage"),
-        F.collect_list("totals").alias("totals"),
+        F.collect_list("totals").alias("stages"),
     )
     return (
         _teams(orders)
         .join(per_order.where("was_cancelled = 0"), "order_id")
-        .selectExpr("team", "bottleneck_stage", "totals.stage AS stages", "posexplode(totals) AS (index, totals)")
+        .withColumn("bottleneck_index", F.expr("array_position(stages.stage, bottleneck_stage) - 1"))
+        .selectExpr("team", "bottleneck_index", "posexplode(stages) AS (index, totals)")
         .groupBy("team", "totals.stage")
         .agg(
             F.sum("totals.visits").alias("intervals"),
             rounded_mean_hours(F.sum("totals.time"), F.sum("totals.timed")).alias("avg_hours"),
-            F.expr("count_if(index + 1 = array_position(stages, bottleneck_stage)) AS bottleneck_orders"),
+            F.expr("count_if(index = bottleneck_index) AS bottleneck_orders"),
         )
     )
 

@@ -19,7 +19,6 @@ from stagewise.functions.times import (
 from stagewise.operators.fact import shipped_orders
 from stagewise.operators.itemsets import frequent_itemsets
 from stagewise.operators.lifecycle import ever_entered, first_entry, latest_time, log_position
-from stagewise.operators.ordering import with_position
 
 _WHOLE_HOURS_UP = f"(micros + {MICROS_PER_HOUR - 1}) div {MICROS_PER_HOUR}"
 
@@ -76,7 +75,8 @@ def worst_breaches(outcomes: DataFrame, top: int = 20) -> DataFrame:
         sla.due_at().alias("due_at"),
         "shipped_at",
     )
-    ranked = with_position(breaches, elapsed("due_at", "shipped_at").desc(), "order_id", by=["team", "order_month"])
+    worst_first = Window.partitionBy("team", "order_month").orderBy(elapsed("due_at", "shipped_at").desc(), "order_id")
+    ranked = breaches.withColumn("position", F.row_number().over(worst_first))
     return ranked.where(F.col("position") <= top).select(
         "team",
         "order_month",

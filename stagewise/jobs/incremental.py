@@ -2,7 +2,8 @@
 
 Each job stores its starting rows on the first call and then takes in, in ascending order, the batches
 that it has not finished yet. Calling it again after a stop, or with more batches, carries on from there.
-The large tables are read once per call, however many batches are waiting.
+A batch must be complete when it first appears. The large tables are read once per call, however many
+batches are waiting.
 """
 
 from pyspark.sql import DataFrame

@@ -26,7 +26,7 @@ class Process:
     Attributes:
         case: the column that says which order, user or ticket a row is about.
         stage: the column with the stage entered.
-        time: the column with the time of entry.
+        time: the column with the time of entry, a timestamp without zone.
         tie_break: columns, such as a sequence number, that order rows of the same time.
         stages: the order of stages that still tie.
         milestones: output column -> stage whose earliest time it holds.

@@ -6,6 +6,7 @@ are cut along the sort order at sampled rows. What a slice must know about the o
 sum so far, comes from a summary with one row per slice. The table itself is shuffled once.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,7 +50,7 @@ class Next:
     column: str
 
 
-class Carried:
+class Carried(ABC):
     """A measure that is computed within each slice and completed with a value carried over from the others.
 
     The defaults suit measures that add up.
@@ -58,9 +59,9 @@ class Carried:
     def __init__(self, value: ColumnOrName):
         self.value = value
 
+    @abstractmethod
     def within(self, rows: Frames) -> Column:
         """The measure as if the slice were the whole group."""
-        raise NotImplementedError
 
     def summary(self, order: Sequence[str]) -> Column:
         """The aggregate that stands for a whole slice."""
@@ -146,10 +147,12 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measu
     """Add ``measures`` to ``rows``, grouped by ``keys`` and sorted ascending, nulls first, by ``order``.
 
     Without keys the whole table is one group. Rows that sort as equal must be interchangeable for the
-    measures. ``rows`` is read more than once, so it must be repeatable; stash it first if it is costly.
+    measures. ``rows`` is sampled at once and read again later, so it must be repeatable; stash it first if
+    it is costly.
 
     The result also has the column ``SLICE``, which is null in groups that were not cut. It is partitioned
-    by the keys and that column, so an aggregation that groups by them needs no further shuffle.
+    by the keys and that column, so an aggregation that groups by them needs no further shuffle. Do not
+    filter on ``SLICE``: Spark would push the filter down and unfold the whole search for the slice into it.
     """
     cuts = find_cuts(rows, keys, order)
     if cuts.repeats >= SLICES_PER_PARTITION:

@@ -57,7 +57,7 @@ FACT_CHECKS = f"""
         FROM (VALUES ('current'), ('updated')) AS c(candidate) LEFT JOIN facts USING (candidate) GROUP BY ALL)
     SELECT candidate, check_name, violations = 0 AS passed, violations,
         CASE WHEN passed THEN NULL WHEN check_name = 'not_empty' THEN 'the table has no rows'
-            ELSE violations || ' order(s) shipped before they were placed' END AS detail
+            ELSE 'time_to_ship_hours is negative in ' || violations || ' row(s)' END AS detail
     FROM counts UNPIVOT (violations FOR check_name IN (not_empty, non_negative_ship_time, accepted_sla_values))"""
 
 FACT_AFTER_CSV = f"""

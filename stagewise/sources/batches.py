@@ -31,8 +31,9 @@ class BatchTable:
         self._stored_schema = schema
 
     def is_seeded(self) -> bool:
-        """Whether the starting rows are stored."""
-        return files.is_finished(self.spark, f"{self.path}/seed")
+        """Whether the starting rows are stored, by themselves or as part of a snapshot."""
+        finished = self._finished()
+        return bool(finished["seed"] or finished["snapshot"])
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from."""
@@ -44,7 +45,7 @@ class BatchTable:
         return self._load([f"batch_{batch}"])
 
     def pending(self, batches: Sequence[int]) -> list[int]:
-        """Those of ``batches`` that the table does not hold yet, ascending."""
+        """Those of ``batches`` that the table does not hold yet, ascending. A snapshot stands for all up to it."""
         finished = self._finished()
         unwritten = sorted(set(batches) - set(finished["batch"]))
         return [batch for batch in unwritten if all(batch > last for last in finished["snapshot"])]

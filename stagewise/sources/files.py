@@ -65,6 +65,16 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def append_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Add Parquet files to a partitioned folder, a large partition being written by several tasks.
+
+    Hadoop's committer publishes whatever lies in its attempt folder, including the output of an application
+    that was killed. An attempt number of its own keeps such leftovers out of the table.
+    """
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31).parquet(path, mode="append")
+
+
 def write_temporary(rows: DataFrame, parent: str) -> str:
     """Write Parquet to a newly named folder in ``parent``. That folder is removed when the application ends."""
     path = f"{parent}/stash-{uuid.uuid4().hex}"

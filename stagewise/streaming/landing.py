@@ -44,7 +44,7 @@ class LogLanding(LiveJob):
         arrived = entries(rows).select(*schemas.ENTRIES.names, day_of("timestamp").alias("event_date"))
         days = [str(row.event_date) for row in arrived.select("event_date").distinct().collect()]
         new_rows = arrived.distinct().join(self._landed(days), _LANDED.names, "left_anti")
-        new_rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(self.path, mode="append")
+        files.append_partitions(new_rows, self.path, "event_date")
 
     def _landed(self, days: list[str]) -> DataFrame:
         """The landed rows of some days, without listing the files of any other day."""

@@ -1,15 +1,16 @@
 """The two fact tables and the report, against results worked out by hand."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from stagewise.analytics import kpis, report
 from stagewise.operators import lifecycle
 from stagewise.operators.fact import order_fact, order_fact_extended, order_outcomes
+from stagewise.schemas import LONG, TEXT, TIME, record
 from stagewise.sources.scratch import stash
-from stagewise.sources.tables import orders_and_logs
+from stagewise.sources.tables import literal_table, orders_and_logs
 from tests.support import cases
 from tests.support.compare import assert_same_rows, physical_plan
 
@@ -75,6 +76,18 @@ def test_active_hours_add_up_rounded_working_intervals(spark):
     assert [hours[cases.order_id(number)] for number in (1, 5, 9, 11)] == [76.0, 97.0, None, 90.01]
 
 
+def test_another_process_with_any_stage_names_and_times(spark):
+    waiting, done = "on 'hold' \\ ${env:HOME}", "fermé"
+    process = lifecycle.Process("ticket", "state of ticket", "at", milestones={"done_at": done}, idle_stages=[waiting])
+    start = datetime.min
+    flood = [(1, waiting, start + timedelta(days=900 * n, microseconds=n)) for n in range(4_000)]
+    rows = [*flood, (1, "work", datetime.max - timedelta(hours=2)), (1, done, datetime.max)]
+    log = literal_table(spark, rows, record(ticket=LONG, **{"state of ticket": TEXT}, at=TIME))
+    assert lifecycle.timeline(log, process).collect() == [(1, 4_002, datetime.max, 2.0, "work", 2.0)]
+    lengths = lifecycle.stage_intervals(log, process).where("rn < 4000").select("to_stage", "hours_in_stage")
+    assert lengths.distinct().collect() == [(waiting, 900 * 24.0)]
+
+
 def test_headline_kpis(fact, extended):
     assert tuple(report.kpis(fact).first()) == (9, date(2024, 1, 1), date(2024, 1, 3), 55.6, 11.1, 80.2)
     assert report.kpis(extended).first().on_time_rate == 57.1

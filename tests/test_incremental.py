@@ -85,6 +85,12 @@ def test_fact_upkeep_resumes_and_writes_only_touched_orders(spark, warehouse, up
     assert_same_rows(second_batch, [("ORD-00001", True), ("ORD-00004", True), ("ORD-00099", False)])
 
 
+def test_fact_upkeep_refuses_a_batch_that_comes_after_a_later_one(spark, warehouse, updates):
+    incremental.maintain_fact(warehouse, *cases.tables(spark), *(table.where("batch_no = 2") for table in updates))
+    with pytest.raises(ValueError, match="Batch 1 arrived after a later one"):
+        incremental.maintain_fact(warehouse, *cases.tables(spark), *updates)
+
+
 def test_compaction_keeps_rows_deletions_and_history(spark, warehouse):
     schema = record(key=TEXT, version=LONG)
     table = KeyedTable(spark, warehouse.path("versions"), schema, ["key"], precedence=[F.desc("version")])

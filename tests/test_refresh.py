@@ -82,7 +82,7 @@ def test_one_error_names_every_failed_check(spark, verdict_column):
     schema = record(time_to_ship_hours=DOUBLE, **{verdict_column: TEXT})
     passing = [(None, None), (0.0, "On-Time"), (99.0, "Breached")]
     require_valid(literal_table(spark, passing, schema))
-    with pytest.raises(ValidationError, match=r"1 order\(s\) shipped before.*Late, on-time") as raised:
+    with pytest.raises(ValidationError, match=r"negative in 1 row.*Late, on-time") as raised:
         require_valid(literal_table(spark, [*passing, (-1.0, "Late"), (1.0, "Late"), (1.0, "on-time")], schema))
     assert raised.value.violations == {"non_negative_ship_time": 1, "accepted_sla_values": 2}
     with pytest.raises(ValidationError, match="not_empty"):

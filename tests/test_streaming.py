@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stagewise import schemas
+from stagewise.plans import live
 from stagewise.sources.tables import literal_table
 from stagewise.streaming.landing import LateRowRouter, LogLanding
 from stagewise.streaming.monitors import HourlyThroughput, SlaAlerts, SlidingBreachRate
@@ -72,6 +73,21 @@ def test_landing_keeps_each_event_once_and_quarantines_the_incomplete(warehouse,
     assert job.quarantine.read().select("reason").collect() == [("missing_stage",)]
 
 
+def test_landing_ignores_what_a_killed_write_left_behind(spark, warehouse, feed):
+    job, (row,) = LogLanding(warehouse), log(1, "Received@0")
+    committed_task = f"{job.path}/_temporary/0/task_202401010000_0001_m_000000/event_date=2024-01-01"
+    literal_table(spark, [row[:3]], schemas.ENTRIES).write.parquet(committed_task)
+    assert job.catch_up(feed.deliver(row)).count() == 1
+
+
+def test_a_replay_run_again_resumes_from_its_checkpoint(spark, warehouse, awkward_dir):
+    first = live.stream_hourly_throughput(spark, awkward_dir, warehouse.root).collect()
+    stored = cases.contents(warehouse.path(HourlyThroughput.name))
+    assert len({path.parent for path in stored}) >= 3
+    assert_same_rows(live.stream_hourly_throughput(spark, awkward_dir, warehouse.root), first)
+    assert cases.contents(warehouse.path(HourlyThroughput.name)) == stored
+
+
 def test_a_late_row_never_sets_an_order_back(warehouse, feed):
     job = OrderStatus(warehouse)
     assert job.catch_up(feed.deliver(*log(1, "Packed@9"))).first().log_rows == 1
