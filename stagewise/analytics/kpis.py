@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stagewise.analytics.report import count_verdict, total_and_count
 from stagewise.domain import ON_TIME
 from stagewise.functions.rounding import mean_hours, percent, rounded_percent
-from stagewise.functions.times import day_of
+from stagewise.functions.times import day_of, month_of
 from stagewise.operators.fact import LEAD_TIMES, with_sla_status
 from stagewise.operators.lifecycle import FULFILLMENT
 from stagewise.operators.quantiles import value_at_percent
@@ -92,6 +92,40 @@ def rolling_on_time_rate(fact: DataFrame, spans: tuple[int, ...] = (7, 28)) -> D
     )
 
 
+def on_time_rate_shift(fact: DataFrame) -> DataFrame:
+    """Each team's monthly on-time rate, and why it moved since the team's previous month with orders.
+
+    Critical orders breach more often, so a rate can fall although nobody got slower. ``change`` is split, in
+    percentage points, into the ``mix_effect`` of a different blend of priorities at the old rates and the
+    ``pace_effect`` of different rates. A priority that is new to a month is expected at the old overall rate.
+    """
+    team, tier = (Window.partitionBy(*keys).orderBy("order_month") for keys in (["team"], ["team", "priority"]))
+    tiers = (
+        with_sla_status(fact)
+        .where("fulfillment_team IS NOT NULL AND order_date IS NOT NULL")
+        .groupBy(F.col("fulfillment_team").alias("team"), month_of("order_date").alias("order_month"), "priority")
+        .agg(F.count("*").alias("placed"), count_verdict(ON_TIME).alias("on_time"))
+        .withColumn("month_no", F.dense_rank().over(team))
+        .withColumn("before", F.lag(F.expr("(month_no, on_time / placed AS rate)")).over(tier))
+        .withColumn("old_rate", F.expr("if(before.month_no = month_no - 1, 100 * before.rate, NULL)"))
+    )
+    months = tiers.groupBy("team", "order_month").agg(
+        F.sum("placed").alias("orders"),
+        percent(F.sum("on_time"), F.sum("placed")).alias("on_time_rate"),
+        F.expr("zeroifnull(sum(placed * old_rate)) AS expected"),
+        F.expr("sum(nvl2(old_rate, placed, 0)) AS comparable"),
+    )
+    return months.withColumn("previous", F.lag("on_time_rate").over(team)).selectExpr(
+        "team",
+        "order_month",
+        "orders",
+        "on_time_rate",
+        "on_time_rate - previous AS change",
+        "(expected - comparable * previous) / orders AS mix_effect",
+        "change - mix_effect AS pace_effect",
+    )
+
+
 def lead_time_percentiles(fact: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of the three lead times per region and priority, without interpolation.
 

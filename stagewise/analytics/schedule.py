@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.domain import BACKORDERED, CANCELLED, PROCESSING, ROUTE, SHIPPED, WORKING_STAGES
+from stagewise.functions.columns import named
 from stagewise.functions.rounding import divide_rounded
 from stagewise.functions.text import tenths_label
 from stagewise.functions.times import add_seconds, hours_between
@@ -67,15 +68,18 @@ def projected_log(orders: DataFrame, plans: DataFrame, paces: Sequence[Pace] = S
     resumed_at = add_seconds("planned_at", F.when(is_held, F.col("hold_seconds")).otherwise(0))
     hold_note = F.format_string("Delay %s hrs before resuming", tenths_label(divide_rounded("hold_seconds", 360)))
     stop_note = F.format_string("Order cancelled at %s", "stage")
+    first_seq = F.expr("stage_index + if(stage_index > held_at, 2, 1)")
+    last_seq = F.expr("stage_index + if(stage_index >= held_at, 3, 2)")
     rows = F.array(
-        _log_row(F.col("stage"), F.col("planned_at"), "stage_entered", F.lit(None).cast("string")),
-        F.when(is_held, _log_row(F.lit(BACKORDERED), resumed_at, "backordered", hold_note)),
-        F.when(is_stopped, _log_row(F.lit(CANCELLED), resumed_at, "cancelled", stop_note)),
+        _log_row(first_seq, F.col("stage"), F.col("planned_at"), "stage_entered", F.lit(None).cast("string")),
+        F.when(is_held, _log_row(first_seq + 1, F.lit(BACKORDERED), resumed_at, "backordered", hold_note)),
+        F.when(is_stopped, _log_row(last_seq, F.lit(CANCELLED), resumed_at, "cancelled", stop_note)),
     )
     return (
         _timetable(_paced_plans(orders, plans, paces))
-        .select("order_id", "stage_index", "held_at", F.posexplode(F.array_compact(rows)).alias("offset", "row"))
-        .selectExpr("order_id", "stage_index + if(stage_index > held_at, 1, 0) + offset + 1 AS seq", "row.*")
+        .select("order_id", F.explode(rows).alias("row"))
+        .where("row IS NOT NULL")
+        .select("order_id", "row.*")
     )
 
 
@@ -144,5 +148,5 @@ def _along_route(planned: DataFrame) -> DataFrame:
     return planned.select("*", F.posexplode(F.lit(list(ROUTE))).alias("stage_index", "stage"))
 
 
-def _log_row(stage: Column, time: Column, event: str, notes: Column) -> Column:
-    return F.struct(stage.alias("stage"), time.alias("timestamp"), F.lit(event).alias("event"), notes.alias("notes"))
+def _log_row(seq: Column, stage: Column, time: Column, event: str, notes: Column) -> Column:
+    return F.struct(*named({"seq": seq, "stage": stage, "timestamp": time, "event": F.lit(event), "notes": notes}))

@@ -16,9 +16,9 @@ from stagewise.functions.times import (
     micros_between,
     month_of,
 )
-from stagewise.operators.fact import shipped_orders
+from stagewise.operators.fact import order_fact, shipped_orders
 from stagewise.operators.itemsets import frequent_itemsets
-from stagewise.operators.lifecycle import ever_entered, first_entry, latest_time, log_position
+from stagewise.operators.lifecycle import FULFILLMENT, ever_entered, first_entry, latest_time, log_position
 
 _WHOLE_HOURS_UP = f"(micros + {MICROS_PER_HOUR - 1}) div {MICROS_PER_HOUR}"
 
@@ -88,6 +88,20 @@ def worst_breaches(outcomes: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
+def breach_bottlenecks(orders: DataFrame, logs: DataFrame) -> DataFrame:
+    """How each team's breached orders divide over the warehouse stage that held them longest.
+
+    The fact table's bottleneck is mostly the transit, which comes after shipping and so explains no breach.
+    """
+    fact = order_fact(orders, logs, idle_stages=[*FULFILLMENT.idle_stages, SHIPPED])
+    return (
+        fact.where("sla_breached = 1 AND fulfillment_team IS NOT NULL")
+        .groupBy(F.col("fulfillment_team").alias("team"), "bottleneck_stage")
+        .agg(F.count("*").alias("breached"), F.sum("was_backordered").alias("backordered"))
+        .withColumn("pct_of_team", percent("breached", F.sum("breached").over(Window.partitionBy("team"))))
+    )
+
+
 def limit_sweep(outcomes: DataFrame, limits: Sequence[int] = range(6, 169, 6)) -> DataFrame:
     """The on-time rate that each priority would reach under each of the ``limits``, in whole hours."""
     histogram = (

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.columns import index_in
-from stagewise.operators.lifecycle import count_cases, entries, steps
-from stagewise.operators.ordering import SLICE, LastBefore
+from stagewise.operators.lifecycle import entries, steps
+from stagewise.operators.ordering import LastBefore
 from stagewise.schemas import ENTRIES, INT, LONG, TEXT, record
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import literal_table
@@ -107,19 +107,24 @@ def _common_stages(log: DataFrame) -> list[str]:
 
 
 def _direct_successions(log: DataFrame, stages: Sequence[str]) -> tuple[Counter, Counter]:
-    """The orders that go straight from one stage to another or to the end, and those that came from there."""
-    known = log.withColumn("step", index_in("stage", stages)).where("step IS NOT NULL")
+    """The orders that go straight from one stage to another or to the end, and those that also go back."""
+    known = log.withColumn("source", index_in("stage", stages)).where("source IS NOT NULL")
+    moves = steps(known, keep=["source"]).withColumn("target", index_in("to_stage", stages))
+    goes_back = "array_contains(moves, (target AS source, source AS target))"
     pairs = (
-        steps(known, keep=["step"], came_from=LastBefore("step"))
-        .withColumn("next_step", index_in("to_stage", stages))
-        .groupBy("order_id", SLICE, "step", "next_step")
-        .agg(F.expr("bool_or(came_from = next_step) AS returned"))
-        .groupBy("step", "next_step")
-        .agg(count_cases().alias("orders"), count_cases("returned").alias("returning"))
+        _move_sets(moves, "source", "target")
+        .groupBy("source", "target")
+        .agg(F.sum("orders").alias("orders"), F.expr(f"sum(if({goes_back}, orders, 0)) AS returning"))
         .collect()
     )
-    follows = Counter({(pair.step, pair.next_step): pair.orders for pair in pairs})
-    return follows, Counter({(pair.step, pair.next_step): pair.returning for pair in pairs})
+    follows = Counter({(pair.source, pair.target): pair.orders for pair in pairs})
+    return follows, Counter({(pair.source, pair.target): pair.returning for pair in pairs})
+
+
+def _move_sets(rows: DataFrame, *fields: str) -> DataFrame:
+    """One row for each move of each distinct set of ``moves``, with the number of ``orders`` that made that set."""
+    per_order = rows.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("moves"))
+    return per_order.groupBy("moves").agg(F.count("*").alias("orders")).select("*", F.inline("moves"))
 
 
 def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int]]) -> DataFrame:
@@ -136,8 +141,14 @@ def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int
 
 
 def _thread_moves(walked: DataFrame) -> DataFrame:
-    moves = walked.selectExpr("order_id", "step", "posexplode(sources) AS (thread, source)").where("source IS NOT NULL")
-    return moves.groupBy("thread", "source", "step").agg(F.count_distinct("order_id").alias("orders"))
+    return (
+        _move_sets(walked, "step", "sources")
+        .selectExpr("moves", "orders", "step", "posexplode(sources) AS (thread, source)")
+        .where("source IS NOT NULL")
+        .distinct()
+        .groupBy("thread", "source", "step")
+        .agg(F.sum("orders").alias("orders"))
+    )
 
 
 def _score(walked: DataFrame, model: ProcessModel) -> DataFrame:
@@ -188,7 +199,7 @@ def _threads(stage_count: int, follows: Counter, returns: Counter) -> list[froze
     frequent = _without_noise(follows)
 
     def concurrent(a: int, b: int) -> bool:
-        """Both orders are usual, and not because orders go there and straight back, which is a loop."""
+        """Either stage often follows the other, and not within the same order, which would be a loop."""
         rarer, commoner = sorted((frequent.get((a, b), 0), frequent.get((b, a), 0)))
         return a != b and rarer >= MIN_CONCURRENT_SHARE * commoner and 2 * max(returns[a, b], returns[b, a]) < rarer
 

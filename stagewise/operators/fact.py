@@ -4,14 +4,15 @@ The log is reduced to one row per order before it meets the order table, so the
 one and cannot be skewed. Order ids are expected to be unique.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
 from stagewise import schemas
 from stagewise.functions import sla
 from stagewise.functions.times import hours_between
-from stagewise.operators.lifecycle import milestones, timeline
+from stagewise.operators.lifecycle import FULFILLMENT, milestones, timeline
 
 LEAD_TIMES = {
     "time_to_confirm_hours": "confirmed_at",
@@ -20,9 +21,14 @@ LEAD_TIMES = {
 }
 
 
-def order_fact(orders: DataFrame, logs: DataFrame, include_cancelled: bool = False) -> DataFrame:
-    """The standard fact table. An order that has not shipped counts as On-Time."""
-    logged = _logged_orders(orders, timeline(logs), include_cancelled)
+def order_fact(
+    orders: DataFrame,
+    logs: DataFrame,
+    include_cancelled: bool = False,
+    idle_stages: Sequence[str] = FULFILLMENT.idle_stages,
+) -> DataFrame:
+    """The standard fact table. An order that has not shipped is On-Time, and ``idle_stages`` are no bottleneck."""
+    logged = _logged_orders(orders, timeline(logs, replace(FULFILLMENT, idle_stages=idle_stages)), include_cancelled)
     return with_performance(logged).selectExpr(*schemas.FACT.names)
 
 

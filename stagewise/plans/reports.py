@@ -75,6 +75,11 @@ def rolling_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.rolling_on_time_rate(order_outcomes(*orders_and_logs(spark, data_dir)))
 
 
+def on_time_rate_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's monthly change in on-time rate, split into priority mix and pace."""
+    return kpis.on_time_rate_shift(order_outcomes(*orders_and_logs(spark, data_dir)))
+
+
 def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time to confirm, ship and deliver per region and priority."""
     return kpis.lead_time_percentiles(order_outcomes(*orders_and_logs(spark, data_dir)))

@@ -59,6 +59,21 @@ ROLLING_ON_TIME_RATE = f"""
         count(day) AS orders_28d, avg(score) FILTER (day > date - 7) AS on_time_rate_7d, avg(score) AS on_time_rate_28d
     FROM calendar c LEFT JOIN placed p ON p.team = c.team AND day BETWEEN date - 27 AND date GROUP BY c.team, date"""
 
+ON_TIME_RATE_SHIFT = f"""
+    WITH placed AS (
+        SELECT fulfillment_team AS team, strftime(order_date, '%Y-%m') AS order_month, priority,
+            100 * (NOT is_late)::INT AS score, dense_rank() OVER (PARTITION BY team ORDER BY order_month) AS n
+        FROM {ACTIVE} WHERE fulfillment_team IS NOT NULL AND order_date IS NOT NULL),
+    compared AS (
+        SELECT *, (SELECT avg(score) FROM placed WHERE team = p.team AND n = p.n - 1) AS previous,
+            (SELECT avg(score) FROM placed
+                WHERE team = p.team AND n = p.n - 1 AND priority IS NOT DISTINCT FROM p.priority) AS previous_in_tier
+        FROM placed p)
+    SELECT team, order_month, count(*) AS orders, avg(score) AS on_time_rate, avg(score - previous) AS change,
+        avg(coalesce(previous_in_tier, previous) - previous) AS mix_effect,
+        avg(score - coalesce(previous_in_tier, previous)) AS pace_effect
+    FROM compared GROUP BY team, order_month"""
+
 LEAD_TIME_PERCENTILES = f"""
     WITH times AS (
         SELECT region, priority, unnest(['Confirmed', 'Shipped', 'Delivered']) AS milestone,

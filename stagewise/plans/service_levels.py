@@ -22,6 +22,11 @@ def slowest_orders_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_levels.worst_breaches(order_outcomes(*orders_and_logs(spark, data_dir)))
 
 
+def breach_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse stages that held each team's breached orders longest."""
+    return service_levels.breach_bottlenecks(*orders_and_logs(spark, data_dir))
+
+
 def sla_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time rate of each priority under limits from 6 to 168 hours."""
     return service_levels.limit_sweep(order_outcomes(*orders_and_logs(spark, data_dir)))

@@ -37,6 +37,16 @@ WORST_BREACHES = f"""
         order_id, buyer_name, priority, {hundredths(DUE_AT, "shipped_at")} / 100 AS hours_over_limit
     FROM {ACTIVE} WHERE is_late AND fulfillment_team IS NOT NULL QUALIFY position <= 20"""
 
+BREACH_BOTTLENECKS = f"""
+    WITH slowest AS (
+        SELECT order_id, first(stage ORDER BY length DESC NULLS LAST, rn) AS bottleneck_stage
+        FROM {stays()} WHERE is_work AND stage <> 'Shipped' AND next_stage IS NOT NULL GROUP BY order_id)
+    SELECT fulfillment_team AS team, bottleneck_stage, count(*) AS breached,
+        count(*) FILTER (was_backordered = 1) AS backordered,
+        100 * count(*) / sum(count(*)) OVER (PARTITION BY fulfillment_team) AS pct_of_team
+    FROM {ACTIVE} LEFT JOIN slowest USING (order_id)
+    WHERE is_late AND fulfillment_team IS NOT NULL GROUP BY fulfillment_team, bottleneck_stage"""
+
 LIMIT_SWEEP = f"""
     SELECT priority, limit_hours, count(*) AS shipped_orders, count(*) FILTER (ship_hours > limit_hours) AS breached,
         100 * avg((ship_hours <= limit_hours)::INT) AS on_time_rate

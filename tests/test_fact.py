@@ -94,6 +94,15 @@ def test_headline_kpis(fact, extended):
     assert tuple(report.kpis(fact.limit(0)).first()) == (0, None, None, 0.0, 0.0, None)
 
 
+def test_more_critical_orders_lower_the_rate_through_the_mix_alone(spark):
+    tiers = {1: ["Standard"] * 3 + ["Critical"], 2: ["Standard", "Critical"]}
+    verdicts = {"Standard": "On-Time", "Critical": "Breached"}
+    rows = [("A", datetime(2024, month, 1), tier, verdicts[tier]) for month in tiers for tier in tiers[month]]
+    fact = literal_table(spark, rows, record(fulfillment_team=TEXT, order_date=TIME, priority=TEXT, sla_stage=TEXT))
+    expected = [("2024-01", 4, 75.0, None, None, None), ("2024-02", 2, 50.0, -25.0, -25.0, 0.0)]
+    assert_same_rows(kpis.on_time_rate_shift(fact).drop("team"), expected)
+
+
 def test_cancellation_rate_counts_only_logged_orders(spark):
     rate = kpis.cancellation_rate(order_outcomes(*cases.tables(spark), include_cancelled=True))
     assert tuple(rate.first()) == (10, 1, 10.0)

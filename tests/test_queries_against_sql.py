@@ -49,6 +49,7 @@ EXPECTED = {
     reports.cancellation_rate: reports_sql.CANCELLATION_RATE,
     reports.kpi_cube: reports_sql.KPI_CUBE,
     reports.rolling_on_time_rate: reports_sql.ROLLING_ON_TIME_RATE,
+    reports.on_time_rate_shift: reports_sql.ON_TIME_RATE_SHIFT,
     reports.lead_time_percentiles: reports_sql.LEAD_TIME_PERCENTILES,
     dashboards.dashboard_kpis: dashboards_sql.VIEW_KPIS,
     dashboards.dashboard_detail_export: dashboards_sql.VIEW_DETAIL,
@@ -89,6 +90,7 @@ EXPECTED = {
     service_levels.sla_rule_comparison: service_levels_sql.RULE_COMPARISON,
     service_levels.overdue_open_orders: service_levels_sql.OVERDUE_OPEN_ORDERS,
     service_levels.slowest_orders_per_team: service_levels_sql.WORST_BREACHES,
+    service_levels.breach_bottlenecks: service_levels_sql.BREACH_BOTTLENECKS,
     service_levels.sla_limit_sweep: service_levels_sql.LIMIT_SWEEP,
     service_levels.ship_time_survival: service_levels_sql.SHIP_TIME_SURVIVAL,
     service_levels.backorder_impact: service_levels_sql.BACKORDER_IMPACT,
