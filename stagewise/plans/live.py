@@ -6,6 +6,7 @@ Running one again with the same ``out_dir`` resumes from its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise import schemas
+from stagewise.operators.skew import estimated_bytes
 from stagewise.sources.tables import read_table
 from stagewise.sources.warehouse import Warehouse
 from stagewise.streaming.landing import LateRowRouter, LogLanding
@@ -13,6 +14,8 @@ from stagewise.streaming.monitors import HourlyThroughput, SlaAlerts, SlidingBre
 from stagewise.streaming.orders import LiveFact, LiveIntervals, OrderStatus, orders_with_log
 from stagewise.streaming.replay import replay, replay_deliveries
 
+_ORDER_BYTES_PER_STATE_PARTITION = 128 << 20
+
 
 def stream_log_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the log in daily folders, each event once, and set incomplete rows aside."""
@@ -23,14 +26,14 @@ def stream_log_landing(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every order's current stage up to date."""
     warehouse = Warehouse.at(spark, out_dir)
-    return OrderStatus(warehouse).catch_up(_stage_stream(warehouse, data_dir))
+    return OrderStatus(warehouse).catch_up(_stage_stream(warehouse, data_dir), _state_partitions(spark, data_dir))
 
 
 def stream_order_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain lead times and verdicts from independent streams of orders and log rows."""
     warehouse = Warehouse.at(spark, out_dir)
-    orders = _table_stream(warehouse, data_dir, "raw_orders")
-    return LiveFact(warehouse).catch_up(orders_with_log(orders, _stage_stream(warehouse, data_dir)))
+    both = orders_with_log(_table_stream(warehouse, data_dir, "raw_orders"), _stage_stream(warehouse, data_dir))
+    return LiveFact(warehouse).catch_up(both, _state_partitions(spark, data_dir))
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,6 +69,12 @@ def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return LateRowRouter(warehouse).catch_up(_delivery_stream(warehouse, data_dir))
 
 
+def _state_partitions(spark: SparkSession, data_dir: str) -> int:
+    """The state has a row per order. Spark never merges its partitions, and each writes files every micro-batch."""
+    order_bytes = estimated_bytes(read_table(spark, data_dir, "raw_orders"))
+    return max(spark.sparkContext.defaultParallelism, order_bytes // _ORDER_BYTES_PER_STATE_PARTITION)
+
+
 def _table_stream(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
     return replay(read_table(warehouse.spark, data_dir, table), warehouse.path(f"{table}_inbox"))
 

@@ -5,11 +5,13 @@ micro-batch again after a failure; the jobs read their tables as they stood befo
 replace its output, so a restart neither loses nor repeats a row.
 """
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,6 +20,9 @@ from stagewise.functions.columns import named
 from stagewise.sources.batches import BatchTable, KeyedTable
 from stagewise.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 class LiveJob(ABC):
     """A streaming query that keeps tables in a warehouse current."""
@@ -41,21 +46,24 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last finished micro-batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start from the checkpoint, running at an interval like ``1 minute`` or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start from the checkpoint, running at an interval like ``1 minute`` or else until caught up.
+
+        The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
+        """
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.path(f"{self.name}_checkpoint"))
             .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        with _shuffle_partitions(stream.sparkSession, state_partitions):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str], *precedence: Column) -> KeyedTable:
@@ -80,3 +88,15 @@ def folded_into(stored: DataFrame, changes: DataFrame, keys: Sequence[str], **co
     """The new totals of the keys in ``changes``, from those changes and the ``stored`` totals."""
     both = changes.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
     return both.groupBy(*keys).agg(F.bool_or("changed").alias("changed"), *named(combine)).where("changed")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session's own value is put back at once."""
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

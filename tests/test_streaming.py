@@ -90,7 +90,9 @@ def test_a_replay_run_again_resumes_from_its_checkpoint(spark, warehouse, awkwar
 
 def test_a_late_row_never_sets_an_order_back(warehouse, feed):
     job = OrderStatus(warehouse)
-    assert job.catch_up(feed.deliver(*log(1, "Packed@9"))).first().log_rows == 1
+    assert job.catch_up(feed.deliver(*log(1, "Packed@9")), state_partitions=2).first().log_rows == 1
+    assert len(list(Path(warehouse.path("order_status_checkpoint")).glob("state/0/[0-9]*"))) == 2
+    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "4"
     status = catch_up_after_a_stop(job, feed.deliver(*log(1, "Backordered@4 Picking@9")))
     assert status.collect() == [("ORD-00001", "Packed", hours(9), hours(4), 3, 1, 0)]
 
