@@ -11,7 +11,7 @@ Frequencies count orders rather than rows, so that one standing order cannot sha
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -203,14 +203,19 @@ def _threads(stage_count: int, follows: Counter, returns: Counter) -> list[froze
         rarer, commoner = sorted((frequent.get((a, b), 0), frequent.get((b, a), 0)))
         return a != b and rarer >= MIN_CONCURRENT_SHARE * commoner and 2 * max(returns[a, b], returns[b, a]) < rarer
 
+    stages = range(stage_count)
+    compatible = [{other for other in stages if not concurrent(stage, other)} for stage in stages]
+    uncovered = [set(others) for others in compatible]
     threads = []
-    for a, b in combinations_with_replacement(range(stage_count), 2):
-        if concurrent(a, b) or any({a, b} <= thread for thread in threads):
-            continue
-        thread = {a, b}
-        for stage in range(stage_count):
-            if not any(concurrent(stage, member) for member in thread):
-                thread.add(stage)
+    while any(uncovered):
+        thread, candidates = set(), set(stages)
+        while candidates:
+            gains = {stage: (len(uncovered[stage] & thread), len(uncovered[stage]), stage) for stage in candidates}
+            best = max(gains, key=gains.get)
+            thread.add(best)
+            candidates &= compatible[best] - {best}
+        for stage in thread:
+            uncovered[stage] -= thread
         threads.append(frozenset(thread))
     return sorted(threads, key=len, reverse=True)
 

@@ -25,9 +25,16 @@ _STARTING = threading.Lock()
 
 
 class LiveJob(ABC):
-    """A streaming query that keeps tables in a warehouse current."""
+    """A streaming query that keeps tables in a warehouse current.
+
+    Attributes:
+        name: the name of the job's checkpoint and main table.
+        rereads_batch: whether :meth:`publish` goes over its rows more than once, so that they are worth caching.
+        compact_every: the number of micro-batches after which the job's tables are compacted.
+    """
 
     name: ClassVar[str]
+    rereads_batch: ClassVar[bool] = True
     compact_every = 50
 
     def __init__(self, warehouse: Warehouse):
@@ -78,7 +85,10 @@ class LiveJob(ABC):
         return table
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
-        self.publish(rows, batch)
+        try:
+            self.publish(rows.persist() if self.rereads_batch else rows, batch)
+        finally:
+            rows.unpersist()
         if batch and batch % self.compact_every == 0:
             for table in self._compacted:
                 table.compact(before=batch)

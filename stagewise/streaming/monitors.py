@@ -28,6 +28,7 @@ class HourlyThroughput(LiveJob):
     """Stage entries per hour, team and stage. A late row counts in the hour it is stamped in."""
 
     name = "hourly_throughput"
+    rereads_batch = False
 
     def __init__(self, warehouse: Warehouse, orders: DataFrame):
         super().__init__(warehouse)

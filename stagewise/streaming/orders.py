@@ -28,6 +28,7 @@ class OrderStatus(LiveJob):
     """Every order's current stage. The state is one row per order, and a late row never sets an order back."""
 
     name = "order_status"
+    rereads_batch = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -68,6 +69,7 @@ class LiveFact(LiveJob):
     """
 
     name = "live_fact"
+    rereads_batch = False
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
