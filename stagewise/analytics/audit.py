@@ -15,6 +15,8 @@ from stagewise.operators.ordering import GroupSize, LastBefore, Next, RowNumber,
 from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
+_ALIKE = ("buyer_name", "product_category", "total_units", "order_value_usd")
+_IN_TIME = ("order_date", "order_id")
 _SKETCH_MERGERS = 512
 
 
@@ -80,20 +82,10 @@ def double_submissions(orders: DataFrame, within_seconds: int = 600) -> DataFram
     Orders with the same buyer, category, units and value form a burst while each follows the one before
     it within ``within_seconds``. Every order of a burst but the first is reported.
     """
-    alike = ["buyer_name", "product_category", "total_units", "order_value_usd"]
-    in_time = ["order_date", "order_id"]
-    candidates = orders.withColumn("order_value_usd", finite("order_value_usd")).select(*alike, *in_time).dropna()
-    neighbours = in_order(candidates, alike, in_time, before=LastBefore("order_date"), after=Next("order_date"))
-
-    def apart(start: str, end: str) -> Column:
-        return F.coalesce(seconds_between(start, end) > within_seconds, F.lit(True))
-
-    edges = [apart("before", "order_date").alias("opens"), apart("order_date", "after").alias("closes")]
-    bursts = stash(neighbours.select(*alike, *in_time, *edges).where("NOT (opens AND closes)"))
     opening = LastBefore(F.expr("if(opens, struct(order_id, order_date), NULL)"))
-    repeats = in_order(bursts, alike, in_time, original=opening).where("NOT opens")
+    bursts = in_order(stash(_orders_in_bursts(orders, within_seconds)), _ALIKE, _IN_TIME, original=opening)
     repeats = stash(
-        repeats.select(
+        bursts.where("NOT opens").select(
             "order_id",
             F.col("original.order_id").alias("original_order_id"),
             seconds_between("original.order_date", "order_date").cast("double").alias("seconds_after"),
@@ -141,6 +133,18 @@ def stratified_sample(fact: DataFrame, one_in: int = 50, seed: str = "audit:") -
     )
 
 
+def _orders_in_bursts(orders: DataFrame, within_seconds: int) -> DataFrame:
+    """The orders that have an alike one close before or after them; ``opens`` marks the first of a burst."""
+
+    def apart(start: str, end: str) -> Column:
+        return F.coalesce(seconds_between(start, end) > within_seconds, F.lit(True))
+
+    complete = orders.withColumn("order_value_usd", finite("order_value_usd")).select(*_ALIKE, *_IN_TIME).dropna()
+    neighbours = in_order(complete, _ALIKE, _IN_TIME, before=LastBefore("order_date"), after=Next("order_date"))
+    opens, closes = apart("before", "order_date"), apart("order_date", "after")
+    return neighbours.where(~(opens & closes)).select(*complete.columns, opens.alias("opens"))
+
+
 def _any_null(names: list[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 

@@ -69,18 +69,8 @@ def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime, settle_d
     """
     now = moment(as_of)
     is_known = F.col("timestamp") < now
-    progress = (
-        entries(logs)
-        .groupBy("order_id")
-        .agg(
-            F.max(F.when(is_known, log_position())).alias("last"),
-            first_entry(*FINAL_STAGES).alias("ended_at"),
-            first_entry(DELIVERED).alias("delivered_at"),
-        )
-        .where("last IS NOT NULL")
-    )
     placed = orders.where(F.col("order_date") < now).select("order_id", "fulfillment_team", "region", "priority")
-    known = stash(placed.join(progress, "order_id"))
+    known = stash(placed.join(_progress(logs, is_known), "order_id"))
 
     past = _past_states(entries(logs).where(is_known), now, settle_days)
     examples = (
@@ -105,6 +95,20 @@ def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime, settle_d
     )
 
 
+def _progress(logs: DataFrame, is_known: Column) -> DataFrame:
+    """The ``last`` known row of each order that has one, and when the whole log shows it ending and arriving."""
+    return (
+        entries(logs)
+        .groupBy("order_id")
+        .agg(
+            F.max(F.when(is_known, log_position())).alias("last"),
+            first_entry(*FINAL_STAGES).alias("ended_at"),
+            first_entry(DELIVERED).alias("delivered_at"),
+        )
+        .where("last IS NOT NULL")
+    )
+
+
 def _past_states(logs: DataFrame, now: Column, settle_days: int) -> DataFrame:
     """Each order's stage and idle time a whole number of days before ``now``: at most one row per day."""
 
