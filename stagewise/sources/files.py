@@ -45,14 +45,43 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small UTF-8 file, and its folders, without running a job. The file must not exist."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """:func:`create_text` for any content."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents. Raises ``FileExistsError`` if the path is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"Already exists: {path}")
+    system.mkdirs(location)
+
+
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a newly named folder in ``parent``. That folder is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    create_folder(spark, path)
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+    return path
+
+
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The full URI of an existing path, with the default file system filled in and mount points followed."""
+    require(spark, path)
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toUri().toASCIIString()
+
+
 def write_marked(rows: DataFrame, path: str, **options: str | int) -> None:
     """Replace a Parquet folder and mark it as finished, even where the cluster turns marks off."""
     writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -73,12 +102,3 @@ def append_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31).parquet(path, mode="append")
-
-
-def write_temporary(rows: DataFrame, parent: str) -> str:
-    """Write Parquet to a newly named folder in ``parent``. That folder is removed when the application ends."""
-    path = f"{parent}/stash-{uuid.uuid4().hex}"
-    rows.write.parquet(path, mode="errorifexists")
-    system, location = _locate(rows.sparkSession, path)
-    system.deleteOnExit(location)
-    return path

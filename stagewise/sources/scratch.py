@@ -1,13 +1,12 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stagewise.functions.columns import named
-from stagewise.sources.files import write_temporary
+from stagewise.sources.files import temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet, inside this application's part of the shared folder."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that does not exist yet. What is put there goes when the application ends."""
+    return f"{scratch_folder(spark, label)}/{label}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    return temporary_folder(spark, _application_folder(spark), label)
 
 
 def stash(rows: DataFrame) -> DataFrame:
@@ -34,7 +38,9 @@ def stash(rows: DataFrame) -> DataFrame:
     optimizer learns the true size of the result when it picks a join strategy.
     """
     spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(write_temporary(rows, _application_folder(spark)))
+    path = scratch_path(spark, "stash")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stash_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
