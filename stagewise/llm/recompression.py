@@ -1,6 +1,6 @@
 """Recompression of word sequences (Jeż, "Recompression: a simple and powerful technique for word equations").
 
-Passes alternate. One replaces every run of a symbol by a new symbol. The next divides the symbols into left and
+One kind of pass replaces every run of a symbol by a new symbol. The other divides the symbols into left and
 right ones, and replaces every left symbol that a right one follows by a new symbol for the pair. A new symbol's name
 is a hash of what it replaces, and a symbol's side is a bit of its name. So all tasks agree on all names without
 exchanging a dictionary.
@@ -16,6 +16,9 @@ import numpy as np
 
 from stagewise.llm.arrays import GOLDEN, combine, mix, run_starts
 
+# Pair passes for each run pass. Runs are rare in prose, and each run pass costs an interior its outer symbols.
+PAIR_PASSES = 6
+
 _LENGTH_BITS = 6
 
 
@@ -40,10 +43,12 @@ def window_cores(words: np.ndarray, width: int) -> np.ndarray:
     boundaries = np.arange(len(words) + 1, dtype=np.int32)
     level = _Level(words, boundaries, boundaries, boundaries)
     best = np.zeros((width.bit_length(), len(words)), np.uint64)
-    side_bit = 0
+    passes = 0
     while _offer_symbols(level, width, best):
-        level = _replace_pairs(_replace_runs(level), side_bit)
-        side_bit = (side_bit + 1) % 64
+        if passes % PAIR_PASSES == 0:
+            level = _replace_runs(level)
+        level = _replace_pairs(level, side_bit=passes % 64)
+        passes += 1
     for power in range(len(best) - 1, 0, -1):
         half = 1 << (power - 1)
         np.maximum(best[power - 1], best[power], out=best[power - 1])

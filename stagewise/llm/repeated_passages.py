@@ -1,11 +1,11 @@
 """Removing every passage that occurs twice in a corpus, found through the shared symbols of recompression.
 
 Equal windows of words have the same core symbol. A *stretch* is a run of consecutive windows with one core, so
-there are about a tenth as many stretches as words, and only they are shuffled:
+there are about an eighth as many stretches as words, and only they are shuffled:
 
-- a stretch whose core occurs nowhere else holds no repeat;
+- a stretch whose core occurs nowhere else shares no window with another;
 - a stretch that occurs twice as a whole is repeated in all its windows;
-- different stretches with one core are *contested*, and only their windows are then compared one by one.
+- different stretches with one core, and a periodic one, are *contested*: only their windows are compared singly.
 
 Windows and stretches are taken as equal when they agree in their core and in a 64-bit fingerprint of their words.
 
@@ -97,7 +97,8 @@ def _stretches(window: int, rows: pa.RecordBatch) -> Columns:
     starts = ranges(words.bounds[:-1], per_text)
     cores = window_cores(hashes, window)[starts]
     bounds = np.flatnonzero(np.append(run_starts(owners(per_text), cores), True))
-    cores, prints = cores[bounds[:-1]], sums(fingerprints(hashes, starts, starts + window), bounds)
+    window_prints = fingerprints(hashes, starts, starts + window)
+    cores, prints = cores[bounds[:-1]], sums(window_prints, bounds)
 
     order = np.lexsort((prints, cores))
     cores, prints = cores[order], prints[order]
@@ -106,8 +107,14 @@ def _stretches(window: int, rows: pa.RecordBatch) -> Columns:
     # Lane 0 gets one stretch per core. Others of that core meet only their own twins, and copies meet nothing.
     lanes = np.where(new_core, 0, np.where(new_stretch, prints.view(np.int64), order + 1))
     found = _ranges(rows, words, starts[bounds[:-1]][order], np.diff(bounds)[order], cores, prints)
-    contested = new_stretch & (np.bincount(group[new_stretch])[group] > 1)
-    return found | {"repeated": _has_twin(new_stretch), "lane": lanes, "contested": contested}
+    contested = (np.bincount(group[new_stretch])[group] > 1) | _may_repeat_itself(window_prints, bounds)[order]
+    return found | {"repeated": _has_twin(new_stretch), "lane": lanes, "contested": new_stretch & contested}
+
+
+def _may_repeat_itself(window_prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which stretches have two windows that agree in half their fingerprint, as those of a periodic text do."""
+    keys = np.sort(owners(np.diff(bounds)) << 32 | (window_prints >> 32).view(np.int64))
+    return np.bincount(keys[~run_starts(keys)] >> 32, minlength=len(bounds) - 1) > 0
 
 
 def _contested_windows(window: int, rows: pa.RecordBatch) -> Columns:
