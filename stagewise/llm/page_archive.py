@@ -48,18 +48,14 @@ def read_page_records(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def of_type(record_type: str, payload: Column, size: Column, digest: Column) -> DataFrame:
-        return (
-            read_warc(spark, path, PAGE_HEADERS)
-            .where(F.col("record_type") == record_type)
-            .select(
-                F.col("page_id").cast("long"),
-                F.col("target_uri").alias("url"),
-                "record_type",
-                F.col("response_id").cast("long").alias("refers_to"),
-                size.cast("long").alias("payload_bytes"),
-                digest.alias("payload_digest"),
-                payload.alias("payload"),
-            )
+        return read_warc(spark, path, F.col("record_type") == record_type, PAGE_HEADERS).select(
+            F.col("page_id").cast("long"),
+            F.col("target_uri").alias("url"),
+            "record_type",
+            F.col("response_id").cast("long").alias("refers_to"),
+            size.cast("long").alias("payload_bytes"),
+            digest.alias("payload_digest"),
+            payload.alias("payload"),
         )
 
     payload, stated_size = F.col("payload"), F.regexp_extract("http_head", r"Content-Length: (\d+)", 1)

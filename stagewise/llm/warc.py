@@ -16,7 +16,7 @@ from typing import Any
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,14 +55,20 @@ _COMPARISONS: dict[type, Callable[[Any, Any], bool]] = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, header_columns: Mapping[str, str] | None = None, payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    header_columns: Mapping[str, str] | None = None,
+    payloads: bool = True,
 ) -> DataFrame:
-    """The records of one archive, or of all archives in and below a folder.
+    """The records for which ``where`` holds, of one archive or of all archives in and below a folder.
 
     Per record: the ``HEADER_COLUMNS`` and any further ``header_columns`` (lower-case column name to header), null
     where the header is absent; ``content_length``; all ``headers`` by lower-case name; the ``http_head`` if the
     block is an HTTP message; the ``payload``, which is the rest of the block; and the ``file`` and ``offset``.
-    Without ``payloads`` no block is decoded, and those two columns are null.
+
+    What ``where`` asks of the headers is tested before a block is decoded, which a later filter is not. Without
+    ``payloads`` no block is decoded at all, and ``http_head`` and ``payload`` are null.
 
     A folder without archives has no rows. A damaged archive fails the job, naming the file.
     """
@@ -75,7 +81,9 @@ def read_warc(
         min_partitions=spark.sparkContext.defaultParallelism,
         **{f"column.{name}": header for name, header in (header_columns or {}).items()},
     )
-    return reader.load(files.resolved_uri(spark, path))
+    # Spark remembers one set of pushed filters for each loaded Python source, and would apply those of one query to
+    # all others on the same DataFrame. No later filter can be pushed past a condition that is not deterministic.
+    return reader.load(files.resolved_uri(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, gzip_level: int | None = 3) -> int:
