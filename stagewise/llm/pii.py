@@ -1,8 +1,8 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass over a text finds the anchors: at-signs, digits, URL schemes and cue words such as ``IBAN``
-or ``password``. From each, a small parser expands to the exact boundaries and validates what lies between. No
-parser looks at a character twice for the same kind, so the time is linear in the length of any text.
+or ``password``. From each, a small parser expands to the exact boundaries and validates what lies between. The
+search for a kind resumes where its parser stopped, so the time is linear in the length of any text.
 
 The kinds, in the order in which they are reported:
 
@@ -164,12 +164,10 @@ def _spelled_email(text: str, start: int, end: int, floor: int) -> _Match | None
     return _email(text, _backward(text, start, " ", floor), _forward(text, end, " "), floor)
 
 
-def _ip(text: str, start: int, end: int, floor: int) -> _Match | None:
+def _ip(text: str, start: int, end: int, floor: int) -> _Match:
     parts, last = _groups(text, start, _DIGITS, ".", most=4)
-    if len(parts) < 4:
-        return None
     numbers = [part.lstrip("0").zfill(3) for part in parts]
-    return _Match(start, last, all(len(number) == 3 and number <= "255" for number in numbers))
+    return _Match(start, last, len(parts) == 4 and all(len(number) == 3 and number <= "255" for number in numbers))
 
 
 def _card(text: str, start: int, end: int, floor: int) -> _Match:
