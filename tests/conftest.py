@@ -23,10 +23,38 @@ def spark():
     return session
 
 
+@pytest.fixture
+def setting(spark):
+    """Changes a setting of the session for one test."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(setting):
+    """Makes joins shuffle, as they do on large tables."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture(scope="session")
+def tables_dir():
+    """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def sample_dir():
+def sample_dir(tables_dir):
     """The wholesaler's tables with about ten thousand orders."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
