@@ -1,190 +1,227 @@
 """Removing every passage that occurs twice in a corpus, found through the shared symbols of recompression.
 
 Equal windows of words have the same core symbol. A *stretch* is a run of consecutive windows with one core, so
-there are about an eighth as many stretches as words, and only they are shuffled:
+there are about an eighth as many stretches as words:
 
 - a stretch whose core occurs nowhere else shares no window with another;
 - a stretch that occurs twice as a whole is repeated in all its windows;
 - different stretches with one core, and a periodic one, are *contested*: only their windows are compared singly.
 
-Windows and stretches are taken as equal when they agree in their core and in a 64-bit fingerprint of their words.
+The documents are dealt into blocks of bounded size. A block settles what it can by itself, and sends one *probe* for
+each of its cores to the shard that owns that core. The shards answer with *notes* on ranges of the block's words.
+A second exchange does the same for the contested windows whose core another block has too. However common a passage
+is, it makes one probe per block. Probes and notes for one receiver travel packed in one row.
 
-Every slice of documents settles its own repeats first and sends one row per core to the comparison, so a passage
-that is in a third of all documents makes no group larger than the number of slices.
+Windows and stretches are taken as equal when they agree in their core and in a 64-bit fingerprint of their words.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from stagewise.llm.arrays import (
-    Words,
-    bounds_of,
-    combine,
-    covered,
-    fingerprints,
-    owners,
-    pack,
-    ranges,
-    run_starts,
-    runs,
-    sums,
-)
-from stagewise.llm.corpus import row_key, text_hash, texts_of
+from pyspark.sql import DataFrame
+
+from stagewise.llm import arrays
+from stagewise.llm.arrays import Words, bounds_of, fingerprints, owners, pack, ranges, run_starts, sums, unpack
+from stagewise.llm.corpus import in_blocks, texts_of
 from stagewise.llm.recompression import window_cores
-from stagewise.llm.tasks import Columns, map_slices
+from stagewise.llm.tasks import MEGABYTE, Columns, map_cogroups, map_groups
 
 WINDOW_WORDS = 35
+BLOCK_BYTES = 16 * MEGABYTE
+
+# What a note says of its windows: that they are repeated, or contested within the block, or also by another block.
+_REPEATED, _CONTESTED_HERE, _CONTESTED_ELSEWHERE = range(3)
+
+# ``start`` is the number of a word in its block.
+_NOTE = np.dtype([("start", "<i4"), ("windows", "<i4"), ("core", "<u8"), ("verdict", "u1")])
+_STRETCH = np.dtype([("start", "<i4"), ("windows", "<i4"), ("contested", "?"), ("core", "<u8"), ("print", "<u8")])
+_WINDOW = np.dtype([("start", "<i4"), ("core", "<u8"), ("print", "<u8")])
 
-_RANGE = "doc_id long, text_hash long, start int, windows int, core long, print long, repeated boolean"
-_STRETCH = f"{_RANGE}, lane long, contested boolean"
+_MESSAGE = "block int, shard int, probes binary, notes binary"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start int, end int>>, text string"
 
+# Turns probes into notes, and says which probe each note answers.
+type _Judge = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut out each word in a run of ``window`` words that also starts anywhere else, even in the same document.
 
     Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` passages as half-open ranges of word numbers,
     and the ``text`` that is left, with the white space after each remaining word unchanged. Every occurrence goes,
-    the first included, and all are judged on the input.
+    the first included, and all are judged on the input. ``block_bytes`` bounds a task's memory and affects no result.
 
     Null, empty and short texts have no window and stay as they are. Null and repeated ids pass through; a repeated
     row is a second occurrence of its text.
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    texts = texts_of(docs, text_hash()).select(row_key(), "text")
-
-    def run(rows: DataFrame, work: partial, schema: str) -> DataFrame:
-        """What a slice sends depends on its rows, so a task that is run again must see them in the same order."""
-        return map_slices(rows.sortWithinPartitions("row_key"), work, schema)
-
-    stretches = _compare_stretches(run(texts, partial(_stretches, window), _STRETCH))
-    marked = texts.join(_by_document(stretches, "repeated", "core"), "row_key")
-    repeats = _compare_windows(run(marked, partial(_contested_windows, window), _RANGE))
-    return map_slices(texts.join(_by_document(repeats), "row_key", "left"), partial(_cut, window), _RESULT)
-
-
-def _compare_stretches(stretches: DataFrame) -> DataFrame:
-    """The repeated stretches and one of each contested kind. Only the latter keep their ``core``."""
-    ordered = Window.partitionBy("core", "lane").orderBy("print", "doc_id", "text_hash", "start")
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows_twin, precedes_twin = (F.equal_null(F.lag("print", step).over(ordered), "print") for step in (1, -1))
-    contested = F.bool_or("contested").over(whole) | (F.min("print").over(whole) != F.max("print").over(whole))
-    verdicts = {
-        "repeated": F.col("repeated") | follows_twin | precedes_twin,
-        "core": F.when(contested & ~follows_twin, F.col("core")),
-    }
-    return stretches.withColumns(verdicts).where("repeated OR core IS NOT NULL")
-
-
-def _compare_windows(windows: DataFrame) -> DataFrame:
-    copies = F.count("*").over(Window.partitionBy("core", "print"))
-    return windows.withColumn("copies", copies).where("repeated OR copies > 1")
-
-
-def _by_document(found: DataFrame, *more: str) -> DataFrame:
-    """One list of marks per document, which is no longer than its text."""
-    return found.groupBy(row_key()).agg(F.sort_array(F.collect_set(F.struct("start", "windows", *more))).alias("marks"))
-
-
-def _stretches(window: int, rows: pa.RecordBatch) -> Columns:
-    words = Words.of(rows["text"])
-    hashes, per_text = words.hashes(), np.maximum(np.diff(words.bounds) - window + 1, 0)
-    starts = ranges(words.bounds[:-1], per_text)
-    cores = window_cores(hashes, window)[starts]
-    bounds = np.flatnonzero(np.append(run_starts(owners(per_text), cores), True))
-    window_prints = fingerprints(hashes, starts, starts + window)
-    cores, prints = cores[bounds[:-1]], sums(window_prints, bounds)
-
-    order = np.lexsort((prints, cores))
-    cores, prints = cores[order], prints[order]
-    new_core, new_stretch = run_starts(cores), run_starts(cores, prints)
-    group = np.cumsum(new_core) - 1
-    # Lane 0 gets one stretch per core. Others of that core meet only their own twins, and copies meet nothing.
-    lanes = np.where(new_core, 0, np.where(new_stretch, prints.view(np.int64), order + 1))
-    found = _ranges(rows, words, starts[bounds[:-1]][order], np.diff(bounds)[order], cores, prints)
-    contested = (np.bincount(group[new_stretch])[group] > 1) | _may_repeat_itself(window_prints, bounds)[order]
-    return found | {"repeated": _has_twin(new_stretch), "lane": lanes, "contested": new_stretch & contested}
-
-
-def _may_repeat_itself(window_prints: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Which stretches have two windows that agree in half their fingerprint, as those of a periodic text do."""
-    keys = np.sort(owners(np.diff(bounds)) << 32 | (window_prints >> 32).view(np.int64))
-    return np.bincount(keys[~run_starts(keys)] >> 32, minlength=len(bounds) - 1) > 0
-
-
-def _contested_windows(window: int, rows: pa.RecordBatch) -> Columns:
-    """Each distinct window of the contested stretches, then the ranges of windows already known to be repeated."""
-    words = Words.of(rows["text"])
-    marks, first, count = _marks(rows, words)
-    contested = marks.field("core").is_valid().to_numpy(zero_copy_only=False)
-    starts = ranges(first[contested], count[contested])
-    cores = np.repeat(marks.field("core").drop_null().to_numpy(), count[contested]).view(np.uint64)
-    prints = fingerprints(words.hashes(), starts, starts + window)
-    order = np.argsort(combine(cores, prints), kind="stable")
-    starts, cores, prints = starts[order], cores[order], prints[order]
-    distinct = run_starts(cores, prints)
-
-    repeated = marks.field("repeated").to_numpy(zero_copy_only=False)
-    settled = covered(len(words.starts), first[repeated], (first + count)[repeated])
-    settled[starts[_has_twin(distinct)]] = True
-    settled_starts, settled_ends = runs(settled, words.bounds)
-    spread = settled_starts.view(np.uint64)
-    found = _ranges(
-        rows,
-        words,
-        np.concatenate((starts[distinct], settled_starts)),
-        np.concatenate((np.ones(distinct.sum(), np.int64), settled_ends - settled_starts)),
-        np.concatenate((cores[distinct], spread)),
-        np.concatenate((prints[distinct], spread)),
-    )
-    return found | {"repeated": np.repeat([False, True], [distinct.sum(), len(spread)])}
-
-
-def _cut(window: int, rows: pa.RecordBatch) -> Columns:
-    words = Words.of(rows["text"])
-    _, first, count = _marks(rows, words)
-    starts, ends = runs(covered(len(words.starts), first, first + count + window - 1), words.bounds)
+    blocks, shards = in_blocks(texts_of(docs), block_bytes)
+    stretches = map_groups(blocks, "block", partial(_probe_stretches, window, shards), _MESSAGE)
+    notes = _answered(stretches, _STRETCH, _judge_stretches)
+    windows = map_cogroups(blocks, notes, "block", partial(_probe_windows, window, shards), _MESSAGE)
+    return map_cogroups(blocks, _answered(windows, _WINDOW, _judge_windows), "block", partial(_cut, window), _RESULT)
+
+
+def _probe_stretches(window: int, shards: int, block: pa.Table) -> Columns:
+    """Probe with one stretch per core. The block notes its own copies, and the other stretches of those cores."""
+    stretches = np.concatenate([_stretches(words, offset, window) for _, words, offset in _read(block)])
+    stretches = stretches[np.lexsort((stretches["print"], stretches["core"]))]
+    distinct = run_starts(stretches["core"], stretches["print"])
+    copies, stretches = stretches[_is_shared(distinct)], stretches[distinct]
+    first_of_core = run_starts(stretches["core"])
+    stretches["contested"] |= _is_shared(first_of_core)
+    notes = _repeated(copies["start"], copies["windows"]), _notes(stretches[~first_of_core], _CONTESTED_HERE)
+    return _messages(block, stretches[first_of_core], "core", shards, np.concatenate(notes))
+
+
+def _judge_stretches(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal stretches are repeated. If their core is contested, one of each kind has its windows compared."""
+    order = np.lexsort((probes["print"], probes["core"]))
+    probes = probes[order]
+    new_core, new_kind = run_starts(probes["core"]), run_starts(probes["core"], probes["print"])
+    core = np.cumsum(new_core) - 1
+    disputed = np.bincount(core, probes["contested"] | (new_kind & ~new_core))[core] > 0
+    repeated, compared = _is_shared(new_kind), probes["contested"] | (disputed & new_kind)
+    verdicts = np.where(_is_shared(new_core), _CONTESTED_ELSEWHERE, _CONTESTED_HERE)[compared]
+    settled = _records(_NOTE, start=probes["start"][repeated], windows=probes["windows"][repeated], verdict=_REPEATED)
+    notes = np.concatenate((settled, _notes(probes[compared], verdicts)))
+    return notes, np.concatenate((order[repeated], order[compared]))
+
+
+def _probe_windows(window: int, shards: int, block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+    """Compare the contested windows within the block, and probe with one of each that another block may have."""
+    notes = _sorted_notes(answers)
+    settled, contested = notes[notes["verdict"] == _REPEATED], notes[notes["verdict"] != _REPEATED]
+    starts, stretch = ranges(contested["start"], contested["windows"]), owners(contested["windows"])
+    windows = _records(_WINDOW, start=starts, core=contested["core"][stretch])
+    for _, words, offset in _read(block):
+        own = slice(*np.searchsorted(starts, [offset, offset + len(words.starts)]))
+        windows["print"][own] = fingerprints(words.hashes(), starts[own] - offset, starts[own] - offset + window)
+
+    elsewhere = np.isin(contested["core"], notes["core"][notes["verdict"] == _CONTESTED_ELSEWHERE])
+    order = _window_order(windows)
+    windows = windows[order]
+    distinct = run_starts(windows["core"], windows["print"])
+    copies = windows["start"][_is_shared(distinct)]
+    known = _repeated(np.append(settled["start"], copies), np.append(settled["windows"], np.ones_like(copies)))
+    yield _messages(block, windows[distinct & elsewhere[stretch[order]]], "print", shards, known)
+
+
+def _judge_windows(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = _window_order(probes)
+    repeated = order[_is_shared(run_starts(probes["core"][order], probes["print"][order]))]
+    return _records(_NOTE, start=probes["start"][repeated], windows=1, verdict=_REPEATED), repeated
+
+
+def _cut(window: int, block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+    notes = _sorted_notes(answers)
+    first_word, last_word = notes["start"], notes["start"] + notes["windows"] + window - 1
+    removed = arrays.covered(last_word.max(initial=0), first_word, last_word)
+    for rows, words, offset in _read(block):
+        own = removed[offset : offset + len(words.starts)]
+        yield {"doc_id": rows["doc_id"]} | _without_words(words, np.pad(own, (0, len(words.starts) - len(own))))
+
+
+def _without_words(words: Words, removed: np.ndarray) -> dict:
+    starts, ends = arrays.runs(removed, words.bounds)
     bounds = np.searchsorted(starts, words.bounds)
     text = owners(np.diff(bounds))
     cut_from = words.starts[starts]
     cut_bytes = np.minimum(np.append(words.starts, len(words.data))[ends], words.edges[text + 1]) - cut_from
-    left = np.delete(words.data, ranges(cut_from, cut_bytes))
     passages = pa.StructArray.from_arrays([starts - words.bounds[text], ends - words.bounds[text]], ["start", "end"])
     return {
-        "doc_id": rows["row_key"].field("doc_id"),
         "n_words": np.diff(words.bounds),
         "n_removed": sums(ends - starts, bounds),
         "removed": pa.ListArray.from_arrays(bounds, passages),
-        "text": pack(left, words.edges - bounds_of(cut_bytes)[bounds]),
+        "text": pack(np.delete(words.data, ranges(cut_from, cut_bytes)), words.edges - bounds_of(cut_bytes)[bounds]),
     }
 
 
-def _ranges(
-    rows: pa.RecordBatch, words: Words, starts: np.ndarray, windows: np.ndarray, cores: np.ndarray, prints: np.ndarray
-) -> dict:
-    """Ranges of windows that start at these words of the slice, by document and word number there."""
-    text = np.searchsorted(words.bounds, starts, side="right") - 1
+def _read(block: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words, int]]:
+    """Slices of a block, their words, and the words before each. Sorting numbers the words alike in every reading."""
+    offset, ordered = 0, block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    for rows in arrays.slices(ordered.to_batches(), "text", MEGABYTE):
+        words = Words.of(rows["text"])
+        yield rows, words, offset
+        offset += len(words.starts)
+
+
+def _stretches(words: Words, offset: int, window: int) -> np.ndarray:
+    hashes, per_text = words.hashes(), np.maximum(np.diff(words.bounds) - window + 1, 0)
+    starts = ranges(words.bounds[:-1], per_text)
+    cores, prints = window_cores(hashes, window)[starts], fingerprints(hashes, starts, starts + window)
+    bounds = np.flatnonzero(np.append(run_starts(owners(per_text), cores), True))
+    first, windows = bounds[:-1], np.diff(bounds)
+    # Two windows of one stretch that agree in half their fingerprint show that it may be periodic.
+    halves = np.sort(owners(windows) << 32 | (prints >> 32).view(np.int64))
+    periodic = np.bincount(halves[~run_starts(halves)] >> 32, minlength=len(windows)) > 0
+    identity = {"core": cores[first], "print": sums(prints, bounds)}
+    return _records(_STRETCH, start=offset + starts[first], windows=windows, contested=periodic, **identity)
+
+
+def _messages(block: pa.Table, probes: np.ndarray, key: str, shards: int, notes: np.ndarray) -> Columns:
+    """A row of probes for each shard, chosen by their field ``key``, and a row with the block's notes to itself."""
+    number = block["block"][0].as_py()
+    receivers, parcels = _parcels(probes, (probes[key] % np.uint64(shards)).astype(np.int64))
     return {
-        "doc_id": rows["row_key"].field("doc_id").take(text),
-        "text_hash": rows["row_key"].field("text_hash").take(text),
-        "start": starts - words.bounds[text],
-        "windows": windows,
-        "core": cores.view(np.int64),
-        "print": prints.view(np.int64),
+        "block": [number] * (len(receivers) + 1),
+        "shard": [*receivers, number],
+        "probes": [*parcels, b""],
+        "notes": [b""] * len(receivers) + [notes.tobytes()],
     }
 
 
-def _marks(rows: pa.RecordBatch, words: Words) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
-    """The marks of all rows, the word of the slice at which each starts, and its number of windows."""
-    marks, per_text = rows["marks"].flatten(), rows["marks"].value_lengths().fill_null(0).to_numpy()
-    first = np.repeat(words.bounds[:-1], per_text) + marks.field("start").to_numpy()
-    return marks, first, marks.field("windows").to_numpy()
+def _answered(messages: DataFrame, probe_type: np.dtype, judge: _Judge) -> DataFrame:
+    """The ``notes`` for each ``block``: the answers of all shards to its probes, and its own."""
+
+    def answer(shard: pa.Table) -> Columns:
+        data, bounds = unpack(shard["probes"].combine_chunks())
+        notes, asked = judge(data.view(probe_type))
+        senders = np.repeat(shard["block"].to_numpy(), np.diff(bounds) // probe_type.itemsize)
+        receivers, parcels = _parcels(notes, senders[asked])
+        own = shard.filter(np.diff(bounds) == 0)
+        return {"block": receivers + own["block"].to_pylist(), "notes": parcels + own["notes"].to_pylist()}
+
+    return map_groups(messages, "shard", answer, "block int, notes binary")
+
+
+def _parcels(records: np.ndarray, receivers: np.ndarray) -> tuple[list[int], list[bytes]]:
+    order = np.argsort(receivers, kind="stable")
+    bounds = np.flatnonzero(np.append(run_starts(receivers[order]), True))
+    parcels = pack(records[order].view(np.uint8), bounds * records.itemsize)
+    return receivers[order[bounds[:-1]]].tolist(), parcels.to_pylist()
+
+
+def _records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    records = np.zeros(len(fields["start"]), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records
+
+
+def _notes(stretches: np.ndarray, verdict: np.ndarray | int) -> np.ndarray:
+    return _records(_NOTE, verdict=verdict, **{name: stretches[name] for name in ("start", "windows", "core")})
+
+
+def _repeated(starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Notes that these ranges of windows are repeated, one for all that touch."""
+    flags = arrays.covered((starts + windows).max(initial=0), starts, starts + windows)
+    first, last = arrays.runs(flags, np.array([0, len(flags)]))
+    return _records(_NOTE, start=first, windows=last - first, verdict=_REPEATED)
+
+
+def _sorted_notes(answers: pa.Table) -> np.ndarray:
+    notes = unpack(answers["notes"].combine_chunks())[0].view(_NOTE)
+    return notes[np.argsort(notes["start"])]
+
+
+def _window_order(windows: np.ndarray) -> np.ndarray:
+    return np.argsort(arrays.combine(windows["core"], windows["print"]), kind="stable")
 
 
-def _has_twin(first_of_kind: np.ndarray) -> np.ndarray:
+def _is_shared(first_of_kind: np.ndarray) -> np.ndarray:
+    """In a sorted array, which entries are not the only one of their kind."""
     return ~(first_of_kind & np.roll(first_of_kind, -1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stagewise.llm import ppm
 from stagewise.llm.arrays import run_starts, slices, sums, word_list
-from stagewise.llm.corpus import texts_of
+from stagewise.llm.corpus import in_blocks, texts_of
 from stagewise.llm.tasks import MEGABYTE, Columns, map_cogroups, map_groups
 from stagewise.sources.scratch import stash, stash_measured
 
@@ -64,7 +64,7 @@ def score_documents(
     counts = ppm.count_grams(texts, order)
     prices = ppm.price_grams(stash(counts.unionByName(pretrained.counts) if pretrained else counts), order)
 
-    blocks = _in_blocks(texts, block_bytes)
+    blocks, _ = in_blocks(texts, block_bytes)
     grams = map_groups(blocks, "block", partial(_block_grams, order), "block int, gram long")
     entries = grams.join(prices, "gram").unionByName(_word_entries(blocks), allowMissingColumns=True)
     scored, corpus = stash_measured(
@@ -76,13 +76,6 @@ def score_documents(
     return _with_baseline(scored, **corpus)
 
 
-def _in_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal the rows by hash into blocks of about ``block_bytes``, and into at least one block per core."""
-    size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    count = max(-(-size // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
-
-
 def _word_entries(blocks: DataFrame) -> DataFrame:
     """The count of each training word for every block that has it. One of those blocks ``owns`` the word."""
     words = map_groups(blocks, "block", _block_words, "block int, word string, count long")
