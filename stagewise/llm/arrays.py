@@ -137,6 +137,23 @@ class Words:
         starts, ends = runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), edges)
         return cls(data, edges, starts, ends, np.searchsorted(starts, edges))
 
+    def parted_before(self, marks: bytes) -> "Words":
+        """The words, also parted wherever one of the ``marks`` follows a letter from a to z."""
+        at = np.flatnonzero(np.logical_or.reduce([self.data[1:] == mark for mark in marks]))
+        cuts = at[(self.data[at] >= ord("a")) & (self.data[at] <= ord("z")) & ~np.isin(at + 1, self.edges)] + 1
+        starts, ends = (np.insert(old, np.searchsorted(old, cuts), cuts) for old in (self.starts, self.ends))
+        return Words(self.data, self.edges, starts, ends, np.searchsorted(starts, self.edges))
+
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word, or all that it has, as one number."""
+        foreign_bits = (8 * np.maximum(8 - (self.ends - self.starts), 0)).view(np.uint64)
+        return eight_bytes(self.data, "<u8")[self.starts] << foreign_bits
+
+    def take(self, chosen: np.ndarray) -> pa.Array:
+        """Some of the words as strings."""
+        lengths = self.ends[chosen] - self.starts[chosen]
+        return pack(self.data[ranges(self.starts[chosen], lengths)], bounds_of(lengths)).cast(pa.large_string())
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, the same on every machine."""
         chunks = (self.ends - self.starts + 7) >> 3

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stagewise.llm.arrays import bounds_of, owners, pack, ranges, unpack
 from stagewise.llm.corpus import text_hash, texts_of
 from stagewise.llm.tasks import Columns, map_slices
-from stagewise.llm.tokenizing import ID_TYPE, SLICE_BYTES, Encoder
+from stagewise.llm.tokenizing import ID_TYPE, Encoder
 from stagewise.operators.ordering import RunningSum, in_order
 from stagewise.sources.scratch import stash_measured
 
@@ -103,7 +103,7 @@ def pack_documents(
     if mixture is not None and not all(weight > 0 for weight in mixture.values()):
         raise ValueError("The weights of a mixture must be positive.")
     texts = texts_of(docs, text_hash(), F.col("source").cast("string"))
-    encoded = map_slices(texts, partial(_tokenize, encoder), _TOKENS, size=SLICE_BYTES)
+    encoded = map_slices(texts, partial(_tokenize, encoder), _TOKENS)
     tokens, corpus = stash_measured(encoded.withColumn("row", F.monotonically_increasing_id()), n=F.sum("doc_tokens"))
     if mixture is None:
         mixture = _natural_mixture(tokens, corpus["n"] or 0, min_quantum / length)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from stagewise.llm.arrays import bounds_of, pack, run_starts, slices
 from stagewise.llm.corpus import text_hash, texts_of
 from stagewise.llm.tasks import MEGABYTE, Columns, map_partitions, open_store
-from stagewise.llm.tokenizing import ID_TYPE, SLICE_BYTES, Encoder
+from stagewise.llm.tokenizing import ID_TYPE, Encoder
 from stagewise.operators.ordering import RunningSum, in_order
 from stagewise.sources import files
 from stagewise.sources.scratch import stash
@@ -175,7 +175,7 @@ def _write_shards(
     uri: str, encoder: Encoder, planes: Planes, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
     store, folder = open_store(uri)
-    remaining = slices(batches, "text", min(SLICE_BYTES, shard_tokens))
+    remaining = slices(batches, "text", min(MEGABYTE, shard_tokens))
     for number, first in enumerate(remaining):
         name = f"ids-{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.planes"
         with store.open_output_stream(f"{folder}/{name}") as file:

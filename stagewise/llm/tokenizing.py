@@ -5,24 +5,29 @@ without copying: ``numpy.frombuffer(ids, "<u4")``.
 """
 
 import os
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stagewise.llm.arrays import bounds_of, pack, unpack, word_list
-from stagewise.llm.tasks import MEGABYTE
+from stagewise.llm.arrays import Words, bounds_of, ranges
 from stagewise.sources import files
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 4 * MEGABYTE
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1 << 21
 
-_PROBE = "It's  a probe,\tof 12 words\n(or so) ."
+_IDS_PER_SLOT = 5
+_TEXTS_AT_ONCE = 256
+_PROBE = "It's  a probe,\tof 12 words\n(or so) , i.e. short..."
+
+# Flat ids and their bounds.
+type _Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,14 +48,14 @@ class Encoder:
     def load(cls, spark: SparkSession, path: str, end_id: int, by_word: bool = False) -> "Encoder":
         """Read a ``tokenizer.json``. Its truncation, padding and template of special tokens are not used.
 
-        Set ``by_word`` for a tokenizer that splits at white space and drops it. The library is then asked
-        once for each distinct word, which gives the same ids several times faster.
+        Set ``by_word`` for a tokenizer that splits at white space, which it drops, and between letters and
+        punctuation. The library is then asked only for words that are new, which gives the same ids much faster.
         """
         definition = files.read_text(spark, path)
         library = _library(definition)
-        if by_word and not np.array_equal(library.encode([_PROBE])[0], library.encode(_PROBE.split())[0]):
-            raise ValueError(f"{path} does not drop white space, so it cannot be applied word by word.")
-        largest = max(end_id, *library.tokenizer.get_vocab().values())
+        if by_word and not np.array_equal(library.encode([_PROBE])[0], library.encode_by_word(pa.array([_PROBE]))[0]):
+            raise ValueError(f"{path} does not split at white space and punctuation as by_word requires.")
+        largest = max(end_id, library.largest_id)
         return cls(definition, end_id, by_word, np.dtype("<u2") if largest < 2**16 else ID_TYPE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,43 +66,72 @@ class Encoder:
 
 
 class _Library:
-    """One process's tokenizer, and a bounded memory of the ids of the words that it has seen."""
+    """One process's tokenizer, and a memory of fixed size for the ids of the words that it has seen.
+
+    Each word has one slot, chosen by its hash. A slot holds the hash and first bytes of the last word to use it,
+    and the place and number of that word's ids in a pool. When the pool is full, all is forgotten.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._misses = 0
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, ID_TYPE)], []
-        for some in batched(texts, 256):
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
-            lengths += map(len, ids)
-        return np.concatenate(parts), bounds_of(np.array(lengths, np.int64))
-
-    def encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, bounds = word_list(texts)
-        coded = words.dictionary_encode()
-        data, edges = unpack(pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices))
-        return data.view(ID_TYPE), edges[bounds] // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        """Frequent words turn up early, so the memory keeps its first words until it has missed too often."""
-        if self._misses > 8 * REMEMBERED_WORDS:
-            self._known, self._misses = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        self._misses += len(missing)
-        for index, ids in zip(missing, pack(*self.encode([words[i] for i in missing])).to_pylist(), strict=True):
-            found[index] = ids
-            if len(self._known) < REMEMBERED_WORDS and len(ids) <= 64:
-                self._known[words[index]] = ids
-        return found
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def encode(self, texts: Sequence[str]) -> _Encoded:
+        return _joined(map(self._encode_each, batched(texts, _TEXTS_AT_ONCE)))
+
+    def encode_by_word(self, texts: pa.Array) -> _Encoded:
+        if self._pooled > _IDS_PER_SLOT * REMEMBERED_WORDS:
+            self._forget()
+        words = Words.of(texts).parted_before(b".,")
+        hashes, heads = words.hashes().view(np.int64), words.heads().view(np.int64)
+        slots = hashes % len(self._slots)
+        entries = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero((entries[:, 0] != hashes) | (entries[:, 1] != heads))
+        new = words.take(missed).dictionary_encode()
+        places = self._learn(new.dictionary)[new.indices.to_numpy()]
+        entries[missed] = self._slots[slots[missed]] = np.column_stack((hashes[missed], heads[missed], places))
+        lengths = entries[:, 2] & 0xFFFFFFFF
+        return self._pool[ranges(entries[:, 2] >> 32, lengths)], bounds_of(lengths)[words.bounds]
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((REMEMBERED_WORDS, 3), np.int64)
+        self._pool, self._pooled = np.empty(0, ID_TYPE), 0
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Put the ids of distinct words into the pool, and give their place and number as one value each."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        sentences = map(self._encode_together, batched(words.filter(plain).to_pylist(), _TEXTS_AT_ONCE))
+        ids, bounds = _joined([*sentences, self.encode(words.filter(~plain).to_pylist())])
+        first, self._pooled = self._pooled, self._pooled + len(ids)
+        if self._pooled > len(self._pool):
+            self._pool = np.resize(self._pool, self._pooled + self._pooled // 4)
+        self._pool[first : self._pooled] = ids
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(~plain, kind="stable")] = (first + bounds[:-1]) << 32 | np.diff(bounds)
+        return places
+
+    def _encode_together(self, words: Sequence[str]) -> _Encoded:
+        """Words of letters as one text, which is twice as fast. If each has one closing token, those part them."""
+        ids, _ = self._encode_each([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: Sequence[str]) -> _Encoded:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64))
+
+
+def _joined(parts: Iterable[_Encoded]) -> _Encoded:
+    ids, bounds = zip((np.empty(0, ID_TYPE), np.zeros(1, np.int64)), *parts, strict=True)
+    return np.concatenate(ids), bounds_of(np.concatenate([np.diff(own) for own in bounds]))
 
 
 _library = lru_cache(maxsize=1)(_Library)

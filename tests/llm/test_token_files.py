@@ -69,7 +69,7 @@ def test_many_shards_with_odd_rows_and_a_leftover_file(spark, tmp_path, word_ids
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, word_ids, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     draw, encoder = random.Random(8), queries.word_encoder(spark, 1)
-    parts = [*"aBΣς İ'  \t\n\x0b\x1c\x85\u00a0\u0301\u200d.9😀", "'s", "'ll", "<|endoftext|>", "ᄀ", "ᅡ"]
+    parts = [*"aBΣς İ'  \t\n\x0b\x1c\x85\u00a0\u0301\u200d..,9😀", "'s", "'ll", "<|endoftext|>", "ᄀ", "ᅡ"]
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(100)]
         ids, bounds = encoder.encode(pa.array(texts))
