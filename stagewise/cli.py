@@ -18,19 +18,20 @@ from stagewise.jobs.exports import export_detail
 from stagewise.jobs.materialize import materialize
 from stagewise.jobs.refresh import RAW_LOGS_TABLE, RAW_ORDERS_TABLE, full_refresh
 from stagewise.session import get_spark
+from stagewise.sources.feeds import FeedFormat, MissingColumnError
 from stagewise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return the exit status: 1 for a missing input or a failed validation."""
+    """Run one command and return the exit status: 1 for a missing input or column, or a failed validation."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stagewise").setLevel(logging.INFO)
     try:
         options.run(spark or get_spark(), options)
-    except (FileNotFoundError, ValidationError) as error:
+    except (FileNotFoundError, MissingColumnError, ValidationError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -49,7 +50,13 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    full_refresh(Warehouse(spark, options.warehouse), options.orders, options.logs)
+    feed = FeedFormat(options.lenient or options.exact_spelling, options.exact_spelling, not options.single_line)
+    full_refresh(Warehouse(spark, options.warehouse), options.orders, options.logs, feed)
+
+
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    print(*(warehouse.superseded(options.name) if options.superseded else [warehouse.location(options.name)]), sep="\n")
 
 
 def _materialize(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "load two CSV inputs, rebuild and validate the fact table, export it")
     refresh.add_argument("--orders", required=True, help="CSV file, folder or pattern with the orders")
     refresh.add_argument("--logs", required=True, help="CSV file, folder or pattern with the stage log")
+    refresh.add_argument("--lenient", action="store_true", help="count unreadable values as null instead of failing")
+    refresh.add_argument("--exact-spelling", action="store_true", help="as --lenient, reading only plain spellings")
+    refresh.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
+
+    locate = command("locate", _locate, "print the folder with the current files of a table, export or model")
+    locate.add_argument("name", help="name of the output, such as fact_csv")
+    locate.add_argument("--superseded", action="store_true", help="print the folders of its older versions instead")
 
     rebuild = command("materialize", _materialize, "replace a table with a SQL file's query over the raw tables")
     rebuild.add_argument("--table", required=True, help="name of the table to replace")

@@ -15,11 +15,14 @@ def materialize(warehouse: Warehouse, table: str, sql_path: str, **inputs: DataF
     """Replace ``table`` with the result of the one Spark SQL query in a UTF-8 file.
 
     The query sees ``inputs`` as temporary views under their keyword names. The file may have comments and
-    a closing semicolon. If it is missing or its query does not compile, the table is left as it was.
+    a closing semicolon. If it is missing, or its query fails at any point, the table is left as it was. The query
+    may read the table that it replaces. Any statement but a query is refused with a ``ParseException``.
     """
     query = files.read_text(warehouse.spark, sql_path)
     with _BINDING:
         for name, rows in inputs.items():
             rows.createOrReplaceTempView(name)
+        # Spark runs a command as soon as it is given one. This parses only if the text is a query, and runs nothing.
+        warehouse.spark.sql(f"DESCRIBE QUERY {query}")
         result = warehouse.spark.sql(query)
     return warehouse.replace(table, result)

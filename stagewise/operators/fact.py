@@ -26,10 +26,21 @@ def order_fact(
     logs: DataFrame,
     include_cancelled: bool = False,
     idle_stages: Sequence[str] = FULFILLMENT.idle_stages,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The standard fact table. An order that has not shipped is On-Time, and ``idle_stages`` are no bottleneck."""
-    logged = _logged_orders(orders, timeline(logs, replace(FULFILLMENT, idle_stages=idle_stages)), include_cancelled)
-    return with_performance(logged).selectExpr(*schemas.FACT.names)
+    """The standard fact table, followed by any further columns of the orders to ``keep``.
+
+    An order that has not shipped is On-Time, and ``idle_stages`` are no bottleneck.
+    """
+    summary = timeline(logs, replace(FULFILLMENT, idle_stages=idle_stages))
+    return fact_from_timeline(orders, summary, include_cancelled, keep)
+
+
+def fact_from_timeline(
+    orders: DataFrame, summary: DataFrame, include_cancelled: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`order_fact` for a log that is already reduced to each order's milestones, flags and bottleneck."""
+    return with_performance(_logged_orders(orders, summary, include_cancelled)).selectExpr(*schemas.FACT.names, *keep)
 
 
 def order_fact_extended(orders: DataFrame, logs: DataFrame) -> DataFrame:

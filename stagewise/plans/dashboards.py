@@ -10,12 +10,12 @@ from stagewise.sources.warehouse import FACT_TABLE, Warehouse
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fact table and give each view's selection counts and KPI tiles from it."""
+    """Each view's selection counts and KPI tiles from the stored fact table, which is built if there is none."""
     return _over_stored_fact(Warehouse.at(spark, out_dir), data_dir).kpis()
 
 
 def dashboard_detail_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the fact table and export each view's orders from it as CSV."""
+    """Export each view's orders as CSV from the stored fact table, which is built if there is none."""
     warehouse = Warehouse.at(spark, out_dir)
     return export_view_details(warehouse, _over_stored_fact(warehouse, data_dir))
 
@@ -46,7 +46,8 @@ def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _over_stored_fact(warehouse: Warehouse, data_dir: str) -> SavedViewsDashboard:
-    warehouse.replace(FACT_TABLE, order_fact(*orders_and_logs(warehouse.spark, data_dir)))
+    if not warehouse.has(FACT_TABLE):
+        warehouse.replace(FACT_TABLE, order_fact(*orders_and_logs(warehouse.spark, data_dir)))
     return open_dashboard(warehouse, read_table(warehouse.spark, data_dir, "saved_views"))
 
 

@@ -1,12 +1,19 @@
 """File lookups through Hadoop, so that any path Spark can read works: HDFS, object stores or local."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARK = "_SUCCESS"
 
+# The paths that did not exist until this process wrote them. No other path is ever removed.
+_claimed: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -25,6 +32,28 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or [])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark would read for a file, folder or pattern."""
+    return sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
+
+
+def date_after(spark: SparkSession, pattern: str, moment: int) -> int:
+    """Make the matching files newer than ``moment``, in milliseconds, and return the newest time among them."""
+    system, location = _locate(spark, pattern)
+    newest = moment
+    for status in system.globStatus(location) or []:
+        if (modified := status.getModificationTime()) <= moment:
+            modified = moment + 1000
+            system.setTimes(status.getPath(), modified, -1)
+        newest = max(newest, modified)
+    return newest
+
+
 def require(spark: SparkSession, *paths: str) -> None:
     """Raise one ``FileNotFoundError`` that names every missing path."""
     missing = [path for path in paths if not count_matching(spark, path)]
@@ -43,15 +72,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create one small UTF-8 file, and its folders, without running a job. The file must not exist."""
-    create_file(spark, path, text.encode())
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of one UTF-8 file, which may be compressed, read only as they are asked for."""
+    system, location = _locate(spark, path)
+    codec = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+    stream = system.open(location)
+    try:
+        if (compression := codec.getCodec(location)) is not None:
+            stream = compression.createInputStream(stream)
+        text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        yield iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None)
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create one small UTF-8 file, and its folders, without running a job. Without ``replace`` it must be new."""
+    create_file(spark, path, text.encode(), replace)
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
     """:func:`create_text` for any content."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, replace)
     try:
         stream.write(content)
     finally:
@@ -68,13 +112,29 @@ def create_folder(spark: SparkSession, path: str) -> None:
 
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a newly named folder in ``parent``. That folder is removed when the application ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    path = claim(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
     create_folder(spark, path)
+    discard(spark, path)
+    return path
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to create a path. Raises ``FileExistsError`` if it is taken."""
     system, location = _locate(spark, path)
-    system.deleteOnExit(location)
+    if system.exists(location):
+        raise FileExistsError(f"Already exists: {path}")
+    _claimed.add(path)
     return path
 
 
+def discard(spark: SparkSession, *paths: str) -> None:
+    """When the application ends, remove those of the paths that it created after a :func:`claim`. Others stay."""
+    for path in _claimed.intersection(paths):
+        system, location = _locate(spark, path)
+        system.deleteOnExit(location)
+        _claimed.discard(path)
+
+
 def resolved_uri(spark: SparkSession, path: str) -> str:
     """The full URI of an existing path, with the default file system filled in and mount points followed."""
     require(spark, path)

@@ -1,12 +1,25 @@
-"""Named Parquet tables under one folder."""
+"""Named tables, exports and models under one folder, each replaced whole or not at all.
+
+An output is never overwritten. A new version is written to ``<name>/<version>``, and counts from the moment the
+empty file ``_published/<version>`` exists. Creating that file is atomic on any file system, and it publishes all
+outputs of that version together. Readers of an earlier version are not disturbed, so a table may be rebuilt from
+its own rows.
+
+Versions that this application wrote and then replaced or abandoned are removed when it ends. Those of earlier
+runs are listed by :meth:`Warehouse.superseded`, for the storage's retention rules.
+"""
 
 import logging
 import re
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stagewise.functions.columns import named
 from stagewise.sources import files
 from stagewise.sources.scratch import scratch_path
 
@@ -18,10 +31,11 @@ EXTENDED_FACT_TABLE = "fact_order_performance_extended"
 
 @dataclass(frozen=True)
 class Stored:
-    """A table that was just written: its rows as read back, and how many there are."""
+    """A table that was just written: its rows as read back, their number, and any further ``measures`` of them."""
 
     rows: DataFrame
     row_count: int
+    measures: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -37,21 +51,86 @@ class Warehouse:
         return cls(spark, root or scratch_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
-        """The folder of a table. Names are plain words, so none can point outside the warehouse."""
+        """The folder of all that is kept under a name. Names are plain words, so none can leave the warehouse."""
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"Not a table name: {name!r}")
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether an output has been published."""
+        return any(self._published(name))
+
+    def names(self, prefix: str) -> list[str]:
+        """The published outputs whose names begin with ``prefix``, sorted."""
+        found = (folder.rpartition("/")[2] for folder in files.matching(self.spark, f"{self.path(prefix)}*"))
+        return sorted(filter(self.has, found))
+
+    def location(self, name: str) -> str:
+        """The folder with an output's current files. Raises ``FileNotFoundError`` if it has not been published."""
+        for folder in self._published(name):
+            return folder
+        raise FileNotFoundError(f"Missing input: {self.path(name)}")
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of the versions before the current one, which nothing new will read."""
+        current = self.location(name)
+        return [folder for folder in self._versions(name) if folder < current]
+
     def read(self, name: str) -> DataFrame:
         """A stored table. Raises ``FileNotFoundError`` if it has not been written yet."""
-        files.require(self.spark, self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
-    def replace(self, name: str, rows: DataFrame) -> Stored:
-        """Replace a table, whatever its earlier rows and columns, counting the rows as they are written."""
-        path = self.path(name)
+    def replace(self, name: str, rows: DataFrame, /, **measures: Column) -> Stored:
+        """Replace a table, whatever its earlier rows and columns. Aggregate ``measures`` are taken while writing."""
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(path, mode="overwrite")
-        stored = Stored(self.spark.read.schema(rows.schema).parquet(path), written.get["rows"])
-        log.info("Table %s now holds %d rows", name, stored.row_count)
+        with self.publishing() as draft:
+            folder = draft.folder(name)
+            rows.observe(written, *named({"_rows": F.count("*"), **measures})).write.parquet(folder)
+        measured = dict(written.get)
+        stored = Stored(self.spark.read.schema(rows.schema).parquet(folder), measured.pop("_rows"), measured)
+        log.info("Wrote %d rows to the table %s", stored.row_count, name)
         return stored
+
+    @contextmanager
+    def publishing(self) -> Iterator["Draft"]:
+        """A draft of the warehouse. All that is written to it is published when the block ends without an error."""
+        number = files.count_matching(self.spark, self._mark("*")) + 1
+        draft = Draft(self.spark, self.root, f"v{number:010d}-{uuid.uuid4().hex}")
+        try:
+            yield draft
+        except BaseException:
+            files.discard(self.spark, *draft.folders.values())
+            raise
+        files.create_text(self.spark, self._mark(draft.version), "")
+        for name in draft.folders:
+            files.discard(self.spark, *self.superseded(name))
+
+    def _mark(self, version: str) -> str:
+        return f"{self.root}/_published/{version}"
+
+    def _versions(self, name: str) -> list[str]:
+        found = (folder.rpartition("/")[2] for folder in files.matching(self.spark, f"{self.path(name)}/v*-*"))
+        return [f"{self.path(name)}/{version}" for version in sorted(found, reverse=True)]
+
+    def _published(self, name: str) -> Iterator[str]:
+        """The folders of the published versions, newest first."""
+        for folder in self._versions(name):
+            if files.count_matching(self.spark, self._mark(folder.rpartition("/")[2])):
+                yield folder
+
+
+@dataclass(frozen=True)
+class Draft(Warehouse):
+    """A warehouse whose writes wait to be published together. Reading it shows only what is published already."""
+
+    version: str
+    folders: dict[str, str] = field(default_factory=dict)
+
+    def folder(self, name: str) -> str:
+        """The path, not yet existing, to which the new version of an output is to be written."""
+        self.folders[name] = files.claim(self.spark, f"{self.path(name)}/{self.version}")
+        return self.folders[name]
+
+    @contextmanager
+    def publishing(self) -> Iterator["Draft"]:
+        yield self

@@ -77,7 +77,7 @@ def test_every_view_has_its_own_export_and_old_ones_go(spark, warehouse, fact):
     export((2, ["Team D"]), (3, []))
 
     exported = {}
-    for path in Path(warehouse.path(VIEW_DETAIL_CSV)).glob("*/*.csv"):
+    for path in Path(warehouse.location(VIEW_DETAIL_CSV)).glob("*/*.csv"):
         header, *records = csv.reader(path.read_text().splitlines())
         assert header == list(DETAIL_LABELS)
         exported.setdefault(path.parent.name, set()).update(record[0] for record in records)

@@ -68,4 +68,4 @@ def test_the_written_report_holds_its_parts_in_order(spark, data_dir, warehouse)
     assert document.sla_by_priority == ordered("priority, on_time, breached", reports_sql.SLA_BY_PRIORITY)
     assert document.orders_by_category == ordered("category, count", reports_sql.CATEGORY_COUNTS)
     assert datetime.fromisoformat(document.generated_at).tzinfo == UTC
-    assert spark.read.text(warehouse.path(REPORT_TABLE_JSON)).count() == total
+    assert spark.read.text(warehouse.location(REPORT_TABLE_JSON)).count() == total

@@ -1,19 +1,23 @@
 """The full refresh, its quality gate, its exports, SQL files and the command line."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import functions as F
 
 from stagewise import cli, schemas
+from stagewise.analytics import report
 from stagewise.analytics.validation import ValidationError, require_valid
 from stagewise.jobs.exports import DETAIL_CSV, FACT_CSV, REPORT_JSON, REPORT_TABLE_JSON, export_csv
 from stagewise.jobs.materialize import materialize
 from stagewise.jobs.refresh import full_refresh
 from stagewise.schemas import DOUBLE, TEXT, TIME, record
+from stagewise.sources.feeds import FeedFormat, MissingColumnError, read_feed
 from stagewise.sources.tables import literal_table
 from stagewise.sources.text_formats import read_csv
 from stagewise.sources.warehouse import FACT_TABLE
@@ -51,24 +55,24 @@ def test_refresh_exports_and_a_failed_one_keeps_the_last_good_exports(warehouse,
     done = full_refresh(warehouse, *inputs)
 
     assert (done.orders.row_count, done.logs.row_count, done.fact.row_count) == (11, len(cases.LOGS), 9)
-    assert [list(row) for row in csv_records(warehouse.path(FACT_CSV))] == [schemas.FACT.names] * 9
-    (document,) = json_records(warehouse.path(REPORT_JSON))
+    assert [list(row) for row in csv_records(warehouse.location(FACT_CSV))] == [schemas.FACT.names] * 9
+    (document,) = json_records(warehouse.location(REPORT_JSON))
     assert list(document) == ["meta", "kpis", "charts", "filters"]
     assert document["meta"]["date_range"] == {"from": "2024-01-01", "to": "2024-01-03"}
     assert document["charts"]["team_ship_time"][-1] == {"team": "Team D", "avg_hours": None}
-    table = json_records(warehouse.path(REPORT_TABLE_JSON))
+    table = json_records(warehouse.location(REPORT_TABLE_JSON))
     assert [row["order_id"] for row in table] == [cases.order_id(n) for n in (2, 4, 8, 1, 3, 5, 7, 9, 11)]
     assert table[-2]["ship_time_hrs"] is None
 
-    good_exports = [cases.contents(warehouse.path(name)) for name in EXPORTS]
+    good_exports = [cases.contents(warehouse.location(name)) for name in EXPORTS]
     impossible = csv_file(tmp_path / "early.csv", schemas.LOGS.names, cases.log(1, "Shipped@-1"))
     with pytest.raises(ValidationError, match="non_negative_ship_time"):
         full_refresh(warehouse, inputs[0], impossible)
-    assert [cases.contents(warehouse.path(name)) for name in EXPORTS] == good_exports
+    assert [cases.contents(warehouse.location(name)) for name in EXPORTS] == good_exports
     assert warehouse.read(FACT_TABLE).count() == 1
 
     full_refresh(warehouse, inputs[0], csv_file(tmp_path / "fixed.csv", schemas.LOGS.names, cases.log(1, "Shipped@1")))
-    assert len(csv_records(warehouse.path(FACT_CSV))) == len(json_records(warehouse.path(REPORT_TABLE_JSON))) == 1
+    assert len(csv_records(warehouse.location(FACT_CSV))) == len(json_records(warehouse.location(REPORT_TABLE_JSON))) == 1
 
 
 def test_a_missing_input_fails_before_any_write(warehouse, inputs, tmp_path):
@@ -97,19 +101,99 @@ def test_csv_survives_spark_and_pythons_reader(spark, warehouse):
 
     assert_same_rows(read_back, rows)
     written = [(text or "", time) for text in texts for time in ("2024-03-10 02:30:00", "2024-01-01 00:00:00.12", "")]
-    assert_same_rows([row.values() for row in csv_records(warehouse.path("texts"))], written)
+    assert_same_rows([row.values() for row in csv_records(warehouse.location("texts"))], written)
 
 
 def test_unreadable_csv_is_an_error_unless_asked_otherwise(spark, tmp_path):
     schema = record(text=TEXT, time=TIME)
-    path = csv_file(tmp_path / "bad.csv", schema.names, [("a", "soon")])
-    assert read_csv(spark, path, schema, strict=False).collect() == [("a", None)]
+    path = csv_file(tmp_path / "bad.csv", schema.names, [("a", "soon"), ("b", "2024-01-02T03:04")])
+    assert read_feed(spark, path, schema, feed=FeedFormat(lenient=True)).collect() == [
+        ("a", None, ["time"]),
+        ("b", datetime(2024, 1, 2, 3, 4), []),
+    ]
+    exact = read_feed(spark, path, schema, feed=FeedFormat(lenient=True, exact_spelling=True))
+    assert exact.collect() == [("a", None, ["time"]), ("b", None, ["time"])]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, path, schema).collect()
+        read_feed(spark, path, schema).collect()
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, path, record(time=TEXT, text=TEXT)).collect()
 
 
+def test_each_file_binds_its_columns_by_name(spark, tmp_path):
+    (tmp_path / "usual.csv").write_text("text,time,note\na,2024-01-01 00:00:00,x\n")
+    (tmp_path / "depot [2] 100%.csv").write_text('\ufefftime,"a.b",a.b, text\r\n,1,2,"b\nb"\r\n', newline="")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"note,text,time\ny,c,\n"))
+    (tmp_path / "empty.csv").write_text("")
+    schema = record(text=TEXT, time=TIME, note=TEXT)
+    rows = read_feed(spark, str(tmp_path), schema, optional=["note"])
+    assert_same_rows(rows, [("a", datetime(2024, 1, 1), "x"), ("b\nb", None, None), ("c", None, "y")])
+
+
+def test_a_missing_column_fails_before_any_write(warehouse, inputs, tmp_path):
+    with pytest.raises(MissingColumnError, match="short.csv lacks: timestamp$"):
+        full_refresh(warehouse, inputs[0], csv_file(tmp_path / "short.csv", ["stage", "order_id"], []))
+    assert not Path(warehouse.root).exists()
+
+
+def test_one_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 20_000)
+    path = csv_file(tmp_path / "large.csv", schemas.LOGS.names, cases.LOGS * 50)
+    split = read_feed(spark, path, schemas.LOGS, feed=FeedFormat(line_breaks=False))
+    assert split.select(F.spark_partition_id()).distinct().count() > 4
+    assert_same_rows(split, cases.LOGS * 50)
+
+
+def test_a_bad_value_leaves_both_raw_tables_as_they_were_or_is_counted(warehouse, inputs, tmp_path):
+    full_refresh(warehouse, *inputs)
+    # The unreadable values are planted.
+    placed = [cases.order(1, total_units="ten"), cases.order(1), cases.order(2)]
+    logged = [*cases.log(1, "Shipped@5"), *cases.log(2, "Packed@1"), *[("ORD-00001", "Packed", "noon", "", "")] * 2]
+    orders = csv_file(tmp_path / "new_orders.csv", schemas.ORDERS.names, placed)
+    logs = csv_file(tmp_path / "new_logs.csv", schemas.LOGS.names, logged)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        full_refresh(warehouse, csv_file(tmp_path / "good.csv", schemas.ORDERS.names, placed[1:]), logs)
+    assert (warehouse.read("raw_orders").count(), warehouse.read("raw_logs").count()) == (11, len(cases.LOGS))
+
+    done = full_refresh(warehouse, orders, logs, FeedFormat(lenient=True))
+    assert done.nulled == {"order_date": 0, "order_value_usd": 0, "total_units": 1, "timestamp": 2}
+    losses = done.fact.rows.select("order_id", "total_units", "nulled_values")
+    assert_same_rows(losses, [("ORD-00001", None, 3), ("ORD-00001", 10, 2), ("ORD-00002", 10, 0)])
+
+
+def test_a_stop_between_the_exports_publishes_none_of_them(warehouse, inputs, tmp_path, monkeypatch):
+    full_refresh(warehouse, *inputs)
+    good_exports = [cases.contents(warehouse.location(name)) for name in EXPORTS]
+    monkeypatch.setattr(report, "document", lambda *_: 1 / 0)
+    shorter = csv_file(tmp_path / "one.csv", schemas.LOGS.names, cases.log(1, "Shipped@1"))
+    with pytest.raises(ZeroDivisionError):
+        full_refresh(warehouse, inputs[0], shorter)
+    assert [cases.contents(warehouse.location(name)) for name in EXPORTS] == good_exports
+
+
+def test_a_query_may_read_its_own_target_and_a_failing_one_leaves_it(spark, warehouse, tmp_path):
+    path = tmp_path / "query.sql"
+    warehouse.replace("numbers", spark.range(3))
+    first = warehouse.location("numbers")
+    path.write_text("SELECT id + 1 AS id FROM numbers")
+    materialize(warehouse, "numbers", str(path), numbers=warehouse.read("numbers"))
+    path.write_text("SELECT 1 / (id - 3) AS id FROM numbers")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        materialize(warehouse, "numbers", str(path), numbers=warehouse.read("numbers"))
+    assert_same_rows(warehouse.read("numbers"), [(1,), (2,), (3,)])
+    assert warehouse.superseded("numbers") == [first]
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["DROP VIEW numbers", "WITH a AS (SELECT 1) INSERT INTO numbers TABLE a", "SELECT 1; DROP VIEW numbers", "SET a=b"],
+)
+def test_a_sql_file_must_hold_one_query(spark, warehouse, tmp_path, statement):
+    (tmp_path / "command.sql").write_text(statement)
+    with pytest.raises(ParseException):
+        materialize(warehouse, "result", str(tmp_path / "command.sql"), numbers=spark.range(3))
+    assert spark.table("numbers").count() == 3 and not warehouse.has("result")
+
+
 def test_a_sql_file_replaces_its_table_but_a_missing_or_broken_one_does_not(spark, warehouse, tmp_path):
     orders, _ = cases.tables(spark)
     path = tmp_path / "query.sql"
@@ -138,10 +222,13 @@ def test_command_line(spark, warehouse, inputs, sample_dir, tmp_path, capsys):
 
     assert run("refresh", "--orders", inputs[0], "--logs", str(tmp_path / "absent.csv")) == 1
     assert run("refresh", "--orders", inputs[0], "--logs", inputs[1]) == 0
+    assert run("refresh", "--orders", inputs[0], "--logs", inputs[1], "--lenient", "--single-line") == 0
+    assert run("locate", FACT_CSV) == 0
+    assert len(csv_records(capsys.readouterr().out.strip())) == 9
 
     assert run("dashboard", "--teams", "Team C", "--date-to", "2024-01-03", "--export") == 0
     assert "104 hrs" in capsys.readouterr().out
-    assert len(csv_records(warehouse.path(DETAIL_CSV))) == 2
+    assert len(csv_records(warehouse.location(DETAIL_CSV))) == 2
 
     (tmp_path / "held.sql").write_text("SELECT order_id FROM raw_logs WHERE stage = 'Backordered'")
     assert run("materialize", "--table", "held", "--sql", str(tmp_path / "held.sql")) == 0
