@@ -15,12 +15,15 @@ from stagewise.functions.rounding import (
     rounded_percent,
     to_hundredths,
 )
-from stagewise.functions.times import day_of, micros_between, utc_now_text
+from stagewise.functions.times import micros_between, utc_now_text
 from stagewise.operators.fact import with_sla_status
-from stagewise.operators.ordering import RowNumber, in_order, with_position
+from stagewise.operators.ordering import sorted_with_position, with_position
+from stagewise.sources.scratch import stash
 
 FILTER_CHOICES = {"regions": REGIONS, "priorities": PRIORITIES, "teams": TEAMS, "categories": CATEGORIES}
 
+_CELL = ("team", "date", "priority", "category")
+
 
 def count_verdict(verdict: str) -> Column:
     """Aggregate: the number of orders whose ``sla_status`` is ``verdict``."""
@@ -35,53 +38,27 @@ def total_and_count(hours: str) -> tuple[Column, Column]:
 
 def kpis(fact: DataFrame) -> DataFrame:
     """The headline row. The on-time rate is taken among the orders that have a verdict."""
-    orders = F.count("*")
-    return with_sla_status(fact).agg(
-        orders.alias("total_orders"),
-        day_of(F.min("order_date")).alias("date_from"),
-        day_of(F.max("order_date")).alias("date_to"),
-        rounded_percent(count_verdict(ON_TIME), F.count("sla_status")).alias("on_time_rate"),
-        rounded_percent(F.sum("was_backordered"), orders).alias("backorder_rate"),
-        rounded_mean_hours(*total_and_count("time_to_deliver_hours")).alias("avg_cycle_time_hrs"),
-    )
+    return _kpis(_cells(fact))
 
 
 def team_ship_time(fact: DataFrame) -> DataFrame:
     """Teams by mean time to ship, slowest first. The unrounded mean decides the order."""
-    ship_time = total_and_count("time_to_ship_hours")
-    teams = (
-        fact.where("fulfillment_team IS NOT NULL")
-        .groupBy(F.col("fulfillment_team").alias("team"))
-        .agg(rounded_mean_hours(*ship_time).alias("avg_hours"), mean_hours(*ship_time).alias("mean"))
-    )
-    return with_position(teams, F.desc_nulls_last("mean"), "team").drop("mean")
+    return _team_ship_time(_cells(fact))
 
 
 def daily_volume(fact: DataFrame) -> DataFrame:
     """Orders per calendar day, in date order. Days without orders are absent."""
-    days = fact.where("order_date IS NOT NULL").groupBy(day_of("order_date").alias("date"))
-    return with_position(days.agg(F.count("*").alias("orders")), "date")
+    return _daily_volume(_cells(fact))
 
 
 def sla_by_priority(fact: DataFrame) -> DataFrame:
     """On-time and breached orders of each official priority; always one row for each."""
-    tiers = [
-        F.expr(
-            f"""struct(
-                '{priority}' AS priority,
-                count_if(priority = '{priority}' AND sla_status = '{ON_TIME}') AS on_time,
-                count_if(priority = '{priority}' AND sla_status = '{BREACHED}') AS breached,
-                {position} AS position)"""
-        )
-        for position, priority in enumerate(PRIORITIES, start=1)
-    ]
-    return with_sla_status(fact).agg(F.array(*tiers).alias("tiers")).select(F.inline("tiers"))
+    return _sla_by_priority(_cells(fact))
 
 
 def category_counts(fact: DataFrame) -> DataFrame:
     """Product categories by number of orders, largest first."""
-    categories = fact.where("product_category IS NOT NULL").groupBy(F.col("product_category").alias("category"))
-    return with_position(categories.count(), F.desc("count"), "category")
+    return _category_counts(_cells(fact))
 
 
 def order_records(fact: DataFrame) -> DataFrame:
@@ -99,17 +76,22 @@ def order_records(fact: DataFrame) -> DataFrame:
         F.isnull("order_date").alias("undated"),
         micros_between("order_date", F.expr("timestamp_ntz'1970-01-01'")).alias("age"),
     )
-    numbered = in_order(records, [], ["undated", "age", "order_id"], position=RowNumber())
-    return numbered.select("position", *records.drop("undated", "age").columns).orderBy("position")
+    numbered = sorted_with_position(records, ["undated", "age", "order_id"])
+    return numbered.select("position", *records.drop("undated", "age").columns)
 
 
 def document(fact: DataFrame, generated_at: str | None = None) -> DataFrame:
-    """The report without its order records, as one nested row: meta, kpis, charts and filters."""
+    """The report without its order records, as one nested row: meta, kpis, charts and filters.
+
+    The fact table is read once, into totals by team, day, priority and category from which all parts follow.
+    """
+    orders = _cells(fact)
+    cells = stash(orders.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in orders.drop(*_CELL).columns)))
     charts = {
-        "team_ship_time": _as_array(team_ship_time(fact)),
-        "daily_volume": _as_array(daily_volume(fact).withColumn("date", F.expr("string(date)"))),
-        "sla_by_priority": _as_array(sla_by_priority(fact)),
-        "orders_by_category": _as_array(category_counts(fact)),
+        "team_ship_time": _as_array(_team_ship_time(cells)),
+        "daily_volume": _as_array(_daily_volume(cells).withColumn("date", F.expr("string(date)"))),
+        "sla_by_priority": _as_array(_sla_by_priority(cells)),
+        "orders_by_category": _as_array(_category_counts(cells)),
     }
     meta = {
         "generated_at": utc_now_text() if generated_at is None else F.lit(generated_at),
@@ -117,7 +99,7 @@ def document(fact: DataFrame, generated_at: str | None = None) -> DataFrame:
         "date_range": F.expr("struct(string(date_from) AS `from`, string(date_to) AS `to`)"),
     }
     filters = {name: F.lit(list(choices)) for name, choices in FILTER_CHOICES.items()}
-    return kpis(fact).select(
+    return _kpis(cells).select(
         F.struct(*named(meta)).alias("meta"),
         F.struct("total_orders", "on_time_rate", "backorder_rate", "avg_cycle_time_hrs").alias("kpis"),
         F.struct(*named(charts)).alias("charts"),
@@ -125,6 +107,68 @@ def document(fact: DataFrame, generated_at: str | None = None) -> DataFrame:
     )
 
 
+def _cells(fact: DataFrame) -> DataFrame:
+    """Each order as a cell of its own: the columns ``_CELL``, and measures that add up over cells."""
+    ship_time, cycle_time = to_hundredths("time_to_ship_hours"), to_hundredths("time_to_deliver_hours")
+    timed = with_sla_status(fact).withColumns({"ship_time": ship_time, "cycle_time": cycle_time})
+    return timed.selectExpr(
+        "fulfillment_team AS team",
+        "date(order_date) AS date",
+        "priority",
+        "product_category AS category",
+        "1 AS orders",
+        "nvl2(sla_status, 1, 0) AS judged",
+        f"if(sla_status = '{ON_TIME}', 1, 0) AS on_time",
+        f"if(sla_status = '{BREACHED}', 1, 0) AS breached",
+        "was_backordered AS backordered",
+        "ship_time",
+        "nvl2(ship_time, 1, 0) AS shipped",
+        "cycle_time",
+        "nvl2(cycle_time, 1, 0) AS delivered",
+    )
+
+
+def _kpis(cells: DataFrame) -> DataFrame:
+    return cells.agg(
+        F.expr("zeroifnull(sum(orders)) AS total_orders"),
+        F.expr("min(date) AS date_from"),
+        F.expr("max(date) AS date_to"),
+        rounded_percent(F.sum("on_time"), F.sum("judged")).alias("on_time_rate"),
+        rounded_percent(F.sum("backordered"), F.sum("orders")).alias("backorder_rate"),
+        rounded_mean_hours(F.sum("cycle_time"), F.sum("delivered")).alias("avg_cycle_time_hrs"),
+    )
+
+
+def _team_ship_time(cells: DataFrame) -> DataFrame:
+    ship_time = F.sum("ship_time"), F.sum("shipped")
+    means = rounded_mean_hours(*ship_time).alias("avg_hours"), mean_hours(*ship_time).alias("mean")
+    teams = cells.where("team IS NOT NULL").groupBy("team").agg(*means)
+    return with_position(teams, F.desc_nulls_last("mean"), "team").drop("mean")
+
+
+def _daily_volume(cells: DataFrame) -> DataFrame:
+    return with_position(cells.where("date IS NOT NULL").groupBy("date").agg(F.sum("orders").alias("orders")), "date")
+
+
+def _sla_by_priority(cells: DataFrame) -> DataFrame:
+    tiers = [
+        F.expr(
+            f"""struct(
+                '{priority}' AS priority,
+                zeroifnull(sum(if(priority = '{priority}', on_time, 0))) AS on_time,
+                zeroifnull(sum(if(priority = '{priority}', breached, 0))) AS breached,
+                {position} AS position)"""
+        )
+        for position, priority in enumerate(PRIORITIES, start=1)
+    ]
+    return cells.agg(F.array(*tiers).alias("tiers")).select(F.inline("tiers"))
+
+
+def _category_counts(cells: DataFrame) -> DataFrame:
+    categories = cells.where("category IS NOT NULL").groupBy("category").agg(F.sum("orders").alias("count"))
+    return with_position(categories, F.desc("count"), "category")
+
+
 def _as_array(chart: DataFrame) -> Column:
     """A chart's rows, one per team, day, priority or category, as an array in position order."""
     point = F.struct(*chart.drop("position").columns).alias("point")

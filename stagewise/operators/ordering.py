@@ -18,6 +18,7 @@ from stagewise.operators.skew import SLICES_PER_PARTITION, Cuts, find_cuts
 from stagewise.sources.scratch import stash
 
 SLICE = "_slice"
+_BAND = "_band"
 _COPY = "_copy"
 _POINT = "_point"
 
@@ -173,6 +174,18 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measu
     return result.drop(_COPY)
 
 
+def sorted_with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A table of any size sorted ascending by ``order``, which must be unique, and numbered from 1 as ``position``.
+
+    Neighbouring slices go to the same partition, in order, so the shuffle that numbers the rows also sorts them.
+    """
+    cuts, position = find_cuts(rows, [], order), {"position": RowNumber()}
+    banded = _with_slice(rows, cuts).withColumn(_BAND, F.expr(f"int(zeroifnull({SLICE}) div {SLICES_PER_PARTITION})"))
+    dealt = banded.repartitionById(len(cuts.points) // SLICES_PER_PARTITION + 1, _BAND)
+    numbered = dealt.withColumn("position", RowNumber().within(Frames([_BAND, SLICE], order)))
+    return _complete(numbered, _carries(rows, cuts, order, position), [], position).drop(_BAND, SLICE)
+
+
 def with_position(summary: DataFrame, *order: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a small summary, such as one row per team or day, from 1 as ``position``."""
     return summary.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))

@@ -21,7 +21,7 @@ MAX_SLICES = 32_768
 MAX_SAMPLE_ROWS = 2 * MAX_SLICES * SAMPLES_PER_SLICE
 MAX_SAMPLE_RATE = 1 / 32
 
-# Up to this size a guess of the row count is good enough, which saves a pass to count the rows.
+# Up to this size no group is too large for a task, so any sample is good enough.
 _SMALL_INPUT_BYTES = 64 << 20
 _GUESSED_ROW_BYTES = 24
 
@@ -105,18 +105,19 @@ def _group_hash(keys: Sequence[str]) -> str:
 
 
 def _sorted_sample(points: DataFrame, keys: Sequence[str], wanted: int) -> list[Row]:
-    def sample_of(row_count: int) -> DataFrame:
-        return points.sample(fraction=min(MAX_SAMPLE_RATE, wanted / max(row_count, 1)), seed=1)
-
+    """One pass, at a rate guessed from the size. Only a large table whose sample comes out too thin is counted."""
     size = estimated_bytes(points)
-    if size <= _SMALL_INPUT_BYTES:
-        sample = sample_of(size // _GUESSED_ROW_BYTES)
-    else:
+    is_large = size > _SMALL_INPUT_BYTES
+
+    def sample_of(row_count: int) -> list[Row]:
+        sample = points.sample(fraction=min(MAX_SAMPLE_RATE, wanted / max(row_count, 1)), seed=1)
         # Gathering the sample first is far cheaper than merging a sorted scrap of it from every input task.
-        sample = sample_of(points.count()).repartition(1)
-    return (
-        sample.orderBy(*points.columns)
-        .limit(MAX_SAMPLE_ROWS)
-        .selectExpr(f"{_group_hash(keys)} AS group_hash", f"to_json(struct(*), {_EXACT_JSON}) AS point")
-        .collect()
-    )
+        thinned = (sample.repartition(1) if is_large else sample).orderBy(F.rand(2)).limit(MAX_SAMPLE_ROWS)
+        return (
+            thinned.sortWithinPartitions(*points.columns)
+            .selectExpr(f"{_group_hash(keys)} AS group_hash", f"to_json(struct(*), {_EXACT_JSON}) AS point")
+            .collect()
+        )
+
+    guessed = sample_of(size // _GUESSED_ROW_BYTES)
+    return sample_of(points.count()) if is_large and 2 * len(guessed) < wanted else guessed

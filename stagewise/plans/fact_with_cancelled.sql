@@ -1,13 +1,48 @@
 -- The order fact table with cancelled orders kept, in Spark SQL over raw_orders and raw_logs.
 --
--- A standing order can hold a third of the log, so no step sorts a whole order's rows: repeated rows
--- are counted first, each order's days are then summarised one by one, and the days are joined up last.
--- The most that one task sorts for an order is thus its distinct times and stages of a single day.
+-- A standing order can hold a third of the log, so no step sorts all rows of a crowded order. A sample shows
+-- where the log is crowded: such an order is cut into hours, such an hour into seconds, and such a second into
+-- tenths of a millisecond. These slices are summarised one by one and joined up last. Any other order is a single
+-- slice, and its rows are shuffled once. The sample decides only how the work is spread, never a result.
 
-WITH counted AS (
-    SELECT order_id, timestamp AS at, stage, count(*) AS copies
+WITH placed AS (
+    SELECT
+        order_id,
+        timestamp AS at,
+        stage,
+        (timestamp - timestamp_ntz'0001-01-01') div INTERVAL 100 MICROSECONDS AS tick,
+        xxhash64(order_id) AS in_order,
+        xxhash64(in_order, tick div 36000000) AS in_hour,
+        xxhash64(in_hour, tick div 10000) AS in_second
     FROM raw_logs
     WHERE order_id IS NOT NULL
+),
+
+-- Each row is in three cells, so this list has every cell with over a ten-thousandth of a large log.
+crowded AS (
+    SELECT cell, count(*) AS sampled
+    FROM (SELECT explode(array(in_order, in_hour, in_second)) AS cell
+          FROM placed TABLESAMPLE (0.1 PERCENT) REPEATABLE (1))
+    GROUP BY cell
+    HAVING sampled >= 10
+    ORDER BY sampled DESC, cell
+    LIMIT 30000
+),
+
+-- Copies of one row cannot be parted by time, so in a crowded order they are counted first.
+counted AS (
+    SELECT order_id, 0L AS slice, at, stage, 1L AS copies
+    FROM placed ANTI JOIN crowded ON cell = in_order
+    UNION ALL
+    SELECT
+        order_id,
+        tick - tick % CASE WHEN hours.cell IS NULL THEN 36000000 WHEN seconds.cell IS NULL THEN 10000 ELSE 1 END,
+        at,
+        stage,
+        count(*)
+    FROM placed SEMI JOIN crowded ON cell = in_order
+    LEFT JOIN crowded hours ON hours.cell = in_hour
+    LEFT JOIN crowded seconds ON seconds.cell = in_second
     GROUP BY ALL
 ),
 
@@ -15,7 +50,7 @@ WITH counted AS (
 positioned AS (
     SELECT
         order_id,
-        date(at) AS day,
+        slice,
         at,
         coalesce(pmod(array_position(
             array('Received', 'Confirmed', 'Processing', 'Picking', 'Packed', 'Shipped', 'Delivered',
@@ -27,16 +62,16 @@ positioned AS (
 ),
 
 followed AS (
-    SELECT *, lead(at) OVER within_day AS next_at, lead(stage) OVER within_day AS next_stage
+    SELECT *, lead(at) OVER within_slice AS next_at, lead(stage) OVER within_slice AS next_stage
     FROM positioned
-    WINDOW within_day AS (PARTITION BY order_id, day ORDER BY at, turn, stage)
+    WINDOW within_slice AS (PARTITION BY order_id, slice ORDER BY at, turn, stage)
 ),
 
 -- A `stay` sorts longest first in hundredths of an hour, unknown lengths last, and ties in log order.
-days AS (
+slices AS (
     SELECT
         order_id,
-        day,
+        slice,
         min((at, turn, stage)) AS opening,
         max((at, turn, stage)) AS closing,
         min((coalesce(-((bigint(next_at - at) + 18) div 36), 1) AS shortness, at, turn, stage))
@@ -47,12 +82,12 @@ days AS (
         bool_or(stage <=> 'Backordered') AS held,
         bool_or(stage <=> 'Cancelled') AS stopped
     FROM followed
-    GROUP BY order_id, day
+    GROUP BY order_id, slice
 ),
 
 bridged AS (
-    SELECT *, lead(opening) OVER (PARTITION BY order_id ORDER BY day) AS reopening
-    FROM days
+    SELECT *, lead(opening) OVER (PARTITION BY order_id ORDER BY slice) AS reopening
+    FROM slices
 ),
 
 histories AS (
