@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from stagewise.analytics.dwell import dwell_aggregates
 from stagewise.domain import KNOWN_STAGES, ROUTE, SHIPPED, WORKING_STAGES
-from stagewise.functions.columns import finite, index_in, sql_text
+from stagewise.functions.columns import finite, index_in
 from stagewise.functions.times import MICROS_PER_HOUR
 from stagewise.operators.lifecycle import entries, is_last_copy, steps
-from stagewise.sources.scratch import stash_measured
+from stagewise.operators.skew import lookup_join
+from stagewise.sources.scratch import stash, stash_measured
 
 # Measure -> the column that names its peers. Transit depends on the region, other stages on the crew.
 PEERS = {
@@ -27,9 +28,8 @@ PEERS = {
     "value": "product_category",
 }
 MEASURES = list(PEERS)
-# Orders in a peer group smaller than either of these are compared with all orders instead.
+# Orders in a peer group smaller than this are compared with all orders instead.
 MIN_PEERS = 30
-MIN_PEER_SHARE = 0.005
 # The chance of a mean squared distance above m is taken as (1 + m / TAIL_INDEX) ** -TAIL_INDEX.
 TAIL_INDEX = 3
 # An order has a main reason if one part of its score is rarer than one in twenty.
@@ -44,7 +44,7 @@ _MIN_VARIANCE = 0.05
 def anomaly_scores(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per order with its ``anomaly_score``, the two parts of it, its route and any ``main_reason``."""
     profiles, total = stash_measured(_profiles(orders, logs), orders=F.count("*"))
-    standardised = profiles.withColumns(_peer_scores(profiles, total["orders"]))
+    standardised = _against_peers(profiles)
     distances = standardised.withColumns(_distance_shares(standardised))
     # A route is a subset of thirteen fixed labels, which bounds the size of this table.
     routes = profiles.groupBy("route").agg(F.ln(F.lit(total["orders"]) / F.count("*")).alias("route_score"))
@@ -101,33 +101,40 @@ def _profiles(orders: DataFrame, logs: DataFrame) -> DataFrame:
     return profiles.withColumn("measured", F.expr(" + ".join(f"nvl2({name}, 1, 0)" for name in MEASURES)))
 
 
-def _peer_scores(profiles: DataFrame, order_count: int) -> dict[str, Column]:
-    """Robust z-scores against the peers' median and quartiles; 0 where a measure is missing."""
+def _against_peers(profiles: DataFrame) -> DataFrame:
+    """The profiles with robust z-scores in place of their measures; 0 where a measure is missing."""
+    scales = stash(_scales(profiles))
+    overall = dict(scales.where("peers IS NULL").select("measure", "scale").collect())
+    scaled = profiles
+    for peers in dict.fromkeys(PEERS.values()):
+        names = [name for name in MEASURES if PEERS[name] == peers]
+        own = scales.where(F.col("measure").isin(names)).groupBy(F.col("peers").alias(peers))
+        table = own.agg(*(F.expr(f"max(if(measure = '{name}', scale, NULL)) AS {name}_scale") for name in names))
+        scaled = lookup_join(scaled, table, peers, "left")
+
+    def score(name: str) -> Column:
+        scale = F.coalesce(f"{name}_scale", F.lit(overall.get(name, [0.0, 1.0])))
+        return F.zeroifnull((F.col(name) - scale[0]) / scale[1])
+
+    return stash(scaled.withColumns({name: score(name) for name in MEASURES}).select(*profiles.columns))
+
+
+def _scales(profiles: DataFrame) -> DataFrame:
+    """The median and spread of each measure among each group of ``peers``, and among all orders where that is null."""
     among_peers = [f"'{name}', {peers}, nvl2({peers}, {name}, NULL)" for name, peers in PEERS.items()]
     among_all = [f"'{name}', NULL, {name}" for name in MEASURES]
     observations = f"stack({2 * len(MEASURES)}, {', '.join(among_peers + among_all)}) AS (measure, peers, amount)"
-    # The least share leaves at most 200 peer groups per measure to collect.
-    groups = (
+    spread = f"greatest((quartiles[2] - quartiles[0]) / {_QUARTILE_RANGE_OF_NORMAL}, {_MIN_SPREAD})"
+    return (
         profiles.selectExpr(observations)
         .where("amount IS NOT NULL")
         .groupBy("measure", "peers", F.expr("rint(amount * 100) / 100 AS amount"))
         .count()
         .groupBy("measure", "peers")
         .agg(F.expr("sum(count) AS size"), F.expr("percentile(amount, array(0.25, 0.5, 0.75), count) AS quartiles"))
-        .where(f"peers IS NULL OR size >= {max(MIN_PEERS, MIN_PEER_SHARE * order_count)}")
+        .where(f"peers IS NULL OR size >= {MIN_PEERS}")
+        .selectExpr("measure", "peers", f"array(quartiles[1], {spread}) AS scale")
     )
-    scales = {name: {None: "array(0D, 1D)"} for name in MEASURES}
-    for measure, peers, _, (lower, median, upper) in groups.collect():
-        spread = max((upper - lower) / _QUARTILE_RANGE_OF_NORMAL, _MIN_SPREAD)
-        scales[measure][peers] = f"array({median}D, {spread}D)"
-
-    scores = {}
-    for measure, peer_column in PEERS.items():
-        overall = scales[measure].pop(None)
-        by_peers = ", ".join(f"{sql_text(peers)}, {scale}" for peers, scale in scales[measure].items())
-        scale = f"coalesce(map({by_peers})[{peer_column}], {overall})" if by_peers else overall
-        scores[measure] = F.expr(f"zeroifnull(({measure} - {scale}[0]) / {scale}[1])")
-    return scores
 
 
 def _distance_shares(scores: DataFrame) -> dict[str, Column]:

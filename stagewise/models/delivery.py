@@ -7,7 +7,7 @@ prediction lies near the median, which is the best guess under absolute error.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.domain import DELIVERED, FINAL_STAGES
@@ -15,11 +15,13 @@ from stagewise.functions.times import add_hours, exact_hours, moment
 from stagewise.models.risk import with_order_traits
 from stagewise.models.traits import TraitModel, traits
 from stagewise.operators.lifecycle import entries, first_entry, log_position, steps
+from stagewise.operators.skew import lookup_join
 from stagewise.schemas import DOUBLE, record
 from stagewise.sources.scratch import stash
 
 _MARGINS = record(typical=DOUBLE, safe=DOUBLE)
-_IDLE_CLASS = "least(floor(idle_hours / 12), 16)"
+_IDLE_CLASS = "floor(2 * log2(1 + idle_hours / 12))"
+_HOURS_BETWEEN_STATES = 12
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,9 @@ class DeliveryTime:
         return cls(TraitModel.load(f"{path}/regression"), spark.read.schema(_MARGINS).parquet(f"{path}/margins"))
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
+        """Store the model in a new folder."""
         self.regression.save(f"{path}/regression")
-        self.margins.write.parquet(f"{path}/margins", mode="overwrite")
+        self.margins.write.parquet(f"{path}/margins")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """``orders`` with their ``predicted_hours`` and ``promised_hours``."""
@@ -60,24 +62,26 @@ class DeliveryTime:
         return self.regression.predict(with_order_traits(orders)).withColumns(hours).drop("prediction")
 
 
-def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime, settle_days: int = 7) -> DataFrame:
+def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime) -> DataFrame:
     """The hours until delivery of every order in progress at ``as_of``, from what was known by then.
 
-    The model learns from the same question asked of the past: how each order stood one, two, ... days
-    earlier, and how long it then had to go. The last ``settle_days`` are left out, since only their quickest
-    orders have arrived yet. ``actual_hours`` is filled in where the log goes on to show the delivery.
+    The model learns from the same question asked of the past: how each order stood half a day, a day, ...
+    earlier, and how long it then had to go. Of recent states only the quickest have arrived yet, so each answer is
+    weighted by the inverse of its chance to be known by now. A state unlike any seen gets the mean of its stage.
+    ``actual_hours`` is filled in where the log goes on to show the delivery.
     """
     now = moment(as_of)
     is_known = F.col("timestamp") < now
     placed = orders.where(F.col("order_date") < now).select("order_id", "fulfillment_team", "region", "priority")
     known = stash(placed.join(_progress(logs, is_known), "order_id"))
 
-    past = _past_states(entries(logs).where(is_known), now, settle_days)
-    examples = (
-        past.join(known.where(F.col("delivered_at") < now), "order_id")
-        .where("asked_at <= ended_at")
-        .select(_progress_traits(), F.sqrt(exact_hours("asked_at", "delivered_at")).alias("label"))
-    )
+    past = lookup_join(_past_states(entries(logs).where(is_known), now), known, "order_id")
+    states = stash(past.where("ended_at IS NULL OR asked_at <= ended_at").drop("order_id", "last", "ended_at"))
+    arrived = states.where(F.col("delivered_at") < now).withColumn("hours", exact_hours("asked_at", "delivered_at"))
+    waited = arrived.withColumn("steps_back", F.floor(F.col("hours") / _HOURS_BETWEEN_STATES) + 1)
+    weighted = lookup_join(waited, stash(_censoring_weights(states)), "steps_back")
+    examples = weighted.select(_progress_traits(), F.sqrt("hours").alias("label"), "weight")
+
     in_progress = known.where(F.isnull("ended_at") | (F.col("ended_at") >= now)).withColumns(
         {"current_stage": F.col("last.stage"), "idle_hours": exact_hours("last.timestamp", now)}
     )
@@ -109,25 +113,36 @@ def _progress(logs: DataFrame, is_known: Column) -> DataFrame:
     )
 
 
-def _past_states(logs: DataFrame, now: Column, settle_days: int) -> DataFrame:
-    """Each order's stage and idle time a whole number of days before ``now``: at most one row per day."""
+def _past_states(logs: DataFrame, now: Column) -> DataFrame:
+    """Each order's stage and idle time at regular moments, ``steps_back`` from ``now``, while not in a final stage."""
 
-    def days_back(time: str) -> Column:
-        return F.ceil(exact_hours(time, now) / 24)
+    def steps_back(time: str) -> Column:
+        return F.ceil(exact_hours(time, now) / _HOURS_BETWEEN_STATES)
 
-    return (
+    return stash(
         steps(logs)
-        .where("exited_at IS NOT NULL")
-        .withColumn("nearest", F.greatest(days_back("exited_at"), F.lit(settle_days)))
-        .withColumn("beyond", days_back("entered_at"))
+        .where(~F.col("from_stage").isin(*FINAL_STAGES))
+        .withColumns({"nearest": F.greatest(steps_back("exited_at"), F.lit(1)), "beyond": steps_back("entered_at")})
         .where("nearest < beyond")
-        .selectExpr("*", "explode(sequence(nearest, beyond - 1)) AS days")
-        .withColumn("asked_at", add_hours(now, F.expr("-24 * days")))
+        .selectExpr("*", "explode(sequence(nearest, beyond - 1)) AS steps_back")
+        .withColumn("asked_at", add_hours(now, -_HOURS_BETWEEN_STATES * F.col("steps_back")))
         .withColumn("idle_hours", exact_hours("entered_at", "asked_at"))
-        .selectExpr("order_id", "asked_at", "from_stage AS current_stage", f"{_IDLE_CLASS} AS idle")
+        .selectExpr("order_id", "steps_back", "asked_at", "from_stage AS current_stage", f"{_IDLE_CLASS} AS idle")
     )
 
 
+def _censoring_weights(states: DataFrame) -> DataFrame:
+    """A wait shows only from a state at least that many ``steps_back``. Its weight is all states over those.
+
+    There is a row for each moment of the history, so a single task adds them up.
+    """
+    as_far_back = Window.orderBy(F.desc("steps_back")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearer = F.lead("steps_back", default=0).over(Window.orderBy(F.desc("steps_back")))
+    weight = F.sum("count").over(Window.partitionBy()) / F.sum("count").over(as_far_back)
+    moments = states.groupBy("steps_back").count().withColumns({"weight": weight, "nearer": nearer})
+    return moments.selectExpr("explode(sequence(nearer + 1, steps_back)) AS steps_back", "weight")
+
+
 def _progress_traits() -> Column:
     by_stage = [("current_stage", name) for name in ("idle", "fulfillment_team", "region", "priority")]
     by_wait = [("current_stage", "idle", name) for name in ("fulfillment_team", "region")]

@@ -1,235 +1,221 @@
 """Discovering the process from the stage log, and replaying each order on it.
 
-The model is a set of *threads*. A thread is a state machine over stages that happen in a definite
-order: several moves out of a stage are a choice, and a move back is a loop. Stages that share no thread
-are concurrent, and a stage in several threads synchronises them. This is a Petri net composed of state
-machines, so an entry fits exactly when every thread of its stage allows the move from where it stands.
+A *move* is an order going straight from one stage to another; one from null starts it and one to null ends it. The
+model is the table of all moves with their exact counts, each given a relation:
 
-Frequencies count orders rather than rows, so that one standing order cannot shape the model.
+- ``start`` and ``end``;
+- ``sequence``, or ``choice`` if the stage has another way on that is not concurrent with this one;
+- ``loop``, which mostly leads back to a stage that the order has been in;
+- ``concurrent``: the two stages come in either order, but rarely in both within one order;
+- ``noise``: too rare to be part of the process, by the :class:`Thresholds`.
+
+Frequencies count orders rather than rows, so that one standing order cannot shape the model. Everything is joins
+and aggregates, and nothing is collected, so the log may have any number of stages.
 """
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.functions.columns import index_in
 from stagewise.operators.lifecycle import entries, steps
 from stagewise.operators.ordering import LastBefore
-from stagewise.schemas import ENTRIES, INT, LONG, TEXT, record
+from stagewise.operators.skew import lookup_join
+from stagewise.schemas import ENTRIES
 from stagewise.sources.scratch import stash
-from stagewise.sources.tables import literal_table
 
-# A stage needs this share of all visits. That bounds the number of stages, and so all that is collected here.
-MIN_STAGE_SHARE = 0.002
-# A move needs this share of the visits of its source or of its target.
-MIN_MOVE_SHARE = 0.02
-# A move that skips a stage needs this share of the traffic through it. Lost log rows explain anything less.
-MIN_SHORTCUT_SHARE = 0.15
-# Of two concurrent stages, the rarer order needs this share of the commoner one.
-MIN_CONCURRENT_SHARE = 0.2
+_MOVE = ["source", "stage"]
+_FORWARD = "relation IN ('start', 'sequence', 'choice')"
 
-START = -1
-type Move = tuple[int, int]
 
-_RELATIONS = record(thread=INT, from_stage=TEXT, to_stage=TEXT, relation=TEXT, orders=LONG)
+@dataclass(frozen=True)
+class Thresholds:
+    """What tells the process from noise. A move that fails them stays in the model, marked as ``noise``.
+
+    Attributes:
+        orders: a move needs this many orders, however large the log.
+        move_share: and this share of the moves out of its source or of those into its target. A rare stage is
+            thus judged by its own traffic.
+        exception_share: what fewer orders do is put down to lost log rows: skipping a stage, or moving on
+            without a concurrent one.
+        concurrent_share: of two concurrent stages, the rarer order needs this share of the commoner one.
+    """
+
+    orders: int = 2
+    move_share: float = 0.02
+    exception_share: float = 0.15
+    concurrent_share: float = 0.2
 
 
 @dataclass(frozen=True)
 class ProcessModel:
-    """A discovered process. Stages are given by their index in ``stages``, and threads begin at ``START``.
+    """A discovered process.
 
     Attributes:
-        stages: the stages that are common enough to be part of the process.
-        threads: the stages of each thread.
-        moves: for each thread, its allowed moves and how many orders made them.
-        final_stages: the stages after which most orders have no further entry.
+        moves: ``source``, ``stage``, ``orders`` and ``relation`` of every move, and whether it ``may_repeat`` a stage.
+        prerequisites: for a move that joins concurrent branches, each stage that is ``needed`` before it.
     """
 
-    stages: Sequence[str]
-    threads: Sequence[frozenset[int]]
-    moves: Sequence[Mapping[Move, int]]
-    final_stages: frozenset[int]
-
-    def relations(self, spark: SparkSession) -> DataFrame:
-        """The model as a table of ``start``, ``sequence``, ``choice``, ``loop``, ``end`` and ``concurrent`` rows."""
-        name = dict(enumerate(self.stages)).get
-        rows = [
-            (thread, name(source), name(target), relation, moves[source, target])
-            for thread, moves in enumerate(self.moves)
-            for (source, target), relation in _classify(moves).items()
-        ]
-        rows += [(None, name(stage), None, "end", None) for stage in sorted(self.final_stages)]
-        rows += [
-            (None, name(one), name(other), "concurrent", None)
-            for one, other in combinations(range(len(self.stages)), 2)
-            if not any({one, other} <= thread for thread in self.threads)
-        ]
-        return literal_table(spark, rows, _RELATIONS)
-
-
-def discover(logs: DataFrame) -> tuple[ProcessModel, DataFrame]:
+    moves: DataFrame
+    prerequisites: DataFrame
+
+    def relations(self) -> DataFrame:
+        """Every move with its relation and its number of orders. A concurrent pair is listed once."""
+        listed = self.moves.where("relation <> 'concurrent' OR source < stage")
+        return listed.selectExpr("source AS from_stage", "stage AS to_stage", "relation", "orders")
+
+
+def discover(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> tuple[ProcessModel, DataFrame]:
     """Learn a model from a stage log. Returns it with the :func:`replay` of that same log."""
-    log = _distinct_entries(logs)
-    stages = _common_stages(log)
-    follows, returns = _direct_successions(log, stages)
-    threads = _threads(len(stages), follows, returns)
-    final_stages = frozenset(stage for stage, total in _visits(follows).items() if 2 * follows[stage, None] > total)
-
-    walked = stash(_walk(log, stages, threads))
-    made = [Counter() for _ in threads]
-    for move in _thread_moves(walked).collect():
-        made[move.thread][move.source, move.step] = move.orders
-    model = ProcessModel(stages, threads, [_without_shortcuts(_without_noise(moves)) for moves in made], final_stages)
+    walked = _walk(logs)
+    moves = _with_choices(_without_shortcuts(_first_relations(_count_moves(walked), thresholds), thresholds))
+    model = ProcessModel(moves, stash(_prerequisites(walked, moves, thresholds)))
     return model, _score(walked, model)
 
 
 def replay(logs: DataFrame, model: ProcessModel) -> DataFrame:
     """Replay every order of a stage log on the model. Repeated rows count once.
 
-    ``fitness`` is the share of an order's entries that the model allows. After a deviation the threads carry
-    on from the stage that was entered. ``completed`` says whether the order has reached a final stage.
+    An entry fits if its move is part of the process, repeats a stage only where that is usual, and has its
+    prerequisites; ``fitness`` is the share of such entries. After a deviation the order carries on from the stage
+    it entered. ``unknown_entries`` are into stages that only noise leads to, and ``completed`` says whether the
+    order has reached a stage at which the process ends.
     """
-    return _score(_walk(_distinct_entries(logs), model.stages, model.threads), model)
-
-
-def _distinct_entries(logs: DataFrame) -> DataFrame:
-    return stash(entries(logs).select(*ENTRIES.names).distinct())
-
-
-def _common_stages(log: DataFrame) -> list[str]:
-    visits = log.groupBy("stage").agg(F.approx_count_distinct("order_id").alias("orders"))
-    shares = visits.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
-    return sorted(row.stage for row in shares.where(F.col("share") >= MIN_STAGE_SHARE).collect())
+    return _score(_walk(logs), model)
 
 
-def _direct_successions(log: DataFrame, stages: Sequence[str]) -> tuple[Counter, Counter]:
-    """The orders that go straight from one stage to another or to the end, and those that also go back."""
-    known = log.withColumn("source", index_in("stage", stages)).where("source IS NOT NULL")
-    moves = steps(known, keep=["source"]).withColumn("target", index_in("to_stage", stages))
-    goes_back = "array_contains(moves, (target AS source, source AS target))"
-    pairs = (
-        _move_sets(moves, "source", "target")
-        .groupBy("source", "target")
-        .agg(F.sum("orders").alias("orders"), F.expr(f"sum(if({goes_back}, orders, 0)) AS returning"))
-        .collect()
+def _walk(logs: DataFrame) -> DataFrame:
+    """Each distinct entry with its ``source`` stage, and whether it is the order's last or has been made ``before``."""
+    log = stash(entries(logs).select(*ENTRIES.names).distinct())
+    firsts = log.groupBy("order_id", "stage").agg(F.min("timestamp").alias("timestamp"), F.lit(False).alias("before"))
+    walked = steps(log, source=LastBefore("from_stage")).selectExpr(
+        "order_id", "source", "from_stage AS stage", "entered_at AS timestamp", "to_stage IS NULL AS is_last"
     )
-    follows = Counter({(pair.source, pair.target): pair.orders for pair in pairs})
-    return follows, Counter({(pair.source, pair.target): pair.returning for pair in pairs})
+    return stash(walked.join(firsts, ENTRIES.names, "left").fillna(True, "before"))
 
 
-def _move_sets(rows: DataFrame, *fields: str) -> DataFrame:
-    """One row for each move of each distinct set of ``moves``, with the number of ``orders`` that made that set."""
-    per_order = rows.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("moves"))
-    return per_order.groupBy("moves").agg(F.count("*").alias("orders")).select("*", F.inline("moves"))
+def _count_moves(walked: DataFrame) -> DataFrame:
+    """Per move: the ``orders`` that make it, those that ever or only repeat a stage by it, and make it both ways."""
+    ends = walked.where("is_last").selectExpr("order_id", "stage AS source", "NULL AS stage", "false AS before")
+    per_order = (
+        walked.select(*ends.columns)
+        .union(ends)
+        .groupBy("order_id", *_MOVE)
+        .agg(F.bool_or("before").alias("ever"), F.bool_and("before").alias("only"))
+    )
+    same_pair = Window.partitionBy("order_id", F.sort_array(F.array(*_MOVE)))
+    return stash(
+        per_order.withColumn("ways", F.count("*").over(same_pair))
+        .groupBy(*_MOVE)
+        .agg(
+            F.expr("count(*) AS orders"),
+            F.expr("count_if(ever) AS repeating"),
+            F.expr("count_if(`only`) AS looping"),
+            F.expr("count_if(ways = 2) AS both_ways"),
+        )
+    )
 
 
-def _walk(log: DataFrame, stages: Sequence[str], threads: Sequence[frozenset[int]]) -> DataFrame:
-    """Each entry's ``step`` and its ``sources``: where each thread stood, or null if it lacks that stage."""
-    step = F.col("step")
-    owns = {f"stood_{number}": step.isin(*thread) for number, thread in enumerate(threads)}
-    walked = steps(
-        log.withColumn("step", index_in("stage", stages)),
-        keep=["step"],
-        **{stood: LastBefore(F.when(is_own, step)) for stood, is_own in owns.items()},
+def _first_relations(counts: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """What a move and its reverse show by themselves. Every forward move is a ``sequence`` so far."""
+    traffic = {f"{end}_orders": F.sum("orders").over(Window.partitionBy(end)) for end in _MOVE}
+    least = f"greatest({thresholds.orders}, {thresholds.move_share} * least(source_orders, stage_orders))"
+    same_pair, frequent_orders = Window.partitionBy(F.sort_array(F.array(*_MOVE))), F.expr("if(frequent, orders, 0)")
+    rarer = F.when(F.count("*").over(same_pair) == 2, F.min(frequent_orders).over(same_pair))
+    relation = f"""CASE
+        WHEN NOT frequent THEN 'noise'
+        WHEN stage IS NULL THEN if(2 * orders > source_orders, 'end', 'noise')
+        WHEN source IS NULL THEN 'start'
+        WHEN rarer >= {thresholds.concurrent_share} * commoner AND 2 * both_ways < rarer THEN 'concurrent'
+        WHEN 2 * looping > orders THEN 'loop'
+        ELSE 'sequence' END"""
+    return stash(
+        counts.withColumns(traffic)
+        .withColumn("frequent", F.expr(f"orders >= {least}"))
+        .withColumns({"rarer": rarer, "commoner": F.max("orders").over(same_pair)})
+        .selectExpr(
+            *_MOVE,
+            "orders",
+            *traffic,
+            f"{relation} AS relation",
+            f"repeating >= {thresholds.move_share} * orders AS may_repeat",
+        )
     )
-    sources = F.array(*(F.when(is_own, F.coalesce(stood, F.lit(START))) for stood, is_own in owns.items()))
-    return walked.select("order_id", "entered_at", "step", sources.cast("array<int>").alias("sources"))
 
 
-def _thread_moves(walked: DataFrame) -> DataFrame:
-    return (
-        _move_sets(walked, "step", "sources")
-        .selectExpr("moves", "orders", "step", "posexplode(sources) AS (thread, source)")
-        .where("source IS NOT NULL")
-        .distinct()
-        .groupBy("thread", "source", "step")
-        .agg(F.sum("orders").alias("orders"))
-    )
+def _without_shortcuts(moves: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Mark as noise each forward move that skips a stage through which far more orders go.
+
+    Both legs of such a detour are much busier than the move, so one is among the few main moves of the move's
+    quieter end. Searching from those keeps a stage with very many neighbours from being paired with them all.
+    """
+    legs = moves.where("relation <> 'noise' AND stage IS NOT NULL AND NOT source <=> stage")
+    main_share = thresholds.move_share / thresholds.exception_share
+    first = legs.selectExpr("array(source) AS start", "stage AS via", "orders AS first", "source_orders")
+    second = legs.selectExpr("source AS via", "stage", "orders AS second", "stage_orders")
+    direct = moves.where(_FORWARD).selectExpr("array(source) AS start", "stage", "orders")
+    from_start = direct.join(first.where(f"first >= {main_share} * source_orders"), "start")
+    from_end = direct.join(second.where(f"second >= {main_share} * stage_orders"), "stage")
+    detours = from_start.join(second, ["via", "stage"]).unionByName(from_end.join(first, ["start", "via"]))
+    skipping = detours.where(f"orders < {thresholds.exception_share} * least(first, second)")
+    shortcuts = skipping.selectExpr("start", "stage", "true AS skips").distinct()
+    marked = moves.withColumn("start", F.array("source")).join(shortcuts, ["start", "stage"], "left")
+    return stash(marked.selectExpr(*_MOVE, "orders", "if(skips, 'noise', relation) AS relation", "may_repeat"))
+
+
+def _with_choices(moves: DataFrame) -> DataFrame:
+    """A forward move is a choice unless all other ways on from its source run beside it."""
+    forward = moves.where("relation = 'sequence'").select(*_MOVE)
+    siblings = forward.join(_concurrent(moves, "stage", "other"), "stage")
+    beside = siblings.join(forward.toDF("source", "other"), ["source", "other"]).groupBy(*_MOVE).count()
+    ways_on = F.expr("count_if(relation IN ('sequence', 'end'))").over(Window.partitionBy("source"))
+    is_choice = (F.col("relation") == "sequence") & (ways_on > 1 + F.zeroifnull("count"))
+    relation = F.when(is_choice, "choice").otherwise(F.col("relation"))
+    return stash(moves.join(beside, _MOVE, "left").withColumn("relation", relation).drop("count"))
+
+
+def _concurrent(moves: DataFrame, *names: str) -> DataFrame:
+    return moves.where("relation = 'concurrent'").select(*_MOVE).toDF(*names)
+
+
+def _prerequisites(walked: DataFrame, moves: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """A move needs a stage that runs beside its source and leads to its target, if nearly all orders had it by then."""
+    feeding = moves.where(_FORWARD).selectExpr("source AS needed", "stage")
+    allowed = moves.where("relation <> 'noise'").select(*_MOVE)
+    candidates = allowed.join(_concurrent(moves, "source", "needed"), "source").join(feeding, ["needed", "stage"])
+    checked = _with_needs_met(walked, stash(candidates)).where("NOT before")
+    shares = checked.groupBy(*_MOVE, "needed").agg(F.expr("count_if(NOT met) / count(*) AS unmet"))
+    return shares.where(F.col("unmet") < thresholds.exception_share).drop("unmet")
+
+
+def _with_needs_met(walked: DataFrame, needs: DataFrame) -> DataFrame:
+    """A row for each entry and stage ``needed`` before it, saying whether the order had ``met`` that stage."""
+    lists = needs.groupBy(*_MOVE).agg(F.collect_list("needed").alias("needs"))
+    asking = lookup_join(walked, lists, _MOVE).withColumn("needed", F.explode("needs"))
+    firsts = walked.where("NOT before").selectExpr("order_id", "stage AS needed", "timestamp AS met_at")
+    answered = lookup_join(asking, firsts, ["order_id", "needed"], "left")
+    return answered.withColumn("met", F.expr("coalesce(met_at <= timestamp, false)"))
 
 
 def _score(walked: DataFrame, model: ProcessModel) -> DataFrame:
-    width = len(model.stages)
-    fits = F.isnotnull("step")
-    for thread, moves in enumerate(model.moves):
-        allowed = F.expr(f"sources[{thread}] * {width} + step").isin([a * width + b for a, b in moves])
-        fits &= F.coalesce(allowed, F.lit(True))
+    process = model.moves.where("relation <> 'noise'")
+    allowed = process.select(F.struct(*_MOVE).alias("move"), F.expr("may_repeat OR relation <> 'concurrent' AS again"))
+    stages = process.groupBy(F.coalesce("stage", "source").alias("stage")).agg(
+        F.expr("bool_or(relation = 'end') AS is_final")
+    )
+    unmet = _with_needs_met(walked, model.prerequisites).where("NOT met").select(*ENTRIES.names, "met").distinct()
+    moved = lookup_join(walked.withColumn("move", F.struct(*_MOVE)), allowed, "move", "left")
     return (
-        walked.withColumn("fits", fits)
+        lookup_join(moved, stages, "stage", "left")
+        .join(unmet, ENTRIES.names, "left")
+        .withColumn("fits", F.expr("again IS NOT NULL AND (again OR NOT before) AND met IS NULL"))
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS entries"),
-            F.expr("count_if(NOT fits AND step IS NOT NULL) AS forbidden_moves"),
-            F.expr("count_if(step IS NULL) AS unknown_entries"),
+            F.expr("count_if(NOT fits AND is_final IS NOT NULL) AS forbidden_moves"),
+            F.expr("count_if(is_final IS NULL) AS unknown_entries"),
             F.expr("count_if(fits) / count(*) AS fitness"),
-            F.expr("min(entered_at) FILTER (WHERE NOT fits) AS first_deviation_at"),
-            (F.count_if(F.col("step").isin(*model.final_stages)) > 0).alias("completed"),
+            F.expr("min(timestamp) FILTER (WHERE NOT fits) AS first_deviation_at"),
+            F.expr("count_if(is_final) > 0 AS completed"),
         )
     )
-
-
-def _visits(moves: Mapping[Move, int]) -> Counter:
-    """How often each stage is visited: the greater of the moves out of it and the moves into it."""
-    leaving, entering = Counter(), Counter()
-    for (source, target), orders in moves.items():
-        leaving[source] += orders
-        entering[target] += orders
-    return leaving | entering
-
-
-def _without_noise(moves: Mapping[Move, int]) -> dict[Move, int]:
-    visits = _visits(moves)
-    return {(a, b): orders for (a, b), orders in moves.items() if orders >= MIN_MOVE_SHARE * min(visits[a], visits[b])}
-
-
-def _without_shortcuts(moves: Mapping[Move, int]) -> dict[Move, int]:
-    stages = {target for _, target in moves}
-
-    def detour(a: int, b: int) -> int:
-        return max((min(moves.get((a, via), 0), moves.get((via, b), 0)) for via in stages - {a, b}), default=0)
-
-    return {move: orders for move, orders in moves.items() if orders >= MIN_SHORTCUT_SHARE * detour(*move)}
-
-
-def _threads(stage_count: int, follows: Counter, returns: Counter) -> list[frozenset[int]]:
-    """Greedily cover every pair of stages that is not concurrent with a thread that is as long as possible."""
-    frequent = _without_noise(follows)
-
-    def concurrent(a: int, b: int) -> bool:
-        """Either stage often follows the other, and not within the same order, which would be a loop."""
-        rarer, commoner = sorted((frequent.get((a, b), 0), frequent.get((b, a), 0)))
-        return a != b and rarer >= MIN_CONCURRENT_SHARE * commoner and 2 * max(returns[a, b], returns[b, a]) < rarer
-
-    stages = range(stage_count)
-    compatible = [{other for other in stages if not concurrent(stage, other)} for stage in stages]
-    uncovered = [set(others) for others in compatible]
-    threads = []
-    while any(uncovered):
-        thread, candidates = set(), set(stages)
-        while candidates:
-            gains = {stage: (len(uncovered[stage] & thread), len(uncovered[stage]), stage) for stage in candidates}
-            best = max(gains, key=gains.get)
-            thread.add(best)
-            candidates &= compatible[best] - {best}
-        for stage in thread:
-            uncovered[stage] -= thread
-        threads.append(frozenset(thread))
-    return sorted(threads, key=len, reverse=True)
-
-
-def _classify(moves: Mapping[Move, int]) -> dict[Move, str]:
-    """Taking the busiest moves first, one that closes a cycle is a loop. Other moves with a rival are a choice."""
-    reaches = {stage: {stage} for move in moves for stage in move}
-    forward = []
-    for source, target in sorted(moves, key=lambda move: (-moves[move], move)):
-        if source not in reaches[target]:
-            forward.append((source, target))
-            for onward in reaches.values():
-                if source in onward:
-                    onward |= reaches[target]
-    exits = Counter(source for source, _ in forward)
-    kinds = {(a, b): "start" if a == START else "choice" if exits[a] > 1 else "sequence" for a, b in forward}
-    return {move: kinds.get(move, "loop") for move in sorted(moves)}

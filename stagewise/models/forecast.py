@@ -1,40 +1,42 @@
 """Forecasting each team's daily orders from its weekly rhythm and its trend."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stagewise.functions.times import day_of
 
 
-def forecast_daily_volume(orders: DataFrame, horizon_days: int = 14, history_weeks: int = 20) -> DataFrame:
-    """Each team's expected orders on the ``horizon_days`` after the last order day."""
-    days = _every_day(orders, horizon_days, history_weeks, held_out_days=0)
-    return _with_forecast(days).where("day >= 0").select("team", "date", "forecast_orders")
+def forecast_daily_volume(orders: DataFrame, horizon_days: int = 14, half_life_weeks: float = 12) -> DataFrame:
+    """Each team's expected orders on the ``horizon_days`` after the last order day.
+
+    All of its history counts. A day's weight halves with every ``half_life_weeks`` of its age.
+    """
+    days = _every_day(orders, horizon_days, held_out_days=0)
+    return _with_forecast(days, half_life_weeks).where("day >= 0").select("team", "date", "forecast_orders")
 
 
-def backtest_daily_volume(orders: DataFrame, horizon_days: int = 14, history_weeks: int = 20) -> DataFrame:
+def backtest_daily_volume(orders: DataFrame, horizon_days: int = 14, half_life_weeks: float = 12) -> DataFrame:
     """Forecast the last ``horizon_days`` of the order book from the days before, beside what really came.
 
     ``baseline_orders`` is the mean of the last four history days with the same weekday.
     """
-    days = _every_day(orders, horizon_days, history_weeks, held_out_days=horizon_days)
+    days = _every_day(orders, horizon_days, held_out_days=horizon_days)
     last_four = F.sum(F.expr("if(day BETWEEN -28 AND -1, orders, 0)")).over(_same_weekday())
     return (
-        _with_forecast(days)
+        _with_forecast(days, half_life_weeks)
         .withColumn("baseline_orders", last_four / 4)
         .where("day >= 0")
         .selectExpr("team", "date", "orders AS actual_orders", "baseline_orders", "forecast_orders")
     )
 
 
-def _every_day(orders: DataFrame, horizon_days: int, history_weeks: int, held_out_days: int) -> DataFrame:
+def _every_day(orders: DataFrame, horizon_days: int, held_out_days: int) -> DataFrame:
     """Each team's orders on every day of its history and of the horizon, quiet days included.
 
     ``day`` counts from the first day of the horizon. Teams without orders before that day are left out.
     """
     dated = orders.where("fulfillment_team IS NOT NULL AND order_date IS NOT NULL")
     origin = dated.agg(F.date_sub(day_of(F.max("order_date")), held_out_days - 1)).scalar()
-    start = -7 * history_weeks
     return (
         dated.groupBy(F.col("fulfillment_team").alias("team"), day_of("order_date").alias("date"))
         .agg(F.count("*").alias("orders"))
@@ -43,39 +45,38 @@ def _every_day(orders: DataFrame, horizon_days: int, history_weeks: int, held_ou
         .groupBy("team", "origin")
         .agg(
             F.min("day").alias("first_day"),
-            F.expr(f"map_from_entries(collect_list((day, orders)) FILTER (WHERE day >= {start})) AS by_day"),
+            F.expr("map_from_entries(collect_list((day, orders))) AS by_day"),
         )
         .where("first_day < 0")
-        .selectExpr("*", f"explode(sequence(greatest(first_day, {start}), {horizon_days - 1})) AS day")
+        .selectExpr("*", f"explode(sequence(first_day, {horizon_days - 1})) AS day")
         .selectExpr("team", "day", "date_add(origin, day) AS date", "zeroifnull(by_day[day]) AS orders")
         .withColumn("weekday", F.weekday("date"))
     )
 
 
-def _with_forecast(days: DataFrame) -> DataFrame:
+def _with_forecast(days: DataFrame, half_life_weeks: float) -> DataFrame:
     """Forecast a day as its weekday's level times a linear growth that all weekdays of the team share.
 
     Only days before the horizon are used, and of those not the promotions and outages: the days further from
     their weekday's median than half of it plus three Poisson deviations.
     """
     weekday, team = _same_weekday(), Window.partitionBy("team")
+
+    def mean(value: str, among: WindowSpec) -> Column:
+        return F.try_divide(F.expr(f"sum(weight * {value})").over(among), F.sum("weight").over(among))
+
     levels = (
-        days.withColumn("typical", F.expr("percentile_approx(if(day < 0, orders, NULL), 0.5)").over(weekday))
-        .withColumn("usual", F.expr("day < 0 AND abs(orders - typical) <= typical / 2 + 3 * sqrt(typical + 1)"))
-        .withColumns(
-            {
-                "level": F.expr("avg(if(usual, orders, NULL))").over(weekday),
-                "ahead": F.col("day") - F.expr("avg(if(usual, day, NULL))").over(weekday),
-            }
-        )
+        days.withColumn("recency", F.expr(f"if(day < 0, pow(2, day / {7 * half_life_weeks}), 0)"))
+        .withColumn("typical", F.expr("percentile(orders, 0.5, ceil(recency * 1e9))").over(weekday))
+        .withColumn("weight", F.expr("if(abs(orders - typical) <= typical / 2 + 3 * sqrt(typical + 1), recency, 0)"))
+        .withColumns({"level": mean("orders", weekday), "ahead": F.col("day") - mean("day", weekday)})
     )
-    growth = F.try_divide(
-        F.expr("sum(if(usual, ahead * (orders - level), 0))").over(team),
-        F.expr("sum(if(usual, ahead * ahead * level, 0))").over(team),
+    # The one order added below the line keeps a team with a single week of history from having any growth.
+    growth = F.expr("sum(weight * ahead * (orders - level))").over(team) / (
+        F.expr("sum(weight * ahead * ahead * level)").over(team) + 1
     )
-    return levels.withColumns(
-        {"growth": F.zeroifnull(growth), "overall": F.expr("avg(if(usual, orders, NULL))").over(team)}
-    ).withColumn("forecast_orders", F.expr("greatest(coalesce(level * (1 + growth * ahead), overall), 0)"))
+    fitted = levels.withColumns({"growth": F.zeroifnull(growth), "overall": mean("orders", team)})
+    return fitted.withColumn("forecast_orders", F.expr("greatest(coalesce(level * (1 + growth * ahead), overall), 0)"))
 
 
 def _same_weekday() -> WindowSpec:

@@ -48,7 +48,7 @@ class BreachRisk:
         return cls(TraitModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
+        """Store the model in a new folder."""
         self.regression.save(path)
 
     def score(self, orders: DataFrame) -> DataFrame:
@@ -92,9 +92,9 @@ class CancellationRisk:
         )
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.category_rates.write.parquet(f"{path}/category_rates", mode="overwrite")
-        self.buyer_lifts.write.parquet(f"{path}/buyer_lifts", mode="overwrite")
+        """Store the model in a new folder."""
+        self.category_rates.write.parquet(f"{path}/category_rates")
+        self.buyer_lifts.write.parquet(f"{path}/buyer_lifts")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """``orders`` with their ``probability`` of being cancelled."""

@@ -2,27 +2,32 @@
 
 Training rows are first merged into one weighted row per distinct set of traits. The data is therefore
 read once, and the solver iterates over a table whose size depends on the variety of the orders, not on
-their number. Null is a value like any other, and a trait that was never seen has no effect.
+their number. Every trait is kept: the vectors are sparse and L-BFGS needs memory only in proportion to the traits.
+Null is a value like any other, and a trait that was never seen has no effect.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagewise.schemas import DOUBLE, LONG, TEXTS, record
+from stagewise.schemas import DOUBLE, TEXTS, record
 from stagewise.sources.scratch import stash_measured
 from stagewise.sources.tables import literal_table
 
-# The solver holds a square matrix over the commonest traits; rarer ones count as never seen.
-MAX_TRAITS = 1_000
 # Each trait's effect is pulled towards zero as if by this many contrary rows.
 SHRINKAGE_ROWS = 20
 
-_CELL = record(traits=TEXTS, label=DOUBLE, weight=LONG)
+_CELL = record(traits=TEXTS, label=DOUBLE, weight=DOUBLE)
+_CHANCES = "class_chances"
+_ALL_TRAITS = 2**31 - 1
+# A fit that has not converged by then is an error, never a result.
+_SOLVER = {"weightCol": "weight", "standardization": False, "tol": 1e-6, "maxIter": 5_000}
 
 
 def traits(*combinations: str | tuple[str, ...]) -> Column:
@@ -46,12 +51,19 @@ class TraitModel:
     @classmethod
     def fit_probability(cls, examples: DataFrame) -> "TraitModel":
         """Logistic regression of a ``label`` that is 0 or 1."""
-        return cls._fit(examples, GeneralizedLinearRegression(family="binomial", tol=1e-2, maxIter=12), 0.5)
+        cells = examples.groupBy("traits", "label").agg(F.count("*").alias("weight"))
+        solver = LogisticRegression(probabilityCol=_CHANCES, predictionCol="", rawPredictionCol="", **_SOLVER)
+        # A row tells at most a quarter as much about log odds as about an amount.
+        return cls._fit(cells, solver, SHRINKAGE_ROWS / 4, neutral_labels=(0.0, 1.0))
 
     @classmethod
     def fit_amount(cls, examples: DataFrame) -> "TraitModel":
-        """Least squares of a numeric ``label``."""
-        return cls._fit(examples, LinearRegression(solver="normal", standardization=False), 0.0)
+        """Least squares of a numeric ``label``, by ``weight`` if there is such a column."""
+        weight = "weight" if "weight" in examples.columns else "1"
+        # Decimal sums do not depend on the order of the rows, so neither does the fit.
+        total, mass = (F.expr(f"double(sum(({term})::decimal(24, 6)))") for term in (f"label * {weight}", weight))
+        cells = examples.groupBy("traits").agg((total / mass).alias("label"), mass.alias("weight"))
+        return cls._fit(cells, LinearRegression(solver="l-bfgs", **_SOLVER), SHRINKAGE_ROWS, neutral_labels=(0.0,))
 
     @classmethod
     def load(cls, path: str) -> "TraitModel":
@@ -59,25 +71,32 @@ class TraitModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.stages.write().overwrite().save(path)
+        """Store the model in a new folder."""
+        self.stages.save(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` in place of their ``traits``."""
-        return self.stages.transform(rows).drop("traits", "features")
+        scored = self.stages.transform(rows)
+        if _CHANCES in scored.columns:
+            scored = scored.withColumn("prediction", vector_to_array(F.col(_CHANCES))[1])
+        return scored.drop("traits", "features", _CHANCES)
 
     @classmethod
     def _fit(
-        cls, examples: DataFrame, solver: GeneralizedLinearRegression | LinearRegression, neutral_label: float
+        cls,
+        cells: DataFrame,
+        solver: LogisticRegression | LinearRegression,
+        shrinkage: float,
+        neutral_labels: tuple[float, ...],
     ) -> "TraitModel":
-        # One neutral row keeps the fit defined when there are no examples, or all have the same label.
-        neutral = literal_table(examples.sparkSession, [(["neutral"], neutral_label, 1)], _CELL)
-        merged = examples.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-        cells, total = stash_measured(merged.unionByName(neutral), rows=F.sum("weight"))
-        vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS).fit(cells)
-        vectors = vocabulary.transform(cells).drop("traits").persist()
-        try:
-            fitted = solver.setWeightCol("weight").setRegParam(SHRINKAGE_ROWS / total["rows"]).fit(vectors)
-        finally:
-            vectors.unpersist()
+        # Neutral rows keep the fit defined when there are no examples, or all have the same label.
+        neutral = literal_table(cells.sparkSession, [(["neutral"], label, 0.5) for label in neutral_labels], _CELL)
+        ordered = neutral.unionByName(cells).repartition("traits").sortWithinPartitions("traits", "label")
+        cells, total = stash_measured(ordered, rows=F.sum("weight"))
+        vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS).fit(cells)
+        fitted = solver.setRegParam(shrinkage / total["rows"]).fit(vocabulary.transform(cells))
+        if fitted.summary.totalIterations >= solver.getMaxIter():
+            raise ArithmeticError(f"The regression on {len(vocabulary.vocabulary)} traits did not converge.")
+        # The training summary holds the session, which cannot travel to the executors with the model.
+        fitted._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
         return cls(PipelineModel([vocabulary, fitted]))

@@ -12,6 +12,7 @@ from stagewise.models.anomalies import anomaly_scores
 from stagewise.models.forecast import backtest_daily_volume, forecast_daily_volume
 from stagewise.models.risk import BreachRisk, CancellationRisk
 from stagewise.models.segments import buyer_profiles, segment_buyers
+from stagewise.models.store import store_models
 from stagewise.operators.fact import order_outcomes, shipped_orders
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import orders_and_logs, read_table
@@ -27,7 +28,7 @@ def breach_risk_model(
     shipped = shipped_orders(order_outcomes(*orders_and_logs(spark, data_dir)))
     training, holdout = _split(shipped, "sla_breached", cut)
     model = BreachRisk.fit(training)
-    model.save(Warehouse.at(spark, out_dir).path("breach_risk_model"))
+    store_models(Warehouse.at(spark, out_dir), model)
     return model.score(holdout).selectExpr("order_id", "sla_breached AS breached", "probability")
 
 
@@ -38,7 +39,7 @@ def cancellation_risk_model(
     logged = order_outcomes(*orders_and_logs(spark, data_dir), include_cancelled=True)
     training, holdout = _split(logged, "was_cancelled", cut)
     model = CancellationRisk.fit(training)
-    model.save(Warehouse.at(spark, out_dir).path("cancellation_risk_model"))
+    store_models(Warehouse.at(spark, out_dir), model)
     return model.score(holdout).selectExpr("order_id", "was_cancelled AS cancelled", "probability")
 
 
@@ -50,7 +51,7 @@ def delivery_time_model(
     timed = outcomes.withColumn("actual_hours", exact_hours("order_date", "delivered_at"))
     training, holdout = _split(timed.where("actual_hours >= 0"), "actual_hours", cut)
     model = delivery.DeliveryTime.fit(training)
-    model.save(Warehouse.at(spark, out_dir).path("delivery_time_model"))
+    store_models(Warehouse.at(spark, out_dir), model)
     return model.score(holdout).select("order_id", "actual_hours", "predicted_hours", "promised_hours")
 
 
@@ -82,14 +83,14 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_model_discovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Discover the process model, store it as the table ``process_model``, and replay every order on it."""
     model, replayed = discovery.discover(read_table(spark, data_dir, "raw_logs"))
-    Warehouse.at(spark, out_dir).replace("process_model", model.relations(spark).coalesce(1))
+    Warehouse.at(spark, out_dir).replace("process_model", model.relations())
     return replayed
 
 
 def process_model_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discovered process model itself: its sequences, choices, loops and concurrent stages."""
+    """The discovered process model itself: its sequences, choices, loops and concurrent stages, and the noise."""
     model, _ = discovery.discover(read_table(spark, data_dir, "raw_logs"))
-    return model.relations(spark)
+    return model.relations()
 
 
 def _split(orders: DataFrame, label: str, cut: datetime) -> tuple[DataFrame, DataFrame]:

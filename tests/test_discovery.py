@@ -10,7 +10,7 @@ from stagewise.models.anomalies import anomaly_scores
 from stagewise.plans import predictions
 from stagewise.plans.routes_sql import ROUTE_CONFORMANCE
 from tests.support import cases
-from tests.support.compare import sql_rows
+from tests.support.compare import assert_same_rows, sql_rows
 
 
 def trace(number, stages):
@@ -31,7 +31,7 @@ def model(spark):
 
 def test_discovery_finds_the_choice_the_loop_and_the_concurrency(spark, model):
     found = {}
-    for row in model.relations(spark).collect():
+    for row in model.relations().collect():
         found.setdefault(row.relation, set()).add((row.from_stage, row.to_stage))
     assert found == {
         "start": {(None, "Open")},
@@ -40,6 +40,8 @@ def test_discovery_finds_the_choice_the_loop_and_the_concurrency(spark, model):
         "loop": {("Pack", "Pick")},
         "concurrent": {("Bill", "Pack"), ("Bill", "Pick")},
         "end": {("Close", None)},
+        "noise": {(None, "Close"), ("Close", "Open"), ("Open", "Close"), ("Open", None)}
+        | {("Open", "Typo"), ("Typo", "Close")},
     }
 
 
@@ -69,6 +71,30 @@ def test_orders_on_the_standard_route_fit_the_discovered_model(spark, sample_dir
     assert {row.relation for row in warehouse.read("process_model").collect()} >= {"choice", "loop", "concurrent"}
 
 
+def test_rare_branches_are_part_of_the_model(spark, sample_dir):
+    moves = predictions.process_model_relations(spark, sample_dir).where("relation <> 'noise'").collect()
+    assert {move.to_stage for move in moves} >= {"Quality Check", "Returned"}
+
+
+def test_a_process_with_six_hundred_equally_common_stages(spark):
+    routes = [[f"Line{line}Step{step}" for step in range(3)] for line in range(200)]
+    rows = [row for number in range(600) for row in trace(number, routes[number % 200])]
+    model, replayed = discovery.discover(cases.tables(spark, logs=rows)[1])
+    assert_same_rows(model.relations().groupBy("relation").count(), [("start", 200), ("sequence", 400), ("end", 200)])
+    assert replayed.where("fitness = 1 AND completed").count() == 600
+
+
+def test_an_anomaly_is_found_among_three_hundred_crews_of_different_speeds(spark):
+    draw, orders, logs = random.Random(10), [], []
+    for number in range(300 * 32):
+        crew = number % 300
+        hours = 1.02**crew * draw.uniform(0.9, 1.1) * (8 if number == 30 else 1)
+        orders.append(cases.order(number, team=crew))
+        logs += cases.log(number, f"Picking@0 Shipped@{hours}")
+    strangest = anomaly_scores(*cases.tables(spark, orders, logs)).orderBy("anomaly_score", ascending=False).first()
+    assert (strangest.order_id, strangest.main_reason) == (cases.order_id(30), "time in Picking")
+
+
 def test_planted_anomalies_score_highest_and_say_why(spark):
     draw = random.Random(9)
 

@@ -1,6 +1,5 @@
 """The predictors on held-out orders, each against the plain average that it has to match or beat."""
 
-import os
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -15,7 +14,7 @@ from stagewise.models.risk import BreachRisk, CancellationRisk
 from stagewise.plans import predictions
 from stagewise.plans.common_sql import ACTIVE, LOG_ORDER, SHIPPED, exact_hours, logged
 from stagewise.plans.predictions import HOLDOUT_START
-from stagewise.sources.tables import literal_table, orders_and_logs, read_table
+from stagewise.sources.tables import INPUT_SCHEMAS, literal_table, orders_and_logs, read_table
 from tests.support.compare import assert_same_rows, connect, sql_rows
 
 CUT = f"TIMESTAMP '{HOLDOUT_START}'"
@@ -26,8 +25,17 @@ STRANGERS = [
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
-def history_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+def history_dir(request, tables_dir):
+    return f"{tables_dir}/{request.param}"
+
+
+def altered_tables(data_dir, folder, orders_sql):
+    """A folder with the same tables, but for other orders."""
+    for name in INPUT_SCHEMAS.keys() - {"raw_orders"}:
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    with connect(data_dir) as connection:
+        connection.sql(orders_sql).write_parquet(str(folder / "raw_orders.parquet"))
+    return str(folder)
 
 
 def frame(data_dir, sql):
@@ -69,7 +77,7 @@ def test_breach_risk(spark, history_dir, warehouse):
 
     assert (orders.breached == orders.label).all() and orders.probability.between(0, 1).all()
     assert ((orders.probability - orders.label) ** 2).mean() < ((orders.baseline - orders.label) ** 2).mean()
-    stored = BreachRisk.load(spark, warehouse.path("breach_risk_model"))
+    stored = BreachRisk.load(spark, warehouse.location("breach_risk_model"))
     assert_stored_model_scores_alike(stored, spark, history_dir, orders, "probability")
 
 
@@ -80,7 +88,7 @@ def test_cancellation_risk(spark, history_dir, warehouse):
 
     assert (orders.cancelled == orders.label).all() and orders.probability.between(0, 1).all()
     assert area_under_curve(orders.label, orders.probability) > area_under_curve(orders.label, orders.baseline)
-    stored = CancellationRisk.load(spark, warehouse.path("cancellation_risk_model"))
+    stored = CancellationRisk.load(spark, warehouse.location("cancellation_risk_model"))
     assert_stored_model_scores_alike(stored, spark, history_dir, orders, "probability")
 
 
@@ -93,7 +101,7 @@ def test_delivery_time(spark, history_dir, warehouse):
     assert (orders.predicted_hours - orders.label).abs().mean() < (orders.baseline - orders.label).abs().mean()
     assert (orders.promised_hours >= orders.predicted_hours).all() and (orders.predicted_hours >= 0).all()
     assert 0.87 < (orders.label <= orders.promised_hours).mean() < 0.95
-    stored = DeliveryTime.load(spark, warehouse.path("delivery_time_model"))
+    stored = DeliveryTime.load(spark, warehouse.location("delivery_time_model"))
     assert_stored_model_scores_alike(stored, spark, history_dir, orders, "promised_hours")
 
 
@@ -123,6 +131,22 @@ def test_open_order_eta(spark, history_dir):
     assert (orders.predicted_hours - orders.label).abs().mean() < (orders.baseline - orders.label).abs().mean()
 
 
+def test_the_predictors_beat_their_baselines_with_four_hundred_teams(spark, tables_dir, tmp_path, warehouse):
+    crews = "SELECT * REPLACE (fulfillment_team || '/' || hash(order_id) % 100 AS fulfillment_team) FROM raw_orders"
+    data_dir = altered_tables(f"{tables_dir}/sf0.1", tmp_path, crews)
+    test_breach_risk(spark, data_dir, warehouse)
+    test_delivery_time(spark, data_dir, warehouse)
+    test_open_order_eta(spark, data_dir)
+    vectorizer, _ = BreachRisk.load(spark, warehouse.location("breach_risk_model")).regression.stages.stages
+    assert len(vectorizer.vocabulary) > 3_600
+
+
+@pytest.mark.parametrize("days", [5, 7])
+def test_eta_with_a_short_history(spark, sample_dir, tmp_path, days):
+    recent = f"FROM raw_orders WHERE order_date >= {CUT} - INTERVAL {days} DAYS"
+    test_open_order_eta(spark, altered_tables(sample_dir, tmp_path, recent))
+
+
 def test_eta_does_not_look_past_the_cut(spark, awkward_dir):
     orders, logs = orders_and_logs(spark, awkward_dir)
     past = logs.where(f"timestamp < timestamp_ntz'{HOLDOUT_START}'")
@@ -157,6 +181,16 @@ def test_forecast_follows_the_trend_and_ignores_a_promotion_and_the_test_days(sp
     assert forecast == pytest.approx(daily[70:], rel=0.02)
 
 
+def test_a_day_thirty_weeks_back_still_counts_in_the_forecast(spark):
+    def forecast(first_day):
+        counts = enumerate([first_day, *[20] * 209])
+        placed = [("Team A", datetime(2024, 1, 1) + timedelta(days=day)) for day, count in counts for _ in range(count)]
+        orders = literal_table(spark, placed, schemas.pick(schemas.ORDERS, "fulfillment_team", "order_date"))
+        return [row.forecast_orders for row in sorted(forecast_daily_volume(orders).collect())]
+
+    assert forecast(20) == pytest.approx([20] * 14) and forecast(30) != pytest.approx([20] * 14)
+
+
 def test_the_upcoming_forecast_is_the_one_that_the_backtest_scores(spark, awkward_dir):
     orders = read_table(spark, awkward_dir, "raw_orders")
     tested = backtest_daily_volume(orders).select("team", "date", "forecast_orders").collect()
