@@ -3,7 +3,7 @@
 Each job stores its starting rows on the first call and then takes in, in ascending order, the batches
 that it has not finished yet. Calling it again after a stop, or with more batches, carries on from there.
 A batch must be complete when it first appears. The large tables are read once per call, however many
-batches are waiting.
+batches are waiting. Tables whose rows get replaced are compacted when their batches have grown large or many.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stagewise import schemas
 from stagewise.analytics.changes import DELETE, latest_changes
-from stagewise.operators.fact import order_fact
+from stagewise.operators.fact import fact_from_timeline, order_fact
+from stagewise.operators.growing_log import GrowingLog
 from stagewise.operators.skew import lookup_join
 from stagewise.schemas import INT, LONG, TIME, record
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
@@ -46,6 +47,7 @@ def merge_order_updates(warehouse: Warehouse, orders: DataFrame, updates: DataFr
     for batch in table.pending(batch_numbers(updates)):
         winners = latest_changes(updates.where(f"batch_no = {batch}"))
         table.write(batch, winners.selectExpr("*", "change_id AS last_change_id", f"op = '{DELETE}' AS {DELETED}"))
+    table.compact_if_due()
     return table.read().drop("changed_at")
 
 
@@ -77,19 +79,26 @@ def maintain_fact(
     longer belongs in the fact table, being deleted or cancelled, is deleted from it.
     """
     fact = fact_table(warehouse)
+    update_fact(fact, orders, logs, order_updates, log_updates)
+    fact.compact_if_due()
+    return fact.read()
+
+
+def update_fact(
+    fact: KeyedTable, orders: DataFrame, logs: DataFrame, order_updates: DataFrame, log_updates: DataFrame
+) -> None:
+    """Write to ``fact`` its starting rows and the changes of each batch, as far as it lacks them."""
     if not fact.is_seeded():
         fact.seed(order_fact(orders, logs))
-    delivered = batch_numbers(order_updates, log_updates)
-    if pending := fact.pending(delivered):
-        if pending != delivered[-len(pending) :]:
-            raise ValueError(f"Batch {pending[0]} arrived after a later one was applied; rebuild the fact table.")
+    if pending := fact.pending(batch_numbers(order_updates, log_updates), ascending=True):
         versions = order_updates.unionByName(orders.withColumn("op", F.lit("original")), allowMissingColumns=True)
         history = log_updates.unionByName(logs, allowMissingColumns=True).select("batch_no", *schemas.ENTRIES.names)
         versions, history = _rows_of_touched_orders(pending, versions, history)
+        log = GrowingLog(history.withColumn("batch_no", F.expr(f"if(batch_no >= {pending[0]}, batch_no, NULL)")))
         for batch in pending:
             known = f"array_contains(touched_in, {batch}) AND (batch_no IS NULL OR batch_no <= {batch})"
-            fact.write(batch, _fact_changes(latest_changes(versions.where(known)), history.where(known)))
-    return fact.read()
+            current = latest_changes(versions.where(known))
+            fact.write(batch, _fact_changes(current, log.timeline_after(batch, current)))
 
 
 def _rows_of_touched_orders(batches: list[int], versions: DataFrame, history: DataFrame) -> list[DataFrame]:
@@ -108,7 +117,7 @@ def _rows_of_touched_orders(batches: list[int], versions: DataFrame, history: Da
     )
 
 
-def _fact_changes(current: DataFrame, history: DataFrame) -> DataFrame:
+def _fact_changes(current: DataFrame, timeline: DataFrame) -> DataFrame:
     """The new fact row of each order in ``current``, or a deletion if it has none."""
-    rebuilt = order_fact(current.where(f"op <> '{DELETE}'"), history)
+    rebuilt = fact_from_timeline(current.where(f"op <> '{DELETE}'"), timeline)
     return current.select("order_id").join(rebuilt, "order_id", "left").withColumn(DELETED, F.isnull("sla_stage"))

@@ -29,6 +29,7 @@ class Process:
         time: the column with the time of entry, a timestamp without zone.
         tie_break: columns, such as a sequence number, that order rows of the same time.
         stages: the order of stages that still tie.
+        copy_order: columns that order rows of the same time and stage.
         milestones: output column -> stage whose earliest time it holds.
         flags: output column -> stage whose presence it marks with 1.
         idle_stages: stages that are not work, and so are neither active time nor a bottleneck.
@@ -39,6 +40,7 @@ class Process:
     time: str
     tie_break: Sequence[str] = ()
     stages: Sequence[str] = ()
+    copy_order: Sequence[str] = ()
     milestones: Mapping[str, str] = field(default_factory=dict)
     flags: Mapping[str, str] = field(default_factory=dict)
     idle_stages: Sequence[str] = ()
@@ -93,7 +95,7 @@ def latest_time(log: DataFrame, process: Process = FULFILLMENT) -> Column:
 
 
 def steps(
-    log: DataFrame, process: Process = FULFILLMENT, keep: Sequence[str] = (), **measures: Carried
+    log: DataFrame, process: Process = FULFILLMENT, keep: Sequence[str] = (), **measures: Next | Carried
 ) -> DataFrame:
     """Pair each log row that has a case with the case's next row in log order.
 
@@ -103,13 +105,14 @@ def steps(
     rows = log.where(f"`{process.case}` IS NOT NULL").select(
         process.case,
         *process.tie_break,
+        *process.copy_order,
         *keep,
         F.expr(f"`{process.stage}` AS from_stage"),
         F.expr(f"`{process.time}` AS entered_at"),
         rank_in(process.stage, process.stages).alias("stage_order"),
     )
     following = {"to_stage": Next("from_stage"), "exited_at": Next("entered_at")}
-    paired = in_order(rows, [process.case], process.step_order, **following, **measures)
+    paired = in_order(rows, [process.case], [*process.step_order, *process.copy_order], **following, **measures)
     return paired.withColumn("hundredths", hundredths_between("entered_at", "exited_at"))
 
 

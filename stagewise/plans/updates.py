@@ -1,13 +1,17 @@
 """Taking in the daily batches of order changes and late log rows."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.analytics import changes
 from stagewise.jobs import backfill, incremental
+from stagewise.jobs.archive import LogArchive
+from stagewise.jobs.history import maintain_history
+from stagewise.jobs.releases import FactReleases
 from stagewise.operators.fact import order_fact
-from stagewise.sources.tables import logs_with_updates, orders_and_logs, read_tables
+from stagewise.sources.tables import logs_with_updates, orders_and_logs, read_table, read_tables
 from stagewise.sources.warehouse import Warehouse
 
 
@@ -29,6 +33,29 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     return incremental.maintain_fact(Warehouse.at(spark, out_dir), *inputs)
 
 
+def fact_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a numbered release of the fact table after each batch, and give each month's KPIs as reported then."""
+    releases = FactReleases(Warehouse.at(spark, out_dir))
+    releases.publish(*read_tables(spark, data_dir, "raw_orders", "raw_logs", "order_updates", "log_updates"))
+    return releases.monthly_kpis()
+
+
+def order_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every version of every order with its period of validity, corrected when changes arrive late."""
+    return maintain_history(Warehouse.at(spark, out_dir), *read_tables(spark, data_dir, "raw_orders", "order_updates"))
+
+
+def log_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = datetime(2024, 6, 1)
+) -> DataFrame:
+    """Archive the orders that finished before ``cutoff``, then take in the late log rows and do so again."""
+    archive = LogArchive(Warehouse.at(spark, out_dir))
+    for table in ("raw_logs", "log_updates"):
+        archive.add(table, read_table(spark, data_dir, table))
+        archive.run(cutoff)
+    return archive.read()
+
+
 def fact_month_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[str] = ("2024-03", "2024-06")
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of ``updates`` return, in DuckDB SQL."""
 
-from stagewise.plans.common_sql import LOG_COLUMNS, LONGER_LOG, ORDER_COLUMNS, fact
+from stagewise.plans.common_sql import LOG_COLUMNS, LONGER_LOG, ORDER_COLUMNS, fact, logged
 from stagewise.schemas import FACT
 
 MERGED_ORDERS = f"""
@@ -40,3 +40,45 @@ TEAM_AT_EVENT_TIME = """
     LEFT JOIN raw_orders o ON o.order_id = e.order_id
     LEFT JOIN order_updates u ON u.order_id = e.order_id AND changed_at <= timestamp
     QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY changed_at DESC, change_id DESC) = 1"""
+
+# An order's id in each release is made unique, so that all releases are computed as one fact table.
+_RELEASED_ORDERS = """(
+    SELECT * REPLACE (release_no || '/' || order_id AS order_id), order_id AS plain_id
+    FROM (SELECT DISTINCT ON (release_no, order_id) *
+        FROM releases JOIN (FROM raw_orders UNION ALL BY NAME FROM order_updates)
+            ON batch_no IS NULL OR batch_no <= upto
+        ORDER BY release_no, order_id, changed_at DESC NULLS LAST, change_id DESC)
+    WHERE op IS DISTINCT FROM 'delete')"""
+_RELEASED_LOG = """(
+    SELECT release_no || '/' || order_id AS order_id, stage, timestamp
+    FROM releases JOIN (FROM raw_logs UNION ALL BY NAME FROM log_updates) ON batch_no IS NULL OR batch_no <= upto)"""
+RELEASE_KPIS = f"""
+    WITH releases AS (
+        SELECT upto, (row_number() OVER (ORDER BY upto NULLS FIRST) - 1)::INT AS release_no FROM (
+            SELECT NULL::INT AS upto UNION SELECT batch_no FROM order_updates UNION SELECT batch_no FROM log_updates)),
+    facts AS MATERIALIZED (FROM {logged(_RELEASED_ORDERS, _RELEASED_LOG)} WHERE was_cancelled = 0),
+    earlier AS (SELECT plain_id, release_no + 1 AS release_no, sla_stage AS was FROM facts)
+    SELECT release_no, {_MONTH}, upto AS batch_no, count(*) AS orders, 100 * avg((NOT is_late)::INT) AS on_time_rate,
+        100 * avg(was_backordered) AS backorder_rate, avg(to_deliver) / 100 AS avg_cycle_time_hrs,
+        count(*) FILTER (release_no > 0 AND was IS NULL) AS new_orders,
+        count(*) FILTER (was <> sla_stage) AS restated_orders
+    FROM facts LEFT JOIN earlier USING (plain_id, release_no) GROUP BY release_no, order_month, upto"""
+
+ORDER_VERSIONS = f"""
+    WITH states AS (
+        SELECT *, op IS DISTINCT FROM 'delete' AS present, if(present, row({ORDER_COLUMNS}), NULL) AS state
+        FROM (FROM raw_orders UNION ALL BY NAME FROM order_updates)
+        QUALIFY row_number() OVER (PARTITION BY order_id, changed_at ORDER BY change_id DESC) = 1),
+    turns AS (
+        FROM states
+        QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST))
+    SELECT order_id, (sum(present::INT) OVER so_far)::BIGINT AS version_no, {ORDER_COLUMNS.removeprefix("order_id,")},
+        changed_at AS valid_from, lead(changed_at) OVER so_far AS valid_to, change_id
+    FROM turns WINDOW so_far AS (PARTITION BY order_id ORDER BY changed_at NULLS FIRST) QUALIFY present"""
+
+ARCHIVED_LOG = f"""
+    SELECT {LOG_COLUMNS}, if(archive_month IS NULL, 'live', 'archive') AS store, archive_month
+    FROM {LONGER_LOG} LEFT JOIN (
+        SELECT order_id, strftime(max(timestamp), '%Y-%m') AS archive_month FROM {LONGER_LOG} GROUP BY order_id
+        HAVING bool_or(stage IN ('Delivered', 'Cancelled')) AND max(timestamp) < TIMESTAMP '2024-06-01'
+    ) USING (order_id)"""

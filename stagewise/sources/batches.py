@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from stagewise.operators.skew import lookup_join
+from stagewise.operators.skew import estimated_bytes, lookup_join
 from stagewise.schemas import LONG, record
 from stagewise.sources import files
 from stagewise.sources.tables import literal_table
 
 DELETED = "is_deleted"
-_WRITTEN_IN = "written_in_batch"
+WRITTEN_IN = "written_in_batch"
+COMPACT_AT_BATCHES = 50
+COMPACT_AT_SHARE = 0.1
+
 _FINISHED_FOLDER = re.compile(rf"/(seed|batch|snapshot)_?(-?[0-9]+)?/{files.FINISHED_MARK}$")
 
 
@@ -44,11 +47,23 @@ class BatchTable:
         files.write_marked(self._as_stored(rows, batch), f"{self.path}/batch_{batch}")
         return self._load([f"batch_{batch}"])
 
-    def pending(self, batches: Sequence[int]) -> list[int]:
-        """Those of ``batches`` that the table does not hold yet, ascending. A snapshot stands for all up to it."""
+    def batches(self) -> list[int]:
+        """The batches that the table holds, ascending, even if their own folders have expired since a compaction."""
         finished = self._finished()
-        unwritten = sorted(set(batches) - set(finished["batch"]))
-        return [batch for batch in unwritten if all(batch > last for last in finished["snapshot"])]
+        lists = (files.read_text(self.spark, self._folded_list(last)) for last in finished["snapshot"])
+        return sorted({*finished["batch"], *(int(number) for text in lists for number in text.split())})
+
+    def pending(self, batches: Sequence[int], ascending: bool = False) -> list[int]:
+        """Those of ``batches`` that the table does not hold yet, ascending.
+
+        Raises ``ValueError`` for one that a snapshot has passed over, since it would never be read. If the batches
+        must be ``ascending`` because each builds on those before it, so does one that any batch has passed over.
+        """
+        written = self.batches()
+        unwritten = sorted(set(batches) - set(written))
+        if unwritten and any(unwritten[0] < last for last in (written if ascending else self._finished()["snapshot"])):
+            raise ValueError(f"Batch {unwritten[0]} arrived after a later one was applied; rebuild {self.path}.")
+        return unwritten
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a given batch."""
@@ -62,14 +77,25 @@ class BatchTable:
         """
         folders = self._folders(before)
         if len(folders) > 1:
-            snapshot = folders[-1].replace("batch", "snapshot")
-            files.write_marked(self._merged(self._load(folders)), f"{self.path}/{snapshot}")
+            numbers = [folder.removeprefix("batch_") for folder in folders if folder.startswith("batch_")]
+            files.create_text(self.spark, self._folded_list(numbers[-1]), " ".join(numbers), replace=True)
+            files.write_marked(self._merged(folders), f"{self.path}/snapshot_{numbers[-1]}")
+
+    def compact_if_due(self) -> None:
+        """Compact once the batches are many, or large beside the rows under them, so that rewriting pays off."""
+        folders = self._folders(None)
+        base, changes = (estimated_bytes(self._load(some)) for some in (folders[:1], folders[1:]))
+        if len(folders) > COMPACT_AT_BATCHES or changes > COMPACT_AT_SHARE * base:
+            self.compact()
+
+    def _folded_list(self, snapshot: int | str) -> str:
+        return f"{self.path}/folded_into_{snapshot}.txt"
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:
         return rows.select(*self._stored_schema.names)
 
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        return stored
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders)
 
     def _finished(self) -> dict[str, list[int]]:
         finished = {"seed": [], "batch": [], "snapshot": []}
@@ -110,27 +136,40 @@ class KeyedTable(BatchTable):
         keys: Sequence[str],
         precedence: Sequence[Column] = (),
     ):
-        super().__init__(spark, path, record(schema, **{DELETED: BooleanType(), _WRITTEN_IN: LONG}))
+        super().__init__(spark, path, record(schema, **{DELETED: BooleanType(), WRITTEN_IN: LONG}))
         self.keys = list(keys)
         self._columns = schema.names
-        self._precedence = [*precedence, F.desc(_WRITTEN_IN)]
+        self._precedence = [*precedence, F.desc(WRITTEN_IN)]
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, just those that match one of its rows on the key columns it has."""
-        folders = self._folders(before)
-        versions = self._load(folders)
-        if only is not None:
-            shared = [key for key in self.keys if key in only.columns]
-            # A whole key has at most one version per batch, but a part of the key can be hot.
-            join = DataFrame.join if shared == self.keys else lookup_join
-            versions = join(versions, only.select(*shared), shared, "left_semi")
-        current = self._merged(versions) if len(folders) > 1 else versions
-        return current.where(f"NOT {DELETED}").select(*self._columns)
+        return self._merged(self._folders(before), only).where(f"NOT {DELETED}").select(*self._columns)
+
+    def versions(self) -> DataFrame:
+        """The seed and every batch as they were written, with the columns ``DELETED`` and ``WRITTEN_IN``."""
+        return self._load(["seed", *(f"batch_{number}" for number in self.batches())])
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.select(*self._columns, deleted.alias(DELETED), F.lit(batch).cast("long").alias(_WRITTEN_IN))
-
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        winner_first = Window.partitionBy(*self.keys).orderBy(*self._precedence)
-        return stored.withColumn("_rank", F.row_number().over(winner_first)).where("_rank = 1").drop("_rank")
+        return rows.select(*self._columns, deleted.alias(DELETED), F.lit(batch).cast("long").alias(WRITTEN_IN))
+
+    def _merged(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """The winning versions. Only keys that a later folder changes are ranked; other rows of the first pass by."""
+        base, changes = (self._matching(self._load(some), only) for some in (folders[:1], folders[1:]))
+        if len(folders) < 2:
+            return base
+        changed = self._load(folders[1:]).select(F.struct(*self.keys).alias("_changed"))
+        is_changed = F.struct(*self.keys) == F.col("_changed")
+        if len(self._precedence) > 1:
+            changes = changes.union(base.join(changed, is_changed, "left_semi"))
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self._precedence))
+        winners = changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return base.join(changed, is_changed, "left_anti").union(winners)
+
+    def _matching(self, versions: DataFrame, only: DataFrame | None) -> DataFrame:
+        if only is None:
+            return versions
+        shared = [key for key in self.keys if key in only.columns]
+        # A whole key has at most one version per batch, but a part of the key can be hot.
+        join = DataFrame.join if shared == self.keys else lookup_join
+        return join(versions, only.select(*shared), shared, "left_semi")

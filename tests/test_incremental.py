@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql.types import BooleanType
 from stagewise import schemas
 from stagewise.analytics.changes import apply_changes
 from stagewise.jobs import backfill, incremental
+from stagewise.jobs.archive import LogArchive
+from stagewise.jobs.history import maintain_history
+from stagewise.jobs.releases import FactReleases
 from stagewise.operators.fact import order_fact
 from stagewise.schemas import LONG, TEXT, record
 from stagewise.sources import files
@@ -109,6 +113,92 @@ def test_compaction_keeps_rows_deletions_and_history(spark, warehouse):
     assert table.pending([4, 3, 0, -1]) == [4]
 
 
+def test_only_changed_keys_are_ranked_and_a_small_change_shuffles_no_other_row(spark, warehouse):
+    table = KeyedTable(spark, warehouse.path("versions"), record(key=LONG, version=LONG), ["key"], [F.desc("version")])
+    table.seed(spark.range(50_000).selectExpr("id AS key", "5L AS version"))
+    table.write(1, spark.range(2).selectExpr("id AS key", "4 + 2 * id AS version"))
+    table.compact_if_due()
+    current = table.read()
+    assert_same_rows(current.where("key < 3"), [(0, 5), (1, 6), (2, 5)])
+
+    union = current._jdf.queryExecution().executedPlan().inputPlan()
+    untouched, changed = (union.children().apply(branch).toString() for branch in (0, 1))
+    assert "LeftAnti" in untouched and "Window" not in untouched and "hashpartitioning" not in untouched
+    assert "LeftSemi" in changed and "Window" in changed
+
+
+def test_the_jobs_compact_and_remember_their_batches_when_old_folders_expire(spark, warehouse, updates):
+    orders, logs = cases.tables(spark)
+    merged = incremental.merge_order_updates(warehouse, orders, updates[0])
+    for result in (merged, incremental.maintain_fact(warehouse, orders, logs, *updates)):
+        assert {path.split("/")[-2] for path in result.inputFiles()} == {"snapshot_2"}
+    table = incremental.order_table(warehouse)
+    for folder in ("seed", "batch_1", "batch_2"):
+        Path(table.path, folder, files.FINISHED_MARK).unlink()
+    assert table.is_seeded() and table.pending([1, 2, 3]) == [3]
+    with pytest.raises(ValueError, match="Batch 0 arrived after a later one"):
+        table.pending([0, 1, 2])
+
+
+def test_every_release_stays_readable_and_can_be_restored(spark, warehouse, updates, monkeypatch):
+    (orders, logs), releases = cases.tables(spark), FactReleases(warehouse)
+    releases.publish(orders, logs, *(table.where("batch_no = 1") for table in updates))
+    releases.restore(0)
+    assert releases.current() == 0
+    assert_same_rows(releases.read(), order_fact(orders, logs))
+
+    run_with_stops(monkeypatch, lambda: releases.publish(orders, logs, *updates), {1})
+    assert (releases.batches(), releases.current()) == ([None, 1, 2], 2)
+    for number in range(3):
+        changes, arrived = (table.where(f"batch_no <= {number}") for table in updates)
+        rebuilt = order_fact(apply_changes(orders, changes), logs.union(arrived.select(*logs.columns)))
+        assert_same_rows(releases.read(number), rebuilt)
+    with pytest.raises(LookupError):
+        releases.restore(3)
+
+
+def test_late_changes_split_and_withdraw_versions(spark, warehouse, monkeypatch):
+    changes = [(1, 1, 5, "Critical"), (2, 1, 9, "Critical"), (3, 2, 7, "Expedited"), (4, 3, 7, "Critical")]
+    rows = [(n, batch, datetime(2024, 2, day), "upsert", *cases.order(1, tier)) for n, batch, day, tier in changes]
+    orders, updates = cases.tables(spark, [cases.order(1)])[0], literal_table(spark, rows, schemas.ORDER_UPDATES)
+
+    def versions(last_batch):
+        history = maintain_history(warehouse, orders, updates.where(f"batch_no <= {last_batch}"))
+        return sorted(history.selectExpr("version_no", "priority", "day(valid_from)", "day(valid_to)").collect())
+
+    split = [(1, "Standard", None, 5), (2, "Critical", 5, 7), (3, "Expedited", 7, 9), (4, "Critical", 9, None)]
+    assert run_with_stops(monkeypatch, lambda: versions(2), {3}) == split
+    assert versions(3) == [(1, "Standard", None, 5), (2, "Critical", 5, None)]
+
+
+def test_the_archive_moves_whole_orders_and_leaves_other_months_alone(spark, warehouse, monkeypatch):
+    def rows(*entries):
+        made = [(key, stage, month and datetime(2024, month, 1), None, None) for key, stage, month in entries]
+        return literal_table(spark, made, schemas.LOGS)
+
+    def places():
+        return archive.read().groupBy("order_id", "archive_month").count()
+
+    archive, cutoff = LogArchive(warehouse), datetime(2024, 6, 1)
+    archive.add("first", rows(("a", "Delivered", 1), ("a", None, None), ("b", "Cancelled", 2), ("c", "Packed", 3)))
+    archive.run(cutoff)
+    january = cases.contents(warehouse.path("archived_log_2024_01"))
+    for _ in range(2):
+        archive.add("late", rows(("b", "Packed", 6), ("c", "Delivered", 4), (None, "Delivered", 1)))
+    unsorted = places().collect()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "create_text", lambda *_: 1 / 0)
+        archive.run(cutoff)
+    assert_same_rows(places(), unsorted)
+
+    archive.run(cutoff)
+    assert_same_rows(places(), [("a", "2024-01", 2), ("b", None, 2), ("c", "2024-04", 2), (None, None, 1)])
+    settled = cases.contents(warehouse.root)
+    archive.run(cutoff)
+    assert cases.contents(warehouse.root) == settled
+    assert cases.contents(warehouse.path("archived_log_2024_01")) == january
+
+
 def test_backfill_empties_a_month_and_leaves_the_others_untouched(spark, warehouse):
     year_end = datetime(2024, 12, 31, 23, 59)
     placed = [cases.order(1), cases.order(2, order_date=year_end), cases.order(3, order_date=None)]
