@@ -3,16 +3,22 @@
 Running one again with the same ``out_dir`` resumes from its checkpoint.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise import schemas
+from stagewise.models.store import MODEL_NAMES
 from stagewise.operators.skew import estimated_bytes
-from stagewise.sources.tables import read_table
+from stagewise.plans import predictions
+from stagewise.sources.parallel import side_by_side
+from stagewise.sources.tables import logs_with_updates, read_table
 from stagewise.sources.warehouse import Warehouse
 from stagewise.streaming.landing import LateRowRouter, LogLanding
 from stagewise.streaming.monitors import HourlyThroughput, SlaAlerts, SlidingBreachRate
 from stagewise.streaming.orders import LiveFact, LiveIntervals, OrderStatus, orders_with_log
 from stagewise.streaming.replay import replay, replay_deliveries
+from stagewise.streaming.scoring import OrderScores, beside_outcomes
 
 _ORDER_BYTES_PER_STATE_PARTITION = 128 << 20
 
@@ -69,6 +75,16 @@ def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return LateRowRouter(warehouse).catch_up(_delivery_stream(warehouse, data_dir))
 
 
+def stream_order_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score order changes as they arrive, and show how the orders did. The models are fitted unless all are stored."""
+    warehouse = Warehouse.at(spark, out_dir)
+    fits = (predictions.breach_risk_model, predictions.cancellation_risk_model, predictions.delivery_time_model)
+    if not all(map(warehouse.has, MODEL_NAMES.values())):
+        side_by_side(spark, *(partial(fit, spark, data_dir, warehouse.root) for fit in fits))
+    scores = OrderScores(warehouse).catch_up(_table_stream(warehouse, data_dir, "order_updates"))
+    return beside_outcomes(scores, logs_with_updates(spark, data_dir))
+
+
 def _state_partitions(spark: SparkSession, data_dir: str) -> int:
     """The state has a row per order. Spark never merges its partitions, and each writes files every micro-batch."""
     order_bytes = estimated_bytes(read_table(spark, data_dir, "raw_orders"))

@@ -62,7 +62,7 @@ class LateRowRouter(LiveJob):
 
     A delivery's cutoff lies ``grace_hours`` before the newest timestamp of all earlier deliveries. Rows
     stamped before it, or not at all, go to the backfill table, where a watermark would just drop them.
-    Deliveries must arrive in ascending ``batch_no``; where micro-batches end does not matter.
+    Deliveries must arrive in ascending ``batch_no``, or the job stops; where micro-batches end does not matter.
     """
 
     name = "late_row_routing"
@@ -76,7 +76,10 @@ class LateRowRouter(LiveJob):
         self._newest = self._batch_table("delivery_clocks", record(batch_no=INT, newest=TIME), compacted=True)
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        self._newest.write(batch, rows.groupBy("batch_no").agg(F.max("timestamp").alias("newest")))
+        arrived = self._newest.write(batch, rows.groupBy("batch_no").agg(F.max("timestamp").alias("newest")))
+        latest = self._newest.read(before=batch).agg(F.max("batch_no")).scalar()
+        if overtaken := arrived.where(F.col("batch_no") < latest).first():
+            raise ValueError(f"Rows of delivery {overtaken.batch_no} arrived after a later delivery was routed.")
         timing = "CASE WHEN timestamp IS NULL THEN 'untimed' WHEN timestamp < cutoff THEN 'late' ELSE 'accepted' END"
         routed = lookup_join(rows, self._cutoffs(batch), "batch_no").withColumn("timing", F.expr(timing))
         side_by_side(

@@ -94,10 +94,22 @@ class LiveJob(ABC):
                 table.compact(before=batch)
 
 
-def folded_into(stored: DataFrame, changes: DataFrame, keys: Sequence[str], **combine: Column) -> DataFrame:
-    """The new totals of the keys in ``changes``, from those changes and the ``stored`` totals."""
-    both = changes.withColumn("changed", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(F.bool_or("changed").alias("changed"), *named(combine)).where("changed")
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache part of a micro-batch's work. Spark then knows its size, and broadcasts it only if that is small."""
+    try:
+        rows.persist().count()
+        yield rows.select("*")
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def folded_into(table: KeyedTable, batch: int, changes: DataFrame, **combine: Column) -> Iterator[DataFrame]:
+    """The new totals of the keys in ``changes``, from those changes and the stored totals of just these keys."""
+    with held(changes.groupBy(*table.keys).agg(*named(combine))) as added:
+        both = added.unionByName(table.read(before=batch, only=added).select(*added.columns))
+        yield both.groupBy(*table.keys).agg(*named(combine))
 
 
 @contextmanager

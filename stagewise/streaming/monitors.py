@@ -18,7 +18,7 @@ from stagewise.schemas import DOUBLE, LONG, TEXT, TIME, record
 from stagewise.sources.batches import DELETED
 from stagewise.sources.parallel import side_by_side
 from stagewise.sources.warehouse import Warehouse
-from stagewise.streaming.live import LiveJob, folded_into
+from stagewise.streaming.live import LiveJob, folded_into, held
 
 UNASSIGNED = "Unassigned"
 OPEN = "Open"
@@ -28,7 +28,6 @@ class HourlyThroughput(LiveJob):
     """Stage entries per hour, team and stage. A late row counts in the hour it is stamped in."""
 
     name = "hourly_throughput"
-    rereads_batch = False
 
     def __init__(self, warehouse: Warehouse, orders: DataFrame):
         super().__init__(warehouse)
@@ -38,16 +37,21 @@ class HourlyThroughput(LiveJob):
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         timed = rows.where("stage IS NOT NULL AND timestamp IS NOT NULL").select("order_id", "stage", "timestamp")
-        arrived = lookup_join(timed, self._teams, "order_id", "left").select(
-            hour_start("timestamp").alias("hour_start"),
-            F.coalesce("fulfillment_team", F.lit(UNASSIGNED)).alias("team"),
-            "stage",
-            F.expr("1L AS entries"),
-            F.expr("timestamp AS first_at"),
-            F.expr("timestamp AS last_at"),
-        )
-        totals = {"entries": F.sum("entries"), "first_at": F.min("first_at"), "last_at": F.max("last_at")}
-        self.table.write(batch, folded_into(self.table.read(before=batch), arrived, self.table.keys, **totals))
+        with (
+            held(timed.select("order_id").distinct()) as mentioned,
+            held(self._teams.join(mentioned, "order_id", "left_semi")) as teams,
+        ):
+            arrived = lookup_join(timed, teams, "order_id", "left").select(
+                hour_start("timestamp").alias("hour_start"),
+                F.coalesce("fulfillment_team", F.lit(UNASSIGNED)).alias("team"),
+                "stage",
+                F.expr("1L AS entries"),
+                F.expr("timestamp AS first_at"),
+                F.expr("timestamp AS last_at"),
+            )
+            combine = {"entries": F.sum("entries"), "first_at": F.min("first_at"), "last_at": F.max("last_at")}
+            with folded_into(self.table, batch, arrived, **combine) as totals:
+                self.table.write(batch, totals)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -142,9 +146,9 @@ class SlidingBreachRate(LiveJob):
             .selectExpr("period_start", "team", "shipments", "if(at > due_at, shipments, 0) AS breached")
         )
         sums = {"shipments": F.sum("shipments"), "breached": F.sum("breached")}
-        totals = folded_into(self.table.read(before=batch), changes, self.table.keys, **sums)
-        rates = totals.withColumns({"breach_rate": percent("breached", "shipments"), DELETED: F.expr("shipments = 0")})
-        self.table.write(batch, rates)
+        rates = {"breach_rate": percent("breached", "shipments"), DELETED: F.expr("shipments = 0")}
+        with folded_into(self.table, batch, changes, **sums) as totals:
+            self.table.write(batch, totals.withColumns(rates))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,39 +1,76 @@
 """Reading a stored table as a stream, to build a live table from history or to rehearse a feed.
 
-The rows are laid out once as files in an inbox folder. A second call finds them there, so a job that
-restarts from its checkpoint sees the same files.
+The rows are laid out as files in an inbox folder. A later call finds them there, so a job that restarts from its
+checkpoint sees the same files, followed by any rows that the table has gained since.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from stagewise.operators.skew import estimated_bytes
 from stagewise.sources import files
 from stagewise.sources.tables import batch_numbers
 
-_MIN_FILES_PER_BATCH = 3
+BATCH_BYTES = 1 << 30
 
+# Even a small table is replayed in about this many micro-batches, of this many files each.
+_LEAST_BATCHES = 3
+_LEAST_FILES_PER_BATCH = 3
 
-def replay(rows: DataFrame, inbox: str, micro_batches: int = 3) -> DataFrame:
-    """``rows`` as a stream of about ``micro_batches`` micro-batches, in no promised order."""
-    folder = f"{inbox}/history"
-    if not files.is_finished(rows.sparkSession, folder):
-        file_rows = math.ceil(rows.count() / (micro_batches * _MIN_FILES_PER_BATCH))
-        files.write_marked(rows, folder, maxRecordsPerFile=file_rows)
-    return _watch(rows, inbox, micro_batches)
 
+def replay(rows: DataFrame, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``rows`` as a stream, in no promised order, whose micro-batches read at most about ``batch_bytes`` each.
 
-def replay_deliveries(updates: DataFrame, inbox: str, micro_batches: int = 3) -> DataFrame:
-    """``updates`` as a stream in ascending ``batch_no``. A micro-batch may end anywhere in a delivery."""
-    for number in batch_numbers(updates):
-        folder = f"{inbox}/delivery_{number}"
-        if not files.is_finished(updates.sparkSession, folder):
+    Raises ``ValueError`` if rows that are in the inbox already have left the table.
+    """
+    spark = rows.sparkSession
+    copies = files.count_matching(spark, f"{inbox}/history_*/{files.FINISHED_MARK}")
+    new_rows = _not_yet_in(rows, [f"{inbox}/history_{number}" for number in range(copies)]) if copies else rows
+    if new_rows is not None:
+        file_rows = math.ceil(new_rows.count() / (_LEAST_BATCHES * _LEAST_FILES_PER_BATCH))
+        files.write_marked(new_rows, f"{inbox}/history_{copies}", maxRecordsPerFile=file_rows)
+    return _watch(rows, inbox, batch_bytes)
+
+
+def replay_deliveries(updates: DataFrame, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``updates`` as a stream in ascending ``batch_no``. A micro-batch may end anywhere in a delivery.
+
+    The file source takes the oldest files first, so each delivery's files are dated after those of the one before.
+    Raises ``ValueError`` if a delivery that is in the inbox already has changed.
+    """
+    spark = updates.sparkSession
+    folders = {number: f"{inbox}/delivery_{number}" for number in batch_numbers(updates)}
+    known = {number: folder for number, folder in folders.items() if files.is_finished(spark, folder)}
+    if known and _not_yet_in(updates.where(F.col("batch_no").isin(*known)), list(known.values())) is not None:
+        raise ValueError(f"A delivery has grown since it was copied to {inbox}; send new rows as a new delivery.")
+    newest = 0
+    for number, folder in folders.items():
+        if number not in known:
             files.write_marked(updates.where(f"batch_no = {number}"), folder)
-    return _watch(updates, inbox, micro_batches)
+        newest = files.date_after(spark, f"{folder}/*.parquet", newest)
+    return _watch(updates, inbox, batch_bytes)
 
 
-def _watch(rows: DataFrame, inbox: str, micro_batches: int) -> DataFrame:
-    """The file source takes the oldest files first, so folders arrive in the order they were written."""
-    spark = rows.sparkSession
-    per_trigger = max(1, math.ceil(files.count_matching(spark, f"{inbox}/*/*.parquet") / micro_batches))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(f"{inbox}/*")
+def _not_yet_in(rows: DataFrame, folders: list[str]) -> DataFrame | None:
+    """The rows that the folders lack, or None. A checksum spares an unchanged table the comparison."""
+    copied = rows.sparkSession.read.schema(rows.schema).parquet(*folders)
+    if _checksum(rows) == _checksum(copied):
+        return None
+    if not copied.exceptAll(rows).isEmpty():
+        raise ValueError(f"Rows in {folders[0]} or a later copy have left the table; start in a new warehouse.")
+    return rows.exceptAll(copied)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    hashes = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38, 0)"))).first()
+
+
+def _watch(rows: DataFrame, inbox: str, batch_bytes: int) -> DataFrame:
+    spark, pattern = rows.sparkSession, f"{inbox}/*"
+    size = estimated_bytes(spark.read.schema(rows.schema).parquet(*files.matching(spark, pattern)))
+    # The slack keeps a batch from ending one file early, which would leave a last batch of scraps.
+    per_trigger = min(batch_bytes, math.ceil(1.2 * size / _LEAST_BATCHES) or 1)
+    return spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", per_trigger).parquet(pattern)

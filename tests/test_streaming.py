@@ -1,5 +1,6 @@
 """Live jobs between micro-batches: late rows, withdrawals, and restarts after a stop."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,14 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stagewise import schemas
+from stagewise.analytics.changes import latest_changes
+from stagewise.models.risk import BreachRisk
+from stagewise.models.store import load_model
 from stagewise.plans import live
-from stagewise.sources.tables import literal_table
+from stagewise.plans.common_sql import LONGER_LOG, logged
+from stagewise.plans.live_sql import DELIVERY_LATENESS
+from stagewise.plans.updates_sql import MERGED_ORDERS
+from stagewise.sources.tables import literal_table, read_table
 from stagewise.streaming.landing import LateRowRouter, LogLanding
 from stagewise.streaming.monitors import HourlyThroughput, SlaAlerts, SlidingBreachRate
 from stagewise.streaming.orders import LiveFact, LiveIntervals, OrderStatus, orders_with_log
+from stagewise.streaming.replay import replay, replay_deliveries
+from stagewise.streaming.scoring import OrderScores
 from tests.support import cases
 from tests.support.cases import log
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, sql_rows
 
 
 class Feed:
@@ -158,3 +167,56 @@ def test_cutoffs_follow_deliveries_and_not_micro_batches(warehouse):
 
     assert_same_rows(report.drop("max_delay_hours"), [(1, None, 2, 0, 0, 0), (2, hours(26), 1, 1, 1, 1)])
     assert_same_rows(job.backfill.read().select("message_id", "timing"), [(4, "late"), (5, "untimed")])
+
+    with pytest.raises(StreamingQueryException, match="delivery 1 arrived after a later delivery"):
+        job.catch_up(feed.deliver(message(6, 1, hours(99))))
+
+
+def test_deliveries_keep_their_order_when_their_files_have_the_same_time(spark, warehouse, awkward_dir):
+    updates, inbox = read_table(spark, awkward_dir, "log_updates"), warehouse.path("inbox")
+    replay_deliveries(updates, inbox)
+    for file in Path(inbox).glob("*/*.parquet"):
+        os.utime(file, (1_700_000_000, 1_700_000_000))
+    routed = LateRowRouter(warehouse).catch_up(replay_deliveries(updates, inbox))
+    assert_same_rows(routed, sql_rows(awkward_dir, DELIVERY_LATENESS))
+
+
+def test_a_replay_takes_in_what_the_table_has_gained_and_refuses_losses(spark, warehouse, orders):
+    def entries(rows):
+        stream = replay(literal_table(spark, rows, schemas.LOGS), warehouse.path("inbox"))
+        return HourlyThroughput(warehouse, orders).catch_up(stream).select("stage", "entries")
+
+    assert entries([]).collect() == []
+    assert entries(log(1, "Packed@1")).collect() == [("Packed", 1)]
+    assert_same_rows(entries(log(1, "Packed@1 Packed@1 Shipped@2")), [("Packed", 2), ("Shipped", 1)])
+    with pytest.raises(ValueError, match="have left the table"):
+        entries(log(1, "Packed@1 Shipped@2 Shipped@3"))
+
+
+def test_micro_batches_are_sized_by_bytes(spark, warehouse):
+    rows, sizes = literal_table(spark, cases.LOGS, schemas.LOGS).coalesce(1), []
+    writer = replay(rows, warehouse.path("inbox"), batch_bytes=1).writeStream.trigger(availableNow=True)
+    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.start(checkpointLocation=warehouse.path("checkpoint")).awaitTermination()
+    assert len(sizes) >= 8 and sum(sizes) == len(cases.LOGS)
+
+
+def test_arriving_orders_get_the_scores_of_the_stored_models(spark, warehouse, data_dir):
+    scores = live.stream_order_scoring(spark, data_dir, warehouse.root)
+    outcome = "if(was_cancelled = 0 AND to_ship IS NOT NULL, is_late::INT, NULL)"
+    expected = f"""WITH changed AS (FROM ({MERGED_ORDERS}) WHERE last_change_id IS NOT NULL)
+        SELECT order_id, c.last_change_id, {outcome}
+        FROM changed c LEFT JOIN {logged("changed", LONGER_LOG)} USING (order_id)"""
+    assert_same_rows(scores.select("order_id", "change_id", "breached"), sql_rows(data_dir, expected))
+    rows = scores.collect()
+    assert all(0 < row.cancel_probability < 1 and 0 <= row.predicted_hours <= row.promised_hours for row in rows)
+    current = latest_changes(read_table(spark, data_dir, "order_updates")).where("op <> 'delete'")
+    in_one_go = load_model(warehouse, BreachRisk).score(current).select("order_id", "probability")
+    assert_same_rows(scores.select("order_id", "breach_probability"), in_one_go)
+
+    stale = (10**9, 9, datetime(1990, 1, 1), "delete", rows[0].order_id, *[None] * 8)
+    fresh = (10**9 + 1, 9, datetime(2090, 1, 1), "delete", rows[1].order_id, *[None] * 8)
+    more = literal_table(spark, [stale, fresh], schemas.ORDER_UPDATES)
+    stream = replay(read_table(spark, data_dir, "order_updates").union(more), warehouse.path("order_updates_inbox"))
+    left = catch_up_after_a_stop(OrderScores(warehouse), stream).select("order_id")
+    assert_same_rows(left, [(row.order_id,) for row in rows if row is not rows[1]])
