@@ -16,9 +16,20 @@ from stagewise.functions.times import (
     micros_between,
     month_of,
 )
-from stagewise.operators.fact import order_fact, shipped_orders
+from stagewise.operators.fact import order_outcomes, shipped_orders
 from stagewise.operators.itemsets import frequent_itemsets
-from stagewise.operators.lifecycle import FULFILLMENT, ever_entered, first_entry, latest_time, log_position
+from stagewise.operators.lifecycle import (
+    ever_entered,
+    first_entry,
+    is_finished_work,
+    latest_time,
+    log_position,
+    longest_step,
+    steps,
+)
+from stagewise.operators.skew import lookup_join
+from stagewise.schemas import ENTRIES
+from stagewise.sources.scratch import stash
 
 _WHOLE_HOURS_UP = f"(micros + {MICROS_PER_HOUR - 1}) div {MICROS_PER_HOUR}"
 
@@ -92,10 +103,19 @@ def breach_bottlenecks(orders: DataFrame, logs: DataFrame) -> DataFrame:
     """How each team's breached orders divide over the warehouse stage that held them longest.
 
     The fact table's bottleneck is mostly the transit, which comes after shipping and so explains no breach.
+    Here only the intervals that begin before the order's first shipment compete.
     """
-    fact = order_fact(orders, logs, idle_stages=[*FULFILLMENT.idle_stages, SHIPPED])
+    late = order_outcomes(orders, logs).where("sla_breached = 1 AND fulfillment_team IS NOT NULL")
+    breached = stash(late.select("order_id", "fulfillment_team", "was_backordered", "shipped_at"))
+    history = lookup_join(logs.select(*ENTRIES.names), breached.select("order_id", "shipped_at"), "order_id")
+    before_shipping = is_finished_work() & F.expr("entered_at < shipped_at")
+    longest = (
+        steps(stash(history.where("timestamp <= shipped_at")), keep=["shipped_at"])
+        .groupBy("order_id")
+        .agg(longest_step(before_shipping)["from_stage"].alias("bottleneck_stage"))
+    )
     return (
-        fact.where("sla_breached = 1 AND fulfillment_team IS NOT NULL")
+        breached.join(longest, "order_id")
         .groupBy(F.col("fulfillment_team").alias("team"), "bottleneck_stage")
         .agg(F.count("*").alias("breached"), F.sum("was_backordered").alias("backordered"))
         .withColumn("pct_of_team", percent("breached", F.sum("breached").over(Window.partitionBy("team"))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagewise import schemas
 from stagewise.analytics.validation import check_fact
-from stagewise.jobs import exports, ingest
+from stagewise.jobs import exports, ingest, standardize
 from stagewise.jobs.materialize import materialize
 from stagewise.operators import fact
 from stagewise.sources.tables import logs_with_updates, orders_and_logs, read_table
@@ -65,3 +65,10 @@ def refresh_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
     """Publish the fact table of the depots' feeds, setting aside what is unreadable or impossible."""
     feeds = read_table(spark, data_dir, "order_csv"), read_table(spark, data_dir, "log_csv")
     return ingest.refresh_with_quarantine(Warehouse.at(spark, out_dir), *feeds).rows
+
+
+def standardize_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store clean copies of the raw tables with standard spellings, and show what that does to each order."""
+    orders, logs = orders_and_logs(spark, data_dir)
+    clean = standardize.standardize(Warehouse.at(spark, out_dir), orders, logs)
+    return standardize.effect_per_order(orders, logs, clean)

@@ -1,5 +1,9 @@
 """What the queries of ``facts`` return, in DuckDB SQL."""
 
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
+
+from stagewise.domain import CATEGORIES, KNOWN_STAGES, PRIORITIES, REGIONS, TEAMS
 from stagewise.plans.common_sql import ACTIVE, EXTENDED_VERDICT, LONGER_LOG, fact, longest_stays
 
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
@@ -83,3 +87,30 @@ _NEWEST_ORDERS = f"""(FROM ({PARSED_ORDERS}) WHERE status = 'ok'
 FACT_AFTER_QUARANTINE = f"""
     FROM {fact(_NEWEST_ORDERS, f"(FROM ({PARSED_LOGS}) WHERE status = 'ok')")}
     WHERE coalesce(time_to_ship_hours, 0) >= 0"""
+
+
+def _standardized(table: str, **standard: Sequence[str]) -> str:
+    """The table with its spellings corrected, and how many values of each row were ``stray`` or ``fixed``."""
+    lowered = "translate(replace(trim({}, ' '), '&amp;', '&'), '" + f"{ascii_uppercase}', '{ascii_lowercase}')"
+    matches = {
+        name: f"{list(values)}[list_position({[value.lower() for value in values]}, {lowered.format(f't.{name}')})]"
+        for name, values in standard.items()
+    }
+    corrected = ", ".join(f"coalesce({match}, t.{name}) AS {name}" for name, match in matches.items())
+    stray = " + ".join(f"if(t.{name} NOT IN {tuple(values)}, 1, 0)" for name, values in standard.items())
+    fixed = " + ".join(f"if(t.{name} <> {match}, 1, 0)" for name, match in matches.items())
+    return f"(SELECT * REPLACE ({corrected}), {stray} AS stray, {fixed} AS fixed FROM {table} t)"
+
+
+_CLEAN_ORDERS = _standardized(
+    "raw_orders", region=REGIONS, priority=PRIORITIES, fulfillment_team=TEAMS, product_category=CATEGORIES
+)
+STANDARDIZED_ORDERS = f"""
+    WITH clean_orders AS {_CLEAN_ORDERS}, clean_logs AS {_standardized("raw_logs", stage=KNOWN_STAGES)},
+    counts AS (
+        SELECT order_id, sum(fixed)::BIGINT AS corrected_values, sum(stray - fixed)::BIGINT AS unknown_values
+        FROM (FROM clean_orders UNION ALL BY NAME FROM clean_logs) GROUP BY order_id)
+    SELECT order_id, o.region, o.priority, o.fulfillment_team, o.product_category, corrected_values, unknown_values,
+        a.sla_stage AS old_sla_stage, b.sla_stage AS new_sla_stage
+    FROM clean_orders o JOIN counts USING (order_id)
+    LEFT JOIN {fact()} a USING (order_id) LEFT JOIN {fact("clean_orders", "clean_logs")} b USING (order_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagewise.analytics import service_levels
+from stagewise.analytics import gaps, relief, service_levels
 from stagewise.operators.fact import order_outcomes
 from stagewise.sources.tables import orders_and_logs
 
@@ -45,3 +45,13 @@ def backorder_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent combinations of order traits and how strongly each goes with breaches."""
     return service_levels.breach_patterns(order_outcomes(*orders_and_logs(spark, data_dir)))
+
+
+def bottleneck_relief(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaches that each team would avoid if one of its stages ran at the other teams' pace."""
+    return relief.bottleneck_relief(*orders_and_logs(spark, data_dir))
+
+
+def missing_stage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely times of stages that the log lost, which expose breaches hidden by a missing Shipped row."""
+    return gaps.missing_stage_estimates(*orders_and_logs(spark, data_dir))

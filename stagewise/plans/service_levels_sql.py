@@ -5,6 +5,7 @@ from stagewise.plans.common_sql import (
     DUE_AT,
     EXTENDED_VERDICT,
     NOW,
+    ROUTE,
     SHIPPED,
     exact_hours,
     hundredths,
@@ -40,7 +41,8 @@ WORST_BREACHES = f"""
 BREACH_BOTTLENECKS = f"""
     WITH slowest AS (
         SELECT order_id, first(stage ORDER BY length DESC NULLS LAST, rn) AS bottleneck_stage
-        FROM {stays()} WHERE is_work AND stage <> 'Shipped' AND next_stage IS NOT NULL GROUP BY order_id)
+        FROM {stays()} JOIN {ACTIVE} USING (order_id)
+        WHERE is_work AND timestamp < shipped_at AND next_stage IS NOT NULL GROUP BY order_id)
     SELECT fulfillment_team AS team, bottleneck_stage, count(*) AS breached,
         count(*) FILTER (was_backordered = 1) AS backordered,
         100 * count(*) / sum(count(*)) OVER (PARTITION BY fulfillment_team) AS pct_of_team
@@ -87,3 +89,48 @@ BREACH_PATTERNS = f"""
     SELECT items, count(*) AS orders, count(*) FILTER (is_late) AS breached, breached / orders AS confidence,
         confidence / (SELECT nullif(avg(is_late::INT), 0) FROM held) AS lift
     FROM subsets GROUP BY items HAVING 200 * count(*) >= (SELECT count(DISTINCT order_id) FROM held)"""
+
+_CLIPPED = micros("greatest(timestamp, order_date)", "least(next_at, shipped_at)")
+BOTTLENECK_RELIEF = f"""
+    WITH taken AS (
+        SELECT *, fulfillment_team AS team, {micros(DUE_AT, "shipped_at")}::HUGEINT AS overdue
+        FROM {SHIPPED} WHERE fulfillment_team IS NOT NULL),
+    dwells AS (
+        SELECT order_id, team, stage, overdue, sum(greatest({_CLIPPED}, 0)) AS dwell
+        FROM taken JOIN {stays()} USING (order_id)
+        WHERE list_contains({ROUTE}[:5], stage) AND timestamp IS NOT NULL AND next_at IS NOT NULL
+        GROUP BY ALL HAVING dwell > 0),
+    medians AS (
+        SELECT team, stage, quantile_disc(dwell, 0.5) AS own,
+            (SELECT quantile_disc(dwell, 0.5) FROM dwells p WHERE p.stage = d.stage AND p.team <> d.team) AS peers
+        FROM dwells d GROUP BY team, stage),
+    teams AS (SELECT team, count(*) AS orders, count(*) FILTER (is_late) AS breached FROM taken GROUP BY team)
+    SELECT team, stage, own / 3600e6 AS team_hours, peers / 3600e6 AS peer_hours, orders, breached,
+        count(*) FILTER (overdue > 0 AND (overdue - dwell) * own + dwell * peers <= 0) AS avoided,
+        sum(if(peers < own, dwell * (own - peers) / own, 0)) / 3600e6 AS saved_hours
+    FROM dwells JOIN medians USING (team, stage) JOIN teams USING (team)
+    GROUP BY team, stage, own, peers, orders, breached"""
+
+MISSING_STAGES = f"""
+    WITH entered AS (
+        SELECT order_id, fulfillment_team AS team, list_position({ROUTE}, stage) AS place, min(timestamp) AS time
+        FROM raw_orders JOIN raw_logs USING (order_id) WHERE place > 0 AND timestamp IS NOT NULL GROUP BY ALL),
+    usual AS (
+        SELECT a.team, a.place AS step, quantile_disc({micros("a.time", "b.time")}, 0.5) AS length
+        FROM entered a JOIN entered b ON b.order_id = a.order_id AND b.place = a.place + 1 AND b.time > a.time
+        GROUP BY ALL),
+    spans AS (
+        SELECT *, lead(place) OVER onward AS next_place, lead(time) OVER onward AS next_time
+        FROM entered WINDOW onward AS (PARTITION BY order_id ORDER BY place) QUALIFY next_place > place + 1),
+    shares AS (
+        SELECT s.*, sum(coalesce(length, 3600000000)) OVER (PARTITION BY order_id, place ORDER BY s.step) AS part,
+            sum(coalesce(length, 3600000000)) OVER (PARTITION BY order_id, place) AS whole
+        FROM (SELECT *, unnest(range(place, next_place)) AS step FROM spans) s
+        LEFT JOIN usual u ON u.team IS NOT DISTINCT FROM s.team AND u.step = s.step)
+    SELECT order_id, {ROUTE}[step + 1] AS stage, {ROUTE}[place] AS from_stage, {ROUTE}[next_place] AS to_stage,
+        if(next_time >= time,
+            time + to_seconds(({micros("time", "next_time")} * part // (whole * 1000000))::BIGINT),
+            NULL) AS estimated_at,
+        CASE WHEN stage <> 'Shipped' THEN NULL WHEN estimated_at > {DUE_AT} THEN 'Breached'
+            WHEN estimated_at <= {DUE_AT} THEN 'On-Time' END AS sla_stage
+    FROM shares JOIN raw_orders USING (order_id) WHERE step + 1 < next_place"""

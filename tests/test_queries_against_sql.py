@@ -39,6 +39,7 @@ EXPECTED = {
     facts.ingest_orders_csv: facts_sql.PARSED_ORDERS,
     facts.ingest_logs_csv: facts_sql.PARSED_LOGS,
     facts.refresh_with_quarantine: facts_sql.FACT_AFTER_QUARANTINE,
+    facts.standardize_raw_tables: facts_sql.STANDARDIZED_ORDERS,
     reports.report_order_table: reports_sql.ORDER_RECORDS,
     reports.report_kpis: reports_sql.REPORT_KPIS,
     reports.report_team_ship_time: reports_sql.TEAM_SHIP_TIME,
@@ -61,6 +62,9 @@ EXPECTED = {
     updates.merge_order_updates: updates_sql.MERGED_ORDERS,
     updates.append_log_updates: updates_sql.DISTINCT_LOG,
     updates.fact_incremental_upsert: updates_sql.UPDATED_FACT,
+    updates.fact_releases: updates_sql.RELEASE_KPIS,
+    updates.order_version_history: updates_sql.ORDER_VERSIONS,
+    updates.log_archive: updates_sql.ARCHIVED_LOG,
     updates.fact_month_backfill: updates_sql.BACKFILLED_FACT,
     updates.fact_refresh_diff: updates_sql.FACT_DIFF,
     updates.team_at_event_time: updates_sql.TEAM_AT_EVENT_TIME,
@@ -95,6 +99,8 @@ EXPECTED = {
     service_levels.ship_time_survival: service_levels_sql.SHIP_TIME_SURVIVAL,
     service_levels.backorder_impact: service_levels_sql.BACKORDER_IMPACT,
     service_levels.breach_patterns: service_levels_sql.BREACH_PATTERNS,
+    service_levels.bottleneck_relief: service_levels_sql.BOTTLENECK_RELIEF,
+    service_levels.missing_stage_estimates: service_levels_sql.MISSING_STAGES,
     buyers.buyer_scorecard: buyers_sql.BUYER_SCORECARD,
     buyers.buyer_breach_streaks: buyers_sql.BREACH_STREAKS,
     buyers.buyer_name_clusters: buyers_sql.NAME_CLUSTERS,
