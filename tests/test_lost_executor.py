@@ -6,21 +6,7 @@ from stagewise.operators.lifecycle import stage_intervals
 from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import orders_and_logs
-from tests.support.compare import assert_same_rows
-
-
-def shuffles(spark):
-    """The record of each shuffle's map outputs, by shuffle id."""
-    statuses = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
-    return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(statuses.clone())
-
-
-def lose_every_other_map_output(status):
-    """Forget half of a shuffle's output, as the loss of an executor would. Returns how many tasks that undoes."""
-    lost = list(enumerate(status.mapStatuses()))[1::2]
-    for index, output in lost:
-        status.removeMapOutput(index, output.location())
-    return len(lost)
+from tests.support.failures import assert_survives_lost_output
 
 
 @pytest.mark.parametrize(
@@ -32,9 +18,4 @@ def test_recomputed_output_fits_the_surviving_output(spark, awkward_dir, build):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     orders, logs = orders_and_logs(session, awkward_dir)
-    result = build(orders, stash(logs.repartition(6)))
-    earlier = set(shuffles(spark))
-    before = result.collect()
-    statuses = shuffles(spark)
-    assert sum(lose_every_other_map_output(statuses[shuffle]) for shuffle in set(statuses) - earlier) > 0
-    assert_same_rows(result.collect(), before)
+    assert_survives_lost_output(build(orders, stash(logs.repartition(6))))
