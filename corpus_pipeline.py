@@ -2,8 +2,12 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but
 the last return the columns they were given. How each treats nulls and repeated rows is stated by its operator.
+
+Usage: spark-submit corpus_pipeline.py FOLDER_WITH_DOCUMENTS NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from stagewise.llm.packing import pack_documents
 from stagewise.llm.pii import mask_personal_data
 from stagewise.llm.quality import drop_low_quality
 from stagewise.llm.queries import PACKING_END_ID, read_documents, word_encoder
+from stagewise.session import get_spark
 from stagewise.sources.scratch import stash
 
 
@@ -56,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = stash(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mask and pack a text corpus.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the pieces of the training sequences")
+    options = parser.parse_args()
+    run(get_spark(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()

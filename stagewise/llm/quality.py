@@ -31,6 +31,7 @@ RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "stop_word_share": ("n_stop_words", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
+    "stutter_share": ("n_stutters", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "bullet_line_share": ("n_bullet_lines", "n_lines"),
@@ -60,6 +61,7 @@ DEFAULT_RULES = (
     Rule("symbols_per_word", most=0.1),
     Rule("stop_word_share", least=0.02),
     Rule("capital_share", most=0.3),
+    Rule("stutter_share", most=0.3),
     Rule("repeated_word_share", most=0.3),
     Rule("duplicate_line_share", most=0.5),
     Rule("bullet_line_share", most=0.9),
@@ -75,6 +77,7 @@ def judge_quality(
     - ``n_words``, and ``word_chars``, the code points in them;
     - ``n_symbols``, the characters among ``#*$%&|<>``, and ``n_capitals``, the upper-case letters;
     - ``n_stop_words``, the words that are in ``stop_words`` when lower-cased;
+    - ``n_stutters``, the words equal to the one before;
     - ``n_lines`` that hold a word, ``n_dup_lines`` of them equal to an earlier one, and ``n_bullet_lines``;
     - ``n_repeat_words``, the words in any window of eight that occurs more than once in the text.
 
@@ -109,6 +112,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_stutters": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),

@@ -16,6 +16,7 @@ from stagewise.llm.token_files import read_token_files, write_token_files
 from stagewise.llm.tokenizing import tokenizer_path
 from stagewise.sources.scratch import scratch_path, stash
 from tests.llm.samples import corpus, edited, prose
+from tests.support.failures import assert_survives_lost_output
 
 CLASHING = "kept row row_key text_hash copy masked digest class_id keep_id train block queue ids key a.b".split()
 IDS = [None, None, 1, 1, 2, 2, 3, 4, 5]
@@ -82,6 +83,12 @@ def test_stages_keep_the_columns_they_are_given(spark, untidy, name, left):
     assert stage(spark, untidy.limit(0), "").collect() == []
 
 
+@pytest.mark.parametrize("operator", [find_exact_duplicates, remove_repeated_passages, first_pieces])
+def test_results_survive_the_loss_of_shuffle_output(spark, operator, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_survives_lost_output(operator(corpus(spark, [prose(seed % 70, 60) for seed in range(100)], partitions=6)))
+
+
 def test_every_stage_takes_effect(spark, tmp_path, word_ids):
     clean, copied, imitated, private = (prose(seed, 300) for seed in range(4))
     # The address is made up.

@@ -45,6 +45,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "symbols_per_word": " | ".join(words(clean)),
         "stop_word_share": " ".join(word for word in words(clean) if len(word) > 3),
         "capital_share": clean.upper(),
+        "stutter_share": " ".join(f"{word} {word}" for word in words(clean)),
         "repeated_word_share": " ".join(words(clean) + words(clean)[:50]),
         "duplicate_line_share": "".join(f"{line}\nhome\nnext\n" for line in clean.split("\n")),
         "bullet_line_share": "\n".join(f"- {line}" for line in clean.split("\n")),
