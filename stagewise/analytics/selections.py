@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.functions.times import midnight_after, moment
-from stagewise.operators.skew import estimated_bytes
+from stagewise.operators.skew import estimated_bytes, lookup_join
 
 # Fact column -> the list of a selection that filters it.
 FILTER_LISTS = {"region": "regions", "priority": "priorities", "fulfillment_team": "teams"}
@@ -51,16 +51,13 @@ def apply_views(rows: DataFrame, views: DataFrame) -> DataFrame:
         "* EXCEPT (regions)",
         "explode(coalesce(transform(array_distinct(regions), r -> '=' || r), array('*'))) AS region_key",
     )
-    if estimated_bytes(views) <= MAX_BROADCAST_VIEW_BYTES:
-        filed = F.broadcast(filed)
-    return (
-        rows.selectExpr("*", "explode(array('=' || region, '*')) AS region_key")
-        .join(filed, "region_key")
-        .where(
-            """(priorities IS NULL OR array_contains(priorities, priority))
-            AND (teams IS NULL OR array_contains(teams, fulfillment_team))
-            AND (date_from IS NULL OR date(order_date) >= date_from)
-            AND (date_to IS NULL OR date(order_date) <= date_to)"""
-        )
-        .select("view_id", *rows.columns)
+    keyed = rows.selectExpr("*", "explode(array('=' || region, '*')) AS region_key")
+    are_few = estimated_bytes(views) <= MAX_BROADCAST_VIEW_BYTES
+    matched = keyed.join(F.broadcast(filed), "region_key") if are_few else lookup_join(keyed, filed, "region_key")
+    selected = matched.where(
+        """(priorities IS NULL OR array_contains(priorities, priority))
+        AND (teams IS NULL OR array_contains(teams, fulfillment_team))
+        AND (date_from IS NULL OR date(order_date) >= date_from)
+        AND (date_to IS NULL OR date(order_date) <= date_to)"""
     )
+    return selected.select("view_id", *rows.columns)

@@ -26,7 +26,10 @@ log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status: 1 for a missing input or column, or a failed validation."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "save", None) and not options.warehouse:
+        parser.error("--save needs --warehouse")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("stagewise").setLevel(logging.INFO)
     try:

@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 

@@ -72,7 +72,8 @@ def test_refresh_exports_and_a_failed_one_keeps_the_last_good_exports(warehouse,
     assert warehouse.read(FACT_TABLE).count() == 1
 
     full_refresh(warehouse, inputs[0], csv_file(tmp_path / "fixed.csv", schemas.LOGS.names, cases.log(1, "Shipped@1")))
-    assert len(csv_records(warehouse.location(FACT_CSV))) == len(json_records(warehouse.location(REPORT_TABLE_JSON))) == 1
+    assert len(csv_records(warehouse.location(FACT_CSV))) == 1
+    assert len(json_records(warehouse.location(REPORT_TABLE_JSON))) == 1
 
 
 def test_a_missing_input_fails_before_any_write(warehouse, inputs, tmp_path):
