@@ -108,8 +108,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _link(representatives: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The connected components of the similar bucket mates."""
-    members, largest = stash_measured(_bucket_members(representatives), bytes=F.max("bucket_bytes"))
-    candidates = stash(texts.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "semi"))
+    members, largest = stash_measured(_members(representatives), bytes=F.max(F.array_max("shared.bucket_bytes")))
+    candidates = stash(texts.select("doc_id", "text").join(members, "doc_id", "semi"))
 
     def compare(seats: DataFrame) -> DataFrame:
         tiles = seats.join(candidates, "doc_id").distinct()
@@ -121,20 +121,20 @@ def _link(representatives: DataFrame, texts: DataFrame, similarity: Similarity,
     return connected_components(known.union(compare(_seats_across_classes(_with_class(members, known), block_bytes))))
 
 
-def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """The documents of every bucket that has several, with the bucket's size and its smallest id as ``leader``."""
+def _members(representatives: DataFrame) -> DataFrame:
+    """The documents that have bucket mates, each with its ``shared`` buckets, their sizes and smallest ids."""
     entries = representatives.select("doc_id", "bytes", F.explode("buckets").alias("bucket"))
     summary = F.count("*").alias("members"), F.sum("bytes").alias("bucket_bytes"), F.min("doc_id").alias("leader")
     shared = entries.groupBy("bucket").agg(*summary).where("members > 1").drop("members")
-    return lookup_join(entries, shared, "bucket")
+    per_document = F.max("bytes").alias("bytes"), F.collect_list(F.struct(*shared.columns)).alias("shared")
+    return lookup_join(entries, shared, "bucket").groupBy("doc_id").agg(*per_document)
 
 
 def _seats_in_crowds(members: DataFrame, block_bytes: int) -> DataFrame:
     """Seat each member of buckets larger than a block in a random block of the first and of the last of them."""
-    crowd = F.struct("bucket", "bucket_bytes")
-    crowded = members.where(F.col("bucket_bytes") > block_bytes)
-    chosen = crowded.groupBy("doc_id").agg(F.array(F.min(crowd), F.max(crowd)).alias("crowds"))
-    dealt = chosen.select("doc_id", F.posexplode("crowds").alias("deal", "crowd"))
+    crowds = F.filter("shared", lambda bucket: bucket["bucket_bytes"] > block_bytes)
+    chosen = F.posexplode(F.array(F.array_min(crowds), F.array_max(crowds))).alias("deal", "crowd")
+    dealt = members.where(F.size(crowds) > 0).select("doc_id", chosen)
     return dealt.select("doc_id", _block(["deal", "crowd.bucket"], "crowd.bucket_bytes", block_bytes).alias("tile"))
 
 
@@ -144,16 +144,22 @@ def _seats_across_classes(members: DataFrame, block_bytes: int) -> DataFrame:
     At least one of the two is an *outsider*: not of the bucket's largest class. So everyone meets the blocks of
     a bucket's outsiders, and outsiders also meet the other blocks. The largest class never meets itself.
     """
-    by_class = members.groupBy("bucket", "class_id").count()
+    entries = members.select("doc_id", "bytes", "class_id", F.inline("shared"))
+    by_class = entries.groupBy("bucket", "class_id").count()
     main = F.max_by("class_id", F.struct("count", "class_id")).alias("main")
     mixed = by_class.groupBy("bucket").agg(main, F.count("*").alias("classes")).where("classes > 1")
-    undecided = stash(lookup_join(members, mixed, "bucket").withColumn("outsider", F.expr("class_id <> main")))
-    placed = stash(undecided.select("bucket", "doc_id", "outsider").join(_blocks(undecided, block_bytes), "doc_id"))
-    hosts = placed.select("bucket", F.col("outsider").alias("hosts_outsider"), F.col("block").alias("host")).distinct()
-    visits = placed.join(hosts.where("hosts_outsider"), "bucket").union(
-        placed.where("outsider").join(hosts.where("NOT hosts_outsider"), "bucket")
+    undecided = stash(lookup_join(entries, mixed, "bucket").withColumn("outsider", F.expr("class_id <> main")))
+
+    # A party is the documents of one block in one bucket. Parties are matched, not single documents.
+    placed = undecided.join(_blocks(undecided, block_bytes), "doc_id")
+    parties = stash(placed.groupBy("bucket", "outsider", "block").agg(F.collect_set("doc_id").alias("party")))
+    hosts = parties.selectExpr("bucket", "outsider AS hosts_outsiders", "block AS host")
+    visits = parties.join(hosts.where("hosts_outsiders"), "bucket").union(
+        parties.where("outsider").join(hosts.where("NOT hosts_outsiders"), "bucket")
     )
-    return visits.selectExpr("doc_id", "xxhash64(least(block, host), greatest(block, host)) AS tile").distinct()
+    tiles = visits.groupBy(F.expr("xxhash64(least(block, host), greatest(block, host)) AS tile"))
+    seated = tiles.agg(F.array_distinct(F.flatten(F.collect_list("party"))).alias("seated"))
+    return seated.select(F.explode("seated").alias("doc_id"), "tile")
 
 
 def _blocks(undecided: DataFrame, block_bytes: int) -> DataFrame:
