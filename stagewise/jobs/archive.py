@@ -5,8 +5,6 @@ changed, so at no moment is a row in both stores or in neither, and other months
 """
 
 from datetime import datetime
-from functools import partial, reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,17 +15,15 @@ from stagewise.functions.times import moment, month_of
 from stagewise.operators.lifecycle import ever_entered
 from stagewise.operators.skew import lookup_join
 from stagewise.schemas import TEXT, record
-from stagewise.sources.parallel import side_by_side
-from stagewise.sources.scratch import scratch_path, stash
+from stagewise.sources.parts import PartedTable
+from stagewise.sources.scratch import stash
 from stagewise.sources.tables import literal_table
 from stagewise.sources.warehouse import Warehouse
 
-LIVE_LOG_TABLE = "live_log"
-MONTH_TABLE_PREFIX = "archived_log_"
+STORED_LOG_TABLE = "stored_log"
 
-_DELIVERIES_TABLE = "live_log_deliveries"
+_DELIVERIES_TABLE = "log_deliveries"
 _LIVE = "live"
-_TABLES_AT_ONCE = 8
 
 
 class LogArchive:
@@ -39,14 +35,14 @@ class LogArchive:
     def add(self, delivery: str, rows: DataFrame) -> None:
         """Add rows to the live log, unless a delivery of that name has been added before."""
         names = literal_table(self.warehouse.spark, [(delivery,)], record(delivery=TEXT))
-        rows = rows.select(*schemas.LOGS.names)
-        if self.warehouse.has(LIVE_LOG_TABLE):
+        if self.warehouse.has(_DELIVERIES_TABLE):
             known = self.warehouse.read(_DELIVERIES_TABLE)
             if not known.where(F.col("delivery") == delivery).isEmpty():
                 return
-            names, rows = known.union(names), self.warehouse.read(LIVE_LOG_TABLE).union(rows)
+            names = known.union(names)
+        arrived = rows.select(*schemas.LOGS.names, F.lit(_LIVE))
         with self.warehouse.publishing() as draft:
-            draft.replace(LIVE_LOG_TABLE, rows)
+            _places(draft).replace(_places(draft).read().union(arrived), [_LIVE])
             draft.replace(_DELIVERIES_TABLE, names.coalesce(1))
 
     def run(self, cutoff: datetime) -> None:
@@ -55,37 +51,25 @@ class LogArchive:
         An order that was delivered or cancelled, and whose latest row is before ``cutoff``, belongs with all its rows
         in the month of that row. Any other belongs in the live log, so a late row can also bring an order back.
         """
-        rows = self._placed_rows()
+        rows = _places(self.warehouse).read()
         moves = stash(_moves(rows, cutoff))
         changed = [place for (place,) in moves.selectExpr("explode(array_append(places, home))").distinct().collect()]
-        if not changed:
-            return
-        affected = lookup_join(rows.where(F.col("place").isin(changed)), moves, "order_id", "left")
-        rehoused = affected.select(*schemas.LOGS.names, F.coalesce("home", "place").alias("place"))
-        spark, by_place = self.warehouse.spark, scratch_path(self.warehouse.spark, "rehoused")
-        rehoused.hint("rebalance", "place").write.parquet(by_place, partitionBy="place")
-        sorted_out = spark.read.schema(rehoused.schema).parquet(by_place)
-        tables = {_table_of(place): sorted_out.where(F.col("place") == place).drop("place") for place in changed}
-        with self.warehouse.publishing() as draft:
-            for some in batched(tables.items(), _TABLES_AT_ONCE):
-                side_by_side(spark, *(partial(draft.replace, *table) for table in some))
+        if changed:
+            affected = lookup_join(rows.where(F.col("place").isin(changed)), moves, "order_id", "left")
+            _places(self.warehouse).replace(affected.withColumn("place", F.coalesce("home", "place")), changed)
 
     def read(self) -> DataFrame:
         """All rows with their ``store`` and ``archive_month``. A filter on either opens only the tables it needs."""
-        return self._placed_rows().selectExpr(
+        return _places(self.warehouse).read().selectExpr(
             *schemas.LOGS.names,
             f"if(place = '{_LIVE}', '{_LIVE}', 'archive') AS store",
             f"nullif(place, '{_LIVE}') AS archive_month",
         )
 
-    def _placed_rows(self) -> DataFrame:
-        """All rows with their ``place``: a month, or the live log."""
-        warehouse = self.warehouse
-        months = [name.removeprefix(MONTH_TABLE_PREFIX) for name in warehouse.names(MONTH_TABLE_PREFIX)]
-        reader = warehouse.spark.read.schema(schemas.LOGS)
-        places = [_LIVE, *(month.replace("_", "-") for month in months)]
-        tables = (reader.parquet(warehouse.location(_table_of(at))).withColumn("place", F.lit(at)) for at in places)
-        return reduce(DataFrame.union, tables)
+
+def _places(warehouse: Warehouse) -> PartedTable:
+    """The log by ``place``: a month of the archive, or the live log."""
+    return PartedTable(warehouse, STORED_LOG_TABLE, schemas.LOGS, "place")
 
 
 def _moves(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -97,7 +81,3 @@ def _moves(rows: DataFrame, cutoff: datetime) -> DataFrame:
     examined = lookup_join(known, stash(unsettled), "order_id", "left_semi")
     orders = examined.groupBy("order_id").agg(home.alias("home"), F.collect_set("place").alias("places"))
     return orders.where("places <> array(home)")
-
-
-def _table_of(place: str) -> str:
-    return LIVE_LOG_TABLE if place == _LIVE else MONTH_TABLE_PREFIX + place.replace("-", "_")

@@ -13,7 +13,7 @@ from stagewise import schemas
 from stagewise.functions.times import moment, month_of
 from stagewise.operators.fact import order_fact
 from stagewise.operators.lifecycle import history_of
-from stagewise.sources.scratch import stash
+from stagewise.sources.parts import PartedTable
 from stagewise.sources.warehouse import Warehouse
 
 MONTHLY_FACT_TABLE = "fact_by_month"
@@ -22,29 +22,29 @@ UNKNOWN_MONTH = "unknown"
 
 def store_by_month(warehouse: Warehouse, fact: DataFrame) -> None:
     """Replace the table with one folder per ``order_month``. A large month is written by several tasks."""
-    monthly = fact.withColumn("order_month", F.coalesce(month_of("order_date"), F.lit(UNKNOWN_MONTH)))
-    writer = monthly.hint("rebalance", "order_month").write.partitionBy("order_month")
-    writer.option("partitionOverwriteMode", "static").parquet(warehouse.path(MONTHLY_FACT_TABLE), mode="overwrite")
+    _table(warehouse).replace(_with_month(fact))
 
 
 def read_by_month(warehouse: Warehouse) -> DataFrame:
     """The stored table. A filter on ``order_month`` opens only those months' files."""
-    schema = schemas.record(schemas.FACT, order_month=schemas.TEXT)
-    return warehouse.spark.read.schema(schema).parquet(warehouse.path(MONTHLY_FACT_TABLE))
+    return _table(warehouse).read()
 
 
 def rebuild_months(warehouse: Warehouse, orders: DataFrame, logs: DataFrame, months: Sequence[str]) -> None:
-    """Replace the folders of ``months``, given as ``yyyy-MM`` or ``unknown``, and touch no other.
+    """Replace all of ``months``, given as ``yyyy-MM`` or ``unknown``, at once, and touch no other.
 
-    All log rows of an order count, whatever month they are stamped in. Each folder is written by itself
-    because a dynamic partition overwrite would keep the old rows of a month that has become empty.
+    All log rows of an order count, whatever month they are stamped in.
     """
-    placed_in = {month: _placed_in(month) for month in months}
-    chosen = orders.where(reduce(or_, placed_in.values(), F.lit(False)))
-    rebuilt = stash(order_fact(chosen, history_of(logs, chosen)))
-    for month, condition in placed_in.items():
-        folder = f"{warehouse.path(MONTHLY_FACT_TABLE)}/order_month={month}"
-        rebuilt.where(condition).write.parquet(folder, mode="overwrite")
+    chosen = orders.where(reduce(or_, map(_placed_in, months), F.lit(False)))
+    _table(warehouse).replace(_with_month(order_fact(chosen, history_of(logs, chosen))), months)
+
+
+def _table(warehouse: Warehouse) -> PartedTable:
+    return PartedTable(warehouse, MONTHLY_FACT_TABLE, schemas.FACT, "order_month")
+
+
+def _with_month(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("order_month", F.coalesce(month_of("order_date"), F.lit(UNKNOWN_MONTH)))
 
 
 def _placed_in(month: str) -> Column:

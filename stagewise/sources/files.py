@@ -32,6 +32,13 @@ def count_matching(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or [])
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest of the names that match a glob pattern, if any does."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or []
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -110,6 +117,13 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path on the same file system that is not taken yet."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a newly named folder in ``parent``. That folder is removed when the application ends."""
     path = claim(spark, f"{parent}/{label}-{uuid.uuid4().hex}")

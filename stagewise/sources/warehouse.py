@@ -94,7 +94,8 @@ class Warehouse:
     @contextmanager
     def publishing(self) -> Iterator["Draft"]:
         """A draft of the warehouse. All that is written to it is published when the block ends without an error."""
-        number = files.count_matching(self.spark, self._mark("*")) + 1
+        newest = files.last_matching(self.spark, self._mark("v*")) or "v0"
+        number = int(newest.partition("-")[0].removeprefix("v")) + 1
         draft = Draft(self.spark, self.root, f"v{number:010d}-{uuid.uuid4().hex}")
         try:
             yield draft

@@ -182,7 +182,7 @@ def test_the_archive_moves_whole_orders_and_leaves_other_months_alone(spark, war
     archive, cutoff = LogArchive(warehouse), datetime(2024, 6, 1)
     archive.add("first", rows(("a", "Delivered", 1), ("a", None, None), ("b", "Cancelled", 2), ("c", "Packed", 3)))
     archive.run(cutoff)
-    january = cases.contents(warehouse.path("archived_log_2024_01"))
+    january = cases.contents(warehouse.path("stored_log_2024_01"))
     for _ in range(2):
         archive.add("late", rows(("b", "Packed", 6), ("c", "Delivered", 4), (None, "Delivered", 1)))
     unsorted = places().collect()
@@ -196,7 +196,7 @@ def test_the_archive_moves_whole_orders_and_leaves_other_months_alone(spark, war
     settled = cases.contents(warehouse.root)
     archive.run(cutoff)
     assert cases.contents(warehouse.root) == settled
-    assert cases.contents(warehouse.path("archived_log_2024_01")) == january
+    assert january and cases.contents(warehouse.path("stored_log_2024_01")) == january
 
 
 def test_backfill_empties_a_month_and_leaves_the_others_untouched(spark, warehouse):
@@ -204,7 +204,7 @@ def test_backfill_empties_a_month_and_leaves_the_others_untouched(spark, warehou
     placed = [cases.order(1), cases.order(2, order_date=year_end), cases.order(3, order_date=None)]
     logged = [row for number in (1, 2, 3) for row in cases.log(number, "Received@0")]
     backfill.store_by_month(warehouse, order_fact(*cases.tables(spark, placed, logged)))
-    january = f"{warehouse.path(backfill.MONTHLY_FACT_TABLE)}/order_month=2024-01"
+    january = warehouse.path(f"{backfill.MONTHLY_FACT_TABLE}_2024_01")
     before = cases.contents(january)
 
     late = [*cases.log(1, "Cancelled@1"), *cases.log(2, "Cancelled@1"), *cases.log(3, "Backordered@1")]
