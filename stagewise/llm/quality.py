@@ -128,8 +128,13 @@ def _with_verdict(counts: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    """The text of every window. Its words are fetched singly, because ``slice`` copies the whole array each time."""
+
+    def joined(spaced: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(spaced) - REPEAT_WINDOW)
+        return F.transform(starts, lambda at: F.concat(*(F.get(spaced, at + step) for step in range(REPEAT_WINDOW))))
+
+    return _let(F.transform(words, lambda word: F.concat(word, F.lit(" "))), joined)
 
 
 def _repeated_words(windows: Column) -> Column:

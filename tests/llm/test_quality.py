@@ -37,6 +37,11 @@ def test_overlapping_repeats(spark):
     assert_same_rows(found, [(number, plain_counts(text)[4]) for number, text in enumerate(texts)])
 
 
+def test_a_text_of_half_a_million_words_is_measured_whole(spark):
+    text = " ".join(map(str, [*range(500_000), *range(10)]))
+    assert judge_quality(corpus(spark, [text])).select("n_words", "n_repeat_words").collect() == [(500_010, 20)]
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     clean = prose(1, 200)
     junk = {
