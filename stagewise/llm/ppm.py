@@ -61,7 +61,7 @@ def price_grams(counts: DataFrame, order: int = ORDER) -> DataFrame:
         return {"gram": grams, "log_probability": np.log10(_probabilities(grams, levels + top))}
 
     subtrees = counts.selectExpr("gram", "count", "shiftright(gram, 8) & 65535 AS subtree")
-    return map_groups(subtrees, "subtree", price, "gram long, log_probability double")
+    return map_groups(subtrees, ["subtree"], price, "gram long, log_probability double")
 
 
 class _Level:

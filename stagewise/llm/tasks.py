@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -21,6 +22,7 @@ Columns = Mapping[str, Any] | pa.RecordBatch
 
 MEGABYTE = 1 << 20
 
+_SHIPPING = threading.Lock()
 _applications_with_library: set[str] = set()
 
 
@@ -44,18 +46,22 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(work, slices(batches, column, size, row_size)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group, whose size the caller must have bounded."""
     to_batch = _prepare(rows, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.Table.from_batches([to_batch(work(group))]), schema)
+    return rows.groupBy(keys).applyInArrow(lambda group: pa.Table.from_batches([to_batch(work(group))]), schema)
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Iterable[Columns]], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``work`` to the two tables' groups with the same key. It must yield at least once."""
+    """Apply ``work`` to the two tables' groups with the same keys. It must yield at least once."""
     to_batch = _prepare(left, schema)
-    both = left.groupBy(key).cogroup(right.groupBy(key))
+    both = left.groupBy(keys).cogroup(right.groupBy(keys))
     return both.applyInArrow(lambda one, other: pa.Table.from_batches(map(to_batch, work(one, other))), schema)
 
 
@@ -67,16 +73,20 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in Python workers, unless it was already submitted as an archive."""
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if context.applicationId in _applications_with_library or not package.is_dir():
-        return
+    with _SHIPPING:
+        if context.applicationId not in _applications_with_library and package.is_dir():
+            path = f"{scratch_folder(spark, 'library')}/{package.name}-modules.zip"
+            files.create_file(spark, path, _zipped(package))
+            context.addPyFile(files.resolved_uri(spark, path))
+            _applications_with_library.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/{package.name}-modules.zip"
-    files.create_file(spark, path, content.getvalue())
-    context.addPyFile(files.resolved_uri(spark, path))
-    _applications_with_library.add(context.applicationId)
+    return content.getvalue()
 
 
 def _prepare(rows: DataFrame, schema: str) -> Callable[[Columns], pa.RecordBatch]:

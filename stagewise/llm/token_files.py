@@ -24,9 +24,8 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stagewise.llm.arrays import bounds_of, pack, run_starts, slices
+from stagewise.llm.arrays import pack, run_starts, slices
 from stagewise.llm.corpus import text_hash, texts_of
 from stagewise.llm.tasks import MEGABYTE, Columns, map_partitions, open_store
 from stagewise.llm.tokenizing import ID_TYPE, Encoder
