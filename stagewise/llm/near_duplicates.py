@@ -109,11 +109,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link(representatives: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The connected components of the similar bucket mates."""
     members, largest = stash_measured(_members(representatives), bytes=F.max(F.array_max("shared.bucket_bytes")))
-    candidates = stash(texts.select("doc_id", "text").join(members, "doc_id", "semi"))
+    candidates = stash(texts.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "semi"))
 
     def compare(seats: DataFrame) -> DataFrame:
         tiles = seats.join(candidates, "doc_id").distinct()
-        return map_groups(tiles, "tile", partial(_links_in_tile, similarity), "node long, component long")
+        return map_groups(tiles, ["tile"], partial(_links_in_tile, similarity), "node long, component long")
 
     known = members.selectExpr("doc_id AS node", "doc_id AS component").limit(0)
     if (largest["bytes"] or 0) > block_bytes:
