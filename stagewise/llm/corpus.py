@@ -49,7 +49,12 @@ def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``, one for each such pair."""
-    keyed = docs.select(F.struct(document_id(), text_hash()).alias("row_key"), F.struct("*").alias("row"))
-    matched = keyed.join(chosen.select(row_key()), "row_key", "semi")
+
+    def key(*parts: ColumnOrName) -> Column:
+        """One text that is never null, so that the join and the window share a shuffle and a missing id matches."""
+        return F.concat_ws("/", *parts).alias("row_key")
+
+    keyed = docs.select(key(document_id(), text_hash()), F.struct("*").alias("row"))
+    matched = keyed.join(chosen.select(key("doc_id", "text_hash")).distinct(), "row_key")
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     return matched.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -8,10 +8,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stagewise.llm import queries, queries_sql
+from stagewise.llm.corpus import keep_rows, text_hash
 from stagewise.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from stagewise.llm.patricia import PatriciaTrie, SpillingTrie, Tally
+from stagewise.sources.scratch import stash
 from tests.llm.samples import corpus, prose
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 
 def add_up(held, new):
@@ -48,6 +50,12 @@ def test_a_hot_text_with_tries_too_small_for_a_partition(spark):
     assert_same_rows(found, [(number, texts.index(text), texts.count(text)) for number, text in enumerate(texts)])
 
 
+def test_keeping_rows_shuffles_each_side_once(spark, sample_dir, no_broadcasts):
+    docs = queries.read_documents(spark, sample_dir)
+    kept = keep_rows(docs, stash(docs.select("doc_id", text_hash())))
+    assert physical_plan(kept).count("hashpartitioning") == 2
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = corpus(spark, ["a", "a", "a", "b", "b", "c", "c", "A"], [2, 2, 3, None, 7, None, None, 2])
     assert_same_rows(drop_exact_duplicates(docs).select("doc_id", "text"), [(2, "a"), (7, "b"), (None, "c"), (2, "A")])
