@@ -7,8 +7,6 @@ from stagewise.functions.columns import ColumnOrName
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
-_BYTES_PER_ROW = 64
-
 
 def clean_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
@@ -30,23 +28,11 @@ def text_hash() -> Column:
     return F.xxhash64(clean_text()).alias("text_hash")
 
 
-def row_key() -> Column:
-    """``doc_id`` and ``text_hash`` as one join key. Inside a struct, a null id equals itself."""
-    return F.struct("doc_id", "text_hash").alias("row_key")
-
-
 def texts_of(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
     """Only ``doc_id``, the cleaned ``text`` and the columns asked for."""
     return docs.select(document_id(), clean_text().alias("text"), *more)
 
 
-def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Deal the rows by hash into a ``block`` of about ``block_bytes`` each, at least one per core; and their number."""
-    size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    count = max(-(-size // block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), count
-
-
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``, one for each such pair."""
 

@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 
 from stagewise.llm import arrays
 from stagewise.llm.arrays import Words, bounds_of, fingerprints, owners, pack, ranges, run_starts, sums, unpack
-from stagewise.llm.corpus import in_blocks, texts_of
+from stagewise.llm.blocks import Blocks
+from stagewise.llm.corpus import texts_of
 from stagewise.llm.recompression import window_cores
-from stagewise.llm.tasks import MEGABYTE, Columns, map_cogroups, map_groups
+from stagewise.llm.tasks import MEGABYTE, Columns, map_groups
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 16 * MEGABYTE
@@ -58,11 +59,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, block_
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    blocks, shards = in_blocks(texts_of(docs), block_bytes)
-    stretches = map_groups(blocks, "block", partial(_probe_stretches, window, shards), _MESSAGE)
-    notes = _answered(stretches, _STRETCH, _judge_stretches)
-    windows = map_cogroups(blocks, notes, "block", partial(_probe_windows, window, shards), _MESSAGE)
-    return map_cogroups(blocks, _answered(windows, _WINDOW, _judge_windows), "block", partial(_cut, window), _RESULT)
+    blocks = Blocks.of(texts_of(docs), block_bytes)
+    stretches = blocks.map(partial(_probe_stretches, window, blocks.count), _MESSAGE)
+    notes = _answered(blocks.spread(stretches, "shard"), _STRETCH, _judge_stretches)
+    windows = blocks.map_with(notes, partial(_probe_windows, window, blocks.count), _MESSAGE)
+    repeats = _answered(blocks.spread(windows, "shard"), _WINDOW, _judge_windows)
+    return blocks.map_with(repeats, partial(_cut, window), _RESULT)
 
 
 def _probe_stretches(window: int, shards: int, block: pa.Table) -> Columns:
@@ -185,7 +187,7 @@ def _answered(messages: DataFrame, probe_type: np.dtype, judge: _Judge) -> DataF
         own = shard.filter(np.diff(bounds) == 0)
         return {"block": receivers + own["block"].to_pylist(), "notes": parcels + own["notes"].to_pylist()}
 
-    return map_groups(messages, "shard", answer, "block int, notes binary")
+    return map_groups(messages, ["task", "shard"], answer, "block int, notes binary")
 
 
 def _parcels(records: np.ndarray, receivers: np.ndarray) -> tuple[list[int], list[bytes]]:

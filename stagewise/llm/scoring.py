@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from stagewise.llm import ppm
 from stagewise.llm.arrays import run_starts, slices, sums, word_list
-from stagewise.llm.corpus import in_blocks, texts_of
-from stagewise.llm.tasks import MEGABYTE, Columns, map_cogroups, map_groups
+from stagewise.llm.blocks import Blocks
+from stagewise.llm.corpus import texts_of
+from stagewise.llm.tasks import MEGABYTE, Columns
 from stagewise.sources.scratch import stash, stash_measured
 
 BLOCK_BYTES = 24 * MEGABYTE
@@ -64,11 +65,11 @@ def score_documents(
     counts = ppm.count_grams(texts, order)
     prices = ppm.price_grams(stash(counts.unionByName(pretrained.counts) if pretrained else counts), order)
 
-    blocks, _ = in_blocks(texts, block_bytes)
-    grams = map_groups(blocks, "block", partial(_block_grams, order), "block int, gram long")
+    blocks = Blocks.of(texts, block_bytes)
+    grams = blocks.map(partial(_block_grams, order), "block int, gram long")
     entries = grams.join(prices, "gram").unionByName(_word_entries(blocks), allowMissingColumns=True)
     scored, corpus = stash_measured(
-        map_cogroups(blocks, entries, "block", partial(_score_block, order), _SUMS),
+        blocks.map_with(entries, partial(_score_block, order), _SUMS),
         ends=F.count_if("train"),
         words=F.zeroifnull(F.sum(F.when(F.col("train"), F.col("n_words")))),
         distinct=F.zeroifnull(F.sum("owned_words")),
@@ -76,9 +77,9 @@ def score_documents(
     return _with_baseline(scored, **corpus)
 
 
-def _word_entries(blocks: DataFrame) -> DataFrame:
+def _word_entries(blocks: Blocks) -> DataFrame:
     """The count of each training word for every block that has it. One of those blocks ``owns`` the word."""
-    words = map_groups(blocks, "block", _block_words, "block int, word string, count long")
+    words = blocks.map(_block_words, "block int, word string, count long")
     same_word = Window.partitionBy("word")
     totals = {"count": F.sum("count").over(same_word), "owns": F.col("block") == F.min("block").over(same_word)}
     return words.withColumns(totals).where("count > 0")

@@ -10,10 +10,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stagewise.llm import ppm, queries
+from stagewise.llm import ppm, queries, scoring
 from stagewise.llm.scoring import score_documents, train_ppm
 from tests.llm.samples import corpus, lowered, odd_texts, prose, texts_by_id, words
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 
 def steps(text, order):
@@ -86,3 +86,16 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
 def test_without_training_every_byte_is_equally_likely(spark):
     scored = score_documents(corpus(spark, ["some words", None], [None, None]), F.lit(None).cast("boolean"))
     assert_same_rows(scored.select("bits_per_byte", "base_score", "n_known"), [(8.0, 0.0, 0)] * 2)
+
+
+def test_the_three_visits_to_the_blocks_share_one_shuffle(spark, odd_corpus_dir, monkeypatch, no_broadcasts):
+    plans, store = [], scoring.stash_measured
+
+    def run_and_store(rows, **aggregates):
+        rows.collect()
+        plans.append(physical_plan(rows).partition("Initial Plan")[0])
+        return store(rows, **aggregates)
+
+    monkeypatch.setattr(scoring, "stash_measured", run_and_store)
+    queries.language_model_scores(spark, odd_corpus_dir)
+    assert [plan.count("ReusedExchange") for plan in plans] == [2]
