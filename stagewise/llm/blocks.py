@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagewise.functions.columns import ColumnOrName
 from stagewise.llm.tasks import Columns, map_cogroups, map_groups
+from stagewise.sources.scratch import stash
 
 _BYTES_PER_ROW = 64
 
@@ -28,12 +30,18 @@ class Blocks:
     def of(cls, texts: DataFrame, block_bytes: int) -> "Blocks":
         """Deal rows by a hash of id and text, so copies spread too, into blocks of about ``block_bytes``.
 
+        Rows that are equal in both would share a block. If the repeats of one row would fill a block, the rows are
+        dealt by position instead, and stored so that every visit and retry finds them in the same block.
         There is at least one block per core.
         """
-        size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+        size, repeats = _sizes(texts)
         cores = texts.sparkSession.sparkContext.defaultParallelism
         count = max(-(-size // block_bytes), cores)
-        rows = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+
+        def dealt_by(*keys: ColumnOrName) -> DataFrame:
+            return texts.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int"))
+
+        rows = stash(dealt_by(F.monotonically_increasing_id())) if repeats > block_bytes else dealt_by("doc_id", "text")
         return cls(rows, count, min(count, max(texts.sparkSession._jconf.numShufflePartitions(), cores)))
 
     def map(self, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -49,3 +57,10 @@ class Blocks:
     def spread(self, rows: DataFrame, number: str = "block") -> DataFrame:
         """Deal numbered groups in turn to each ``task``. Hashing so few, large groups would load tasks unevenly."""
         return rows.withColumn("task", F.col(number) % self.tasks).repartitionById(self.tasks, "task")
+
+
+def _sizes(texts: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repeats of any one row add."""
+    size = F.octet_length("text") + _BYTES_PER_ROW
+    equal_rows = texts.groupBy(F.xxhash64("doc_id", "text")).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    return tuple(equal_rows.selectExpr("zeroifnull(sum(total))", "zeroifnull(max(total - one))").first())
