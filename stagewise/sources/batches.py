@@ -1,8 +1,8 @@
 """Parquet tables that change batch by batch and can be resumed after a stop.
 
-Each batch is one folder, and counts only once Spark has marked it as finished. Writing a batch again
-replaces just that folder, so a replay changes nothing and a half-written batch is never seen. The
-cost of a write follows the size of the batch, not of the table.
+Each attempt at a batch has a folder of its own, and the last one that Spark has marked as finished counts. So a
+replay changes no row, a half-written batch is never seen, and no file is taken from under a reader. The cost of a
+write follows the size of the batch, not of the table.
 """
 
 import re
@@ -22,7 +22,8 @@ WRITTEN_IN = "written_in_batch"
 COMPACT_AT_BATCHES = 50
 COMPACT_AT_SHARE = 0.1
 
-_FINISHED_FOLDER = re.compile(rf"/(seed|batch|snapshot)_?(-?[0-9]+)?/{files.FINISHED_MARK}$")
+_FOLDER_NAME = re.compile(r"(seed|batch|snapshot)_?(-?[0-9]+)?")
+_FOLDED_LIST = "_batches.txt"
 
 
 class BatchTable:
@@ -40,18 +41,20 @@ class BatchTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from."""
-        files.write_marked(self._as_stored(rows, None), f"{self.path}/seed")
+        files.write_marked(self._as_stored(rows, None), self._new_folder("seed"))
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store one batch, replacing an earlier attempt at it, and return it as read back."""
-        files.write_marked(self._as_stored(rows, batch), f"{self.path}/batch_{batch}")
-        return self._load([f"batch_{batch}"])
+        """Store one batch and return it as read back. An earlier attempt at it counts until this one is finished."""
+        folder = self._new_folder(f"batch_{batch}")
+        files.write_marked(self._as_stored(rows, batch), folder)
+        return self._load([folder])
 
     def batches(self) -> list[int]:
         """The batches that the table holds, ascending, even if their own folders have expired since a compaction."""
         finished = self._finished()
-        lists = (files.read_text(self.spark, self._folded_list(last)) for last in finished["snapshot"])
-        return sorted({*finished["batch"], *(int(number) for text in lists for number in text.split())})
+        snapshots = finished["snapshot"]
+        folded = files.read_text(self.spark, f"{snapshots[max(snapshots)]}/{_FOLDED_LIST}") if snapshots else ""
+        return sorted({*finished["batch"], *map(int, folded.split())})
 
     def pending(self, batches: Sequence[int], ascending: bool = False) -> list[int]:
         """Those of ``batches`` that the table does not hold yet, ascending.
@@ -77,9 +80,10 @@ class BatchTable:
         """
         folders = self._folders(before)
         if len(folders) > 1:
-            numbers = [folder.removeprefix("batch_") for folder in folders if folder.startswith("batch_")]
-            files.create_text(self.spark, self._folded_list(numbers[-1]), " ".join(numbers), replace=True)
-            files.write_marked(self._merged(folders), f"{self.path}/snapshot_{numbers[-1]}")
+            numbers = [number for number in self.batches() if before is None or number < before]
+            snapshot = self._new_folder(f"snapshot_{numbers[-1]}")
+            files.create_text(self.spark, f"{snapshot}/{_FOLDED_LIST}", " ".join(map(str, numbers)))
+            files.write_marked(self._merged(folders), snapshot)
 
     def compact_if_due(self) -> None:
         """Compact once the batches are many, or large beside the rows under them, so that rewriting pays off."""
@@ -88,8 +92,8 @@ class BatchTable:
         if len(folders) > COMPACT_AT_BATCHES or changes > COMPACT_AT_SHARE * base:
             self.compact()
 
-    def _folded_list(self, snapshot: int | str) -> str:
-        return f"{self.path}/folded_into_{snapshot}.txt"
+    def _new_folder(self, name: str) -> str:
+        return files.new_attempt(self.spark, f"{self.path}/{name}")
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:
         return rows.select(*self._stored_schema.names)
@@ -97,11 +101,12 @@ class BatchTable:
     def _merged(self, folders: Sequence[str]) -> DataFrame:
         return self._load(folders)
 
-    def _finished(self) -> dict[str, list[int]]:
-        finished = {"seed": [], "batch": [], "snapshot": []}
-        for mark in files.matching(self.spark, f"{self.path}/*/{files.FINISHED_MARK}"):
-            if folder := _FINISHED_FOLDER.search(mark):
-                finished[folder[1]].append(int(folder[2] or 0))
+    def _finished(self) -> dict[str, dict[int, str]]:
+        """The folders that count, by kind and number."""
+        finished = {"seed": {}, "batch": {}, "snapshot": {}}
+        for name, folder in files.finished_attempts(self.spark, self.path).items():
+            if parsed := _FOLDER_NAME.fullmatch(name):
+                finished[parsed[1]][int(parsed[2] or 0)] = folder
         return finished
 
     def _folders(self, before: int | None) -> list[str]:
@@ -111,13 +116,13 @@ class BatchTable:
             for kind in ("batch", "snapshot")
         )
         if snapshots:
-            return [f"snapshot_{snapshots[-1]}", *(f"batch_{n}" for n in batches if n > snapshots[-1])]
-        return ["seed"] * len(finished["seed"]) + [f"batch_{n}" for n in batches]
+            return [finished["snapshot"][snapshots[-1]], *(finished["batch"][n] for n in batches if n > snapshots[-1])]
+        return [*finished["seed"].values(), *(finished["batch"][n] for n in batches)]
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
 
 class KeyedTable(BatchTable):
@@ -146,8 +151,15 @@ class KeyedTable(BatchTable):
         return self._merged(self._folders(before), only).where(f"NOT {DELETED}").select(*self._columns)
 
     def versions(self) -> DataFrame:
-        """The seed and every batch as they were written, with the columns ``DELETED`` and ``WRITTEN_IN``."""
-        return self._load(["seed", *(f"batch_{number}" for number in self.batches())])
+        """The seed and every batch as they were written, with the columns ``DELETED`` and ``WRITTEN_IN``.
+
+        Raises ``FileNotFoundError`` if one of them has expired.
+        """
+        names = ["seed", *(f"batch_{number}" for number in self.batches())]
+        folders = files.finished_attempts(self.spark, self.path)
+        if missing := [name for name in names if name not in folders]:
+            raise FileNotFoundError(f"Missing from {self.path}: {', '.join(missing)}")
+        return self._load([folders[name] for name in names])
 
     def _as_stored(self, rows: DataFrame, batch: int | None) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

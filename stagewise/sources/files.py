@@ -94,15 +94,15 @@ def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
-    """Create one small UTF-8 file, and its folders, without running a job. Without ``replace`` it must be new."""
-    create_file(spark, path, text.encode(), replace)
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small UTF-8 file, which must be new, and its folders, without running a job."""
+    create_file(spark, path, text.encode())
 
 
-def create_file(spark: SparkSession, path: str, content: bytes, replace: bool = False) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """:func:`create_text` for any content."""
     system, location = _locate(spark, path)
-    stream = system.create(location, replace)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
@@ -157,9 +157,36 @@ def resolved_uri(spark: SparkSession, path: str) -> str:
 
 
 def write_marked(rows: DataFrame, path: str, **options: str | int) -> None:
-    """Replace a Parquet folder and mark it as finished, even where the cluster turns marks off."""
+    """Fill a folder that has no rows yet and mark it as finished, even where the cluster turns marks off."""
     writer = rows.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, mode="overwrite")
+    writer.parquet(path, mode="append")
+
+
+def write_whole(rows: DataFrame, path: str, **options: str | int) -> None:
+    """:func:`write_marked` for a new folder that is being watched, and so may appear only once it is complete."""
+    staged = f"{temporary_folder(rows.sparkSession, path.rpartition('/')[0], '_staged')}/rows"
+    write_marked(rows, staged, **options)
+    move(rows.sparkSession, staged, path)
+
+
+def new_attempt(spark: SparkSession, path: str) -> str:
+    """Create the folder for the next attempt at writing ``path``: itself, then ``path.1``, ``path.2`` and so on."""
+    earlier = [found for suffix in ("", ".[0-9]*") for found in matching(spark, literal_pattern(path) + suffix)]
+    numbers = [_attempt(found.rpartition("/")[2])[1] for found in earlier]
+    folder = f"{path}.{max(numbers) + 1}" if numbers else path
+    create_folder(spark, folder)
+    return folder
+
+
+def finished_attempts(spark: SparkSession, parent: str) -> dict[str, str]:
+    """For each name in ``parent`` that has one, the folder of its last finished attempt."""
+    marked = [mark.split("/")[-2] for mark in matching(spark, f"{literal_pattern(parent)}/*/{FINISHED_MARK}")]
+    return {_attempt(folder)[0]: f"{parent}/{folder}" for folder in sorted(marked, key=_attempt)}
+
+
+def _attempt(folder: str) -> tuple[str, int]:
+    name, _, number = folder.rpartition(".")
+    return (name, int(number)) if name and number.isdecimal() else (folder, 0)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

@@ -30,8 +30,8 @@ def replay(rows: DataFrame, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataF
     new_rows = _not_yet_in(rows, [f"{inbox}/history_{number}" for number in range(copies)]) if copies else rows
     if new_rows is not None:
         file_rows = math.ceil(new_rows.count() / (_LEAST_BATCHES * _LEAST_FILES_PER_BATCH))
-        files.write_marked(new_rows, f"{inbox}/history_{copies}", maxRecordsPerFile=file_rows)
-    return _watch(rows, inbox, batch_bytes)
+        files.write_whole(new_rows, f"{inbox}/history_{copies}", maxRecordsPerFile=file_rows)
+    return _watch(rows, f"{inbox}/history_*", batch_bytes)
 
 
 def replay_deliveries(updates: DataFrame, inbox: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -48,9 +48,9 @@ def replay_deliveries(updates: DataFrame, inbox: str, batch_bytes: int = BATCH_B
     newest = 0
     for number, folder in folders.items():
         if number not in known:
-            files.write_marked(updates.where(f"batch_no = {number}"), folder)
+            files.write_whole(updates.where(f"batch_no = {number}"), folder)
         newest = files.date_after(spark, f"{folder}/*.parquet", newest)
-    return _watch(updates, inbox, batch_bytes)
+    return _watch(updates, f"{inbox}/delivery_*", batch_bytes)
 
 
 def _not_yet_in(rows: DataFrame, folders: list[str]) -> DataFrame | None:
@@ -68,8 +68,8 @@ def _checksum(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(hashes.cast("decimal(38, 0)"))).first()
 
 
-def _watch(rows: DataFrame, inbox: str, batch_bytes: int) -> DataFrame:
-    spark, pattern = rows.sparkSession, f"{inbox}/*"
+def _watch(rows: DataFrame, pattern: str, batch_bytes: int) -> DataFrame:
+    spark = rows.sparkSession
     size = estimated_bytes(spark.read.schema(rows.schema).parquet(*files.matching(spark, pattern)))
     # The slack keeps a batch from ending one file early, which would leave a last batch of scraps.
     per_trigger = min(batch_bytes, math.ceil(1.2 * size / _LEAST_BATCHES) or 1)

@@ -17,7 +17,7 @@ from stagewise.jobs.releases import FactReleases
 from stagewise.operators.fact import order_fact
 from stagewise.schemas import LONG, TEXT, record
 from stagewise.sources import files
-from stagewise.sources.batches import DELETED, KeyedTable
+from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
 from stagewise.sources.tables import literal_table
 from tests.support import cases
 from tests.support.compare import assert_same_rows
@@ -51,7 +51,7 @@ def run_with_stops(monkeypatch, job, stop_at):
 
     def unreliable(rows, path):
         if next(writes) in stop_at:
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="overwrite")
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="append")
             raise Stopped
         write_marked(rows, path)
 
@@ -85,7 +85,8 @@ def test_fact_upkeep_resumes_and_writes_only_touched_orders(spark, warehouse, up
 
     longer_log = logs.union(updates[1].select(*logs.columns))
     assert_same_rows(kept, order_fact(apply_changes(orders, updates[0]), longer_log))
-    second_batch = spark.read.parquet(f"{incremental.fact_table(warehouse).path}/batch_2").select("order_id", DELETED)
+    folders = files.finished_attempts(spark, incremental.fact_table(warehouse).path)
+    second_batch = spark.read.parquet(folders["batch_2"]).select("order_id", DELETED)
     assert_same_rows(second_batch, [("ORD-00001", True), ("ORD-00004", True), ("ORD-00099", False)])
 
 
@@ -95,6 +96,36 @@ def test_fact_upkeep_refuses_a_batch_that_comes_after_a_later_one(spark, warehou
         incremental.maintain_fact(warehouse, *cases.tables(spark), *updates)
 
 
+def test_writing_a_batch_again_removes_no_file_and_counts_only_when_finished(spark, warehouse):
+    table = BatchTable(spark, warehouse.path("numbers"), record(id=LONG))
+    first, stored = table.write(1, spark.range(2)), set(Path(table.path).rglob("*"))
+    with pytest.raises(Exception, match="cut short"):
+        table.write(1, spark.range(1).selectExpr("bigint(raise_error('cut short')) AS id"))
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+    table.write(1, spark.range(7, 8))
+    assert_same_rows(table.read(), [(7,)])
+    assert_same_rows(first, [(0,), (1,)])
+    assert table.batches() == [1] and stored < set(Path(table.path).rglob("*"))
+
+
+def test_a_compaction_that_was_cut_short_is_done_again(spark, warehouse, monkeypatch):
+    table = BatchTable(spark, warehouse.path("numbers"), record(id=LONG))
+    for batch in (1, 2):
+        table.write(batch, spark.range(batch, batch + 1))
+    run_with_stops(monkeypatch, table.compact, {1})
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot_2.1"}
+    assert_same_rows(table.read(), [(1,), (2,)])
+
+
+def test_attempts_are_ordered_by_number_even_when_earlier_ones_have_expired(spark, tmp_path):
+    for folder in ("batch_1.9", "batch_1.10", "batch_10"):
+        files.create_text(spark, f"{tmp_path}/{folder}/{files.FINISHED_MARK}", "")
+    assert files.new_attempt(spark, f"{tmp_path}/batch_1") == f"{tmp_path}/batch_1.11"
+    finished = files.finished_attempts(spark, str(tmp_path))
+    assert finished == {"batch_1": f"{tmp_path}/batch_1.10", "batch_10": f"{tmp_path}/batch_10"}
+
+
 def test_compaction_keeps_rows_deletions_and_history(spark, warehouse):
     schema = record(key=TEXT, version=LONG)
     table = KeyedTable(spark, warehouse.path("versions"), schema, ["key"], precedence=[F.desc("version")])

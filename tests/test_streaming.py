@@ -15,6 +15,7 @@ from stagewise.plans import live
 from stagewise.plans.common_sql import LONGER_LOG, logged
 from stagewise.plans.live_sql import DELIVERY_LATENESS
 from stagewise.plans.updates_sql import MERGED_ORDERS
+from stagewise.sources import files
 from stagewise.sources.tables import literal_table, read_table
 from stagewise.streaming.landing import LateRowRouter, LogLanding
 from stagewise.streaming.monitors import HourlyThroughput, SlaAlerts, SlidingBreachRate
@@ -193,6 +194,15 @@ def test_a_replay_takes_in_what_the_table_has_gained_and_refuses_losses(spark, w
         entries(log(1, "Packed@1 Shipped@2 Shipped@3"))
 
 
+def test_a_copy_that_was_cut_short_is_never_replayed(spark, warehouse, orders, monkeypatch):
+    rows, inbox = literal_table(spark, log(1, "Packed@1"), schemas.LOGS), warehouse.path("inbox")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "move", lambda *_: 1 / 0)
+        replay(rows, inbox)
+    counted = HourlyThroughput(warehouse, orders).catch_up(replay(rows, inbox))
+    assert counted.select("stage", "entries").collect() == [("Packed", 1)]
+
+
 def test_micro_batches_are_sized_by_bytes(spark, warehouse):
     rows, sizes = literal_table(spark, cases.LOGS, schemas.LOGS).coalesce(1), []
     writer = replay(rows, warehouse.path("inbox"), batch_bytes=1).writeStream.trigger(availableNow=True)
