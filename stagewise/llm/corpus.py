@@ -34,13 +34,17 @@ def texts_of(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``, one for each such pair."""
+    """The unchanged rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``chosen``, one for each such pair.
+
+    Of rows equal in both, the one whose other columns come first as text stays, so a retry makes the same choice.
+    Each task drops its own repeats before the shuffle, so a row that fills much of the corpus overloads no task.
+    """
 
     def key(*parts: ColumnOrName) -> Column:
         """One text that is never null, so that the join and the window share a shuffle and a missing id matches."""
         return F.concat_ws("/", *parts).alias("row_key")
 
     keyed = docs.select(key(document_id(), text_hash()), F.struct("*").alias("row"))
-    matched = keyed.join(chosen.select(key("doc_id", "text_hash")).distinct(), "row_key")
-    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return matched.withColumn("copy", copy).where("copy = 1").select("row.*")
+    repeats = Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string"))
+    single = keyed.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return single.join(chosen.select(key("doc_id", "text_hash")).distinct(), "row_key").select("row.*")

@@ -95,7 +95,7 @@ def find_near_duplicates(
     sketches = stash(map_slices(texts, partial(_sketch, similarity), _SKETCH, size=MEGABYTE // 2, row_size=4096))
     first_of = [F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"), F.first("buckets").alias("buckets")]
     representatives = stash(sketches.where("doc_id IS NOT NULL").groupBy("digest").agg(*first_of))
-    components = _link(representatives, texts, similarity, block_bytes)
+    components = _link(representatives, partial(_distinct_texts, texts, sketches), similarity, block_bytes)
     classes = _with_class(representatives, components).select("digest", "class_id")
     kept = F.equal_null("doc_id", "class_id").alias("kept")
     return lookup_join(sketches, classes, "digest", "left").select("doc_id", "class_id", kept, "text_hash")
@@ -106,10 +106,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keep_rows(docs, find_near_duplicates(docs, similarity).where("kept"))
 
 
-def _link(representatives: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+def _distinct_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the members, once each however often a row is repeated."""
+    wanted = sketches.select("doc_id", "text_hash").distinct().join(members, "doc_id", "semi")
+    return keep_rows(texts.select("doc_id", "text"), wanted)
+
+
+def _link(
+    representatives: DataFrame, texts_for: Callable[[DataFrame], DataFrame], similarity: Similarity, block_bytes: int
+) -> DataFrame:
     """The connected components of the similar bucket mates."""
     members, largest = stash_measured(_members(representatives), bytes=F.max(F.array_max("shared.bucket_bytes")))
-    candidates = stash(texts.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id", "semi"))
+    candidates = stash(texts_for(members))
 
     def compare(seats: DataFrame) -> DataFrame:
         tiles = seats.join(candidates, "doc_id").distinct()

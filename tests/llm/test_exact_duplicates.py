@@ -4,8 +4,10 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stagewise.llm import queries, queries_sql
 from stagewise.llm.corpus import keep_rows, text_hash
@@ -20,6 +22,14 @@ def add_up(held, new):
     return held._replace(copies=held.copies + new.copies)
 
 
+def shuffled_rows(plan):
+    """How many rows each shuffle of an executed plan wrote."""
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    for child in range(plan.children().size()):
+        yield from shuffled_rows(plan.children().apply(child))
+
+
 def test_query(spark, corpus_dir, corpus_sql):
     assert_same_rows(queries.exact_duplicate_groups(spark, corpus_dir), corpus_sql(queries_sql.EXACT_DUPLICATE_GROUPS))
 
@@ -56,6 +66,20 @@ def test_keeping_rows_shuffles_each_side_once(spark, sample_dir, no_broadcasts):
     assert physical_plan(kept).count("hashpartitioning") == 2
 
 
+def test_a_repeated_row_leaves_each_task_once(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
+    docs = spark.range(0, 3_000, 1, 3).selectExpr("bigint(NULL) AS doc_id", "'again' || (id div 3000) AS text")
+    kept = keep_rows(docs, stash(docs.select("doc_id", text_hash()).limit(1)))
+    assert len(kept.collect()) == 1
+    assert max(shuffled_rows(kept._jdf.queryExecution().executedPlan())) == 3
+
+
+@pytest.mark.parametrize("sources", [("web", "books", "code"), ("code", "web", "books")])
+def test_the_order_of_repeated_rows_does_not_decide_which_stays(spark, sources):
+    docs = corpus(spark, ["a"] * 3, [1] * 3, partitions=1, sources=sources).withColumn("tags", F.expr("map(1, 2)"))
+    assert_same_rows(drop_exact_duplicates(docs).select("source"), [("books",)])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = corpus(spark, ["a", "a", "a", "b", "b", "c", "c", "A"], [2, 2, 3, None, 7, None, None, 2])
     assert_same_rows(drop_exact_duplicates(docs).select("doc_id", "text"), [(2, "a"), (7, "b"), (None, "c"), (2, "A")])
