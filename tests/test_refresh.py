@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
@@ -76,6 +77,12 @@ def test_refresh_exports_and_a_failed_one_keeps_the_last_good_exports(warehouse,
     assert len(json_records(warehouse.location(REPORT_TABLE_JSON))) == 1
 
 
+def test_tables_are_stored_with_zstandard(spark, warehouse):
+    warehouse.replace("numbers", spark.range(100).coalesce(1))
+    (file,) = Path(warehouse.location("numbers")).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_missing_input_fails_before_any_write(warehouse, inputs, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         full_refresh(warehouse, inputs[0], str(tmp_path / "absent.csv"))
