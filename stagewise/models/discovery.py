@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.operators.lifecycle import entries, steps
-from stagewise.operators.ordering import LastBefore
-from stagewise.operators.skew import lookup_join
-from stagewise.schemas import ENTRIES
+from stagewise.operators.ordering import SLICE, LastBefore
+from stagewise.operators.skew import lookup_join, task_count
 from stagewise.sources.scratch import stash
 
 _MOVE = ["source", "stage"]
@@ -85,27 +84,48 @@ def replay(logs: DataFrame, model: ProcessModel) -> DataFrame:
 
 
 def _walk(logs: DataFrame) -> DataFrame:
-    """Each distinct entry with its ``source`` stage, and whether it is the order's last or has been made ``before``."""
-    log = stash(entries(logs).select(*ENTRIES.names).distinct())
-    firsts = log.groupBy("order_id", "stage").agg(F.min("timestamp").alias("timestamp"), F.lit(False).alias("before"))
-    walked = steps(log, source=LastBefore("from_stage")).selectExpr(
-        "order_id", "source", "from_stage AS stage", "entered_at AS timestamp", "to_stage IS NULL AS is_last"
+    """Each distinct entry with its ``source`` stage and whether it has been made ``before``, and each order's end.
+
+    An end is a row without a stage. The log is shuffled once: a slice of a hot order knows of its own repeats, so only
+    its first entry into each stage has to be compared with those of the other slices.
+    """
+    walked = steps(entries(logs), source=LastBefore("from_stage"), source_at=LastBefore("entered_at"))
+    is_new, is_last = "NOT (source <=> from_stage AND source_at <=> entered_at)", "to_stage IS NULL"
+    first_in_slice = F.min("entered_at").over(Window.partitionBy("order_id", SLICE, "from_stage"))
+    moves = stash(
+        walked.where(f"{is_new} OR {is_last}")
+        .withColumns({"is_new": F.expr(is_new), "is_last": F.expr(is_last)})
+        .withColumn("before", F.col("entered_at") > first_in_slice)
+        .selectExpr("*", "explode(array(false, true)) AS ends")
+        .where("if(ends, is_last, is_new)")
+        .selectExpr(
+            "order_id",
+            "if(ends, from_stage, source) AS source",
+            "if(ends, NULL, from_stage) AS stage",
+            "if(ends, NULL, entered_at) AS timestamp",
+            "before AND NOT ends AS before",
+            f"{SLICE} IS NOT NULL AS is_hot",
+        )
     )
-    return stash(walked.join(firsts, ENTRIES.names, "left").fillna(True, "before"))
+    unsure = F.expr("is_hot AND NOT before AND stage IS NOT NULL")
+    first = F.min("timestamp").over(Window.partitionBy("order_id", "stage"))
+    return moves.where(~unsure).union(stash(moves.where(unsure).withColumn("before", F.col("timestamp") > first)))
 
 
 def _count_moves(walked: DataFrame) -> DataFrame:
     """Per move: the ``orders`` that make it, those that ever or only repeat a stage by it, and make it both ways."""
-    ends = walked.where("is_last").selectExpr("order_id", "stage AS source", "NULL AS stage", "false AS before")
-    per_order = (
-        walked.select(*ends.columns)
-        .union(ends)
-        .groupBy("order_id", *_MOVE)
-        .agg(F.bool_or("before").alias("ever"), F.bool_and("before").alias("only"))
-    )
-    same_pair = Window.partitionBy("order_id", F.sort_array(F.array(*_MOVE)))
+
+    def per_order(moves: DataFrame) -> DataFrame:
+        same_pair = Window.partitionBy("order_id", F.sort_array(F.array(*_MOVE)))
+        repeats = F.bool_or("before").alias("ever"), F.bool_and("before").alias("only")
+        return moves.groupBy("order_id", *_MOVE).agg(*repeats).withColumn("ways", F.count("*").over(same_pair))
+
+    # A hot order's moves shrink to a few rows before they are shuffled. Those of other orders hardly would, and
+    # take far less room when they travel together.
+    tasks = max(task_count(walked.count()), walked.sparkSession.sparkContext.defaultParallelism)
     return stash(
-        per_order.withColumn("ways", F.count("*").over(same_pair))
+        per_order(walked.where("NOT is_hot").repartition(tasks, "order_id"))
+        .union(per_order(walked.where("is_hot")))
         .groupBy(*_MOVE)
         .agg(
             F.expr("count(*) AS orders"),
@@ -193,7 +213,8 @@ def _with_needs_met(walked: DataFrame, needs: DataFrame) -> DataFrame:
     lists = needs.groupBy(*_MOVE).agg(F.collect_list("needed").alias("needs"))
     asking = lookup_join(walked, lists, _MOVE).withColumn("needed", F.explode("needs"))
     firsts = walked.where("NOT before").selectExpr("order_id", "stage AS needed", "timestamp AS met_at")
-    answered = lookup_join(asking, firsts, ["order_id", "needed"], "left")
+    wanted = lookup_join(firsts, needs.select("needed").distinct(), "needed", "left_semi")
+    answered = lookup_join(asking, wanted, ["order_id", "needed"], "left")
     return answered.withColumn("met", F.expr("coalesce(met_at <= timestamp, false)"))
 
 
@@ -203,12 +224,14 @@ def _score(walked: DataFrame, model: ProcessModel) -> DataFrame:
     stages = process.groupBy(F.coalesce("stage", "source").alias("stage")).agg(
         F.expr("bool_or(relation = 'end') AS is_final")
     )
-    unmet = _with_needs_met(walked, model.prerequisites).where("NOT met").select(*ENTRIES.names, "met").distinct()
-    moved = lookup_join(walked.withColumn("move", F.struct(*_MOVE)), allowed, "move", "left")
+    entered = walked.where("stage IS NOT NULL").drop("is_hot")
+    free = lookup_join(entered, model.prerequisites.select(*_MOVE).distinct(), _MOVE, "left_anti")
+    bound = _with_needs_met(entered, model.prerequisites).groupBy(*entered.columns).agg(F.bool_and("met").alias("met"))
+    checked = free.withColumn("met", F.lit(True)).unionByName(bound)
+    moved = lookup_join(checked.withColumn("move", F.struct(*_MOVE)), allowed, "move", "left")
     return (
         lookup_join(moved, stages, "stage", "left")
-        .join(unmet, ENTRIES.names, "left")
-        .withColumn("fits", F.expr("again IS NOT NULL AND (again OR NOT before) AND met IS NULL"))
+        .withColumn("fits", F.expr("again IS NOT NULL AND (again OR NOT before) AND met"))
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS entries"),

@@ -1,8 +1,11 @@
 """The shared session and input folders."""
 
 import os
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stagewise.session import get_spark
 from stagewise.sources.warehouse import Warehouse
@@ -43,6 +46,30 @@ def no_broadcasts(setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """Tells how much the test has shuffled so far. Spark clears old shuffles away, so it looks after every write."""
+    folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes, write = shuffle_files(), {}, DataFrameWriter.parquet
+
+    def total():
+        for path in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.values())
+
+    def write_and_look(*arguments, **options):
+        write(*arguments, **options)
+        total()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_look)
+    return total
+
+
 @pytest.fixture(scope="session")
 def tables_dir():
     """The folder that holds the tables at each scale."""

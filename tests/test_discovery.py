@@ -9,6 +9,7 @@ from stagewise.models import discovery
 from stagewise.models.anomalies import anomaly_scores
 from stagewise.plans import predictions
 from stagewise.plans.routes_sql import ROUTE_CONFORMANCE
+from stagewise.sources.tables import read_table
 from tests.support import cases
 from tests.support.compare import assert_same_rows, sql_rows
 
@@ -71,6 +72,23 @@ def test_orders_on_the_standard_route_fit_the_discovered_model(spark, sample_dir
     assert {row.relation for row in warehouse.read("process_model").collect()} >= {"choice", "loop", "concurrent"}
 
 
+@pytest.fixture
+def large_log(setting):
+    """As with a large log, the model's tables fit a broadcast and those with a row per entry do not."""
+    setting("spark.sql.autoBroadcastJoinThreshold", "32k")
+
+
+def test_discovery_and_replay_shuffle_little(spark, sample_dir, large_log, shuffled_bytes):
+    predictions.process_model_discovery(spark, sample_dir).collect()
+    assert shuffled_bytes() < 80 * read_table(spark, sample_dir, "raw_logs").count()
+
+
+def test_a_standing_order_enters_a_stage_for_the_first_time_only_once(spark, model):
+    rows = trace(1, ["Open", *["Bill", "Pick"] * 3_000])
+    replayed = discovery.replay(cases.tables(spark, logs=rows * 2)[1], model)
+    assert replayed.select("entries", "forbidden_moves").collect() == [(6_001, 2_999)]
+
+
 def test_rare_branches_are_part_of_the_model(spark, sample_dir):
     moves = predictions.process_model_relations(spark, sample_dir).where("relation <> 'noise'").collect()
     assert {move.to_stage for move in moves} >= {"Quality Check", "Returned"}
