@@ -6,7 +6,7 @@ changed, so at no moment is a row in both stores or in neither, and other months
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise import schemas
@@ -42,7 +42,7 @@ class LogArchive:
             names = known.union(names)
         arrived = rows.select(*schemas.LOGS.names, F.lit(_LIVE))
         with self.warehouse.publishing() as draft:
-            _places(draft).replace(_places(draft).read().union(arrived), [_LIVE])
+            _places(draft).compact({_LIVE: _places(draft).read().where(_is_in(_LIVE)).union(arrived)})
             draft.replace(_DELIVERIES_TABLE, names.coalesce(1))
 
     def run(self, cutoff: datetime) -> None:
@@ -53,10 +53,25 @@ class LogArchive:
         """
         rows = _places(self.warehouse).read()
         moves = stash(_moves(rows, cutoff))
-        changed = [place for (place,) in moves.selectExpr("explode(array_append(places, home))").distinct().collect()]
-        if changed:
-            affected = lookup_join(rows.where(F.col("place").isin(changed)), moves, "order_id", "left")
-            _places(self.warehouse).replace(affected.withColumn("place", F.coalesce("home", "place")), changed)
+        changed = [place for (place,) in moves.selectExpr("explode(array(place, home))").distinct().collect()]
+        if not changed:
+            return
+        # Few orders ever leave a month, so they are looked up apart from the many that leave the live log.
+        settling, reopened = stash(moves.where(_is_in(_LIVE))), stash(moves.where(~_is_in(_LIVE)))
+        months = [place for place in changed if place != _LIVE]
+        moving = lookup_join(rows.where(_is_in(_LIVE)), settling.drop("place"), "order_id", "left").unionByName(
+            lookup_join(rows.where(_is_in(*months)), reopened, ["order_id", "place"])
+        )
+
+        def staying(place: str) -> DataFrame:
+            """The rows that a month keeps. Those that the live log keeps are among the ``moving`` ones."""
+            if place == _LIVE:
+                return rows.limit(0)
+            leaving = reopened.where(_is_in(place)).select("order_id")
+            return lookup_join(rows.where(_is_in(place)), leaving, "order_id", "left_anti")
+
+        arriving = moving.where(_is_in(*changed)).withColumn("place", F.coalesce("home", "place"))
+        _places(self.warehouse).compact({place: staying(place) for place in changed}, arriving)
 
     def read(self) -> DataFrame:
         """All rows with their ``store`` and ``archive_month``. A filter on either opens only the tables it needs."""
@@ -72,12 +87,20 @@ def _places(warehouse: Warehouse) -> PartedTable:
     return PartedTable(warehouse, STORED_LOG_TABLE, schemas.LOGS, "place")
 
 
+def _is_in(*places: str) -> Column:
+    return F.col("place").isin(list(places))
+
+
 def _moves(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    """The orders with rows in ``places`` other than their ``home``. Those wholly in earlier months cannot be."""
-    known = rows.where("order_id IS NOT NULL")
-    unsettled = known.where(f"place = '{_LIVE}' OR place >= '{cutoff:%Y-%m}'").select("order_id").distinct()
-    is_settled = (ever_entered(*FINAL_STAGES) == 1) & (F.max("timestamp") < moment(cutoff))
-    home = F.when(is_settled, month_of(F.max("timestamp"))).otherwise(_LIVE)
-    examined = lookup_join(known, stash(unsettled), "order_id", "left_semi")
-    orders = examined.groupBy("order_id").agg(home.alias("home"), F.collect_set("place").alias("places"))
-    return orders.where("places <> array(home)")
+    """Each ``place`` other than its ``home`` in which an order has rows. Orders wholly in earlier months have none.
+
+    The log shrinks to a row per order and place before it is shuffled.
+    """
+    stays = rows.where("order_id IS NOT NULL").groupBy("order_id", "place")
+    summed = stays.agg(ever_entered(*FINAL_STAGES).alias("ended"), F.max("timestamp").alias("latest"))
+    order = Window.partitionBy("order_id")
+    ended, latest = F.max("ended").over(order), F.max("latest").over(order)
+    home = F.when((ended == 1) & (latest < moment(cutoff)), month_of(latest)).otherwise(_LIVE)
+    is_unsettled = F.bool_or(_is_in(_LIVE) | (F.col("place") >= f"{cutoff:%Y-%m}")).over(order)
+    judged = summed.select("order_id", "place", home.alias("home"), is_unsettled.alias("is_unsettled"))
+    return judged.where("is_unsettled AND place <> home").drop("is_unsettled")

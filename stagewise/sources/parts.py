@@ -1,17 +1,24 @@
 """A table kept in parts, such as months, any of which can be replaced together without touching the others."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stagewise.operators.skew import estimated_bytes
 from stagewise.schemas import TEXT, record
 from stagewise.sources import files
+from stagewise.sources.parallel import side_by_side
 from stagewise.sources.tables import literal_table
-from stagewise.sources.warehouse import Warehouse
+from stagewise.sources.warehouse import TABLE_CODEC, Warehouse
+
+_FILE_BYTES = 32 << 20
+_MAX_FILES = 1 << 20
+_PARTS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -50,14 +57,37 @@ class PartedTable:
         if parts is not None:
             rows = rows.where(F.col(self.column).isin(*parts))
         with self.warehouse.publishing() as draft:
-            staged = f"{files.temporary_folder(spark, self.warehouse.root, '_staged')}/rows"
-            rows.hint("rebalance", self.column).write.parquet(staged, partitionBy=self.column)
-            written = {folder.rpartition("=")[2]: folder for folder in files.matching(spark, f"{staged}/*=*")}
+            written = self._staged(rows.hint("rebalance", self.column))
             for part in {*written, *(self.parts() if parts is None else parts)}:
                 if part in written:
                     files.move(spark, written[part], draft.folder(self._output(part)))
                 else:
                     draft.replace(self._output(part), literal_table(spark, [], self.schema))
 
+    def compact(self, kept: Mapping[str, DataFrame], arriving: DataFrame | None = None) -> None:
+        """Replace each part in ``kept`` by its rows there and those ``arriving`` in it, in well-sized files.
+
+        Nothing is shuffled: the arriving rows are laid out by part, and each part's files are then merged.
+        """
+        spark = self.warehouse.spark
+        arrived = {} if arriving is None else self._staged(arriving.select(*self.schema.names, self.column))
+
+        def merge(draft: Warehouse, part: str) -> None:
+            rows = kept[part].select(*self.schema.names)
+            if part in arrived:
+                rows = rows.union(spark.read.schema(self.schema).parquet(arrived[part]))
+            draft.replace(self._output(part), rows.coalesce(min(estimated_bytes(rows) // _FILE_BYTES + 1, _MAX_FILES)))
+
+        with self.warehouse.publishing() as draft:
+            for parts in batched(kept, _PARTS_AT_ONCE):
+                side_by_side(spark, *(partial(merge, draft, part) for part in parts))
+
+    def _staged(self, rows: DataFrame) -> dict[str, str]:
+        """Write ``rows`` to a temporary folder for each of their parts, and return those by part."""
+        spark = self.warehouse.spark
+        staged = f"{files.temporary_folder(spark, self.warehouse.root, '_staged')}/rows"
+        rows.write.parquet(staged, partitionBy=self.column, compression=TABLE_CODEC)
+        return {folder.rpartition("=")[2]: folder for folder in files.matching(spark, f"{staged}/*=*")}
+
     def _output(self, part: str) -> str:
         return f"{self.name}_{part.replace('-', '_')}"

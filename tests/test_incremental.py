@@ -18,7 +18,7 @@ from stagewise.operators.fact import order_fact
 from stagewise.schemas import LONG, TEXT, record
 from stagewise.sources import files
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
-from stagewise.sources.tables import literal_table
+from stagewise.sources.tables import literal_table, read_table
 from tests.support import cases
 from tests.support.compare import assert_same_rows
 
@@ -230,6 +230,20 @@ def test_the_archive_moves_whole_orders_and_leaves_other_months_alone(spark, war
     assert january and cases.contents(warehouse.path("stored_log_2024_01")) == january
 
 
+def test_a_late_row_does_not_shuffle_the_months_that_it_changes(spark, sample_dir, warehouse, shuffled_bytes):
+    archive, cutoff = LogArchive(warehouse), datetime(2024, 6, 1)
+    logs = read_table(spark, sample_dir, "raw_logs").withColumn("notes", F.expr("sha2(order_id || timestamp, 512)"))
+    archive.add("first", logs.union(cases.tables(spark, logs=cases.log(10**8, "Delivered@1"))[1]))
+    archive.run(cutoff)
+    archive.add("late", cases.tables(spark, logs=cases.log(10**8, "Packed@1000"))[1])
+    archive.run(cutoff)
+
+    assert shuffled_bytes() < 20 * logs.count()
+    moved = archive.read().where(F.col("order_id") == cases.order_id(10**8))
+    assert moved.select("archive_month").collect() == [("2024-02",)] * 2
+    assert archive.read().count() == logs.count() + 2
+
+
 def test_backfill_empties_a_month_and_leaves_the_others_untouched(spark, warehouse):
     year_end = datetime(2024, 12, 31, 23, 59)
     placed = [cases.order(1), cases.order(2, order_date=year_end), cases.order(3, order_date=None)]
