@@ -25,9 +25,12 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     Otherwise it is ``ok``.
     """
     fields = F.col("fields")
+    # Spark would copy a plain column's expression into a later filter once for every use of a field, and split each
+    # record dozens of times. Filters stay behind a generator.
+    split_once = F.explode(F.array(split_record("record_text", len(schema))))
     texts = (
         records.where(~F.col("record_text").isin("", ",".join(schema.names)))
-        .withColumn("fields", split_record("record_text", len(schema)))
+        .withColumn("fields", split_once)
         .withColumns({f"{name}_text": unquote(fields[index]) for index, name in enumerate(schema.names)})
     )
     typed = texts.withColumns({field.name: parse_value(f"{field.name}_text", field.dataType) for field in schema})

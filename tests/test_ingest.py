@@ -4,8 +4,9 @@ from datetime import datetime
 
 from stagewise import schemas
 from stagewise.jobs import ingest
+from stagewise.sources.scratch import stash
 from stagewise.sources.tables import literal_table
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 NOON = datetime(2024, 2, 29, 12)
 UNREAD = ("malformed", None, None, None, None, None)
@@ -56,3 +57,10 @@ def test_everything_left_out_is_quarantined_with_its_reason(spark, warehouse):
     assert_same_rows(warehouse.read(ingest.QUARANTINED_RECORDS_TABLE).drop("file_name"), expected)
     set_aside = warehouse.read(ingest.QUARANTINED_FACT_TABLE).select("order_id", "reason")
     assert set_aside.collect() == [("B", "negative_ship_time")]
+
+
+def test_a_filter_on_the_status_does_not_split_the_records_again(spark):
+    records = stash(literal_table(spark, [(1, "a.csv", "A,B,,,"), (2, "a.csv", "A,B")], schemas.CSV_RECORDS))
+    readable = ingest.parse_records(records, schemas.LOGS).where("status <> 'malformed'")
+    assert physical_plan(readable).count("regexp_extract_all") == 1
+    assert readable.select("record_id", "stage").collect() == [(1, "B")]
