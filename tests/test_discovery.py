@@ -94,6 +94,11 @@ def test_rare_branches_are_part_of_the_model(spark, sample_dir):
     assert {move.to_stage for move in moves} >= {"Quality Check", "Returned"}
 
 
+def test_learning_the_relations_shuffles_little(spark, sample_dir, large_log, shuffled_bytes):
+    predictions.process_model_relations(spark, sample_dir).collect()
+    assert shuffled_bytes() < 65 * read_table(spark, sample_dir, "raw_logs").count()
+
+
 def test_a_process_with_six_hundred_equally_common_stages(spark):
     routes = [[f"Line{line}Step{step}" for step in range(3)] for line in range(200)]
     rows = [row for number in range(600) for row in trace(number, routes[number % 200])]
