@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task. :func:`in_order` gives the same
 results with the window partitioned by key and *slice*: ordinary groups are one slice, and hot groups
 are cut along the sort order at sampled rows. What a slice must know about the others, such as the
-sum so far, comes from a summary with one row per slice. The table itself is shuffled once.
+sum so far, comes from a summary with one row per slice. The table itself is shuffled once,
+to more tasks the more rows it has.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stagewise.functions.columns import ColumnOrName, named
-from stagewise.operators.skew import SLICES_PER_PARTITION, Cuts, find_cuts
+from stagewise.operators.skew import SLICES_PER_PARTITION, Cuts, find_cuts, task_count
 from stagewise.sources.scratch import stash
 
 SLICE = "_slice"
@@ -163,6 +164,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measu
         cuts = find_cuts(rows, keys, order)
 
     sliced = _with_slice(rows, cuts)
+    if (tasks := task_count(cuts.row_count)) > rows.sparkSession.sparkContext.defaultParallelism:
+        # Without cuts the slice is a constant. Spark drops it from the window, which would then shuffle again.
+        sliced = sliced.repartition(tasks, *keys, *([SLICE] if cuts.points else []))
     frames = Frames([*keys, SLICE], order)
     following = {name: measure for name, measure in measures.items() if isinstance(measure, Next)}
     carried = {name: measure for name, measure in measures.items() if isinstance(measure, Carried)}

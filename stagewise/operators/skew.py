@@ -8,6 +8,7 @@ sample only decides how work is spread; no result depends on it.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from stagewise.functions.columns import sql_text
 
+ROWS_PER_TASK = 1_000_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 32_768
@@ -39,12 +41,14 @@ class Cuts:
     """The hot groups of a table and the rows at which their slices begin.
 
     ``points`` holds real rows of the table, as JSON objects of their key and sort columns, ascending.
+    ``row_count`` is the size of the table as the sample suggests it.
     """
 
     keys: Sequence[str]
     hot_hashes: Sequence[int]
     points: Sequence[str]
     point_type: StructType
+    row_count: int
 
     @property
     def repeats(self) -> int:
@@ -67,7 +71,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     """Cut every group that is larger than two slices into slices along ``order``."""
     points = rows.select(*keys, *order)
     slices = _slice_count(rows)
-    sample = _sorted_sample(points, keys, slices * SAMPLES_PER_SLICE)
+    sample, row_count = _sorted_sample(points, keys, slices * SAMPLES_PER_SLICE)
+    if order and (needed := min(2 * task_count(row_count), MAX_SLICES)) > slices:
+        # The session has too few partitions for this table: two of its slices would be more than a task should sort.
+        slices = needed
+        sample, row_count = _sorted_sample(points, keys, slices * SAMPLES_PER_SLICE)
     step = max(SAMPLES_PER_SLICE, len(sample) // slices)
     hot_hashes, cuts = [], []
     for group_hash, members in groupby(sample, key=lambda row: row.group_hash):
@@ -75,7 +83,15 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
         if len(sampled) > 2 * step:
             hot_hashes.append(group_hash)
             cuts += sampled[step::step]
-    return Cuts(keys, hot_hashes, cuts, points.schema)
+    return Cuts(keys, hot_hashes, cuts, points.schema, row_count)
+
+
+def task_count(row_count: int) -> int:
+    """How many tasks it takes to sort or group so many rows in bounded memory.
+
+    Spark sizes tasks by compressed bytes, which lets millions of narrow, repetitive rows into each.
+    """
+    return min(ceil(row_count / ROWS_PER_TASK), MAX_SLICES)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,20 +120,25 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
-def _sorted_sample(points: DataFrame, keys: Sequence[str], wanted: int) -> list[Row]:
-    """One pass, at a rate guessed from the size. Only a large table whose sample comes out too thin is counted."""
+def _sorted_sample(points: DataFrame, keys: Sequence[str], wanted: int) -> tuple[list[Row], int]:
+    """A sample and the number of rows that it stands for.
+
+    One pass, at a rate guessed from the size. Only a large table whose sample comes out too thin is counted.
+    """
     size = estimated_bytes(points)
     is_large = size > _SMALL_INPUT_BYTES
 
-    def sample_of(row_count: int) -> list[Row]:
-        sample = points.sample(fraction=min(MAX_SAMPLE_RATE, wanted / max(row_count, 1)), seed=1)
+    def sample_of(row_count: int) -> tuple[list[Row], int]:
+        rate = min(MAX_SAMPLE_RATE, wanted / max(row_count, 1))
+        sample = points.sample(fraction=rate, seed=1)
         # Gathering the sample first is far cheaper than merging a sorted scrap of it from every input task.
         thinned = (sample.repartition(1) if is_large else sample).orderBy(F.rand(2)).limit(MAX_SAMPLE_ROWS)
-        return (
+        sampled = (
             thinned.sortWithinPartitions(*points.columns)
             .selectExpr(f"{_group_hash(keys)} AS group_hash", f"to_json(struct(*), {_EXACT_JSON}) AS point")
             .collect()
         )
+        return sampled, round(len(sampled) / rate) if sampled else 0
 
-    guessed = sample_of(size // _GUESSED_ROW_BYTES)
-    return sample_of(points.count()) if is_large and 2 * len(guessed) < wanted else guessed
+    guessed, row_count = sample_of(size // _GUESSED_ROW_BYTES)
+    return sample_of(points.count()) if is_large and 2 * len(guessed) < wanted else (guessed, row_count)

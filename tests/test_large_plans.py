@@ -3,10 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stagewise.analytics.routes import transitions
 from stagewise.operators import skew
 from stagewise.operators.fact import order_fact
+from stagewise.operators.lifecycle import steps
 from stagewise.operators.ordering import sorted_with_position
 from stagewise.plans import facts, facts_sql, reports, reports_sql, stages, stages_sql, updates, updates_sql
+from stagewise.plans.routes_sql import STAGE_TRANSITIONS
 from stagewise.sources.scratch import stash
 from stagewise.sources.tables import orders_and_logs
 from tests.support import cases
@@ -40,6 +43,23 @@ def test_finding_the_cuts_does_not_count_the_log(spark, sample_dir, monkeypatch)
     assert skew.find_cuts(logs, ["order_id"], ["timestamp"]).points
 
 
+@pytest.mark.parametrize("orders", ["true", "order_id <> 'ORD-00001'"], ids=["standing_order", "no_hot_order"])
+def test_a_task_sorts_a_bounded_number_of_rows(spark, sample_dir, monkeypatch, orders):
+    logs = orders_and_logs(spark, sample_dir)[1].where(orders)
+    share = logs.count() // (4 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", share, raising=False)
+    walked = steps(logs).select("to_stage", F.spark_partition_id().alias("task"))
+
+    assert max(rows for _, rows in walked.groupBy("task").agg(F.count("to_stage")).collect()) < 4 * share
+    assert physical_plan(walked).count("hashpartitioning") == 1
+
+
+def test_transitions_are_the_same_from_many_small_tasks(spark, awkward_dir, monkeypatch):
+    _, logs = orders_and_logs(spark, awkward_dir)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", logs.count() // (4 * spark.sparkContext.defaultParallelism) + 1)
+    assert_matches_sql(transitions(logs), awkward_dir, STAGE_TRANSITIONS)
+
+
 def test_a_sample_that_is_too_large_is_thinned_evenly(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SAMPLE_ROWS", 200)
     rows = stash(spark.range(90_000).selectExpr("if(id % 3 = 0, 'zz', string(id % 5000)) AS key"))
