@@ -14,7 +14,7 @@ from stagewise.domain import DELIVERED, FINAL_STAGES
 from stagewise.functions.times import add_hours, exact_hours, moment
 from stagewise.models.risk import with_order_traits
 from stagewise.models.traits import TraitModel, traits
-from stagewise.operators.lifecycle import entries, first_entry, log_position, steps
+from stagewise.operators.lifecycle import entries, first_entry, steps
 from stagewise.operators.skew import lookup_join
 from stagewise.schemas import DOUBLE, record
 from stagewise.sources.scratch import stash
@@ -22,6 +22,8 @@ from stagewise.sources.scratch import stash
 _MARGINS = record(typical=DOUBLE, safe=DOUBLE)
 _IDLE_CLASS = "floor(2 * log2(1 + idle_hours / 12))"
 _HOURS_BETWEEN_STATES = 12
+_ORDER_TRAITS = ("fulfillment_team", "region", "priority")
+_STATES = "explode(sequence(nearest, beyond - 1)) AS steps_back"
 
 
 @dataclass(frozen=True)
@@ -71,23 +73,32 @@ def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime) -> DataF
     ``actual_hours`` is filled in where the log goes on to show the delivery.
     """
     now = moment(as_of)
-    is_known = F.col("timestamp") < now
-    placed = orders.where(F.col("order_date") < now).select("order_id", "fulfillment_team", "region", "priority")
-    known = stash(placed.join(_progress(logs, is_known), "order_id"))
-
-    past = lookup_join(_past_states(entries(logs).where(is_known), now), known, "order_id")
-    states = stash(past.where("ended_at IS NULL OR asked_at <= ended_at").drop("order_id", "last", "ended_at"))
-    arrived = states.where(F.col("delivered_at") < now).withColumn("hours", exact_hours("asked_at", "delivered_at"))
-    waited = arrived.withColumn("steps_back", F.floor(F.col("hours") / _HOURS_BETWEEN_STATES) + 1)
-    weighted = lookup_join(waited, stash(_censoring_weights(states)), "steps_back")
-    examples = weighted.select(_progress_traits(), F.sqrt("hours").alias("label"), "weight")
-
-    in_progress = known.where(F.isnull("ended_at") | (F.col("ended_at") >= now)).withColumns(
-        {"current_stage": F.col("last.stage"), "idle_hours": exact_hours("last.timestamp", now)}
+    placed = orders.where(F.col("order_date") < now).select("order_id", *_ORDER_TRAITS)
+    known = stash(placed.join(_endings(logs), "order_id", "left"))
+    stays = stash(
+        lookup_join(_stays(entries(logs).where(F.col("timestamp") < now), now), known, "order_id")
+        .withColumn("nearest", F.greatest("nearest", _steps_back("ended_at", now)))
+        .withColumn("is_current", F.col("is_last") & (F.isnull("ended_at") | (F.col("ended_at") >= now)))
+        .where("nearest < beyond OR is_current")
+        .drop("is_last", "ended_at")
     )
+
+    past = stays.where("nearest < beyond")
+    waited = (
+        past.where(F.col("delivered_at") < now)
+        .selectExpr("*", _STATES)
+        .withColumn("asked_at", add_hours(now, -_HOURS_BETWEEN_STATES * F.col("steps_back")))
+        .withColumn("idle_hours", exact_hours("entered_at", "asked_at"))
+        .withColumns({"idle": F.expr(_IDLE_CLASS), "hours": exact_hours("asked_at", "delivered_at")})
+        .withColumn("steps_back", F.floor(F.col("hours") / _HOURS_BETWEEN_STATES) + 1)
+    )
+    weighted = lookup_join(waited, stash(_censoring_weights(past)), "steps_back")
+    examples = weighted.select("current_stage", "idle", *_ORDER_TRAITS, F.sqrt("hours").alias("label"), "weight")
+
+    in_progress = stays.where("is_current").withColumn("idle_hours", exact_hours("entered_at", now))
     described = in_progress.withColumn("idle", F.expr(_IDLE_CLASS)).select("*", _progress_traits())
     return (
-        TraitModel.fit_amount(examples)
+        TraitModel.fit_amount(examples, _progress_traits())
         .predict(described)
         .select(
             "order_id",
@@ -99,39 +110,38 @@ def open_order_eta(orders: DataFrame, logs: DataFrame, as_of: datetime) -> DataF
     )
 
 
-def _progress(logs: DataFrame, is_known: Column) -> DataFrame:
-    """The ``last`` known row of each order that has one, and when the whole log shows it ending and arriving."""
-    return (
-        entries(logs)
-        .groupBy("order_id")
-        .agg(
-            F.max(F.when(is_known, log_position())).alias("last"),
-            first_entry(*FINAL_STAGES).alias("ended_at"),
-            first_entry(DELIVERED).alias("delivered_at"),
-        )
-        .where("last IS NOT NULL")
-    )
+def _endings(logs: DataFrame) -> DataFrame:
+    """When the whole log shows each order ending and arriving, for those that end."""
+    final = entries(logs).where(F.col("stage").isin(*FINAL_STAGES)).groupBy("order_id")
+    return final.agg(F.min("timestamp").alias("ended_at"), first_entry(DELIVERED).alias("delivered_at"))
 
 
-def _past_states(logs: DataFrame, now: Column) -> DataFrame:
-    """Each order's stage and idle time at regular moments, ``steps_back`` from ``now``, while not in a final stage."""
+def _steps_back(time: str, now: Column) -> Column:
+    """The first of the regular moments, counted back from ``now``, that is not after ``time``."""
+    return F.ceil(exact_hours(time, now) / _HOURS_BETWEEN_STATES)
 
-    def steps_back(time: str) -> Column:
-        return F.ceil(exact_hours(time, now) / _HOURS_BETWEEN_STATES)
 
+def _stays(logs: DataFrame, now: Column) -> DataFrame:
+    """The stays in stages that are not final, if they are their order's last or span one of the regular moments.
+
+    One row stands for the order's states at all moments from ``nearest`` steps back to just short of ``beyond``.
+    """
     return stash(
         steps(logs)
         .where(~F.col("from_stage").isin(*FINAL_STAGES))
-        .withColumns({"nearest": F.greatest(steps_back("exited_at"), F.lit(1)), "beyond": steps_back("entered_at")})
-        .where("nearest < beyond")
-        .selectExpr("*", "explode(sequence(nearest, beyond - 1)) AS steps_back")
-        .withColumn("asked_at", add_hours(now, -_HOURS_BETWEEN_STATES * F.col("steps_back")))
-        .withColumn("idle_hours", exact_hours("entered_at", "asked_at"))
-        .selectExpr("order_id", "steps_back", "asked_at", "from_stage AS current_stage", f"{_IDLE_CLASS} AS idle")
+        .select(
+            "order_id",
+            F.col("from_stage").alias("current_stage"),
+            "entered_at",
+            F.isnull("exited_at").alias("is_last"),
+            F.greatest(_steps_back("exited_at", now), F.lit(1)).alias("nearest"),
+            _steps_back("entered_at", now).alias("beyond"),
+        )
+        .where("is_last OR nearest < beyond")
     )
 
 
-def _censoring_weights(states: DataFrame) -> DataFrame:
+def _censoring_weights(stays: DataFrame) -> DataFrame:
     """A wait shows only from a state at least that many ``steps_back``. Its weight is all states over those.
 
     There is a row for each moment of the history, so a single task adds them up.
@@ -139,12 +149,14 @@ def _censoring_weights(states: DataFrame) -> DataFrame:
     as_far_back = Window.orderBy(F.desc("steps_back")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearer = F.lead("steps_back", default=0).over(Window.orderBy(F.desc("steps_back")))
     weight = F.sum("count").over(Window.partitionBy()) / F.sum("count").over(as_far_back)
-    moments = states.groupBy("steps_back").count().withColumns({"weight": weight, "nearer": nearer})
+    states = stays.groupBy("nearest", "beyond").count().selectExpr(_STATES, "count")
+    counted = states.groupBy("steps_back").agg(F.sum("count").alias("count"))
+    moments = counted.withColumns({"weight": weight, "nearer": nearer})
     return moments.selectExpr("explode(sequence(nearer + 1, steps_back)) AS steps_back", "weight")
 
 
 def _progress_traits() -> Column:
-    by_stage = [("current_stage", name) for name in ("idle", "fulfillment_team", "region", "priority")]
+    by_stage = [("current_stage", name) for name in ("idle", *_ORDER_TRAITS)]
     by_wait = [("current_stage", "idle", name) for name in ("fulfillment_team", "region")]
     return traits("current_stage", "region", *by_stage, *by_wait).alias("traits")
 

@@ -42,6 +42,11 @@ def size_class(amount: str) -> Column:
     return F.expr(f"try_cast(log2({amount}) AS int)")
 
 
+def _millionths(amount: Column) -> Column:
+    """Whole millionths, halves away from zero. As doubles they add up exactly to 2**53 and never overflow."""
+    return F.signum(amount) * F.floor(F.abs(amount) * 1e6 + 0.5)
+
+
 @dataclass(frozen=True)
 class TraitModel:
     """A fitted ridge regression from the column ``traits`` to a ``prediction``."""
@@ -57,11 +62,20 @@ class TraitModel:
         return cls._fit(cells, solver, SHRINKAGE_ROWS / 4, neutral_labels=(0.0, 1.0))
 
     @classmethod
-    def fit_amount(cls, examples: DataFrame) -> "TraitModel":
-        """Least squares of a numeric ``label``, by ``weight`` if there is such a column."""
+    def fit_amount(cls, examples: DataFrame, described_by: Column | None = None) -> "TraitModel":
+        """Least squares of a numeric ``label``, by ``weight`` if there is such a column.
+
+        In place of ``traits`` the examples may have just the columns from which ``described_by`` makes them. The texts
+        are then built once for each combination of values instead of once for each example.
+        """
         weight = "weight" if "weight" in examples.columns else "1"
-        # Decimal sums do not depend on the order of the rows, so neither does the fit.
-        total, mass = (F.expr(f"double(sum(({term})::decimal(24, 6)))") for term in (f"label * {weight}", weight))
+        # Sums of whole millionths do not depend on the order of the rows, and cost far less than decimal ones.
+        total, mass = (F.sum(_millionths(F.expr(term))) for term in (f"label * {weight}", weight))
+        if described_by is not None:
+            alike = examples.groupBy(*examples.drop("label", "weight").columns)
+            examples = alike.agg(total.alias("total"), mass.alias("mass")).withColumn("traits", described_by)
+            total, mass = F.sum("total"), F.sum("mass")
+        total, mass = total / 1e6, mass / 1e6
         cells = examples.groupBy("traits").agg((total / mass).alias("label"), mass.alias("weight"))
         return cls._fit(cells, LinearRegression(solver="l-bfgs", **_SOLVER), SHRINKAGE_ROWS, neutral_labels=(0.0,))
 

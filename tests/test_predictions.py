@@ -8,13 +8,16 @@ import pandas as pd
 import pytest
 
 from stagewise import schemas
+from stagewise.models import delivery
 from stagewise.models.delivery import DeliveryTime, open_order_eta
 from stagewise.models.forecast import backtest_daily_volume, forecast_daily_volume
 from stagewise.models.risk import BreachRisk, CancellationRisk
 from stagewise.plans import predictions
 from stagewise.plans.common_sql import ACTIVE, LOG_ORDER, SHIPPED, exact_hours, logged
 from stagewise.plans.predictions import HOLDOUT_START
+from stagewise.sources.scratch import stash
 from stagewise.sources.tables import INPUT_SCHEMAS, literal_table, orders_and_logs, read_table
+from tests.support import cases
 from tests.support.compare import assert_same_rows, connect, sql_rows
 
 CUT = f"TIMESTAMP '{HOLDOUT_START}'"
@@ -154,6 +157,17 @@ def test_eta_does_not_look_past_the_cut(spark, awkward_dir):
     assert_same_rows(informed, blind)
 
 
+def test_eta_stores_a_long_wait_as_one_row(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(delivery, "stash", lambda rows: stored.append(stash(rows)) or stored[-1])
+    events = ["Received@0", "Received@0 Delivered@40"] * 50
+    logs = [row for number, history in enumerate(events) for row in cases.log(number, history)]
+    waiting = open_order_eta(*cases.tables(spark, [cases.order(number) for number in range(100)], logs), HOLDOUT_START)
+
+    assert waiting.count() == 50
+    assert sum(rows.count() for rows in stored) < 1_000
+
+
 def test_volume_forecast(spark, history_dir):
     counts = sql_rows(history_dir, "SELECT fulfillment_team, order_date::DATE, count(*) FROM raw_orders GROUP BY ALL")
     placed = Counter({(team, day): count for team, day, count in counts if team and day})
