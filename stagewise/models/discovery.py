@@ -18,9 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagewise.operators.lifecycle import entries, steps
+from stagewise.functions.labels import label_at
+from stagewise.operators.lifecycle import FULFILLMENT, UNLISTED_STAGE, entries, steps
 from stagewise.operators.ordering import SLICE, LastBefore
-from stagewise.operators.skew import lookup_join, task_count
+from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
 _MOVE = ["source", "stage"]
@@ -66,8 +67,9 @@ class ProcessModel:
 
 def discover(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> tuple[ProcessModel, DataFrame]:
     """Learn a model from a stage log. Returns it with the :func:`replay` of that same log."""
-    walked = _walk(logs)
-    moves = _with_choices(_without_shortcuts(_first_relations(_count_moves(walked), thresholds), thresholds))
+    tallied = _across_slices(_with_tally(_walk(logs)))
+    walked = tallied.drop("tally")
+    moves = _with_choices(_without_shortcuts(_first_relations(_count_moves(tallied), thresholds), thresholds))
     model = ProcessModel(moves, stash(_prerequisites(walked, moves, thresholds)))
     return model, _score(walked, model)
 
@@ -80,52 +82,80 @@ def replay(logs: DataFrame, model: ProcessModel) -> DataFrame:
     it entered. ``unknown_entries`` are into stages that only noise leads to, and ``completed`` says whether the
     order has reached a stage at which the process ends.
     """
-    return _score(_walk(logs), model)
+    return _score(_across_slices(_walk(logs)), model)
 
 
 def _walk(logs: DataFrame) -> DataFrame:
-    """Each distinct entry with its ``source`` stage and whether it has been made ``before``, and each order's end.
+    """Each distinct entry with its ``source`` stage and whether its slice has made it ``before``, and each order's end.
 
-    An end is a row without a stage. The log is shuffled once: a slice of a hot order knows of its own repeats, so only
-    its first entry into each stage has to be compared with those of the other slices.
+    An end is a row without a stage. The log is shuffled once, and stays partitioned by order and slice.
     """
-    walked = steps(entries(logs), source=LastBefore("from_stage"), source_at=LastBefore("entered_at"))
+    earlier = {"source_order": "stage_order", "source": UNLISTED_STAGE, "source_at": "entered_at"}
     is_new, is_last = "NOT (source <=> from_stage AND source_at <=> entered_at)", "to_stage IS NULL"
     first_in_slice = F.min("entered_at").over(Window.partitionBy("order_id", SLICE, "from_stage"))
-    moves = stash(
-        walked.where(f"{is_new} OR {is_last}")
+    return (
+        steps(entries(logs), **{name: LastBefore(value) for name, value in earlier.items()})
+        .withColumn("source", label_at("source_order", "source", FULFILLMENT.stages))
+        .where(f"{is_new} OR {is_last}")
         .withColumns({"is_new": F.expr(is_new), "is_last": F.expr(is_last)})
         .withColumn("before", F.col("entered_at") > first_in_slice)
         .selectExpr("*", "explode(array(false, true)) AS ends")
         .where("if(ends, is_last, is_new)")
         .selectExpr(
             "order_id",
+            SLICE,
             "if(ends, from_stage, source) AS source",
             "if(ends, NULL, from_stage) AS stage",
             "if(ends, NULL, entered_at) AS timestamp",
             "before AND NOT ends AS before",
-            f"{SLICE} IS NOT NULL AS is_hot",
         )
     )
+
+
+def _with_tally(moves: DataFrame) -> DataFrame:
+    """Give one row of each move in a slice a ``tally`` of all its rows there, without shuffling them again."""
+    same_pair = Window.partitionBy("order_id", SLICE, "pair").orderBy("source", "before")
+    same_move = Window.partitionBy("order_id", SLICE, "pair", "source").orderBy("before")
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    one_way = F.equal_null(*(end("source").over(same_pair.rowsBetween(*everything)) for end in (F.first, F.last)))
+    ever = F.last("before").over(same_move.rowsBetween(*everything))
+    return (
+        moves.withColumn("pair", F.sort_array(F.array(*_MOVE)))
+        .withColumn("ways", F.when(one_way, 1).otherwise(2))
+        .withColumns({"ever": ever, "turn": F.row_number().over(same_move)})
+        .selectExpr(*moves.columns, "if(turn = 1, struct(ever, before AS `only`, ways), NULL) AS tally")
+    )
+
+
+def _across_slices(moves: DataFrame) -> DataFrame:
+    """Store a walk, with ``before`` holding for the whole order and ``is_hot`` in place of the slice.
+
+    A slice of a hot order knows of its own repeats, so only its first entry into each stage has to be compared with
+    those of the other slices.
+    """
+    moves = stash(moves.withColumn("is_hot", F.isnotnull(SLICE)).drop(SLICE))
     unsure = F.expr("is_hot AND NOT before AND stage IS NOT NULL")
     first = F.min("timestamp").over(Window.partitionBy("order_id", "stage"))
     return moves.where(~unsure).union(stash(moves.where(unsure).withColumn("before", F.col("timestamp") > first)))
 
 
-def _count_moves(walked: DataFrame) -> DataFrame:
-    """Per move: the ``orders`` that make it, those that ever or only repeat a stage by it, and make it both ways."""
+def _count_moves(tallied: DataFrame) -> DataFrame:
+    """Per move: the ``orders`` that make it, those that ever or only repeat a stage by it, and make it both ways.
 
-    def per_order(moves: DataFrame) -> DataFrame:
-        same_pair = Window.partitionBy("order_id", F.sort_array(F.array(*_MOVE)))
-        repeats = F.bool_or("before").alias("ever"), F.bool_and("before").alias("only")
-        return moves.groupBy("order_id", *_MOVE).agg(*repeats).withColumn("ways", F.count("*").over(same_pair))
-
-    # A hot order's moves shrink to a few rows before they are shuffled. Those of other orders hardly would, and
-    # take far less room when they travel together.
-    tasks = max(task_count(walked.count()), walked.sparkSession.sparkContext.defaultParallelism)
+    An ordinary order is one slice, so its tallies are final. A hot order's moves shrink to a few rows before they
+    are shuffled.
+    """
+    same_pair = Window.partitionBy("order_id", F.sort_array(F.array(*_MOVE)))
+    hot = (
+        tallied.where("is_hot")
+        .groupBy("order_id", *_MOVE)
+        .agg(F.bool_or("before").alias("ever"), F.bool_and("before").alias("only"))
+        .withColumn("ways", F.count("*").over(same_pair))
+    )
     return stash(
-        per_order(walked.where("NOT is_hot").repartition(tasks, "order_id"))
-        .union(per_order(walked.where("is_hot")))
+        tallied.where("NOT is_hot AND tally IS NOT NULL")
+        .select(*_MOVE, "tally.*")
+        .unionByName(hot.drop("order_id"))
         .groupBy(*_MOVE)
         .agg(
             F.expr("count(*) AS orders"),

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from stagewise.domain import BACKORDERED, CANCELLED, CONFIRMED, DELIVERED, KNOWN_STAGES, SHIPPED
 from stagewise.functions.columns import rank_in, sql_text
+from stagewise.functions.labels import label_at, unlisted
 from stagewise.functions.times import hundredths_between
 from stagewise.operators.ordering import SLICE, Carried, Next, RowNumber, in_order
 from stagewise.operators.skew import lookup_join
 from stagewise.sources.scratch import stash
 
+UNLISTED_STAGE = "_unlisted_stage"
+_NEXT_ORDER = "_next_stage_order"
+
 
 @dataclass(frozen=True)
 class Process:
@@ -101,6 +105,9 @@ def steps(
 
     Gives ``from_stage`` and ``entered_at`` of the row, ``to_stage`` and ``exited_at`` of the next one,
     the ``hundredths`` of an hour between them, the log columns to ``keep`` and any further ``measures``.
+
+    A stage is shuffled and sorted as ``stage_order`` and ``UNLISTED_STAGE``, and named again afterwards. A measure
+    of those two columns thus takes less room than one of ``from_stage``.
     """
     rows = log.where(f"`{process.case}` IS NOT NULL").select(
         process.case,
@@ -108,12 +115,20 @@ def steps(
         *process.copy_order,
         *keep,
         F.expr(f"`{process.stage}` AS from_stage"),
+        unlisted(process.stage, process.stages).alias(UNLISTED_STAGE),
         F.expr(f"`{process.time}` AS entered_at"),
         rank_in(process.stage, process.stages).alias("stage_order"),
     )
-    following = {"to_stage": Next("from_stage"), "exited_at": Next("entered_at")}
-    paired = in_order(rows, [process.case], [*process.step_order, *process.copy_order], **following, **measures)
-    return paired.withColumn("hundredths", hundredths_between("entered_at", "exited_at"))
+    order = ["entered_at", *process.tie_break, "stage_order", UNLISTED_STAGE, *process.copy_order]
+    following = {"to_stage": Next(UNLISTED_STAGE), "exited_at": Next("entered_at"), _NEXT_ORDER: Next("stage_order")}
+    paired = in_order(rows, [process.case], order, **following, **measures)
+    return paired.withColumns(
+        {
+            "from_stage": label_at("stage_order", UNLISTED_STAGE, process.stages),
+            "to_stage": label_at(_NEXT_ORDER, "to_stage", process.stages),
+            "hundredths": hundredths_between("entered_at", "exited_at"),
+        }
+    ).drop(UNLISTED_STAGE, _NEXT_ORDER)
 
 
 def is_last_copy() -> Column:

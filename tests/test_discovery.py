@@ -5,10 +5,12 @@ import random
 
 import pytest
 
+from stagewise.domain import ROUTE
 from stagewise.models import discovery
 from stagewise.models.anomalies import anomaly_scores
 from stagewise.plans import predictions
 from stagewise.plans.routes_sql import ROUTE_CONFORMANCE
+from stagewise.sources.scratch import stash
 from stagewise.sources.tables import read_table
 from tests.support import cases
 from tests.support.compare import assert_same_rows, sql_rows
@@ -99,6 +101,31 @@ def test_learning_the_relations_shuffles_little(spark, sample_dir, large_log, sh
     assert shuffled_bytes() < 65 * read_table(spark, sample_dir, "raw_logs").count()
 
 
+def test_moves_are_counted_without_shuffling_the_log_again(spark, shuffled_bytes):
+    rows = [row for number in range(5_000) for row in trace(number, ROUTE)]
+    random.Random(11).shuffle(rows)
+    model, _ = discovery.discover(stash(cases.tables(spark, logs=rows)[1]))
+    assert [move.orders for move in model.relations().collect()] == [5_000] * 8
+    assert shuffled_bytes() < 20 * len(rows)
+
+
+def test_an_order_counts_once_for_a_move_however_often_and_in_whichever_direction_it_makes_it(spark):
+    routes = ["Picking Check Picking Check Check Packed"] * 300 + ["Packed"] * 100
+    rows = [row for number, stages in enumerate(routes, start=2) for row in trace(number, stages.split())]
+    rows += trace(1, [*["Picking", "Check"] * 2_000, "Packed"])
+    model, _ = discovery.discover(cases.tables(spark, logs=rows * 2)[1])
+    expected = [
+        (None, "Picking", "start", 301, False),
+        (None, "Packed", "start", 100, False),
+        ("Picking", "Check", "sequence", 301, True),
+        ("Check", "Picking", "loop", 301, True),
+        ("Check", "Check", "loop", 300, True),
+        ("Check", "Packed", "sequence", 301, False),
+        ("Packed", None, "end", 401, False),
+    ]
+    assert_same_rows(model.moves.select("source", "stage", "relation", "orders", "may_repeat"), expected)
+
+
 def test_a_process_with_six_hundred_equally_common_stages(spark):
     routes = [[f"Line{line}Step{step}" for step in range(3)] for line in range(200)]
     rows = [row for number in range(600) for row in trace(number, routes[number % 200])]
