Stop rereading every dwell in bottleneck_relief

Symptom: bottleneck_relief read 69.2 million rows for 8.5 million rows of input, mostly to find two medians per team and stage.
Evidence: Its 4.2 million dwells were stored twice, a row each, scanned eight times and sorted twice in full, which made 33.7 million of the rows read.
Fix: Keep an order's dwells in one row, count them in narrow bands, and sort only the bands that can hold a median. The medians stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1521 -> 999 s, shuffle 5.93 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.24 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 654 -> 436 MB; at 6 GB of input CPU 6363 -> 4282 s, shuffle 34.31 -> 21.64 GB, spill 1.34 -> 0.00 GB, read 38.23 -> 25.59 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 973 -> 621 MB; with hot keys, at 1 GB of input CPU 1255 -> 1124 s, shuffle 4.99 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.93 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 579 -> 482 MB.

@@ -1,6 +1,6 @@
 """What a team would gain if one of its warehouse stages ran at the pace of the other teams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.domain import ROUTE, SHIPPED
@@ -16,6 +16,8 @@ from stagewise.sources.scratch import stash
 WAREHOUSE_STAGES = ROUTE[: ROUTE.index(SHIPPED)]
 
 _GROUP = ["team", "stage"]
+# Dwells are counted in bands about one percent wide. The width decides how many are sorted, never a result.
+_BAND = "floor(64 * log2(dwell))"
 
 
 def bottleneck_relief(orders: DataFrame, logs: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def bottleneck_relief(orders: DataFrame, logs: DataFrame) -> DataFrame:
     overdue = micros_between(sla.due_at(), "shipped_at").alias("overdue")
     outcomes = shipped_orders(order_outcomes(orders, logs)).withColumnRenamed("fulfillment_team", "team")
     shipped = stash(outcomes.where("team IS NOT NULL").select("order_id", "team", "order_date", "shipped_at", overdue))
-    dwells = stash(_dwells(shipped, logs))
+    dwells = _dwells(shipped, logs)
     teams = shipped.groupBy("team").agg(F.expr("count(*) AS orders"), F.expr("count_if(overdue > 0) AS breached"))
 
     # Saving dwell * gain / own makes up for being overdue. Multiplied out, the comparison is exact.
@@ -50,28 +52,36 @@ def bottleneck_relief(orders: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _dwells(shipped: DataFrame, logs: DataFrame) -> DataFrame:
-    """Each order's positive ``dwell`` per warehouse stage, in microseconds."""
+    """Each order's positive ``dwell`` per warehouse stage, in microseconds, shuffled and stored as a row per order."""
     stays = steps(logs.where("timestamp IS NOT NULL")).withColumnRenamed("from_stage", "stage")
     ended = stays.where(F.col("stage").isin(*WAREHOUSE_STAGES) & F.isnotnull("exited_at"))
     clipped = micros_between(F.greatest("entered_at", "order_date"), F.least("exited_at", "shipped_at"))
-    return (
+    order = ["order_id", "team", "overdue"]
+    per_order = stash(
         lookup_join(stash(ended.select("order_id", "stage", "entered_at", "exited_at")), shipped, "order_id")
         .where(clipped > 0)
-        .groupBy("order_id", *_GROUP, "overdue")
-        .agg(F.sum(clipped).alias("dwell"))
+        .groupBy(*order)
+        .agg(*(F.sum(F.when(F.col("stage") == stage, clipped)).alias(stage) for stage in WAREHOUSE_STAGES))
     )
+    return per_order.unpivot(order, list(WAREHOUSE_STAGES), "stage", "dwell").where("dwell IS NOT NULL")
 
 
 def _medians(dwells: DataFrame) -> DataFrame:
     """Per team and stage, the median of its ``own`` dwells and that of all its ``peers``, for any number of teams.
 
+    Only the dwells in the bands that can hold a median are sorted. Those left out on either side cancel each other,
+    and an excess of longer ones moves the middle as if the group were that much larger.
+
     The k-th dwell of the other teams has the overall rank k plus the team's own dwells before it.
     """
     columns = [*_GROUP, "dwell"]
-    overall = in_order(dwells, ["stage"], ["dwell", "order_id"], rank=RowNumber(), size=GroupSize())
+    bands = stash(_median_bands(dwells))
+    near = stash(lookup_join(dwells, bands, _GROUP).where(f"{_BAND} BETWEEN low AND high").select("order_id", *columns))
+    overall = in_order(near, ["stage"], ["dwell", "order_id"], rank=RowNumber(), size=GroupSize())
     ranked = stash(overall.select(*columns, "rank", "size"))
     wanted = (
-        in_order(ranked, _GROUP, ["rank"], own_rank=RowNumber(), own_size=GroupSize())
+        lookup_join(in_order(ranked, _GROUP, ["rank"], own_rank=RowNumber(), own_size=GroupSize()), bands, _GROUP)
+        .withColumns({"size": F.expr("size + excess"), "own_size": F.expr("own_size + own_excess")})
         .withColumn("middle", F.expr("(size - own_size + 1) div 2"))
         .groupBy(*_GROUP)
         .agg(
@@ -80,3 +90,25 @@ def _medians(dwells: DataFrame) -> DataFrame:
         )
     )
     return wanted.join(ranked.selectExpr("stage", "rank", "dwell AS peers"), ["stage", "rank"], "left").drop("rank")
+
+
+def _median_bands(dwells: DataFrame) -> DataFrame:
+    """Per team and stage, the bands from ``low`` to ``high`` that hold all medians of the stage.
+
+    The median of any teams pooled lies between the least and the greatest of their own. ``own_excess`` is how many
+    more of the team's dwells lie above these bands than below them, and ``excess`` is the same for all teams.
+    """
+    own = Window.partitionBy(*_GROUP)
+    counts = stash(
+        dwells.groupBy(*_GROUP, F.expr(f"{_BAND} AS band"))
+        .count()
+        .withColumns({"own_rank": F.sum("count").over(own.orderBy("band")), "own_size": F.sum("count").over(own)})
+    )
+    holds_median = "2 * (own_rank - count) < own_size AND own_size <= 2 * own_rank"
+    limits = counts.where(holds_median).groupBy("stage").agg(F.expr("min(band) AS low"), F.expr("max(band) AS high"))
+    return (
+        counts.join(F.broadcast(limits), "stage")
+        .groupBy(*_GROUP, "low", "high")
+        .agg(F.expr("sum(CASE WHEN band > high THEN count WHEN band < low THEN -count ELSE 0 END) AS own_excess"))
+        .withColumn("excess", F.sum("own_excess").over(Window.partitionBy("stage")))
+    )
