@@ -17,7 +17,7 @@ from stagewise.operators.skew import lookup_join
 from stagewise.schemas import INT, LONG, TIME, record
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
 from stagewise.sources.parallel import side_by_side
-from stagewise.sources.scratch import stash
+from stagewise.sources.scratch import stash, stash_by
 from stagewise.sources.tables import batch_numbers
 from stagewise.sources.warehouse import Warehouse
 
@@ -93,27 +93,34 @@ def update_fact(
     if pending := fact.pending(batch_numbers(order_updates, log_updates), ascending=True):
         versions = order_updates.unionByName(orders.withColumn("op", F.lit("original")), allowMissingColumns=True)
         history = log_updates.unionByName(logs, allowMissingColumns=True).select("batch_no", *schemas.ENTRIES.names)
-        versions, history = _rows_of_touched_orders(pending, versions, history)
+        touched = _touched_orders(pending, versions, history)
+        versions, history = _rows_of_touched_orders(touched, versions, history)
         log = GrowingLog(history.withColumn("batch_no", F.expr(f"if(batch_no >= {pending[0]}, batch_no, NULL)")))
+        timelines = log.timeline_after(touched)
+        timelines = stash_by(timelines.select("order_id.*", *timelines.drop("order_id").columns), "batch")
         for batch in pending:
             known = f"array_contains(touched_in, {batch}) AND (batch_no IS NULL OR batch_no <= {batch})"
             current = latest_changes(versions.where(known))
-            fact.write(batch, _fact_changes(current, log.timeline_after(batch, current)))
+            fact.write(batch, _fact_changes(current, timelines.where(f"batch = {batch}")))
 
 
-def _rows_of_touched_orders(batches: list[int], versions: DataFrame, history: DataFrame) -> list[DataFrame]:
-    """Both tables cut down to the orders that ``batches`` touch, with the batches that do as ``touched_in``."""
-    touched = stash(
+def _touched_orders(batches: list[int], versions: DataFrame, history: DataFrame) -> DataFrame:
+    """The orders that ``batches`` touch, with the batches that do as ``touched_in``."""
+    return stash(
         versions.select("order_id", "batch_no")
         .union(history.select("order_id", "batch_no"))
         .where(F.col("batch_no").isin(batches))
         .groupBy("order_id")
         .agg(F.collect_set("batch_no").alias("touched_in"))
     )
+
+
+def _rows_of_touched_orders(touched: DataFrame, versions: DataFrame, history: DataFrame) -> list[DataFrame]:
+    """Both tables cut down to the ``touched`` orders; the versions also get their ``touched_in``."""
     return side_by_side(
         touched.sparkSession,
         lambda: stash(lookup_join(versions, touched, "order_id")),
-        lambda: stash(lookup_join(history, touched, "order_id")),
+        lambda: stash(lookup_join(history, touched.select("order_id"), "order_id")),
     )
 
 

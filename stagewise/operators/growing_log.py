@@ -1,8 +1,8 @@
 """The timeline of a log as it stands after each of several batches, for one sort of that log.
 
 A new row splits just the interval that it falls into. So the log is sorted once together with all waiting rows, the
-intervals that none of them touches are reduced to one summary per order, and only the others are sorted again for
-each batch. A standing order's history thus costs a batch nothing.
+intervals that none of them touches are reduced to one summary per order, and only the others are sorted again, for
+all batches in one pass. A standing order's history thus costs a batch nothing.
 """
 
 from dataclasses import replace
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stagewise.operators.lifecycle import FULFILLMENT, is_finished_work, longest_step, milestone_aggregates, steps
 from stagewise.operators.ordering import Next
+from stagewise.operators.skew import lookup_join
 from stagewise.sources.parallel import side_by_side
 from stagewise.sources.scratch import stash
 
@@ -36,11 +37,27 @@ class GrowingLog:
             lambda: stash(walked.where(is_split).selectExpr("order_id", ends)),
         )
 
-    def timeline_after(self, batch: int, orders: DataFrame) -> DataFrame:
-        """The milestones, flags and bottleneck of some distinct ``orders`` once all batches up to this one are in."""
-        known = self._unsettled.where(f"batch_no IS NULL OR batch_no <= {batch}")
-        parts = self._settled.union(_summary(steps(known, _BY_ROLE).where(f"role <> {_CLOSING}")))
-        return parts.join(orders, "order_id", "left_semi").groupBy("order_id").agg(*_combined())
+    def timeline_after(self, touched: DataFrame) -> DataFrame:
+        """The milestones, flags and bottleneck of distinct orders after each of the batches they are ``touched_in``.
+
+        The rows are keyed as in :func:`per_batch`.
+        """
+        settled = per_batch(self._settled.join(touched, "order_id"))
+        known = per_batch(stash(lookup_join(self._unsettled, touched, "order_id")), since="batch_no")
+        parts = settled.union(_summary(steps(known, _BY_ROLE).where(f"role <> {_CLOSING}")))
+        return parts.groupBy("order_id").agg(*_combined())
+
+
+def per_batch(rows: DataFrame, since: str | None = None) -> DataFrame:
+    """Each row once for every batch in its ``touched_in``, leaving out those before its column ``since`` if it is set.
+
+    ``order_id`` becomes the pair of ``batch`` and ``order_id``, so whatever works order by order does all batches at
+    once and keeps them apart.
+    """
+    copies = rows.withColumn("batch", F.explode("touched_in"))
+    if since:
+        copies = copies.where(f"{since} IS NULL OR {since} <= batch")
+    return copies.withColumn("order_id", F.struct("batch", "order_id")).drop("batch", "touched_in")
 
 
 def _summary(walked: DataFrame) -> DataFrame:

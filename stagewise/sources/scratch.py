@@ -43,6 +43,14 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stash_by(rows: DataFrame, column: str) -> DataFrame:
+    """:func:`stash` with a folder for each value of ``column``, so that a filter on it reads no other row."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stash")
+    rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stash_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`stash`, also returning whole-table ``aggregates`` that are taken during the write."""
     observation = Observation()

@@ -14,6 +14,7 @@ from stagewise.jobs import backfill, incremental
 from stagewise.jobs.archive import LogArchive
 from stagewise.jobs.history import maintain_history
 from stagewise.jobs.releases import FactReleases
+from stagewise.operators import ordering
 from stagewise.operators.fact import order_fact
 from stagewise.schemas import LONG, TEXT, record
 from stagewise.sources import files
@@ -188,6 +189,58 @@ def test_every_release_stays_readable_and_can_be_restored(spark, warehouse, upda
         releases.restore(3)
 
 
+def daily_updates(spark, days):
+    """Made-up batches, each of which amends one order and ships it."""
+    when = datetime(2024, 2, 1)
+    changes = [(day, day, when, "upsert", *cases.order(day, "Critical")) for day in days]
+    arrived = [(day, day, when, *cases.log(day, "Shipped@5")[0]) for day in days]
+    return literal_table(spark, changes, schemas.ORDER_UPDATES), literal_table(spark, arrived, schemas.LOG_UPDATES)
+
+
+def test_more_releases_at_once_do_not_sort_the_log_more_often(spark, warehouse, monkeypatch):
+    sorts, find_cuts = [], ordering.find_cuts
+    monkeypatch.setattr(ordering, "find_cuts", lambda *arguments: sorts.append(arguments) or find_cuts(*arguments))
+    releases = FactReleases(warehouse)
+    releases.publish(*cases.tables(spark), *daily_updates(spark, range(1, 5)))
+
+    # Once for release 0, once for the touched orders, and once for the intervals that new rows split.
+    assert (releases.current(), len(sorts)) == (4, 3)
+
+
+def test_releases_with_null_repeated_and_early_rows_equal_a_rebuild(spark, warehouse, no_broadcasts):
+    when, untimed = datetime(2024, 2, 1), (cases.order_id(9), "Backordered", None, None, None)
+    changes = [
+        *[(1, -1, when, "upsert", *cases.order(2, None, order_date=None))] * 2,
+        (2, 0, when, "delete", *cases.order(1)),
+        (3, 0, when, "delete", *cases.order(77)),
+        (4, 5, when, "upsert", *cases.order(1, "Critical")),
+        (5, 5, when, "upsert", *cases.order(50)),
+    ]
+    rows = [
+        *((-1, row) for row in cases.log(50, "Received@0 Picking@3") + cases.log(1, "Packed@14 Packed@14")),
+        *((0, row) for row in (untimed, (cases.order_id(7), None, cases.placed_at(7), None, None))),
+        (3, (None, "Shipped", when, None, None)),
+        *((5, row) for row in cases.log(50, "Confirmed@1") + cases.log(10, "Received@0") + cases.log(7, "Packed@50")),
+    ]
+    arrived = [(message_id, batch, when, *row) for message_id, (batch, row) in enumerate(rows)]
+    updates = literal_table(spark, changes, schemas.ORDER_UPDATES), literal_table(spark, arrived, schemas.LOG_UPDATES)
+    (orders, logs), releases = cases.tables(spark), FactReleases(warehouse)
+    releases.publish(orders, logs, *updates)
+
+    assert releases.batches() == [None, -1, 0, 3, 5]
+    for number, batch in enumerate([-1, 0, 3, 5], 1):
+        changed, logged = (table.where(f"batch_no <= {batch}") for table in updates)
+        rebuilt = order_fact(apply_changes(orders, changed), logs.union(logged.select(*logs.columns)))
+        assert_same_rows(releases.read(number), rebuilt)
+
+
+def test_a_batch_that_names_no_order_gives_an_unchanged_release(spark, warehouse):
+    arrived = literal_table(spark, [(1, 1, datetime(2024, 2, 1), None, None, None, None, None)], schemas.LOG_UPDATES)
+    releases = FactReleases(warehouse)
+    releases.publish(*cases.tables(spark), literal_table(spark, [], schemas.ORDER_UPDATES), arrived)
+    assert_same_rows(releases.read(1), releases.read(0))
+
+
 def test_late_changes_split_and_withdraw_versions(spark, warehouse, monkeypatch):
     changes = [(1, 1, 5, "Critical"), (2, 1, 9, "Critical"), (3, 2, 7, "Expedited"), (4, 3, 7, "Critical")]
     rows = [(n, batch, datetime(2024, 2, day), "upsert", *cases.order(1, tier)) for n, batch, day, tier in changes]
