@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stagewise import schemas
 from stagewise.analytics.changes import DELETE, latest_changes
 from stagewise.operators.fact import fact_from_timeline, order_fact
-from stagewise.operators.growing_log import GrowingLog
+from stagewise.operators.growing_log import GrowingLog, per_batch
 from stagewise.operators.skew import lookup_join
 from stagewise.schemas import INT, LONG, TIME, record
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
@@ -87,21 +87,22 @@ def maintain_fact(
 def update_fact(
     fact: KeyedTable, orders: DataFrame, logs: DataFrame, order_updates: DataFrame, log_updates: DataFrame
 ) -> None:
-    """Write to ``fact`` its starting rows and the changes of each batch, as far as it lacks them."""
+    """Write to ``fact`` its starting rows and the changes of each batch, as far as it lacks them.
+
+    The changes of all waiting batches are worked out together, then written batch by batch.
+    """
     if not fact.is_seeded():
         fact.seed(order_fact(orders, logs))
     if pending := fact.pending(batch_numbers(order_updates, log_updates), ascending=True):
         versions = order_updates.unionByName(orders.withColumn("op", F.lit("original")), allowMissingColumns=True)
         history = log_updates.unionByName(logs, allowMissingColumns=True).select("batch_no", *schemas.ENTRIES.names)
         touched = _touched_orders(pending, versions, history)
-        versions, history = _rows_of_touched_orders(touched, versions, history)
+        current, history = _rows_of_touched_orders(touched, versions, history)
         log = GrowingLog(history.withColumn("batch_no", F.expr(f"if(batch_no >= {pending[0]}, batch_no, NULL)")))
-        timelines = log.timeline_after(touched)
-        timelines = stash_by(timelines.select("order_id.*", *timelines.drop("order_id").columns), "batch")
+        paired = _fact_changes(current, log.timeline_after(touched))
+        changes = stash_by(paired.select("order_id.*", *paired.drop("order_id").columns), "batch")
         for batch in pending:
-            known = f"array_contains(touched_in, {batch}) AND (batch_no IS NULL OR batch_no <= {batch})"
-            current = latest_changes(versions.where(known))
-            fact.write(batch, _fact_changes(current, timelines.where(f"batch = {batch}")))
+            fact.write(batch, changes.where(f"batch = {batch}"))
 
 
 def _touched_orders(batches: list[int], versions: DataFrame, history: DataFrame) -> DataFrame:
@@ -116,10 +117,10 @@ def _touched_orders(batches: list[int], versions: DataFrame, history: DataFrame)
 
 
 def _rows_of_touched_orders(touched: DataFrame, versions: DataFrame, history: DataFrame) -> list[DataFrame]:
-    """Both tables cut down to the ``touched`` orders; the versions also get their ``touched_in``."""
+    """The latest version of the ``touched`` orders :func:`per_batch`, and their log rows."""
     return side_by_side(
         touched.sparkSession,
-        lambda: stash(lookup_join(versions, touched, "order_id")),
+        lambda: stash(latest_changes(per_batch(lookup_join(versions, touched, "order_id"), since="batch_no"))),
         lambda: stash(lookup_join(history, touched.select("order_id"), "order_id")),
     )
 

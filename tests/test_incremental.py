@@ -21,7 +21,7 @@ from stagewise.sources import files
 from stagewise.sources.batches import DELETED, BatchTable, KeyedTable
 from stagewise.sources.tables import literal_table, read_table
 from tests.support import cases
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 
 ORDER_UPDATES = [
     (1, 1, datetime(2024, 2, 5), "delete", *cases.order(1)),
@@ -207,6 +207,34 @@ def test_more_releases_at_once_do_not_sort_the_log_more_often(spark, warehouse,
     assert (releases.current(), len(sorts)) == (4, 3)
 
 
+def test_each_batch_of_fact_upkeep_reads_only_its_own_changes(spark, warehouse, monkeypatch):
+    written, write = [], KeyedTable.write
+    monkeypatch.setattr(KeyedTable, "write", lambda *arguments: written.append(arguments[1:]) or write(*arguments))
+    incremental.maintain_fact(warehouse, *cases.tables(spark), *daily_updates(spark, range(1, 4)))
+
+    assert [batch for batch, _ in written] == [1, 2, 3]
+    for batch, rows in written:
+        plan = physical_plan(rows)
+        assert plan.count("Location:") == 1 and "PartitionFilters" in plan and "Exchange" not in plan
+        assert_same_rows(rows.select("order_id", "time_to_ship_hours"), [(cases.order_id(batch), 5.0)])
+
+
+def test_fact_upkeep_with_repeated_ids_and_tied_changes_resumes_to_the_same_rows(spark, warehouse):
+    orders, logs = cases.tables(spark, [cases.order(1), cases.order(1), cases.order(2), cases.order(2, order_id=None)])
+    when = datetime(2024, 2, 1)
+    changes = [
+        *[(7, batch, when, "upsert", *cases.order(2, "Expedited", buyer_name=None)) for batch in (1, 1, 3)],
+        (6, 2, when, "delete", *cases.order(2)),
+        (8, 3, when, "delete", *cases.order(77)),
+    ]
+    updates = literal_table(spark, changes, schemas.ORDER_UPDATES), daily_updates(spark, [1, 2])[1]
+    incremental.maintain_fact(warehouse, orders, logs, *(table.where("batch_no = 1") for table in updates))
+    kept = incremental.maintain_fact(warehouse, orders, logs, *updates)
+
+    expected = [("ORD-00001", "Standard", False, 5.0), ("ORD-00002", "Expedited", True, 5.0)]
+    assert_same_rows(kept.selectExpr("order_id", "priority", "buyer_name IS NULL", "time_to_ship_hours"), expected)
+
+
 def test_releases_with_null_repeated_and_early_rows_equal_a_rebuild(spark, warehouse, no_broadcasts):
     when, untimed = datetime(2024, 2, 1), (cases.order_id(9), "Backordered", None, None, None)
     changes = [
