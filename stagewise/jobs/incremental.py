@@ -120,11 +120,17 @@ def _rows_of_touched_orders(touched: DataFrame, versions: DataFrame, history: Da
     """The latest version of the ``touched`` orders :func:`per_batch`, and their log rows."""
     return side_by_side(
         touched.sparkSession,
-        lambda: stash(latest_changes(per_batch(lookup_join(versions, touched, "order_id"), since="batch_no"))),
+        lambda: stash(_latest_versions(lookup_join(versions, touched, "order_id"))),
         lambda: stash(lookup_join(history, touched.select("order_id"), "order_id")),
     )
 
 
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """Only the winner of each batch is copied to the later ones, however often an order changes."""
+    winners = latest_changes(versions.withColumn("order_id", F.struct("batch_no", "order_id")))
+    return latest_changes(per_batch(winners.withColumn("order_id", F.col("order_id.order_id")), since="batch_no"))
+
+
 def _fact_changes(current: DataFrame, timeline: DataFrame) -> DataFrame:
     """The new fact row of each order in ``current``, or a deletion if it has none."""
     rebuilt = fact_from_timeline(current.where(f"op <> '{DELETE}'"), timeline)

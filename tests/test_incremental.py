@@ -235,6 +235,17 @@ def test_fact_upkeep_with_repeated_ids_and_tied_changes_resumes_to_the_same_rows
     assert_same_rows(kept.selectExpr("order_id", "priority", "buyer_name IS NULL", "time_to_ship_hours"), expected)
 
 
+def test_an_order_that_changes_often_is_copied_once_per_batch(spark, warehouse, monkeypatch):
+    copied, per_batch = [], incremental.per_batch
+    monkeypatch.setattr(incremental, "per_batch", lambda rows, since: copied.append(rows) or per_batch(rows, since))
+    changes = [(n, n % 2, datetime(2024, 2, 1), "upsert", *cases.order(1, total_units=n)) for n in range(51)]
+    updates = literal_table(spark, changes, schemas.ORDER_UPDATES), daily_updates(spark, [])[1]
+    kept = incremental.maintain_fact(warehouse, *cases.tables(spark), *updates)
+
+    assert [rows.count() for rows in copied] == [3]
+    assert_same_rows(kept.where("order_id = 'ORD-00001'").select("total_units"), [(50,)])
+
+
 def test_releases_with_null_repeated_and_early_rows_equal_a_rebuild(spark, warehouse, no_broadcasts):
     when, untimed = datetime(2024, 2, 1), (cases.order_id(9), "Backordered", None, None, None)
     changes = [
